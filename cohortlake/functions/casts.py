@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType
 
-from cohortlake.functions.text import trimmed_match
+from cohortlake.functions.text import read_as
 
 _DATE = "((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
 _BOOLEAN = "(?i:(1|0|true|false|t|f|yes|no|y|n))"
@@ -20,11 +20,11 @@ def strict_cast(cell: Column, target: DataType) -> Column:
     if isinstance(target, StringType):
         return cell
     if isinstance(target, DateType):
-        return trimmed_match(cell, _DATE).try_cast(target)
+        return read_as(cell, _DATE, target)
     if isinstance(target, BooleanType):
-        return trimmed_match(cell, _BOOLEAN).try_cast(target)
+        return read_as(cell, _BOOLEAN, target)
     if isinstance(target, DecimalType):
-        return trimmed_match(cell, _NUMBER_OF_ANY_LENGTH).try_cast(target)
+        return read_as(cell, _NUMBER_OF_ANY_LENGTH, target)
     if isinstance(target, IntegralType):
-        return trimmed_match(cell, _NUMBER_OF_ANY_LENGTH).try_cast("decimal(19,0)").try_cast(target)
+        return read_as(cell, _NUMBER_OF_ANY_LENGTH, "decimal(19,0)").try_cast(target)
     raise TypeError(f"no strict reading of text as {target.simpleString()}")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ def first_match(cases: Sequence[tuple[Column, str]], default: str | None = None)
 
 def categorize(text: Column, rules: KeywordRules) -> Column:
     """The label of the first keyword group found in lower-case ``text``; null gets the default."""
-    cases = [(text.rlike("|".join(map(re.escape, keywords))), label) for label, keywords in rules.groups.items()]
+    cases = [(reduce(or_, map(text.contains, keywords)), label) for label, keywords in rules.groups.items()]
     return first_match(cases, rules.default)
 
 

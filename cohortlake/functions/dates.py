@@ -16,10 +16,9 @@ BLANKS = ("", "nan", "None")
 TOLERATED_LOSS_PCT = 5
 
 # 2025-03-09 14:05:59 and 9 Mar 2025 14:05, each also without the clock; spreadsheet serial days 2 to 99998.
-_YEAR = "(?!0000)[0-9]{4}"
-_ISO = _YEAR + "-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?"
-_NAMED = "[0-9]{1,2} [A-Za-z]{3} " + _YEAR + "(?: [0-9]{2}:[0-9]{2})?"
-_SERIAL = r"(?!99999|0*[01]\b)[0-9]{1,5}(?:\.0*)?"
+_ISO = r"(?!0000)\d\d\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)?"
+_NAMED = r"\d\d? \w\w\w (?!0000)\d\d\d\d(?: \d\d:\d\d)?"
+_SERIAL = r"(?!99999|0*[01]\b)\d{1,5}(?:\.0*)?"
 _SERIAL_EPOCH = date(1899, 12, 30)
 _MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
@@ -31,19 +30,20 @@ def parse_time(cell: Column) -> Column:
     alone would accept too much (``2025-07``), and pattern parsers throw on every miss and apply the session's zone.
     """
     text = trimmed_match(cell, f"({_NAMED}|{_ISO}|{_SERIAL})")
+    gap = F.instr(text, " ")
     iso = (
-        F.when(text.contains("-"), text)
-        .when(text.contains(" "), _named_as_iso(text))
-        .otherwise(_serial_as_iso(text))
+        F.when((gap == 2) | (gap == 3), _named_as_iso(text, gap))
+        .when(text.contains("-"), text)
+        .when(text != "", _serial_as_iso(text))
     )
     return iso.try_cast("timestamp_ntz")
 
 
-def _named_as_iso(text: Column) -> Column:
-    padded = F.lpad(text, F.when(text.contains(":"), 17).otherwise(11), "0")
-    month = F.find_in_set(F.upper(F.substring(padded, 4, 3)), F.lit(_MONTHS)).cast("string")
-    day = F.concat_ws("-", F.substring(padded, 8, 4), month, F.substring(padded, 1, 2))
-    return F.concat(day, F.substring(padded, 12, 6))
+def _named_as_iso(text: Column, gap: Column) -> Column:
+    """``gap`` is the position of the space after the day. An unknown month becomes 0, which the cast refuses."""
+    month = F.find_in_set(F.upper(F.substring(text, gap + 1, 3)), F.lit(_MONTHS))
+    year, day_and_space, clock = F.substring(text, gap + 5, 4), F.left(text, gap), F.substring(text, gap + 10, 5)
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day_and_space, clock)
 
 
 def _serial_as_iso(text: Column) -> Column:
@@ -63,9 +63,9 @@ def time_form(cell: Column, parsed: Column) -> Column:
     )
 
 
-def is_lost(cell: Column, parsed: Column) -> Column:
-    """Whether a filled cell could not be read; null for a blank one, so ``count`` gives the filled cells."""
-    return F.when(~cell.isin(*BLANKS), parsed.isNull())
+def is_filled(cell: Column) -> Column:
+    """Whether the untrimmed cell is no blank, so that reading it as null is a loss. Null for a null cell."""
+    return ~cell.isin(*BLANKS)
 
 
 def month_start(day: Column | str) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def customer_id_std(customer_id: Column, prefix: Column | str = CURRENT_PREFIX)
     """``42`` as ``CC-0042``. An id that already names its till stays; one without digits is null."""
     text = trimmed(customer_id.cast("string"))
     has_prefix = text.startswith(CURRENT_PREFIX) | text.startswith(LEGACY_PREFIX)
-    return F.when(has_prefix, text).otherwise(F.concat(F.lit(prefix), zero_pad(digits(text), 4)))
+    numbered = F.concat(F.when(~has_prefix, prefix), zero_pad(digits(text), 4))
+    return F.coalesce(numbered, F.when(has_prefix, text))
 
 
 def order_id_std(order_id: Column, store: Column, rules: Rules = DEFAULT_RULES) -> Column:
@@ -39,13 +41,10 @@ def order_id_std(order_id: Column, store: Column, rules: Rules = DEFAULT_RULES)
     An id that already has a prefix stays; any other without digits is null.
     """
     text = trimmed(order_id.cast("string"))
-    prefixes = "|".join(re.escape(known.order_prefix) for known in rules.stores)
+    has_prefix = reduce(or_, (text.startswith(known.order_prefix) for known in rules.stores), text.startswith("R"))
     prefix = first_match([(store == known.name, known.order_prefix) for known in rules.stores])
-    return (
-        F.when(text.startswith("R"), F.regexp_replace(text, r"\AR-?", "R-"))
-        .when(text.rlike(rf"\A(?:{prefixes})"), text)
-        .otherwise(F.concat(prefix, zero_pad(digits(text), 5)))
-    )
+    numbered = F.concat(F.when(~has_prefix, prefix), zero_pad(digits(text), 5))
+    return F.coalesce(numbered, F.when(has_prefix, F.regexp_replace(text, r"\AR-?", "R-")))
 
 
 def payment_id(transaction_type: Column, sequence_no: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlake.functions.text import trimmed_match
+from cohortlake.functions.text import read_as
 
 MONEY = "decimal(12,2)"
 MONEY_SUM = "decimal(22,2)"
@@ -16,7 +16,7 @@ _FRACTION = r"(?:\.[0-9]+)?"
 
 def number(cell: Column, decimal_type: str) -> Column:
     """A plainly written number, rounded to ``decimal_type`` with halves away from zero; null for all else."""
-    return trimmed_match(cell, f"({_WHOLE_PART}{_FRACTION})").try_cast(decimal_type)
+    return read_as(cell, f"({_WHOLE_PART}{_FRACTION})", decimal_type)
 
 
 def money(cell: Column) -> Column:
@@ -26,7 +26,7 @@ def money(cell: Column) -> Column:
 
 def whole_number(cell: Column) -> Column:
     """The cell truncated toward zero; unreadable cells count as 0."""
-    return F.coalesce(trimmed_match(cell, f"({_WHOLE_PART}){_FRACTION}").try_cast("int"), F.lit(0))
+    return F.coalesce(read_as(cell, f"({_WHOLE_PART}){_FRACTION}", "int"), F.lit(0))
 
 
 def ratio(part: Column, whole: Column, otherwise: float | None = 0.0) -> Column:

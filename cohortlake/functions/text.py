@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # The characters with Unicode's White_Space property, as text and as a regular expression.
 _WHITE_SPACE_CODES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
@@ -24,6 +25,11 @@ def trimmed_match(cell: Column, pattern: str) -> Column:
     return F.regexp_extract(cell, rf"\A{SPACE}*+{pattern}{SPACE}*+\z", 1)
 
 
+def read_as(cell: Column, pattern: str, target: DataType | str) -> Column:
+    """The ``trimmed_match`` as ``target``, else null. Misses never reach the cast, where each costs an exception."""
+    return empty_to_null(trimmed_match(cell, pattern)).try_cast(target)
+
+
 def empty_to_null(cell: Column) -> Column:
     """The cell, or null if it is empty text."""
     return F.nullif(cell, F.lit(""))
@@ -42,7 +48,7 @@ def digits(cell: Column) -> Column:
 def zero_pad(number: Column, width: int) -> Column:
     """Digits padded to at least ``width``; unlike ``lpad`` it never cuts. Null without digits."""
     length = F.length(number)
-    return F.when(length >= width, number).when(length > 0, F.lpad(number, width, "0"))
+    return F.lpad(number, F.when(length > 0, F.greatest(length, F.lit(width))), "0")
 
 
 def name_key(name: Column) -> Column:

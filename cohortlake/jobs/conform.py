@@ -20,7 +20,8 @@ from cohortlake.plans.items import items, typed_lines
 from cohortlake.plans.orders import count_conformed, typed_orders
 from cohortlake.plans.sales import DROP_REASONS, covered_orders, ledger, sales
 from cohortlake.plans.tables import CONFORMED, CUSTOMER_QUALITY, CUSTOMERS, ITEMS, SALES, Star, Table
-from cohortlake.rules import DEFAULT_RULES, Rules
+from cohortlake.rules import Rules
+from cohortlake.session import materialize, together
 from cohortlake.sources import files
 from cohortlake.sources.exports import ORDER_TIMES, Exports
 
@@ -51,8 +52,8 @@ class Conformer:
     ask at the same time: independent tables are then built side by side.
     """
 
-    def __init__(self, exports: Exports, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        self.star = Star(self._table, rules)
+    def __init__(self, exports: Exports, folder: str) -> None:
+        self.star = Star(self._table, exports.rules)
         self.profile = Profile("staging")
         self._exports = exports
         self._folder = folder
@@ -91,19 +92,26 @@ def _customers(exports: Exports, star: Star, tally: Tally) -> DataFrame:
 
 
 def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
+    """Orders and invoices each feed both the ledger and the subscription cover, so they are written down once typed."""
     rules = star.rules
-    orders = typed_orders(exports.orders, exports.legacy, rules)
-    names = name_lookup(exports.customers)
-    order_count = count_conformed(exports.orders, exports.legacy, rules)
-    numbered = with_payment_ids(typed_invoices(exports.invoices, rules), order_count)
-    periods = subscription_periods(fee_cover(exports.invoices, rules), names)
+
+    def read_orders() -> DataFrame:
+        return materialize(typed_orders(exports.orders, exports.legacy, rules), "orders")
+
+    def read_invoices() -> tuple[DataFrame, DataFrame]:
+        attributed = with_payers(typed_invoices(exports.invoices, rules), name_lookup(exports.customers))
+        numbered = with_payment_ids(attributed, count_conformed(exports.orders, exports.legacy, rules))
+        return numbered, materialize(subscription_periods(fee_cover(numbered, "customer_id_std", rules)), "periods")
+
+    orders, (payments, periods), accounts = together(exports.spark, read_orders, read_invoices, lambda: star.customers)
 
     intake = {f"dropped for {reason}": F.expr(f"count_if(outcome = '{reason}')") for reason in DROP_REASONS}
     for time in ORDER_TIMES:
-        intake |= {f"{time} filled": F.count(f"{time}_lost"), f"{time} unreadable": F.count_if(f"{time}_lost")}
-    transactions = tally.watch(ledger(orders, with_payers(numbered, names), star.customers), intake)
+        intake[f"{time} filled"] = F.expr(f"count_if({time}_filled)")
+        intake[f"{time} unreadable"] = F.expr(f"count_if({time}_filled and {time} is null)")
+    transactions = tally.watch(ledger(orders, payments, accounts), intake)
 
-    rows = sales(transactions, covered_orders(orders, periods, star.customers, rules), rules)
+    rows = sales(transactions, covered_orders(orders, periods, accounts, rules), rules)
     figures = _counts_by(rules, "transaction_type")
     for kind in rules.domains["transaction_type"]:
         figures[f"{kind} revenue"] = F.sum(F.when(rows.transaction_type == kind, rows.total_num))

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cohortlake.operators.shaping import named
@@ -37,7 +38,11 @@ class Tally:
         """All watched figures, once the plan has run. A figure over no rows is 0."""
         found: dict[str, Any] = {}
         for observation, names in self._watched:
-            observed = observation.get
+            try:
+                observed = observation.get
+            except Py4JJavaError:
+                # Spark drops a branch that turns out to be empty, together with its observation.
+                observed = {}
             found |= {name: observed.get(name) or 0 for name in names}
         return found
 

@@ -16,7 +16,6 @@ from cohortlake.jobs.profile import Profile
 from cohortlake.jobs.staging import stage
 from cohortlake.jobs.warehouse import Release, Staged, load
 from cohortlake.plans.tables import INSIGHTS
-from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.sources.database import Database
 from cohortlake.sources.exports import Exports, MissingInput
 from cohortlake.sources.versions import VersionedFolder
@@ -35,7 +34,6 @@ class Refresh:
     spark: SparkSession
     output: str
     as_of: date
-    rules: Rules = DEFAULT_RULES
     with_csv: bool = True
     with_digest: bool = False
     database: Database | None = None
@@ -50,7 +48,7 @@ class Refresh:
         profile = Profile("refresh")
         if exports is not None:
             with profile.phase("staging"):
-                _try_twice(lambda: stage(exports, self._folder(STAGING_FOLDER), self.as_of, self.rules, self.with_csv))
+                _try_twice(lambda: stage(exports, self._folder(STAGING_FOLDER), self.as_of, self.with_csv))
         if not with_loading:
             return profile
         staged = self.staged()
@@ -64,7 +62,7 @@ class Refresh:
 
     def staged(self) -> Staged:
         """The files that were staged last."""
-        return Staged(self.spark, VersionedFolder(self.spark, self._folder(STAGING_FOLDER)).current(), self.as_of, self.rules)
+        return Staged(self.spark, VersionedFolder(self.spark, self._folder(STAGING_FOLDER)).current(), self.as_of)
 
     def published(self) -> Release:
         """The tables that readers see now."""

@@ -14,16 +14,15 @@ from cohortlake.operators.shaping import shaped, union_all
 from cohortlake.plans.calendar import calendar
 from cohortlake.plans.tables import CALENDAR, STAGED, Star, Table
 from cohortlake.quality.conformed import cross_table_integrity, table_totals
-from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.session import side_by_side
 from cohortlake.sources.csv_files import read_typed_csv, write_csv
-from cohortlake.sources.exports import Exports
+from cohortlake.sources.exports import Exports, save_rules
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
-def stage(exports: Exports, folder: str, as_of: date, rules: Rules = DEFAULT_RULES, with_csv: bool = True) -> str:
+def stage(exports: Exports, folder: str, as_of: date, with_csv: bool = True) -> str:
     """Replace the staged tables in ``folder`` and return the path that holds the new ones.
 
     The first table that fails ends the job, and the tables staged before stay current.
@@ -31,7 +30,7 @@ def stage(exports: Exports, folder: str, as_of: date, rules: Rules = DEFAULT_RUL
     spark = exports.spark
     exports.require_all()
     with VersionedFolder(spark, folder).replacing() as version:
-        conformer = Conformer(exports, version, rules)
+        conformer = Conformer(exports, version)
 
         def write(table: Table) -> None:
             if table is CALENDAR:
@@ -49,6 +48,7 @@ def stage(exports: Exports, folder: str, as_of: date, rules: Rules = DEFAULT_RUL
         with conformer.profile.phase("cross-table checks") as figures:
             figures.update(_check_integrity(conformer.star))
         conformer.profile.write(spark, version)
+        save_rules(spark, version, exports.rules)
     return version
 
 

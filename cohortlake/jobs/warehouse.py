@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
 from datetime import date, datetime
 from functools import cache
 
@@ -20,7 +19,7 @@ from cohortlake.quality.conformed import type_mismatches
 from cohortlake.reports.insights import insight_feed
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.session import side_by_side
-from cohortlake.sources.exports import MissingInput, locate, read_table
+from cohortlake.sources.exports import MissingInput, locate, read_table, rules_in, save_rules
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -31,11 +30,11 @@ _LOST = "lost in "
 class Staged:
     """One run's staged files, seen as the seven tables that loading makes of them."""
 
-    def __init__(self, spark: SparkSession, path: str, as_of: date, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(self, spark: SparkSession, path: str, as_of: date) -> None:
         self.spark = spark
         self.path = path
         self.as_of = as_of
-        self.star = Star(cache(self.table), rules)
+        self.star = Star(cache(self.table), rules_in(spark, path))
         self._files = cache(lambda table: read_table(spark, path, table.name))
 
     def missing(self) -> list[Table]:
@@ -77,7 +76,7 @@ class Release:
         record = versions.record(self.path)
         self.published_at = datetime.fromisoformat(record["committed_at"])
         self.as_of = date.fromisoformat(record["as_of"])
-        self.star = Star(cache(self._read), Rules.from_dict(record["rules"]))
+        self.star = Star(cache(self._read), rules_in(spark, self.path))
 
     def _read(self, table: Table) -> DataFrame:
         return shaped(self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet"), table.schema)
@@ -114,7 +113,8 @@ def load(staged: Staged, folder: str, publish: bool = True) -> str:
 
     side_by_side(staged.spark, write, PUBLISHED)
     profile.write(staged.spark, version)
+    save_rules(staged.spark, version, staged.star.rules)
     if publish:
-        versions.commit(version, as_of=staged.as_of, staged=staged.path, rules=asdict(staged.star.rules))
+        versions.commit(version, as_of=staged.as_of, staged=staged.path)
     log.info("%s %s", "published" if publish else "wrote but did not publish", version)
     return version

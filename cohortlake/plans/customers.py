@@ -18,9 +18,10 @@ def customers(customer_export: DataFrame, legacy_archive: DataFrame, rules: Rule
     """One row per customer of either till. Where both know an id, the current customer list wins."""
     known = union_all([_listed_customers(customer_export, rules), _legacy_customers(legacy_archive, rules)])
     precedence = Window.partitionBy("customer_id_std").orderBy(F.col("source_system") == LEGACY, "customer_id_raw")
-    winners = known.withColumn("_place", F.row_number().over(precedence)).where("_place = 1")
-    with_cohort = winners.withColumn("cohort_month", month_start("signed_up_date"))
-    return shaped(with_cohort.where("customer_id_std is not null"), CUSTOMERS.schema)
+    # Counting ids rather than rows also leaves out the rows that have none.
+    place = F.count("customer_id_std").over(precedence.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    winners = known.withColumn("_place", place).where("_place = 1")
+    return shaped(winners.withColumn("cohort_month", month_start("signed_up_date")), CUSTOMERS.schema)
 
 
 def _listed_customers(export: DataFrame, rules: Rules) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.classify import invoice_type, payment_type_std
-from cohortlake.functions.dates import is_lost, parse_time
+from cohortlake.functions.dates import is_filled, parse_time
 from cohortlake.functions.identifiers import payment_id, store_std
 from cohortlake.functions.numbers import money
 from cohortlake.functions.text import name_key
@@ -30,14 +30,13 @@ def typed_invoices(invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
     A fee is revenue. A payment on account only collects what its orders have already earned, so its total is 0.
     """
-    paid_at = parse_time(invoices.payment_date)
     cells = {
         "line_no": invoices.line_no.try_cast("bigint"),
         "transaction_type": invoice_type(invoices.reference_text),
         "store_std": store_std(invoices.store_id, invoices.store_name, rules),
         "name_key": name_key(invoices.customer_name),
-        "payment_date": paid_at,
-        "payment_date_lost": is_lost(invoices.payment_date, paid_at),
+        "payment_date": parse_time(invoices.payment_date),
+        "payment_date_filled": is_filled(invoices.payment_date),
         "payment_type_std": payment_type_std(invoices.payment_method, rules),
         "collections": money(invoices.amount),
     }
@@ -64,19 +63,18 @@ def conform_invoices(
     invoices: DataFrame, names: DataFrame, order_count: int, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The invoice rows that are transactions, with their payer's account and a surrogate order id."""
-    numbered = with_payment_ids(typed_invoices(invoices, rules), order_count)
-    return shaped(with_payers(numbered.where(_IS_TRANSACTION), names), CONFORMED_INVOICES)
+    numbered = with_payment_ids(with_payers(typed_invoices(invoices, rules), names), order_count)
+    return shaped(numbered.where(_IS_TRANSACTION), CONFORMED_INVOICES)
 
 
-def fee_cover(invoices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The cover that each payer name has bought, merged within slots of the calendar. Works on streams too."""
-    fees = typed_invoices(invoices, rules).where(_IS_FEE)
-    return slot_intervals(fees, "name_key", "payment_date", rules.subscription_days)
+def fee_cover(invoices: DataFrame, payer: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The cover that each ``payer`` of typed invoices bought, merged within calendar slots. Works on streams too."""
+    return slot_intervals(invoices.where(_IS_FEE), payer, "payment_date", rules.subscription_days)
 
 
-def subscription_periods(cover: DataFrame, names: DataFrame) -> DataFrame:
-    """Each customer's unbroken periods of ``fee_cover``. Early renewals add no extra days."""
-    attributed = cover.join(names.select("name_key", "customer_id_std"), "name_key")
+def subscription_periods(cover: DataFrame) -> DataFrame:
+    """The unbroken periods of each customer's ``fee_cover``. Early renewals add no extra days."""
+    attributed = cover.where("customer_id_std is not null")
     return merge_intervals(attributed, "customer_id_std").withColumnRenamed("events", "payments")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.classify import payment_type_std
-from cohortlake.functions.dates import is_lost, parse_time
+from cohortlake.functions.dates import is_filled, parse_time
 from cohortlake.functions.identifiers import CURRENT_PREFIX, LEGACY_PREFIX, customer_id_std, order_id_std, store_std
 from cohortlake.functions.numbers import money, whole_number
 from cohortlake.operators.shaping import named, shaped, union_all
@@ -28,8 +28,8 @@ def typed_orders(
 ) -> DataFrame:
     """Every raw order row with its cells read, whether or not its store and ids are known. Works on streams too.
 
-    Besides the conformed columns and those in ``keep``, ``<time>_lost`` tells for each time whether its cell was
-    filled but unreadable. An order is earned when it has been cleaned; the former till seldom recorded that, so its
+    Besides the conformed columns and those in ``keep``, ``<time>_filled`` tells for each time whether its cell held
+    anything to read. An order is earned when it has been cleaned; the former till seldom recorded that, so its
     orders fall back on when they were placed. Orders on account collect nothing until their invoice is paid.
     """
     raw = current.select(*ORDERS.columns, *keep, F.lit(CURRENT).alias("source_system"))
@@ -39,13 +39,12 @@ def typed_orders(
         raw = union_all(part.withColumns(text_ids) for part in (raw, former))
 
     is_legacy = raw.source_system == LEGACY
-    store = F.coalesce(store_std(raw.store_id, raw.store_name, rules), F.when(is_legacy, rules.legacy_store))
-    times = {name: parse_time(raw[name]) for name in ORDER_TIMES}
+    customer_prefix = F.when(is_legacy, LEGACY_PREFIX).otherwise(CURRENT_PREFIX)
     cells = {
-        "store_std": store,
-        "customer_id_std": customer_id_std(raw.customer_id, F.when(is_legacy, LEGACY_PREFIX).otherwise(CURRENT_PREFIX)),
-        **times,
-        **{f"{name}_lost": is_lost(raw[name], time) for name, time in times.items()},
+        "store_std": F.coalesce(store_std(raw.store_id, raw.store_name, rules), F.when(is_legacy, rules.legacy_store)),
+        "customer_id_std": customer_id_std(raw.customer_id, customer_prefix),
+        **{name: parse_time(raw[name]) for name in ORDER_TIMES},
+        **{f"{name}_filled": is_filled(raw[name]) for name in ORDER_TIMES},
         "total_num": money(raw.total),
         "pieces": whole_number(raw.pieces),
         "paid": whole_number(raw.paid) != 0,

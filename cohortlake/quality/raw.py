@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
 from cohortlake.functions.casts import strict_cast
-from cohortlake.functions.dates import TOLERATED_LOSS_PCT, is_lost, parse_time, time_form
+from cohortlake.functions.dates import TOLERATED_LOSS_PCT, is_filled, parse_time, time_form
 from cohortlake.functions.numbers import MONEY, number, percent
 from cohortlake.functions.text import has_text
 from cohortlake.operators.shaping import aggregate_rows, union_all
@@ -57,8 +57,8 @@ def date_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 
 def count_unreadable(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and column of ``date_cells``, how many are ``filled`` and how many of those are ``lost``."""
-    judged = cells.withColumn("lost", is_lost(cells.cell, parse_time(cells.cell)))
-    return judged.groupBy(*by, "column_name").agg(F.count("lost").alias("filled"), F.count_if("lost").alias("lost"))
+    filled, readable = F.count_if(is_filled(cells.cell)), F.count(parse_time(cells.cell))
+    return cells.groupBy(*by, "column_name").agg(filled.alias("filled"), (filled - readable).alias("lost"))
 
 
 def date_parse_loss(exports: Exports) -> DataFrame:

@@ -10,7 +10,6 @@ from cohortlake.jobs.conform import Conformer
 from cohortlake.jobs.refresh import WAREHOUSE_FOLDER
 from cohortlake.jobs.warehouse import Release
 from cohortlake.plans.tables import Star
-from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.session import apply_defaults, scratch_path
 from cohortlake.sources import files
 from cohortlake.sources.exports import Exports
@@ -19,8 +18,6 @@ from cohortlake.sources.exports import Exports
 AS_OF = date(2026, 2, 18)
 MONTH = "2026-01"
 
-RULES_FILE = "rules.json"
-
 _conformers: dict[str, tuple[object, Conformer]] = {}
 
 
@@ -29,12 +26,6 @@ def exports_in(spark: SparkSession, data_dir: str, **stand_ins: str) -> Exports:
     return Exports(apply_defaults(spark), data_dir, stand_ins)
 
 
-def rules_in(spark: SparkSession, data_dir: str) -> Rules:
-    """The rules in the folder's ``rules.json``, or the default ones."""
-    path = f"{data_dir}/{RULES_FILE}"
-    return Rules.from_dict(files.read_json(spark, path)) if files.exists(spark, path) else DEFAULT_RULES
-
-
 def star_of(spark: SparkSession, data_dir: str) -> Star:
     """The conformed tables for a folder: the published ones if a refresh wrote there, else built from its exports.
 
@@ -44,11 +35,10 @@ def star_of(spark: SparkSession, data_dir: str) -> Star:
     footprints = exports.footprints()
     if not footprints and files.exists(spark, f"{data_dir}/{WAREHOUSE_FOLDER}"):
         return Release(spark, f"{data_dir}/{WAREHOUSE_FOLDER}").star
-    rules = rules_in(spark, data_dir)
-    inputs = (spark, rules, footprints)
+    inputs = (spark, exports.rules, footprints)
     built_from, conformer = _conformers.get(exports.folder, (None, None))
     if built_from != inputs or not conformer.is_intact():
-        conformer = Conformer(exports, scratch_path(spark, "star"), rules)
+        conformer = Conformer(exports, scratch_path(spark, "star"))
         _conformers[exports.folder] = (inputs, conformer)
     return conformer.star
 

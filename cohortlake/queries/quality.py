@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.jobs.conform import Conformer
 from cohortlake.quality import baselines, conformed, raw
 from cohortlake.queries.inputs import exports_in, star_of
-from cohortlake.session import scratch_path
+from cohortlake.session import scratch_path, together
 from cohortlake.sources.exports import CUSTOMERS, PRIOR_CUSTOMERS, read_table
 
 
@@ -69,7 +69,7 @@ def customer_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_baseline_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose sales differ from a baseline that is built and stored from the earlier customer list."""
-    current = star_of(spark, data_dir)
     earlier = exports_in(spark, data_dir, customer_export=PRIOR_CUSTOMERS)
-    baseline = Conformer(earlier, scratch_path(spark, "baseline"), current.rules).star
-    return baselines.verify("sales", baseline.sales, current.sales).surplus_by("order_id_std")
+    baseline, current = Conformer(earlier, scratch_path(spark, "baseline")).star, star_of(spark, data_dir)
+    both = together(spark, lambda: baseline.sales, lambda: current.sales)
+    return baselines.verify("sales", *both).surplus_by("order_id_std")

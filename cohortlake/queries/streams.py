@@ -9,9 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.queries.inputs import AS_OF, exports_in, output_or_scratch, rules_in
+from cohortlake.queries.inputs import AS_OF, exports_in, output_or_scratch
 from cohortlake.session import apply_defaults
-from cohortlake.sources.exports import INVOICES, ITEMS, ORDER_DOWNLOADS, ORDER_DOWNLOADS_SCHEMA, ORDERS
+from cohortlake.sources.exports import INVOICES, ITEMS, ORDER_DOWNLOADS, ORDER_DOWNLOADS_SCHEMA, ORDERS, rules_in
 from cohortlake.streaming.downloads import FormatAlerts, NewestOrders
 from cohortlake.streaming.items import ItemFacts
 from cohortlake.streaming.orders import OrderLineMatch, WeeklyMeasures

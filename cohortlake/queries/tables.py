@@ -12,7 +12,7 @@ from cohortlake.jobs.conform import write_table
 from cohortlake.jobs.profile import Profile
 from cohortlake.plans import customers, invoices, items, orders, sales
 from cohortlake.plans.tables import CALENDAR, CUSTOMER_QUALITY, CUSTOMERS, ITEMS, SALES, Table
-from cohortlake.queries.inputs import exports_in, output_or_scratch, rules_in, star_of
+from cohortlake.queries.inputs import exports_in, output_or_scratch, star_of
 from cohortlake.session import materialize
 from cohortlake.sources.downloads import newest_download
 from cohortlake.sources.exports import ORDER_DOWNLOADS, read_table
@@ -62,14 +62,15 @@ def _build(spark: SparkSession, data_dir: str, table: Table, output: str | None)
 def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and legacy orders in one typed schema, with standard stores, ids and payment classes."""
     exports = exports_in(spark, data_dir)
-    return orders.conform_orders(exports.orders, exports.legacy, rules_in(spark, data_dir))
+    return orders.conform_orders(exports.orders, exports.legacy, exports.rules)
 
 
 def conform_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice rows as transactions, with the payer found by name and a gapless surrogate order id."""
-    exports, rules = exports_in(spark, data_dir), rules_in(spark, data_dir)
-    order_count = orders.count_conformed(exports.orders, exports.legacy, rules)
-    return invoices.conform_invoices(exports.invoices, customers.name_lookup(exports.customers), order_count, rules)
+    exports = exports_in(spark, data_dir)
+    order_count = orders.count_conformed(exports.orders, exports.legacy, exports.rules)
+    names = customers.name_lookup(exports.customers)
+    return invoices.conform_invoices(exports.invoices, names, order_count, exports.rules)
 
 
 def customer_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,9 @@ def customer_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's 30-day fees merged into unbroken periods of cover; logs how many were merged away."""
     exports = exports_in(spark, data_dir)
-    cover = invoices.fee_cover(exports.invoices, rules_in(spark, data_dir))
-    periods = materialize(invoices.subscription_periods(cover, customers.name_lookup(exports.customers)), "periods")
+    cover = invoices.fee_cover(invoices.typed_invoices(exports.invoices, exports.rules), "name_key", exports.rules)
+    attributed = invoices.with_payers(cover, customers.name_lookup(exports.customers))
+    periods = materialize(invoices.subscription_periods(attributed), "periods")
     count, fees = periods.agg(F.count("*"), F.sum("payments")).first()
     log.info("%d periods of cover; %d overlapping intervals merged away", count, (fees or 0) - count)
     return periods
@@ -94,7 +96,8 @@ def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product and price-list section with the category and service type that the keyword rules give it."""
-    return items.product_classes(exports_in(spark, data_dir).items, rules_in(spark, data_dir))
+    exports = exports_in(spark, data_dir)
+    return items.product_classes(exports.items, exports.rules)
 
 
 def unmatched_payer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

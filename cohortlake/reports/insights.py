@@ -48,7 +48,7 @@ def signals(star: Star, as_of: date, rules: Sequence[Rule] = RULES) -> DataFrame
     operands = (f"if({name} is null, null, coalesce(try_element_at(figures, {name}).value, 0d)) as {name}" for name in _OPERANDS)
     valued = (
         figures.select("*", inline_records([_record(rule) for rule in rules], _RULE_SCHEMA))
-        .where("grain = rule_grain")
+        .where("grain = rule_grain and (whole is not null or map_contains_key(figures, part))")
         .selectExpr(f"* except (figures, {', '.join(_OPERANDS)})", "try_element_at(figures, part).subject as subject", *operands)
         .where("least(whole, base_whole, needs, 1) > 0")
         .withColumn("level", F.expr("scale * try_divide(part, coalesce(whole, 1))"))

@@ -6,7 +6,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
@@ -19,9 +19,20 @@ from cohortlake.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For sessions that the library starts. A refresh runs a few hundred small stages, so their fixed cost counts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# For any session.
 _DEFAULTS = {
     # Split the partition of a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and reading an order's cells in one would be four times as slow.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # No stream drops late rows, so state grows with the keys and has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,12 +43,7 @@ _DEFAULTS = {
 
 def start_session(app_name: str = "cohortlake") -> SparkSession:
     """A session for the command line. Master, memory and partition counts come from ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
-    return apply_defaults(builder.getOrCreate())
+    return apply_defaults(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -72,12 +78,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Run ``work`` on every item at once, so that their Spark jobs share the cluster; raise the first failure."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
-    return {item: future.result() for item, future in futures.items()}
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that their Spark jobs share the cluster; raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> dict[Item, Result]:
+    """The result of ``work`` on each item, all run ``together``."""
+    return dict(zip(items, together(spark, *(functools.partial(work, item) for item in items))))
 
 
 def is_local(spark: SparkSession) -> bool:

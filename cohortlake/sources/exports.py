@@ -5,18 +5,21 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.sources import files
 from cohortlake.sources.csv_files import read_csv
 from cohortlake.sources.downloads import newest_file
 
 log = logging.getLogger(__name__)
 
+RULES_FILE = "rules.json"
+
 
 class MissingInput(FileNotFoundError):
     """A table or column that a job cannot do without is not there; trying again will not help."""
@@ -107,12 +110,13 @@ _TILL_HEADERS = {
 
 # Reading cells costs far more than fetching them, so a file too small to split is dealt out over the cores.
 _BYTES_PER_SLICE = 400_000
-_SPLITS_BY_ITSELF = 128_000_000
+_SMALLEST_PARQUET_SPLIT = 4 << 20
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """A ``.parquet`` or ``.csv`` file or folder, with the columns it has."""
-    return spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path)
+    """A ``.parquet`` or ``.csv`` file or folder, with the columns it has. The path is never taken for a pattern."""
+    literal = re.sub(r"[][{}*?]", r"\\\g<0>", path)
+    return spark.read.parquet(literal) if path.endswith(".parquet") else read_csv(spark, literal)
 
 
 def locate(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -129,6 +133,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_file(spark, path)
 
 
+def rules_in(spark: SparkSession, folder: str) -> Rules:
+    """The rules in the folder's ``rules.json``, or else the default ones."""
+    path = f"{folder}/{RULES_FILE}"
+    return Rules.from_dict(files.read_json(spark, path)) if files.exists(spark, path) else DEFAULT_RULES
+
+
+def save_rules(spark: SparkSession, folder: str, rules: Rules) -> None:
+    """Keep the rules beside the tables they shaped, so that later steps read those by the same rules."""
+    files.write_json(spark, f"{folder}/{RULES_FILE}", asdict(rules))
+
+
 def with_declared_columns(rows: DataFrame, export: Export) -> DataFrame:
     """The export's declared columns, matched by header. Absent optional ones are null; extra ones are dropped.
 
@@ -159,6 +174,10 @@ class Exports:
         self.folder = str(folder)
         self._stand_ins = stand_ins or {}
 
+    @cached_property
+    def rules(self) -> Rules:
+        return rules_in(self.spark, self.folder)
+
     @cached_property
     def customers(self) -> DataFrame:
         return self.read(CUSTOMERS)
@@ -211,5 +230,5 @@ class Exports:
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
         size, file_count, _ = files.footprint(self.spark, path)
         slices = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_SLICE)
-        splittable = path.endswith(".parquet") and size > _SPLITS_BY_ITSELF
-        return rows.repartition(slices) if slices > file_count and not splittable else rows
+        splits = max(file_count, size // _SMALLEST_PARQUET_SPLIT if path.endswith(".parquet") else 1)
+        return rows.repartition(slices) if slices > 2 * splits else rows

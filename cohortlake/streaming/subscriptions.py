@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.plans.customers import name_lookup
-from cohortlake.plans.invoices import fee_cover, subscription_periods
+from cohortlake.plans.invoices import fee_cover, subscription_periods, typed_invoices, with_payers
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.session import materialize
 from cohortlake.sources.versions import KeyedTable
@@ -33,12 +33,13 @@ class SubscriptionPeriods:
     def start(self, invoices: DataFrame, customer_export: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw invoice rows."""
         names = materialize(name_lookup(customer_export), "names")
-        return on_change(fee_cover(invoices, self._rules), self._folder, lambda changed: self._merge(changed, names), every)
+        cover = fee_cover(typed_invoices(invoices, self._rules), "name_key", self._rules)
+        return on_change(cover, self._folder, lambda changed: self._merge(changed, names), every)
 
     def _merge(self, changed: DataFrame, names: DataFrame) -> None:
         payers = names.join(self._cover.upsert(changed), "name_key", "left_semi")
         their_names = names.join(payers, "customer_id_std", "left_semi")
-        self._periods.upsert(subscription_periods(self._cover.read(), their_names))
+        self._periods.upsert(subscription_periods(with_payers(self._cover.read(), their_names)))
 
     def read(self, as_of: date) -> DataFrame:
         """The periods, with whether each ``is_running`` at the start of the as-of day."""
