@@ -12,7 +12,7 @@ COUNT = "count"
 
 
 def format_figure(value: Column, kind: Column, currency: str) -> Column:
-    """``Dhs 1,250`` for a currency, ``25.0%`` for a fraction shown as percentage, ``4.2`` for a ratio, else ``1,250``."""
+    """By kind: ``Dhs 1,250``, ``25.0%`` for the fraction 0.25, ``4.2`` for a ratio, or ``1,250`` for a count."""
     return (
         F.when(kind == CURRENCY, F.concat(F.lit(f"{currency} "), F.format_number(value, 0)))
         .when(kind == PERCENTAGE, F.concat(F.format_number(value * 100, 1), F.lit("%")))

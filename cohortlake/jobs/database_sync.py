@@ -54,7 +54,8 @@ def sync(staged: Staged, database: Database, secret: str, with_insights: bool =
             rows = materialize(rows, table.name)
         return database.reload(table.name, rows, table.key)
 
-    counts = side_by_side(staged.spark, reload, [table for table in wanted if not missing & _DERIVED_FROM.get(table, {table})])
+    possible = [table for table in wanted if missing.isdisjoint(_DERIVED_FROM.get(table, {table}))]
+    counts = side_by_side(staged.spark, reload, possible)
     log.info("database reloaded: %s", ", ".join(f"{count} {table.name}" for table, count in counts.items()))
     return counts
 

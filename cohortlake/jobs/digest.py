@@ -31,7 +31,8 @@ def write_digest(star: Star, insights: DataFrame, as_of: date, folder: str) -> D
         rows.select(F.struct(order, *(column for column in rows.columns if column != order)).alias(name))
         for name, (rows, order) in sections.items()
     )
-    document = entries.agg(F.lit(as_of).alias("as_of"), *(F.sort_array(F.collect_list(name)).alias(name) for name in sections))
+    lists = (F.sort_array(F.collect_list(name)).alias(name) for name in sections)
+    document = entries.agg(F.lit(as_of).alias("as_of"), *lists)
     with VersionedFolder(document.sparkSession, folder).replacing() as version:
         document.write.json(version, ignoreNullFields=False)
     return document.sparkSession.read.schema(document.schema).json(version)
@@ -50,4 +51,7 @@ def _context(star: Star, insights: DataFrame, as_of: date) -> DataFrame:
         .join(signals, "period_label", "left")
         .fillna({"signals": ""})
     )
-    return shaped(figures, "period_label string, customers bigint, sale_rows bigint, revenue decimal(22,2), stops bigint, signals string")
+    return shaped(
+        figures,
+        "period_label string, customers bigint, sale_rows bigint, revenue decimal(22,2), stops bigint, signals string",
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlake.operators.shaping import shaped, union_all
 from cohortlake.plans.tables import Star
 from cohortlake.reports.kpis import kpi_monthly, kpi_weekly
+from cohortlake.session import materialize, side_by_side
 from cohortlake.sources.versions import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -20,16 +21,25 @@ TRACKER = """grain string, period_label string, written_as_of date, revenue deci
     revenue_vs_prior decimal(22,1), customers_vs_prior decimal(22,1), collection_rate decimal(22,1),
     revenue_trend string"""
 
+_REPORTS = {"Monthly": kpi_monthly, "Weekly": kpi_weekly}
+
 
 def update_tracker(star: Star, as_of: date, folder: str) -> DataFrame:
     """Upsert the latest KPIs by grain and period, creating the tracker on first use, and return the whole tracker."""
-    kpis = union_all(
-        report(star, as_of).withColumn("grain", F.lit(grain)) for grain, report in (("Monthly", kpi_monthly), ("Weekly", kpi_weekly))
-    )
-    stamped = kpis.withColumns({"written_as_of": F.lit(as_of), "avg_processing_days": F.bround("avg_processing_days", 2)})
-    tracker = KeyedTable(kpis.sparkSession, folder, ["grain", "period_label"])
+    spark = star.sales.sparkSession
+
+    def stamped(grain: str) -> DataFrame:
+        stamps = {
+            "grain": F.lit(grain),
+            "written_as_of": F.lit(as_of),
+            "avg_processing_days": F.bround("avg_processing_days", 2),
+        }
+        return materialize(_REPORTS[grain](star, as_of).withColumns(stamps), "kpis")
+
+    kpis = union_all(side_by_side(spark, stamped, list(_REPORTS)).values())
+    tracker = KeyedTable(spark, folder, ["grain", "period_label"])
     before = tracker.read() if tracker.exists() else None
-    written = tracker.upsert(shaped(stamped, TRACKER))
+    written = tracker.upsert(shaped(kpis, TRACKER))
     updated = 0 if before is None else written.join(before, tracker.keys, "left_semi").count()
     log.info("KPI tracker as of %s: %d rows updated, %d created", as_of, updated, written.count() - updated)
     return tracker.read()

@@ -45,7 +45,8 @@ class OrderTable:
     def merge(self, downloads: DataFrame) -> Merge:
         """Let the newest downloaded version of each order replace all its rows. Only the changes are written."""
         changes = materialize(newest_versions(downloads, self._rules), "changes")
-        replaced = materialize(lookup(self.read(), changes.select("order_id_std"), "order_id_std", "left_semi"), "replaced")
+        replaced = lookup(self.read(), changes.select("order_id_std"), "order_id_std", "left_semi")
+        replaced = materialize(replaced, "replaced")
         known = replaced.select("order_id_std", F.lit("updated").alias("outcome")).distinct()
         outcomes = changes.join(known, "order_id_std", "left").fillna({"outcome": "inserted"})
         written = self._table.upsert(shaped(outcomes, _STORED))

@@ -68,4 +68,5 @@ class Profile:
     def write(self, spark: SparkSession, folder: str) -> None:
         """Save the profile as JSON beside the tables of the run."""
         seconds = round(time.perf_counter() - self._started, 3)
-        files.write_json(spark, f"{folder}/{PROFILE_FILE}", {"job": self.job, "seconds": seconds, "phases": self.phases})
+        document = {"job": self.job, "seconds": seconds, "phases": self.phases}
+        files.write_json(spark, f"{folder}/{PROFILE_FILE}", document)

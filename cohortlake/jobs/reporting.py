@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.operators.ranking import sort_with_copies
 from cohortlake.operators.shaping import union_all
 from cohortlake.plans.calendar import MONTHLY, Periods, parse_label, period_start
 from cohortlake.plans.tables import Star
 from cohortlake.reports import cohorts, periodic, receivables, rfm, trends
-from cohortlake.session import side_by_side
+from cohortlake.session import materialize, side_by_side
 from cohortlake.sources.versions import VersionedFolder, replace_csv
 
 OLDEST_IN_REVIEW = 10
@@ -22,7 +23,9 @@ _SECTION = "entry string, figure double"
 Sections = dict[str, DataFrame]
 
 
-def export_window(star: Star, periods: Periods, selected: str, folder: str, columns: str = periodic.CORE_TOTALS) -> DataFrame:
+def export_window(
+    star: Star, periods: Periods, selected: str, folder: str, columns: str = periodic.CORE_TOTALS
+) -> DataFrame:
     """Replace the CSV export of the display window that ends with the ``selected`` period, and read it back."""
     window = trends.display_window(star, periods, selected, columns)
     return replace_csv(window.repartition(1).sortWithinPartitions("window_position"), f"{folder}/measures_{selected}")
@@ -30,7 +33,8 @@ def export_window(star: Star, periods: Periods, selected: str, folder: str, colu
 
 def export_outstanding(star: Star, as_of: date, folder: str) -> DataFrame:
     """Replace the CSV list of all unpaid orders, oldest first across its files, and read it back."""
-    return replace_csv(receivables.outstanding_orders(star, as_of).orderBy(receivables.oldest_first()), folder)
+    unpaid = receivables.outstanding_orders(star, as_of)
+    return replace_csv(sort_with_copies(unpaid, receivables.oldest_first()), folder)
 
 
 def monthly_review(star: Star, periods: Periods, month: str, folder: str) -> DataFrame:
@@ -52,7 +56,8 @@ def monthly_review(star: Star, periods: Periods, month: str, folder: str) -> Dat
         return {"change": _ranked(changes.where(changes.period_label == month), "metric", "change_pct")}
 
     def prior_year() -> Sections:
-        compared = trends.year_over_year(star, periods.through(month).since(period_start(parse_label(month)[1], MONTHLY, -12)))
+        a_year_before = period_start(parse_label(month)[1], MONTHLY, -12)
+        compared = trends.year_over_year(star, periods.through(month).since(a_year_before))
         shown = compared.where((compared.period_label == month) & (compared.metric != "stops"))
         return {"prior_year": _ranked(shown, "metric", "prior_value")}
 
@@ -61,8 +66,8 @@ def monthly_review(star: Star, periods: Periods, month: str, folder: str) -> Dat
         return {"acquisition": _columns(cohorts.new_vs_existing(star, the_month), figures)}
 
     def segments() -> Sections:
-        sized = rfm.rfm_segments(star, month)
-        return {f"rfm_{figure}": _ranked(sized, "segment", figure, by="customers") for figure in ("customers", "revenue")}
+        sized = materialize(rfm.rfm_segments(star, month), "segments")
+        return {f"rfm_{name}": _ranked(sized, "segment", name, by="customers") for name in ("customers", "revenue")}
 
     def logistics() -> Sections:
         figures = "stops deliveries pickups items_delivered rev_per_delivery"

@@ -56,7 +56,7 @@ def _check_integrity(star: Star) -> dict[str, int]:
     checks = cross_table_integrity(star).collect()
     for check in checks:
         if check.missing_keys:
-            log.warning("%s: %d of %d, in %d rows", check.check_name, check.missing_keys, check.key_count, check.affected_rows)
+            log.warning("%(check_name)s: %(missing_keys)d of %(key_count)d, in %(affected_rows)d rows", check.asDict())
     return {check.check_name: check.missing_keys for check in checks}
 
 
@@ -68,5 +68,6 @@ def staged_totals(spark: SparkSession, staged: str) -> DataFrame:
     }
     return shaped(
         union_all(table_totals(read, STAGED).withColumn("file_format", F.lit(name)) for name, read in readers.items()),
-        "table_name string, file_format string, row_count bigint, first_date date, last_date date, amount decimal(22,2)",
+        """table_name string, file_format string, row_count bigint, first_date date, last_date date,
+        amount decimal(22,2)""",
     )

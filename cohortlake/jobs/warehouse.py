@@ -109,7 +109,8 @@ def load(staged: Staged, folder: str, publish: bool = True) -> str:
             tally.watch(rows, totals).write.partitionBy(partitions).parquet(f"{version}/{table.name}.parquet")
             figures.update({name: value for name, value in tally.figures().items() if value or name in totals})
         for name in figures.keys() - totals.keys():
-            log.warning("%s.%s: %d cells do not fit and are now null", table.name, name.removeprefix(_LOST), figures[name])
+            column = name.removeprefix(_LOST)
+            log.warning("%s.%s: %d cells do not fit and are now null", table.name, column, figures[name])
 
     side_by_side(staged.spark, write, PUBLISHED)
     profile.write(staged.spark, version)

@@ -18,7 +18,7 @@ SETTLED_SHARE = 0.02
 
 _AXES = {"r": "double(recency)", "f": "ln(frequency)", "m": "ln(monetary)"}
 
-Centres = dict[int, tuple[float, ...]]
+Centres = dict[int, list[float]]
 
 
 def customer_clusters(star: Star, month: str) -> DataFrame:
@@ -29,45 +29,49 @@ def customer_clusters(star: Star, month: str) -> DataFrame:
     it grew from, and the result does not depend on a seed or on partitioning. Every step is one aggregation.
     """
     points = materialize(_standardized(scored(snapshots(star.sales, [month]))), "points")
-    assignment = (F.array_position(F.lit(list(SEGMENTS)), points.segment) - 1).cast("int")
+    if points.isEmpty():
+        return points.selectExpr("customer_id_std", "segment", "0 as cluster_no", "0d as distance")
+    by_segment = F.array_position(F.lit(list(SEGMENTS)), points.segment) - 1
+    assignment = _nearest(_step(points, by_segment, by_segment)[0])
     centres, _ = _step(points, assignment, assignment)
-    while centres:
-        nearest = _nearest(centres)
-        next_centres, moved_share = _step(points, nearest, assignment)
-        log.debug("k-means: %.1f%% of customers move", 100 * moved_share)
+    while True:
+        next_centres, moved_share = _step(points, _nearest(centres), assignment)
+        log.debug("k-means: %.1f%% of customers would move", 100 * moved_share)
         if moved_share <= SETTLED_SHARE:
             break
-        assignment, centres = nearest, next_centres
-    squared = " ".join(f"when {number} then {_squared_distance(centre)}" for number, centre in centres.items())
-    distance = f"sqrt(case cluster_no {squared} end)" if centres else "0d"
-    return points.withColumn("cluster_no", assignment).selectExpr("customer_id_std", "segment", "cluster_no", f"{distance} as distance")
+        assignment, centres = _nearest(centres), next_centres
+    clustered = points.withColumn("cluster_no", assignment.cast("int"))
+    distance = F.sqrt(F.expr(f"{_squared_distances(centres)}[cluster_no]"))
+    return clustered.select("customer_id_std", "segment", "cluster_no", distance.alias("distance"))
 
 
 def _standardized(customers: DataFrame) -> DataFrame:
-    moments = customers.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in _AXES.values())).first()
+    moments = (f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))" for value in _AXES.values())
     axes = (
-        f"({value} - {mean!r}d) / {deviation!r}d as {axis}" if deviation else f"0d as {axis}"
-        for (axis, value), (mean, deviation) in zip(_AXES.items(), moments)
+        f"({value} - {mean!r}d) / {deviation!r}d as {axis}" if varies else f"0d as {axis}"
+        for (axis, value), (mean, deviation, varies) in zip(_AXES.items(), customers.selectExpr(*moments).first())
     )
     return customers.selectExpr("customer_id_std", "segment", *axes)
 
 
 def _step(points: DataFrame, assignment: Column, previous: Column) -> tuple[Centres, float]:
     """The means of the clusters under ``assignment``, and the share of points it places unlike ``previous``."""
-    clusters = (
-        points.select(*_AXES, assignment.alias("number"), previous.alias("previous"))
-        .groupBy("number")
-        .agg(F.array(*map(F.avg, _AXES)).alias("mean"), F.count("*").alias("size"), F.expr("count_if(number != previous) as moved"))
-        .collect()
-    )
-    moved_share = sum(cluster.moved for cluster in clusters) / max(sum(cluster.size for cluster in clusters), 1)
-    return {cluster.number: tuple(cluster.mean) for cluster in clusters}, moved_share
+    figures = (F.array(*map(F.avg, _AXES)), F.count("*"), F.expr("count_if(number != previous)"))
+    assigned = points.select(*_AXES, assignment.alias("number"), previous.alias("previous"))
+    numbers, means, sizes, moved = zip(*assigned.groupBy("number").agg(*figures).collect())
+    return dict(zip(numbers, means)), sum(moved) / sum(sizes)
 
 
 def _nearest(centres: Centres) -> Column:
-    options = ", ".join(f"struct({_squared_distance(centre)} as gap, {number} as number)" for number, centre in centres.items())
-    return F.expr(f"array_min(array({options})).number")
+    distances = F.expr(_squared_distances(centres))
+    return F.array_position(distances, F.array_min(distances)) - 1
+
+
+def _squared_distances(centres: Centres) -> str:
+    """An array with a point's squared distance from each cluster's centre; null for a cluster without members."""
 
+    def from_centre(number: int) -> str:
+        gaps = (f"pow({axis} - {position!r}d, 2)" for axis, position in zip(_AXES, centres.get(number, ())))
+        return " + ".join(gaps) or "null"
 
-def _squared_distance(centre: tuple[float, ...]) -> str:
-    return " + ".join(f"pow({axis} - {position!r}d, 2)" for axis, position in zip(_AXES, centre))
+    return f"array({', '.join(map(from_centre, range(len(SEGMENTS))))})"

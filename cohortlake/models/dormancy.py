@@ -83,7 +83,9 @@ def _with_risk(customers: DataFrame, training: DataFrame) -> DataFrame:
     count, dormant = training.selectExpr("count(*)", "count_if(went_dormant)").first()
     if dormant in (0, count):
         return customers.withColumn("risk", F.lit((dormant + 1) / (count + 2)))
-    labelled = training.select(array_to_vector(training.features).alias("features"), F.expr("double(went_dormant) as label"))
+    labelled = training.withColumns(
+        {"features": array_to_vector(training.features), "label": training.went_dormant.cast("double")}
+    )
     model = LogisticRegression(regParam=1 / count, maxIter=50, tol=1e-4).fit(labelled)
-    terms = (f"{weight!r}d * features[{position}]" for position, weight in enumerate(model.coefficients.toArray().tolist()))
-    return customers.withColumn("risk", F.expr(f"1 / (1 + exp(-({model.intercept!r}d + {' + '.join(terms)})))"))
+    terms = (customers.features[position] * float(weight) for position, weight in enumerate(model.coefficients))
+    return customers.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))

@@ -56,7 +56,7 @@ def weekly_revenue_forecast(star: Star, as_of: date, weeks: int = WINDOW_LENGTH[
     )
     schema = "route_no int, period_label string, actual decimal(22,2), baseline double, forecast double"
     tested = materialize(shaped(tested, schema), "forecast")
-    errors = tested.selectExpr(*(f"coalesce(avg(abs({guess} - actual)), 0)" for guess in ("forecast", "baseline"))).first()
+    errors = tested.selectExpr("avg(abs(forecast - actual))", "avg(abs(baseline - actual))").fillna(0).first()
     log.info("weekly revenue: mean absolute error %.2f, of the baseline %.2f", *errors)
     return tested
 

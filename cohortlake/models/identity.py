@@ -23,7 +23,9 @@ def identity_groups(customers: DataFrame, names: DataFrame) -> DataFrame:
     members = customers.join(roots.withColumnRenamed("node", "customer_id_std"), "customer_id_std", "left").selectExpr(
         "customer_id_std", "coalesce(root, customer_id_std) as group_id", "cohort_month"
     )
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.min("cohort_month").alias("group_cohort_month"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.min("cohort_month").alias("group_cohort_month")
+    )
     return lookup(members.drop("cohort_month"), groups, "group_id")
 
 
@@ -32,11 +34,16 @@ def _contact_links(customers: DataFrame) -> DataFrame:
     phone = digits(customers.phone)
     contacts = customers.withColumn("phone", F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone))
     contacts = contacts.unpivot("customer_id_std", ["email", "phone"], "kind", "contact").dropna()
-    shared = contacts.groupBy("kind", "contact").agg(F.min("customer_id_std").alias("first"), F.count("*").alias("holders"))
-    return lookup(contacts, shared.where("holders > 1"), ["kind", "contact"], "inner").select("customer_id_std", "first")
+    shared = (
+        contacts.groupBy("kind", "contact")
+        .agg(F.min("customer_id_std").alias("first"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    return lookup(contacts, shared, ["kind", "contact"], "inner").select("customer_id_std", "first")
 
 
 def _name_links(customers: DataFrame, names: DataFrame) -> DataFrame:
-    former = customers.where(customers.source_system == LEGACY).withColumn("name_key", name_key(customers.customer_name))
+    former = customers.where(customers.source_system == LEGACY)
+    former = former.withColumn("name_key", name_key(former.customer_name))
     accounts = names.selectExpr("name_key", "customer_id_std as account")
     return lookup(former, accounts, "name_key", "inner").select("customer_id_std", "account")

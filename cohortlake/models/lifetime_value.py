@@ -53,7 +53,8 @@ def probabilistic_clv(star: Star, until: date, horizon_days: int = 90) -> DataFr
 def visit_histories(sales: DataFrame, until: date) -> DataFrame:
     """Per customer of the current till: repeat visits, days from the first visit to the last and to ``until``, and
     spend per visit. A visit is a day with an earned order."""
-    orders = sales.where(f"source_system = '{CURRENT}' and transaction_type = '{ORDER}' and earned_date <= date'{until}'")
+    orders = sales.where(f"source_system = '{CURRENT}' and transaction_type = '{ORDER}'")
+    orders = orders.where(f"earned_date <= date'{until}'")
     return orders.groupBy("customer_id_std").agg(
         F.expr("int(count(distinct earned_date)) - 1 as repeat_visits"),
         F.expr("datediff(max(earned_date), min(earned_date)) as last_visit_day"),

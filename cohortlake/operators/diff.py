@@ -45,7 +45,8 @@ def surplus_rows(baseline: DataFrame, current: DataFrame, columns: Sequence[str]
         cells = (F.round(name, DECIMALS).alias(name) if name in inexact else name for name in columns)
         return rows.select(*cells, F.lit(sign).alias("_sign"))
 
-    counted = signed(baseline, -1).unionByName(signed(current, 1)).groupBy(*columns).agg(F.sum("_sign").alias("_surplus"))
+    both = signed(baseline, -1).unionByName(signed(current, 1))
+    counted = both.groupBy(*columns).agg(F.sum("_sign").alias("_surplus"))
     sides = {"only_baseline": F.expr("greatest(-_surplus, 0)"), "only_current": F.expr("greatest(_surplus, 0)")}
     return counted.where("_surplus != 0").withColumns(sides).drop("_surplus")
 
@@ -57,7 +58,9 @@ def keyed_findings(baseline: DataFrame, current: DataFrame, key: str) -> DataFra
     """
     columns = column_changes(baseline.columns, current.columns)
     old, new = F.col("old"), F.col("new")
-    pairs = baseline.select(key, F.struct("*").alias("old")).join(current.select(key, F.struct("*").alias("new")), key, "full")
+    whole_row = F.struct("*")
+    pairs = baseline.select(key, whole_row.alias("old")).join(current.select(key, whole_row.alias("new")), key, "full")
+    compared = [name for name in columns.shared if name != key]
     paired = old.isNotNull() & new.isNotNull()
     tallies = [
         ("baseline_rows", key, F.count(old)),
@@ -66,7 +69,7 @@ def keyed_findings(baseline: DataFrame, current: DataFrame, key: str) -> DataFra
         ("only_current", key, F.count_if(old.isNull())),
         *(("missing_column", name, F.lit(1)) for name in columns.missing),
         *(("extra_column", name, F.lit(1)) for name in columns.extra),
-        *(("cell_mismatch", name, F.count_if(paired & ~_same(old[name], new[name]))) for name in columns.shared if name != key),
+        *(("cell_mismatch", name, F.count_if(paired & ~_same(old[name], new[name]))) for name in compared),
     ]
     findings = (
         F.struct(F.lit(finding).alias("finding"), F.lit(name).alias("column_name"), tally.cast("bigint").alias("tally"))

@@ -4,53 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Values within about a tenth of a percent share a bin; all of decimal(22,2) needs fewer than 100,000 bins.
 _BINS_PER_LOG_UNIT = 1000
 
 
-def exact_percentile(rows: DataFrame, value: str, percent: int, by: Sequence[str]) -> DataFrame:
-    """One row per group with ``percentile``: the value at position ``percent``% of ``n - 1``, linearly interpolated.
+def exact_percentile(rows: DataFrame, value: str, percent: int, by: Sequence[str], weight: str) -> DataFrame:
+    """Per group, the ``percentile`` of ``value``, and as ``top_weight`` the summed ``weight`` of rows that reach it.
 
-    ``value`` holds money or whole numbers. The result is decimal and has no rounding error, so comparing rows with
-    it is exact too.
+    The percentile lies ``percent``% of the way from the first sorted value to the last, linearly interpolated.
+    ``value`` holds money or whole numbers; the arithmetic is decimal and has no rounding error. Two rows per group
+    are broadcast, so ``by`` must name few groups, such as periods.
 
     Spark's ``percentile`` holds every distinct value of a group in one task's memory. This instead counts rows per
     logarithmic bin, finds the one or two bins that hold the wanted position, and sorts only their distinct values.
     """
-    amount = F.col(value)
-    binned = rows.where(amount.isNotNull()).select(
+    binned = rows.where(f"{value} is not null").selectExpr(
         *by,
-        amount.cast("decimal(22,2)").alias("_value"),
-        F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BINS_PER_LOG_UNIT).alias("_bin"),
+        f"cast({value} as decimal(22,2)) as _value",
+        f"floor(signum({value}) * log1p(abs({value})) * {_BINS_PER_LOG_UNIT}) as _bin",
+        f"{weight} as _weight",
     )
-    group = Window.partitionBy(*by)
-    holds_position = "_before <= _upper and _lower < _before + _rows"
+    sizes = [F.count("*").alias("_rows"), F.sum("_weight").alias("_weight")]
+    group = f"partition by {', '.join(by)}"
+    holds_position = "_rows_below <= (_hundredths + 99) div 100 and _hundredths div 100 < _rows_below + _rows"
 
     wanted_bins = (
         binned.groupBy(*by, "_bin")
-        .agg(F.count("*").alias("_rows"))
-        .withColumns(
-            {
-                "_before": F.sum("_rows").over(group.orderBy("_bin")) - F.col("_rows"),
-                "_hundredths": (F.sum("_rows").over(group) - 1) * percent,
-            }
+        .agg(*sizes)
+        .selectExpr(
+            "*",
+            f"sum(_rows) over ({group} order by _bin) - _rows as _rows_below",
+            f"sum(_weight) over ({group} order by _bin desc) as _top_weight",
+            f"(sum(_rows) over ({group}) - 1) * {percent} as _hundredths",
         )
-        .withColumns({"_lower": F.expr("_hundredths div 100"), "_upper": F.expr("(_hundredths + 99) div 100")})
         .where(holds_position)
-        .drop("_rows")
+        .drop("_rows", "_weight")
     )
-    in_bin = Window.partitionBy(*by, "_bin").orderBy("_value")
-    neighbours = (
+    within_bin = {
+        "_rows_below": F.expr(f"_rows_below + sum(_rows) over ({group}, _bin order by _value) - _rows"),
+        "_top_weight": F.expr(f"_top_weight - sum(_weight) over ({group}, _bin order by _value) + _weight"),
+    }
+    fraction = "cast(max(_hundredths) % 100 as decimal(2,0)) * 0.01"
+    return (
         binned.join(F.broadcast(wanted_bins), [*by, "_bin"])
         .groupBy(*wanted_bins.columns, "_value")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_before", F.col("_before") + F.sum("_rows").over(in_bin) - F.col("_rows"))
+        .agg(*sizes)
+        .repartition(*by)
+        .withColumns(within_bin)
         .where(holds_position)
-    )
-    fraction = "cast(max(_hundredths) % 100 as decimal(2,0)) * 0.01"
-    return neighbours.groupBy(*by).agg(
-        F.expr(f"min(_value) + (max(_value) - min(_value)) * {fraction}").alias("percentile")
+        .groupBy(*by)
+        .agg(
+            F.expr(f"min(_value) + (max(_value) - min(_value)) * {fraction} as percentile"),
+            F.max_by("_top_weight", "_value").alias("top_weight"),
+        )
     )

@@ -46,7 +46,24 @@ def running_totals(
     return cut.join(offsets, ranges).withColumns(running).drop("_range")
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str, by: Sequence[str] = ()) -> DataFrame:
+def sort_with_copies(rows: DataFrame, order: Sequence[Column | str], run_length: int = 100) -> DataFrame:
+    """All rows in ``order``, in evenly sized partitions even if many of them are copies of one row.
+
+    A plain sort cannot tell copies apart and gives them all to one task. Here they are counted, cut into numbered
+    runs that can be sorted like any other rows, and written out again afterwards.
+    """
+    runs = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .selectExpr("*", f"explode(sequence(0, _copies - 1, {run_length})) as _first")
+    )
+    ordered = runs.repartitionByRange(*order, "_first").sortWithinPartitions(*order)
+    return ordered.selectExpr("*", f"explode(sequence(1, least(_copies - _first, {run_length})))").select(rows.columns)
+
+
+def top_rows(
+    rows: DataFrame, order: Sequence[Column | str], count: int, rank: str, by: Sequence[str] = ()
+) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in every task before the shuffle, so a large group is never sorted in one place.

@@ -59,7 +59,7 @@ def window_length(grain: Column) -> Column:
 
 
 def day_range(day: str, start: date, end: date) -> str:
-    """The condition that ``day`` lies from ``start`` to just before ``end``, put so that it prunes a fact's partitions."""
+    """The condition ``start <= day < end``, put so that it also prunes the monthly partitions of a fact."""
     condition = f"{day} >= date'{start}' and {day} < date'{end}'"
     if month := _PARTITION_COLUMNS.get(day):
         condition += f" and {month} >= date'{period_start(start, MONTHLY)}' and {month} < date'{end}'"
@@ -123,7 +123,8 @@ def calendar(
     day, today = F.col("calendar_date"), F.lit(as_of)
     day_of_week = F.weekday(day) + 1
     current = {
-        f"is_current_{unit}": F.trunc(day, unit) == F.trunc(today, unit) for unit in ("month", "quarter", "year", "week")
+        f"is_current_{unit}": F.trunc(day, unit) == F.trunc(today, unit)
+        for unit in ("month", "quarter", "year", "week")
     }
     attributes = {
         "year_no": F.year(day),

@@ -44,10 +44,11 @@ def customer_months(sales: DataFrame, items: DataFrame, rules: Rules = DEFAULT_R
         *(F.sum(F.when(lines.service_type == service, lines.total)).alias(name) for name, service in services.items()),
     )
     sizeable = " + ".join(f"if({name} * 100 >= monthly_revenue * {SERVICE_SHARE_PCT}, 1, 0)" for name in services)
+    services_used = f"greatest(if(monthly_revenue > 0, {sizeable}, 0), int(monthly_items > 0))"
     return (
         revenue.join(usage, _KEY, "left")
         .fillna({"monthly_items": 0})
-        .withColumn("services_used", F.expr(f"greatest(if(monthly_revenue > 0, {sizeable}, 0), int(monthly_items > 0))"))
+        .withColumn("services_used", F.expr(services_used))
         .withColumn("is_multi_service", F.expr("services_used >= 2 or subscribes"))
         .drop("subscribes", *services)
     )

@@ -76,7 +76,12 @@ def newest_versions(downloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     Within a file the last line wins. ``versions`` counts how often the order was seen.
     """
     genuine = downloads.where(is_genuine(F.col("file_name")))
-    orders = typed_orders(genuine, rules=rules, keep=["file_modified", "line_no"]).dropna(subset=["store_std", "order_id_std"])
+    orders = typed_orders(genuine, rules=rules, keep=["file_modified", "line_no"])
     cells = [name for name in StructType.fromDDL(CONFORMED_ORDERS).names if name != "order_id_std"]
     newest = F.max(F.struct("file_modified", "line_no", *cells)).alias("newest")
-    return orders.groupBy("order_id_std").agg(newest, F.count("*").alias("versions")).select("order_id_std", "newest.*", "versions")
+    return (
+        orders.dropna(subset=["store_std", "order_id_std"])
+        .groupBy("order_id_std")
+        .agg(newest, F.count("*").alias("versions"))
+        .select("order_id_std", "newest.*", "versions")
+    )

@@ -34,7 +34,9 @@ class Verification:
         return self.surplus.groupBy(key).agg(*(F.sum(side).alias(side) for side in ("only_baseline", "only_current")))
 
 
-def verify(name: str, baseline: DataFrame, current: DataFrame, ignore: Sequence[str] = _RELATIVE_COLUMNS) -> Verification:
+def verify(
+    name: str, baseline: DataFrame, current: DataFrame, ignore: Sequence[str] = _RELATIVE_COLUMNS
+) -> Verification:
     """Compare two tables as multisets of rows over their shared columns, and log whether they match."""
     columns = column_changes(baseline.columns, current.columns)
     compared = [column for column in columns.shared if column not in ignore]
@@ -46,7 +48,7 @@ def verify(name: str, baseline: DataFrame, current: DataFrame, ignore: Sequence[
 
 
 def verify_stored(spark: SparkSession, name: str, baseline_folder: str, current_folder: str) -> Verification | None:
-    """``verify`` for the table ``name`` in two folders. A missing baseline skips; a missing current table is an error."""
+    """``verify`` the table ``name`` in two folders. Without a baseline it is skipped; else it must be in both."""
     if locate(spark, baseline_folder, name) is None:
         log.info("SKIP %s: no baseline in %s", name, baseline_folder)
         return None

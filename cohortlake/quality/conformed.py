@@ -36,8 +36,8 @@ def table_totals(read: Callable[[Table], DataFrame], tables: Sequence[Table]) ->
 def type_mismatches(rows: DataFrame, table: Table) -> dict[str, str | None]:
     """The declared columns that ``rows`` holds with another type, or lacks (``None``)."""
     found = dict(rows.dtypes)
-    declared = StructType.fromDDL(table.schema)
-    return {column.name: found.get(column.name) for column in declared if found.get(column.name) != column.dataType.simpleString()}
+    declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(table.schema)}
+    return {name: found.get(name) for name, kind in declared.items() if found.get(name) != kind}
 
 
 def sales_reconciliation(sales: DataFrame) -> DataFrame:
@@ -51,8 +51,9 @@ def sales_reconciliation(sales: DataFrame) -> DataFrame:
         F.min("earned_date").alias("first_earned"),
         F.max("earned_date").alias("last_earned"),
     )
+    all_revenue = F.sum("earned_revenue").over(Window.partitionBy())
     return shaped(
-        groups.withColumn("revenue_pct", percent(groups.earned_revenue, F.sum("earned_revenue").over(Window.partitionBy()))),
+        groups.withColumn("revenue_pct", percent(groups.earned_revenue, all_revenue)),
         """source_system string, transaction_type string, row_count bigint, paid_rows bigint, collections decimal(22,2),
         earned_rows bigint, earned_revenue decimal(22,2), revenue_pct double, first_earned date, last_earned date""",
     )
@@ -174,9 +175,12 @@ def order_key_conflicts(star: Star) -> DataFrame:
         F.size(F.collect_set("source_system")).alias("sources"),
         F.size(F.collect_set(F.struct("months_since_cohort"))).alias("cohort_ages"),
     )
-    of_lines = star.items.groupBy("order_id_std").agg(F.size(F.collect_set(F.struct("item_cohort_month"))).alias("item_months"))
+    of_lines = star.items.groupBy("order_id_std").agg(
+        F.size(F.collect_set(F.struct("item_cohort_month"))).alias("item_months")
+    )
     orders = of_sales.join(of_lines, "order_id_std", "full").fillna(0)
     return shaped(
         orders.where("order_id_std is not null and (sale_rows > 1 or item_months > 1)"),
-        "order_id_std string, sale_rows bigint, customers bigint, sources bigint, cohort_ages bigint, item_months bigint",
+        """order_id_std string, sale_rows bigint, customers bigint, sources bigint, cohort_ages bigint,
+        item_months bigint""",
     )

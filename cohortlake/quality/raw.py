@@ -24,7 +24,7 @@ from cohortlake.sources.exports import ALL_EXPORTS, INVOICES, ITEMS, LEGACY_ORDE
 
 
 def cell_profile(exports: Exports) -> DataFrame:
-    """Rows, filled cells and characters of every column: two copies of the exports agree on these if nothing was lost."""
+    """Rows, filled cells and characters of every column, on which a faithful copy of the exports must agree."""
 
     def one(name: str, rows: DataFrame) -> DataFrame:
         figures = [
@@ -44,7 +44,9 @@ def cell_profile(exports: Exports) -> DataFrame:
 
 def date_texts(exports: Exports) -> DataFrame:
     """Every distinct text in a date column, how often it occurs, and how it is read. Each is parsed only once."""
-    cells = union_all(exports.read(export).select(F.explode(F.array(*export.times)).alias("raw_text")) for export in ALL_EXPORTS)
+    cells = union_all(
+        exports.read(export).select(F.explode(F.array(*export.times)).alias("raw_text")) for export in ALL_EXPORTS
+    )
     texts = cells.dropna().groupBy("raw_text").agg(F.count("*").alias("cells"))
     read = texts.withColumn("parsed", parse_time(texts.raw_text))
     return read.select("raw_text", "parsed", time_form(read.raw_text, read.parsed).alias("text_form"), "cells")
@@ -63,13 +65,16 @@ def count_unreadable(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def date_parse_loss(exports: Exports) -> DataFrame:
     """How much of each date column is unreadable. A jump means that the till has changed its format."""
+    cells = [
+        date_cells(exports.read(export), export.times).withColumn("table_name", F.lit(export.name))
+        for export in ALL_EXPORTS
+    ]
+    # One blank cell per column, so that the columns of an empty export are listed too.
     columns = [(export.name, column) for export in ALL_EXPORTS for column in export.times]
-    blank_cells = exports.spark.sql(f"values {', '.join(map(str, columns))} as (table_name, column_name)")
-    cells = (date_cells(exports.read(export), export.times).withColumn("table_name", F.lit(export.name)) for export in ALL_EXPORTS)
-    counts = count_unreadable(union_all([*cells, blank_cells]), ["table_name"])
-    return counts.withColumns(
-        {"lost_pct": percent(counts.lost, counts.filled), "warn": counts.lost * 100 > counts.filled * TOLERATED_LOSS_PCT}
-    )
+    cells.append(exports.spark.sql(f"values {', '.join(map(str, columns))} as (table_name, column_name)"))
+    counts = count_unreadable(union_all(cells), ["table_name"])
+    too_many = counts.lost * 100 > counts.filled * TOLERATED_LOSS_PCT
+    return counts.withColumns({"lost_pct": percent(counts.lost, counts.filled), "warn": too_many})
 
 
 def cast_loss(exports: Exports) -> DataFrame:
@@ -106,9 +111,11 @@ def row_drop_audit(exports: Exports, star: Star) -> DataFrame:
     payments = with_payers(typed_invoices(exports.invoices, star.rules), name_lookup(exports.customers))
     rows = ledger(typed_orders(exports.orders, exports.legacy, star.rules), payments, star.customers)
     is_order = rows.transaction_type == ORDER
-    origin = F.when(~is_order, INVOICES.name).when(rows.source_system == LEGACY, LEGACY_ORDERS.name).otherwise(ORDERS.name)
+    order_table = F.when(rows.source_system == LEGACY, LEGACY_ORDERS.name).otherwise(ORDERS.name)
     transactions = rows.select(
-        origin.alias("table_name"), "outcome", F.when(is_order, rows.total_num).otherwise(rows.collections).alias("total")
+        F.when(is_order, order_table).otherwise(INVOICES.name).alias("table_name"),
+        "outcome",
+        F.when(is_order, rows.total_num).otherwise(rows.collections).alias("total"),
     )
     lines = typed_lines(exports.items, star.rules).selectExpr(
         f"'{ITEMS.name}' as table_name", f"if(store_std is null, 'unknown_store', '{KEPT}') as outcome", "total"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ AS_OF = date(2026, 2, 18)
 MONTH = "2026-01"
 
 _conformers: dict[str, tuple[object, Conformer]] = {}
+_conformers_lock = threading.Lock()
 
 
 def exports_in(spark: SparkSession, data_dir: str, **stand_ins: str) -> Exports:
@@ -36,10 +38,11 @@ def star_of(spark: SparkSession, data_dir: str) -> Star:
     if not footprints and files.exists(spark, f"{data_dir}/{WAREHOUSE_FOLDER}"):
         return Release(spark, f"{data_dir}/{WAREHOUSE_FOLDER}").star
     inputs = (spark, exports.rules, footprints)
-    built_from, conformer = _conformers.get(exports.folder, (None, None))
-    if built_from != inputs or not conformer.is_intact():
-        conformer = Conformer(exports, scratch_path(spark, "star"))
-        _conformers[exports.folder] = (inputs, conformer)
+    with _conformers_lock:
+        built_from, conformer = _conformers.get(exports.folder, (None, None))
+        if built_from != inputs or not conformer.is_intact():
+            conformer = Conformer(exports, scratch_path(spark, "star"))
+            _conformers[exports.folder] = (inputs, conformer)
     return conformer.star
 
 

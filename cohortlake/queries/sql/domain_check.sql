@@ -9,7 +9,8 @@ with cells(table_name, column_name, cell_value) as (
     union all
     select 'order_export', 'payment_type', payment_type from order_export
 )
-select *, count(*) as row_count, 100 * row_count / sum(row_count) over (partition by table_name, column_name) as row_pct,
+select *, count(*) as row_count,
+    100 * row_count / sum(row_count) over (partition by table_name, column_name) as row_pct,
     list_contains(case column_name
         when 'source_system' then ['CC_2025', 'Legacy']
         when 'transaction_type' then ['Order', 'Subscription', 'Invoice Payment']

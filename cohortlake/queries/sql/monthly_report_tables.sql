@@ -1,6 +1,8 @@
 with entries(period_label, report_section, entry, figure) as (
     select period_label, 'executive', metric, metric_value from @core_metrics
-    where metric in ('customers', 'items_total', 'revenue', 'stops', 'client_count', 'subscribers', 'rev_client', 'rev_sub')
+    where metric in (
+        'customers', 'items_total', 'revenue', 'stops', 'client_count', 'subscribers', 'rev_client', 'rev_sub'
+    )
     union all
     select period_label, 'change', metric, change_pct from @period_over_period
     where metric in ('customers', 'items_total', 'revenue', 'stops')

@@ -14,7 +14,7 @@ from cohortlake.operators.joins import lookup
 from cohortlake.operators.shaping import shaped, zero_fill
 from cohortlake.plans.calendar import MONTHLY, Periods
 from cohortlake.plans.tables import Star
-from cohortlake.reports.measures import IS_PURCHASE, PERIOD, in_period_order, measure, sale_totals
+from cohortlake.reports.measures import IS_PURCHASE, PERIOD, in_period_order, measure, periods_with_sales, sale_totals
 
 # A customer who buys again this many calendar months after their last purchase, or later, is reactivated.
 DORMANT_MONTHS = 3
@@ -69,11 +69,12 @@ def cohort_retention(star: Star, periods: Periods) -> DataFrame:
     months = (
         _by_age(star, periods, max_age=1)
         .groupBy(*PERIOD, "period_label")
-        .agg(*(F.expr(f"max(if(cohort_age = {age}, {name}, null)) as {name}_{age}") for name in rates.values() for age in (0, 1)))
+        .pivot("cohort_age", [0, 1])
+        .agg(*(F.max(name).alias(name) for name in rates.values()))
     )
     in_order = in_period_order()
     retained = {
-        rate: ratio(months[f"{name}_1"], F.lag(f"{name}_0").over(in_order), otherwise=None)
+        rate: ratio(months[f"1_{name}"], F.lag(f"0_{name}").over(in_order), otherwise=None)
         for rate, name in rates.items()
     }
     return shaped(
@@ -85,7 +86,8 @@ def cohort_retention(star: Star, periods: Periods) -> DataFrame:
 
 def _by_age(star: Star, periods: Periods, max_age: int) -> DataFrame:
     months, keys = periods.only(MONTHLY), [*PERIOD, "cohort_age"]
-    young = star.sales.withColumnRenamed("months_since_cohort", "cohort_age").where(f"cohort_age between 0 and {max_age}")
+    aged = star.sales.withColumnRenamed("months_since_cohort", "cohort_age")
+    young = aged.where(aged.cohort_age.between(0, max_age))
     of_sales = sale_totals(months.assign(young, "earned_date"), ["payers", "revenue"], keys)
     order_ages = young.select("order_id_std", "cohort_age").distinct()
     of_lines = (
@@ -93,7 +95,7 @@ def _by_age(star: Star, periods: Periods, max_age: int) -> DataFrame:
         .groupBy(keys)
         .agg(F.sum("quantity").alias("items_total"))
     )
-    grid = zero_fill(measure(star, months, []), of_sales, cohort_age=range(max_age + 1))
+    grid = zero_fill(periods_with_sales(star, months), of_sales, cohort_age=range(max_age + 1))
     return zero_fill(grid, of_lines).withColumnRenamed("payers", "customers")
 
 
@@ -113,8 +115,9 @@ def retention_heatmap(star: Star, max_age: int = 6) -> DataFrame:
 def reactivations(star: Star, periods: Periods) -> DataFrame:
     """How many customers came back in each month after ``DORMANT_MONTHS`` or more."""
     months = periods.only(MONTHLY)
-    counts = months.assign(comebacks(star.sales), "month").groupBy(PERIOD).agg(F.count("*").alias("reactivated_customers"))
-    return zero_fill(measure(star, months, []), counts).select("period_label", "reactivated_customers")
+    by_month = months.assign(comebacks(star.sales), "month").groupBy(PERIOD)
+    counts = by_month.agg(F.count("*").alias("reactivated_customers"))
+    return zero_fill(periods_with_sales(star, months), counts).select("period_label", "reactivated_customers")
 
 
 def comebacks(sales: DataFrame) -> DataFrame:
@@ -132,7 +135,9 @@ def clv_estimate(star: Star) -> DataFrame:
         .groupBy("customer_id_std")
         .agg(F.expr("max(months_since_cohort) + 1 as lifespan"), F.expr("double(sum(total_num)) as revenue"))
     )
-    means = customers.selectExpr("count(*) as customers", "avg(try_divide(revenue, lifespan)) as rate", "avg(lifespan) as months")
+    means = customers.selectExpr(
+        "count(*) as customers", "avg(try_divide(revenue, lifespan)) as rate", "avg(lifespan) as months"
+    )
     return means.selectExpr(
         "customers",
         "coalesce(rate, 0d) as avg_monthly_revenue",

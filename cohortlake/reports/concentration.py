@@ -11,7 +11,7 @@ from cohortlake.operators.ranking import running_totals, top_rows
 from cohortlake.operators.shaping import shaped, zero_fill
 from cohortlake.plans.calendar import MONTHLY, Periods
 from cohortlake.plans.tables import Star
-from cohortlake.reports.measures import PERIOD, labelled, measure, sale_totals
+from cohortlake.reports.measures import PERIOD, labelled, periods_with_sales, sale_totals
 
 # The top fifth of customers are those at or above this percentile.
 TOP_PERCENTILE = 80
@@ -53,25 +53,24 @@ def top_customer_shares(star: Star, periods: Periods) -> DataFrame:
     months = periods.only(MONTHLY)
     customers = months.assign(star.customer_quality, "order_cohort_month")
     bases = {"spend": "monthly_revenue", "volume": "monthly_items"}
-    values = customers.unpivot("first_day", list(bases.values()), "basis", "value")
-    thresholds = (
-        exact_percentile(values, "value", TOP_PERCENTILE, ["first_day", "basis"])
-        .groupBy("first_day")
-        .agg(*(F.expr(f"max(if(basis = '{column}', percentile, null)) as {name}_threshold") for name, column in bases.items()))
+    values = customers.withColumn("revenue", customers.monthly_revenue).unpivot(
+        ["first_day", "revenue"], list(bases.values()), "basis", "value"
     )
-    totals = (
-        customers.join(F.broadcast(thresholds), "first_day")
-        .groupBy(*thresholds.columns)
-        .agg(
-            F.count("*").alias("active_customers"),
-            F.count_if("is_multi_service").alias("multi_service"),
-            F.sum("monthly_revenue").alias("revenue"),
-            *(F.expr(f"sum(if({column} >= {name}_threshold, monthly_revenue, 0)) as top_{name}_revenue") for name, column in bases.items()),
-        )
+    side_by_side = (
+        F.expr(f"max(if(basis = '{column}', {figure}, null)) as {name}")
+        for basis, column in bases.items()
+        for figure, name in (("percentile", f"{basis}_threshold"), ("top_weight", f"top_{basis}_revenue"))
     )
-    shares = totals.withColumns({f"{name}_share": ratio(totals[f"top_{name}_revenue"], totals.revenue) for name in bases})
+    tops = exact_percentile(values, "value", TOP_PERCENTILE, ["first_day", "basis"], weight="revenue")
+    totals = customers.groupBy("first_day").agg(
+        F.count("*").alias("active_customers"),
+        F.count_if("is_multi_service").alias("multi_service"),
+        F.sum("monthly_revenue").alias("revenue"),
+    )
+    shares = {f"{basis}_share": ratio(F.col(f"top_{basis}_revenue"), F.col("revenue")) for basis in bases}
+    figures = totals.join(tops.groupBy("first_day").agg(*side_by_side), "first_day").withColumns(shares)
     return shaped(
-        zero_fill(measure(star, months, []), shares),
+        zero_fill(periods_with_sales(star, months), figures),
         """period_label string, active_customers bigint, multi_service bigint, spend_threshold double,
         volume_threshold double, top_spend_revenue decimal(22,2), top_volume_revenue decimal(22,2),
         spend_share double, volume_share double""",
@@ -81,6 +80,5 @@ def top_customer_shares(star: Star, periods: Periods) -> DataFrame:
 def top_fifth_revenue(star: Star, periods: Periods) -> DataFrame:
     """Per period, as ``top_fifth_revenue``, what the customers at or above ``TOP_PERCENTILE`` of its revenue spent."""
     spent = sale_totals(periods.assign(star.sales, "earned_date"), ["revenue"], [*PERIOD, "customer_id_std"])
-    thresholds = exact_percentile(spent, "revenue", TOP_PERCENTILE, PERIOD)
-    top = spent.join(F.broadcast(thresholds), PERIOD).where("revenue >= percentile")
-    return top.groupBy(PERIOD).agg(F.sum("revenue").alias("top_fifth_revenue"))
+    top = exact_percentile(spent, "revenue", TOP_PERCENTILE, PERIOD, weight="revenue")
+    return top.selectExpr(*PERIOD, "top_weight as top_fifth_revenue")

@@ -34,11 +34,11 @@ def approx_active_customers(star: Star, periods: Periods) -> DataFrame:
     )
 
     def customers_since(start: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(in_period_order().rowsBetween(start, 0)))
+        return _estimate(F.hll_union_agg("sketch").over(in_period_order().rowsBetween(start, Window.currentRow)))
 
     months, weeks = (customers_since(1 - WINDOW_LENGTH[grain]) for grain in (MONTHLY, WEEKLY))
     estimates = {
-        "customers": F.hll_sketch_estimate("sketch"),
+        "customers": _estimate(sketches.sketch),
         "trailing_customers": F.when(sketches.grain == MONTHLY, months).otherwise(weeks),
         "customers_to_date": customers_since(Window.unboundedPreceding),
     }
@@ -48,6 +48,11 @@ def approx_active_customers(star: Star, periods: Periods) -> DataFrame:
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch's estimate depends on the order in which it saw its values, until it has been through a union."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_spend_thresholds(star: Star) -> DataFrame:
     """Estimated quintile edges of the customers' revenue and items in every month."""
     fractions = [level / 100 for level in QUINTILE_EDGES]
@@ -57,5 +62,8 @@ def approx_spend_thresholds(star: Star) -> DataFrame:
         F.percentile_approx("monthly_revenue", fractions, RANK_ACCURACY).alias("spend_edge"),
         F.percentile_approx("monthly_items", fractions, RANK_ACCURACY).alias("volume_edge"),
     )
-    edges = months.select("order_cohort_month", "customers", F.inline(F.arrays_zip("percent_level", "spend_edge", "volume_edge")))
-    return shaped(edges, "order_cohort_month date, percent_level int, customers bigint, spend_edge decimal(22,2), volume_edge bigint")
+    edges = F.inline(F.arrays_zip("percent_level", "spend_edge", "volume_edge"))
+    return shaped(
+        months.select("order_cohort_month", "customers", edges),
+        "order_cohort_month date, percent_level int, customers bigint, spend_edge decimal(22,2), volume_edge bigint",
+    )

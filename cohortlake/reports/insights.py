@@ -6,6 +6,7 @@ days that matter, into one row per grain; all rules are then evaluated and worde
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from datetime import date
@@ -32,7 +33,7 @@ _OPERANDS = ("part", "whole", "base_part", "base_whole", "needs")
 _PLACEHOLDERS = ("value", "signed", "level", "part", "whole", "subject", "period", "currency")
 _RULE_SCHEMA = """rule_grain string, rule_id string, category string, part string, whole string, base_part string,
     base_whole string, needs string, scale int, positive_test string, positive_bound double, negative_test string,
-    negative_bound double, decimals int, headline string, detail string"""
+    negative_bound double, decimals int, headline string, detail string, period_label string"""
 
 
 def insight_feed(star: Star, as_of: date, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -43,18 +44,16 @@ def insight_feed(star: Star, as_of: date, rules: Sequence[Rule] = RULES) -> Data
 
 def signals(star: Star, as_of: date, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per rule that has a value, with its ``sentiment``, ``subject``, ``headline`` and ``detail``."""
-    grains = dict.fromkeys(rule.grain for rule in rules)
-    figures = union_all(_figure_row(star, as_of, grain, rules) for grain in grains)
-    operands = (f"if({name} is null, null, coalesce(try_element_at(figures, {name}).value, 0d)) as {name}" for name in _OPERANDS)
+    operands = (f"nvl2({name}, coalesce(figures[{name}].value, 0d), null) as {name}" for name in _OPERANDS)
     valued = (
-        figures.select("*", inline_records([_record(rule) for rule in rules], _RULE_SCHEMA))
+        _figure_maps(star, as_of, rules)
+        .select("*", inline_records([_record(rule, as_of) for rule in rules], _RULE_SCHEMA))
         .where("grain = rule_grain and (whole is not null or map_contains_key(figures, part))")
-        .selectExpr(f"* except (figures, {', '.join(_OPERANDS)})", "try_element_at(figures, part).subject as subject", *operands)
+        .selectExpr(f"* except (figures, {', '.join(_OPERANDS)})", "figures[part].subject as subject", *operands)
         .where("least(whole, base_whole, needs, 1) > 0")
-        .withColumn("level", F.expr("scale * try_divide(part, coalesce(whole, 1))"))
-        .withColumn("rule_value", F.expr("level - coalesce(scale * try_divide(base_part, base_whole), 0)"))
+        .selectExpr("*", "scale * try_divide(part, coalesce(whole, 1)) as level")
+        .selectExpr("*", "level - coalesce(scale * try_divide(base_part, base_whole), 0) as rule_value")
     )
-    sentiment = F.when(_meets("positive"), "positive").when(_meets("negative"), "negative").otherwise("neutral")
     words = {
         "value": format_decimals(valued.rule_value, valued.decimals),
         "signed": format_signed(valued.rule_value, valued.decimals),
@@ -65,9 +64,11 @@ def signals(star: Star, as_of: date, rules: Sequence[Rule] = RULES) -> DataFrame
         "period": valued.period_label,
         "currency": F.lit(star.rules.currency),
     }
-    sentences = (F.printf(text, *(words[name] for name in _PLACEHOLDERS)).alias(text) for text in ("headline", "detail"))
+    sentiment = F.when(_meets("positive"), "positive").when(_meets("negative"), "negative").otherwise("neutral")
     return valued.select(
-        "grain", "period_label", "rule_id", "category", "rule_value", "subject", sentiment.alias("sentiment"), *sentences
+        *("grain", "period_label", "rule_id", "category", "rule_value", "subject"),
+        sentiment.alias("sentiment"),
+        *(F.printf(text, *map(words.get, _PLACEHOLDERS)).alias(text) for text in ("headline", "detail")),
     )
 
 
@@ -77,30 +78,34 @@ def _meets(sentiment: str) -> Column:
     return F.expr(f"contains({sentiment}_test, {side})")
 
 
-def _record(rule: Rule) -> dict[str, object]:
+def _record(rule: Rule, as_of: date) -> dict[str, object]:
+    """A rule as a row of ``_RULE_SCHEMA``, with its wording turned into ``printf`` templates."""
+    record = asdict(rule) | asdict(rule.formula)
+    record["rule_grain"] = rule.grain
+    record["period_label"] = label_of(period_start(as_of, rule.grain, -1), rule.grain)
     positions = {name: f"%{position}$s" for position, name in enumerate(_PLACEHOLDERS, 1)}
-    record = {"rule_grain": rule.grain, "rule_id": rule.rule_id, "category": rule.category, "decimals": rule.decimals}
-    for name, text in (("headline", rule.headline), ("detail", rule.detail)):
-        record[name] = text.replace("%", "%%").format(**positions)
-    for name, test in (("positive", rule.positive), ("negative", rule.negative)):
-        record[f"{name}_test"], record[f"{name}_bound"] = test or (None, None)
-    return record | asdict(rule.formula)
-
-
-def _figure_row(star: Star, as_of: date, grain: str, rules: Sequence[Rule]) -> DataFrame:
-    """One row whose ``figures`` map each name that the grain's rules use to its value and subject."""
-    wanted = {getattr(rule.formula, operand) for rule in rules if rule.grain == grain for operand in _OPERANDS}
-    entries = union_all(_figures(star, Periods(as_of).only(grain), wanted))
-    subject = "subject" if "subject" in entries.columns else "string(null)"
-    return entries.selectExpr(
-        f"'{grain}' as grain",
-        f"'{label_of(period_start(as_of, grain, -1), grain)}' as period_label",
-        f"map_from_entries(collect_list(struct(name, struct(value, {subject} as subject)))) as figures",
+    for text in ("headline", "detail"):
+        record[text] = record[text].replace("%", "%%").format(**positions)
+    for sentiment in ("positive", "negative"):
+        record[f"{sentiment}_test"], record[f"{sentiment}_bound"] = record[sentiment] or (None, None)
+    return record
+
+
+def _figure_maps(star: Star, as_of: date, rules: Sequence[Rule]) -> DataFrame:
+    """One row per grain, whose ``figures`` map each name that its rules use to a value and a subject."""
+    wanted = defaultdict(set)
+    for rule in rules:
+        wanted[rule.grain].update(getattr(rule.formula, operand) for operand in _OPERANDS)
+    entries = union_all(
+        union_all(_figures(star, Periods(as_of).only(grain), names)).withColumn("grain", F.lit(grain))
+        for grain, names in wanted.items()
     )
+    figures = F.expr("map_from_entries(collect_list(struct(name, struct(value, subject)))) as figures")
+    return entries.groupBy("grain").agg(figures)
 
 
 def _figures(star: Star, periods: Periods, wanted: set[str | None]) -> Iterator[DataFrame]:
-    """The ``name`` and ``value`` of the wanted figures, from only those aggregations that give one of them."""
+    """``name``, ``value`` and ``subject`` of the wanted figures, from only the aggregations that give one of them."""
     (grain,) = periods.grains
     starts = {prefix: period_start(periods.as_of, grain, -1 - lag) for prefix, lag in _LAGS.items()}
     closed = periods.since(starts[""])
@@ -126,20 +131,21 @@ def _figures(star: Star, periods: Periods, wanted: set[str | None]) -> Iterator[
         yield _as_figures(closed.assign(comebacks(star.sales), "month").selectExpr("count(*) as reactivated_customers"))
     if wanted & {"rated_customers", "multi_service_customers"}:
         rated = closed.assign(star.customer_quality, "order_cohort_month")
-        yield _as_figures(rated.selectExpr("count(*) as rated_customers", "count_if(is_multi_service) as multi_service_customers"))
+        counts = ("count(*) as rated_customers", "count_if(is_multi_service) as multi_service_customers")
+        yield _as_figures(rated.selectExpr(*counts))
     if "recent_revenue" in wanted:
         yield _recent_revenue(star, periods, starts[""])
 
 
-def _as_figures(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    pairs = ", ".join(f"'{name}', double({name})" for name in totals.columns if name not in keep)
-    return totals.selectExpr(*keep, f"explode(map({pairs})) as (name, value)")
+def _as_figures(totals: DataFrame, names: Sequence[str] = (), prefix: str = "''") -> DataFrame:
+    cells = [f"concat({prefix}, '{name}'), double({name}), string(null)" for name in names or totals.columns]
+    return totals.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) as (name, value, subject)")
 
 
 def _by_prefix(totals: DataFrame, names: Sequence[str], days: dict[str, date]) -> DataFrame:
-    prefix = " ".join(f"when date'{day}' then '{prefix}'" for prefix, day in days.items())
-    figures = _as_figures(totals.select("first_day", *names), keep=["first_day"])
-    return figures.selectExpr(f"concat(case first_day {prefix} end, name) as name", "value").where("name is not null")
+    cases = " ".join(f"when date'{day}' then '{prefix}'" for prefix, day in days.items())
+    compared = totals.selectExpr("*", f"case first_day {cases} end as prefix").where("prefix is not null")
+    return _as_figures(compared, names, "prefix")
 
 
 def _leaders(star: Star, closed: Periods) -> DataFrame:

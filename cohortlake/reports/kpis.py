@@ -38,7 +38,8 @@ def kpi_monthly(star: Star, as_of: date) -> DataFrame:
         .agg(F.min_by("sentiment", "rule_id").alias("revenue_trend"))
     )
     kpis = zero_fill(_kpis(star, months), sign_ups).join(trend, "period_label", "left")
-    return shaped(kpis.withColumn("period_label", format_period(F.col("period_label"))), _KPIS.format("new_customers bigint,"))
+    spelled_out = kpis.withColumn("period_label", format_period(F.col("period_label")))
+    return shaped(spelled_out, _KPIS.format("new_customers bigint,"))
 
 
 def kpi_weekly(star: Star, as_of: date) -> DataFrame:
@@ -54,8 +55,9 @@ def kpi_weekly(star: Star, as_of: date) -> DataFrame:
 
 
 def _kpis(star: Star, periods: Periods) -> DataFrame:
-    names = ["revenue", "collections", "payers", "covered_customers", "items_total", "stops", "processing_days", "processed_rows"]
-    totals = measure(star, periods, names).withColumnsRenamed({"payers": "customers", "covered_customers": "subscriptions"})
+    renamed = {"payers": "customers", "covered_customers": "subscriptions"}
+    names = ["revenue", "collections", *renamed, "items_total", "stops", "processing_days", "processed_rows"]
+    totals = measure(star, periods, names).withColumnsRenamed(renamed)
 
     def vs_prior(name: str) -> Column:
         prior = F.lag(name).over(in_period_order())
@@ -91,7 +93,8 @@ def exec_snapshot_week(star: Star, as_of: date) -> DataFrame:
     weeks = Periods(as_of).only(WEEKLY)
     first_sales = star.sales.groupBy("customer_id_std").agg(F.min("earned_date").alias("first_sale"))
     newcomers = weeks.assign(first_sales, "first_sale").groupBy(PERIOD).agg(F.count("*").alias("new_customers"))
-    latest = _latest(zero_fill(measure(star, weeks, ["items_total", "revenue", "stops"]), newcomers), "new_customers", {})
+    totals = zero_fill(measure(star, weeks, ["items_total", "revenue", "stops"]), newcomers)
+    latest = _latest(totals, "new_customers", {})
     return latest.withColumn("wow_pct", _change(latest, "prior_value"))
 
 

@@ -108,6 +108,11 @@ def measure(star: Star, periods: Periods, names: Sequence[str]) -> DataFrame:
     return labelled(totals.selectExpr(*PERIOD, *map(_final_value, names)))
 
 
+def periods_with_sales(star: Star, periods: Periods) -> DataFrame:
+    """Just the ``grain``, ``first_day`` and ``period_label`` of those periods."""
+    return measure(star, periods, [])
+
+
 def _final_value(name: str) -> str:
     if name not in RATIOS:
         return name

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
@@ -16,11 +18,15 @@ from cohortlake.functions.formatting import (
     format_period,
     format_signed,
 )
-from cohortlake.operators.shaping import inline_records, shaped, union_all
+from cohortlake.operators.shaping import inline_records, named, union_all
 from cohortlake.plans.calendar import MONTHLY, Periods
 from cohortlake.plans.tables import Star
 from cohortlake.reports import cohorts, concentration, periodic, trends
 from cohortlake.reports.measures import measure
+from cohortlake.session import materialize, side_by_side
+
+Metric = dict[str, str]
+Report = Callable[[Star, Periods], DataFrame]
 
 METRIC_GROUPS = {
     "core_measures": periodic.CORE,
@@ -30,6 +36,17 @@ METRIC_GROUPS = {
     "payment_measures": periodic.PAYMENTS,
 }
 
+# The reports beyond those five, each with the column that splits its periods.
+_BREAKDOWNS: dict[Report, str | None] = {
+    periodic.category_mix: "item_category",
+    periodic.service_mix: "service_type",
+    periodic.geo_split: "route_category",
+    cohorts.cohort_age_measures: "cohort_age",
+    cohorts.new_vs_existing: None,
+    cohorts.reactivations: None,
+    concentration.top_customer_shares: None,
+}
+
 # What readers see, where the metric's own name with spaces would not do.
 _LABELS = {
     "customers": "Active customers",
@@ -47,20 +64,21 @@ _LABELS = {
     "stripe": "Collected online",
     "terminal": "Collected by card",
     "cash": "Collected in cash",
+    "period_express_share": "Express share of all items",
     "multi_service": "Multi-service customers",
 }
-_ABBREVIATIONS = {"rev": "revenue", "avg": "average"}
+_ABBREVIATIONS = {"rev": "revenue", "avg": "average", "pct": "in percent"}
 
 _DESCRIPTION = "metric_group string, metric string, metric_kind string, display_label string"
 _LONG_FORM = "metric_group string, metric string, metric_value double, metric_kind string, display_label string"
 
 
-def describe(group: str, column: StructField) -> dict[str, str]:
+def describe(group: str, column: StructField) -> Metric:
     """A report column's entry in the metric registry."""
     name = column.name
     if isinstance(column.dataType, DecimalType) or name.startswith(("rev_per_", "avg_order_value", "spend_threshold")):
         kind = CURRENCY
-    elif name.endswith(("_share", "_rate", "_retention")):
+    elif name.endswith(("_share", "_rate")):
         kind = PERCENTAGE
     else:
         kind = RATIO if isinstance(column.dataType, DoubleType) else COUNT
@@ -68,64 +86,63 @@ def describe(group: str, column: StructField) -> dict[str, str]:
     return {"metric_group": group, "metric": name, "metric_kind": kind, "display_label": label}
 
 
-def registry() -> list[dict[str, str]]:
+def registry() -> list[Metric]:
     """Group, name, kind and label of every metric of the five period reports."""
-    return [describe(group, column) for group, columns in METRIC_GROUPS.items() for column in StructType.fromDDL(columns)]
+    return [
+        describe(group, column) for group, columns in METRIC_GROUPS.items() for column in StructType.fromDDL(columns)
+    ]
 
 
 def tidy_metrics(star: Star, periods: Periods) -> DataFrame:
     """One row per period and registered metric. All of them come from a single pass over each fact."""
     metrics = registry()
-    totals = measure(star, periods, list(dict.fromkeys(entry["metric"] for entry in metrics)))
-    return periodic.by_period(_long_form(totals, metrics), _LONG_FORM)
+    return periodic.by_period(_long_form(measure(star, periods, _names(metrics)), metrics), _LONG_FORM)
 
 
 def breakdown_metrics(star: Star, periods: Periods) -> DataFrame:
-    """The same long form for the monthly customer reports and for the reports split by a ``member``.
+    """The same long form for the monthly customer reports and for the reports that split a period by ``member``.
 
     A member is a garment category, service type, route category or cohort age; it is ``All`` where nothing is split.
     """
-    reports = {
-        "category_mix": (periodic.category_mix(star, periods).drop("category_rank", "period_express_share"), "item_category"),
-        "express_work": (measure(star, periods, ["express_items", "express_share"]).drop("first_day"), None),
-        "service_mix": (periodic.service_mix(star, periods), "service_type"),
-        "geo_split": (periodic.geo_split(star, periods).drop("customers_pct", "items_pct", "stops_pct", "revenue_pct"), "route_category"),
-        "cohort_age_measures": (cohorts.cohort_age_measures(star, periods), "cohort_age"),
-        "new_vs_existing": (cohorts.new_vs_existing(star, periods), None),
-        "reactivations": (cohorts.reactivations(star, periods), None),
-        "top_customer_shares": (concentration.top_customer_shares(star, periods), None),
-    }
-
-    def one(group: str, report: DataFrame, member: str | None) -> DataFrame:
-        metrics = [describe(group, column) for column in report.schema if column.name not in ("grain", "period_label", member)]
-        keys = {"member": report[member].cast("string") if member else F.lit("All")}
-        if "grain" not in report.columns:
-            keys["grain"] = F.lit(MONTHLY)
-        return periodic.by_period(_long_form(report.withColumns(keys), metrics), f"member string, {_LONG_FORM}")
 
-    return union_all(one(group, *report) for group, report in reports.items())
+    def one(report: Report) -> DataFrame:
+        member = _BREAKDOWNS[report]
+        rows = report(star, periods)
+        columns = [column for column in rows.schema if column.name not in ("grain", "period_label", member)]
+        keys = {
+            "grain": rows.grain if "grain" in rows.columns else F.lit(MONTHLY),
+            "member": rows[member] if member else F.lit("All"),
+        }
+        long = _long_form(rows.withColumns(keys), [describe(report.__name__, column) for column in columns])
+        return materialize(periodic.by_period(long, f"member string, {_LONG_FORM}"), report.__name__)
 
-
-def _long_form(report: DataFrame, metrics: list[dict[str, str]]) -> DataFrame:
-    value = " ".join(f"when '{name}' then double({name})" for name in dict.fromkeys(entry["metric"] for entry in metrics))
-    described = report.select("*", inline_records(metrics, _DESCRIPTION))
-    return described.withColumn("metric_value", F.expr(f"case metric {value} end"))
+    return union_all(side_by_side(star.sales.sparkSession, one, list(_BREAKDOWNS)).values())
 
 
 def metric_cards(star: Star, periods: Periods, selected: str) -> DataFrame:
     """Every registered metric of the ``selected`` period as the text of a card: its value and its change."""
     metrics = registry()
-    names = list(dict.fromkeys(entry["metric"] for entry in metrics))
-    changes = trends.period_over_period(star, periods.through(selected), names).where(F.col("period_label") == selected)
-    cards = changes.withColumnRenamed("metric", "changed").select("*", inline_records(metrics, _DESCRIPTION)).where("metric = changed")
+    cards = (
+        trends.period_over_period(star, periods.through(selected), _names(metrics))
+        .where(F.col("period_label") == selected)
+        .withColumnRenamed("metric", "measured")
+        .select("*", inline_records(metrics, _DESCRIPTION))
+        .where("metric = measured")
+    )
     figure = format_figure(cards.metric_value, cards.metric_kind, star.rules.currency)
     texts = {
         "period_text": format_period(cards.period_label),
         "value_text": F.when(cards.metric.contains("days"), format_days(cards.metric_value)).otherwise(figure),
         "change_text": F.concat(format_signed(cards.change_pct, 0), F.lit("%")),
     }
-    return shaped(
-        cards.withColumns(texts),
-        """period_label string, metric_group string, metric string, display_label string, period_text string,
-        value_text string, change_text string, direction string""",
-    )
+    return cards.select("period_label", "metric_group", "metric", "display_label", *named(texts), "direction")
+
+
+def _names(metrics: list[Metric]) -> list[str]:
+    return list(dict.fromkeys(entry["metric"] for entry in metrics))
+
+
+def _long_form(report: DataFrame, metrics: list[Metric]) -> DataFrame:
+    cases = " ".join(f"when '{name}' then double({name})" for name in _names(metrics))
+    described = report.select("*", inline_records(metrics, _DESCRIPTION))
+    return described.withColumn("metric_value", F.expr(f"case metric {cases} end"))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlake.functions.numbers import ratio
+from cohortlake.functions.numbers import percent, ratio
 from cohortlake.operators.shaping import shaped, zero_fill
 from cohortlake.plans.calendar import MONTHLY, Periods
 from cohortlake.plans.tables import Star
-from cohortlake.reports.measures import PERIOD, in_period_order, line_totals, measure, sale_totals
+from cohortlake.reports.measures import PERIOD, in_period_order, line_totals, measure, periods_with_sales, sale_totals
 from cohortlake.rules import INSIDE, OUTER
 
 CORE_TOTALS = """customers bigint, subscribers bigint, client_count bigint, items_total bigint, items_client bigint,
@@ -81,13 +81,15 @@ def geo_split(star: Star, periods: Periods) -> DataFrame:
     """Inside-city against outer routes, with each side's percentage of the two together."""
     routed = periods.assign(star.sales.where(F.col("route_category").isin(INSIDE, OUTER)), "earned_date")
     totals = sale_totals(routed, ["payers", "items_delivered", "stops", "revenue"], [*PERIOD, "route_category"])
-    sides = zero_fill(measure(star, periods, []), totals, route_category=[INSIDE, OUTER])
+    sides = zero_fill(periods_with_sales(star, periods), totals, route_category=[INSIDE, OUTER])
 
     shares = {"customers_pct": "payers", "items_pct": "items_delivered", "stops_pct": "stops", "revenue_pct": "revenue"}
-    both = "sum({0}) over (partition by grain, first_day)"
-    percentages = (f"double({name} * 100) / if({both} > 0, {both}, 1) as {pct}".format(name) for pct, name in shares.items())
+    both = {name: F.sum(name).over(Window.partitionBy(PERIOD)) for name in shares.values()}
+    percentages = {
+        pct: percent(sides[name], F.when(both[name] > 0, both[name]).otherwise(1)) for pct, name in shares.items()
+    }
     return by_period(
-        sides.selectExpr("*", "payers as customers", *percentages),
+        sides.withColumns(percentages).withColumnRenamed("payers", "customers"),
         """route_category string, customers bigint, items_delivered bigint, stops bigint, revenue decimal(22,2),
         customers_pct double, items_pct double, stops_pct double, revenue_pct double""",
     )
@@ -120,4 +122,5 @@ def service_mix(star: Star, periods: Periods) -> DataFrame:
 
 def _line_mix(star: Star, periods: Periods, column: str, labels: list[str]) -> DataFrame:
     totals = line_totals(star, periods, ["items_total", "line_revenue", "express_items"], [*PERIOD, column])
-    return zero_fill(measure(star, periods, []), totals.withColumnRenamed("line_revenue", "revenue"), **{column: labels})
+    mix = zero_fill(periods_with_sales(star, periods), totals, **{column: labels})
+    return mix.withColumnRenamed("line_revenue", "revenue")

@@ -50,7 +50,8 @@ def oldest_first() -> list[Column | str]:
 
 def outstanding_oldest(star: Star, as_of: date, count: int = 20) -> DataFrame:
     """The ``count`` orders that have been unpaid longest."""
-    return top_rows(outstanding_orders(star, as_of), oldest_first(), count, "age_rank").select("age_rank", *_ORDER_COLUMNS)
+    oldest = top_rows(outstanding_orders(star, as_of), oldest_first(), count, "age_rank")
+    return oldest.select("age_rank", *_ORDER_COLUMNS)
 
 
 def outstanding_by_customer(star: Star, as_of: date, count: int = 20) -> DataFrame:
@@ -62,7 +63,8 @@ def outstanding_by_customer(star: Star, as_of: date, count: int = 20) -> DataFra
         F.max("days_outstanding").alias("max_days_outstanding"),
     )
     debtors = _names(star).join(debts, "customer_id_std")
-    return top_rows(debtors, [F.desc("amount"), "customer_id_std"], count, "debt_rank").select("debt_rank", *debtors.columns)
+    largest = top_rows(debtors, [F.desc("amount"), "customer_id_std"], count, "debt_rank")
+    return largest.select("debt_rank", *debtors.columns)
 
 
 def _unpaid(star: Star, as_of: date) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.classify import first_match
@@ -125,5 +125,6 @@ def segment_migration(star: Star, earlier: str, later: str) -> DataFrame:
         .withColumn("from_share", F.expr("customers / sum(customers) over (partition by from_segment)"))
     )
     return shaped(
-        moves, "from_segment string, to_segment string, customers bigint, from_share double, monetary_change decimal(22,2)"
+        moves,
+        "from_segment string, to_segment string, customers bigint, from_share double, monetary_change decimal(22,2)",
     )

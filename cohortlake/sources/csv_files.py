@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _DIALECT = {
     "header": True,
@@ -14,7 +16,7 @@ _DIALECT = {
 }
 
 # Spark reads both a bare and a quoted empty cell as null unless the null marker is something else.
-READ_OPTIONS = {**_DIALECT, "nullValue": "\0null\0", "multiLine": True, "enforceSchema": False}
+_NULL_MARKER = "\0null\0"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -28,10 +30,17 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A file whose header differs from the others fails the read instead of shifting cells between columns.
     """
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    by_line = spark.read.options(**_DIALECT).csv(path)
+    return _read_cells(spark, path, by_line.columns, check_headers=len(by_line.inputFiles()) > 1)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote from a table of this schema."""
-    text = spark.read.options(**READ_OPTIONS).schema(", ".join(f"{name} string" for name in schema.names)).csv(path)
-    return text.selectExpr(*(f"cast({column.name} as {column.dataType.simpleString()}) as {column.name}" for column in schema))
+    casts = (f"cast({column.name} as {column.dataType.simpleString()}) as {column.name}" for column in schema)
+    return _read_cells(spark, path, schema.names, check_headers=True).selectExpr(*casts)
+
+
+def _read_cells(spark: SparkSession, path: str, names: Sequence[str], check_headers: bool) -> DataFrame:
+    """Cells may hold line breaks, so each file is read by one task."""
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+    return reader.options(**_DIALECT, multiLine=True, nullValue=_NULL_MARKER, enforceSchema=not check_headers).csv(path)

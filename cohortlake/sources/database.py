@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
-from cohortlake.session import is_local
+from cohortlake.session import is_local, scratch_path
 
 BATCH_ROWS = 2000
 
@@ -82,12 +82,15 @@ class Database:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database in the scratch folder. It opens no port, and only this process can see it."""
-    if not is_local(spark):
-        raise RuntimeError("executors cannot reach an embedded database; pass the JDBC address of a shared one")
+    """A new, throwaway Derby database in the scratch folder. It opens no port, and only this process can see it."""
+    location = urlparse(scratch_path(spark, "database"))
+    if not is_local(spark) or location.scheme not in ("", "file"):
+        raise RuntimeError("an embedded database needs a local session; pass the JDBC address of a shared one")
     system = spark._jvm.java.lang.System
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(spark, f"jdbc:derby:memory:cohortlake{uuid.uuid4().hex};create=true")
+    system.setProperty("derby.system.durability", "test")
+    # Derby appends to a table's last page, so more writers only queue up.
+    return Database(spark, f"jdbc:derby:{location.path};create=true", max_connections=3)
 
 
 def quoted(column: str) -> str:

@@ -83,9 +83,10 @@ class OrderLineMatch:
 
     def start(self, orders: DataFrame, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw orders and one of raw lines."""
+        known_lines = typed_lines(lines, self._rules).where("store_std is not null")
         sides = [
             conform_orders(orders, rules=self._rules).selectExpr("order_id_std", "total_num as of_order"),
-            typed_lines(lines, self._rules).where("store_std is not null").selectExpr("order_id_std", "total as of_line"),
+            known_lines.selectExpr("order_id_std", "total as of_line"),
         ]
         problem = f"""case when order_rows = 0 then 'no_order' when line_count = 0 then 'no_lines'
             when abs(order_total - line_total) > {AMOUNT_TOLERANCE} then 'amount' end"""
@@ -100,7 +101,7 @@ class OrderLineMatch:
             )
             .withColumn("problem", F.expr(problem))
         )
-        return on_change(totals, self._folder, lambda changed: self._orders.upsert(changed.dropna(subset="order_id_std")), every)
+        return on_change(totals.where("order_id_std is not null"), self._folder, self._orders.upsert, every)
 
     def read(self) -> DataFrame:
         """The orders that do not reconcile at present."""

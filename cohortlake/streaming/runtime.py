@@ -27,10 +27,13 @@ def checkpointed(rows: DataFrame, folder: str, every: str | None) -> DataStreamW
     return rows.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
 
 
-def on_change(totals: DataFrame, folder: str, apply: Callable[[DataFrame], object], every: str | None) -> StreamingQuery:
+def on_change(
+    totals: DataFrame, folder: str, apply: Callable[[DataFrame], object], every: str | None
+) -> StreamingQuery:
     """Call ``apply`` after each batch with the rows of a streaming aggregation that the batch changed.
 
     Those rows carry their key's whole value, not an increment. A batch that is replayed after a stop therefore
     upserts the same rows again, and nothing is lost or doubled.
     """
-    return checkpointed(totals, folder, every).outputMode("update").foreachBatch(lambda changed, _: apply(changed)).start()
+    writer = checkpointed(totals, folder, every).outputMode("update")
+    return writer.foreachBatch(lambda changed, _batch_id: apply(changed)).start()

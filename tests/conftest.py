@@ -11,11 +11,15 @@ from tests.support import write_exports
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the zone shows.
+
+    The JVM's optimizing compiler is off: on inputs this small it costs more than it saves.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")

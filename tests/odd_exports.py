@@ -1,4 +1,4 @@
-"""Small exports drawn at random from awkward cells. All names, contacts and corrupted texts are made up for the tests."""
+"""Small exports drawn at random from awkward cells. All names, contacts and corrupted texts are made up for tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -9,12 +9,16 @@ NO_BREAK_SPACE, EM_SPACE, SOAP = chr(0xA0), chr(0x2003), chr(0x1F9FC)
 
 NAMES = [
     *("Ann Lee", "ann-lee", " ANN LEE.", "Anne Lee", "An Lee", "Ann Lea", "Nan Lee", "O'Neil, Bo", "ONeill Bo"),
-    *("Zoë Ray", "Zoe Ray", "Мира Сол", f"Sud {SOAP}", "Sud", "A", "B", "Aa", 'Say "hi",\nthen\\go', "-", " ", "", None),
+    *("Zoë Ray", "Zoe Ray", "Мира Сол", f"Sud {SOAP}", "Sud", "A", "B", "Aa"),
+    *('Say "hi",\nthen\\go', "-", " ", "", None),
 ]
+BUSY_MONTHS = ["2025-01-01", "2025-02-01", "2025-04-01", "2025-07-01", "2025-08-01", "2025-10-01", "2025-12-01"]
+BUSY_MONTHS += ["2026-01-01", "2026-01-20"]
 BAD_TIMES = [None, "", " ", "nan", "None", "31 Feb 2025", "2025-07", "14/03/2025", "45700.5", "1", "99999", "soon"]
 FAR_TIMES = ["2", "99998", "2022-12-31", "2023-01-01", "2025-03-09 02:30:00", "2026-02-16", "2026-02-15 23:59:59"]
 BAD_NUMBERS = [None, "", "1,250.00", "$40.00", "nan", "Yes", "1e3", ".5", "5.", "1234567890", "²"]
 AMOUNTS = ["10", "10.00", "10", "20", "99.995", "-0.005", "+7.5", "0", "-30", "250.10", " 40 ", "999999999.99"]
+REFERENCES = ["Subscription #1", "SUBSCRIPTION", "subscriptions", " Subscription", "Invoice", None]
 FILES = [
     ("CC-Orders-1.csv", datetime(2026, 2, 19, 6)),
     ("CC-ORDERS-2.csv", datetime(2026, 3, 8, 2, 30)),
@@ -27,114 +31,125 @@ FILES = [
 ]
 
 
-def odd_exports(seed, orders=400):
-    """All seven raw tables as lists of dictionaries, with nulls, repeats, ties, gaps and one very frequent customer."""
-    draw = random.Random(seed)
-    pick = draw.choice
-    months = [datetime(2025, month, 1) for month in (1, 2, 4, 7, 8, 10, 12)] + [datetime(2026, 1, 1), datetime(2026, 1, 20)]
+class OddRows(random.Random):
+    """Draws the cells and rows of the raw tables."""
+
+    def mostly(self, usual, odd):
+        return self.choice(odd) if self.random() < 0.15 else usual
 
-    def mostly(usual, odd):
-        return pick(odd) if draw.random() < 0.15 else usual
+    def one_of(self, *options):
+        return self.choice(options)
 
-    def moment():
-        return pick(months) + timedelta(days=draw.randrange(31), hours=pick([0, 0, 12, 23]))
+    def moment(self):
+        start = datetime.fromisoformat(self.choice(BUSY_MONTHS))
+        return start + timedelta(days=self.randrange(31), hours=self.one_of(0, 0, 12, 23))
 
-    def time(at):
+    def time(self, at):
         serial = (at - datetime(1899, 12, 30)).days
-        forms = [f"{at}", f"{at:%Y-%m-%d}", f"{at:%d %b %Y %H:%M}", f"{at.day} {at:%b %Y}".upper(), f"{serial}", f"{serial}.00"]
-        return mostly(pick(["{}", "{}", "\t{} ", EM_SPACE + "{}" + NO_BREAK_SPACE]).format(pick(forms)), BAD_TIMES + FAR_TIMES)
+        written = (f"{at}", f"{at:%Y-%m-%d}", f"{at:%d %b %Y %H:%M}", f"{at.day} {at:%b %Y}".upper())
+        padding = self.one_of("{}", "{}", "\t{} ", EM_SPACE + "{}" + NO_BREAK_SPACE)
+        return self.mostly(padding.format(self.one_of(*written, serial, f"{serial}.00")), BAD_TIMES + FAR_TIMES)
 
-    def number(*usual):
-        return mostly(pick(usual), BAD_NUMBERS)
+    def number(self, *usual):
+        return self.mostly(self.choice(usual), BAD_NUMBERS)
 
-    def store():
+    def store(self):
         return {
-            "store_id": mostly(pick([MAPLE, MAPLE, HARBOR, f"#{HARBOR}"]), [None, "", "41207.0", "7"]),
-            "store_name": pick([None, "maple kiosk", "HARBOR", "Harbor by Maple", "Depot"]),
+            "store_id": self.mostly(self.one_of(MAPLE, MAPLE, HARBOR, f"#{HARBOR}"), [None, "", "41207.0", "7"]),
+            "store_name": self.one_of(None, "maple kiosk", "HARBOR", "Harbor by Maple", "Depot"),
         }
 
-    def ids():
+    def ids(self):
         return {
-            "order_id": mostly(draw.randrange(orders * 3 // 4), [None, 5, 5, -5, 1234567]),
-            "customer_id": mostly(pick([1, draw.randrange(70), draw.randrange(70)]), [None, 123456]),
+            "order_id": self.mostly(self.randrange(300), [None, 5, 5, -5, 1234567]),
+            "customer_id": self.mostly(self.one_of(1, self.randrange(70), self.randrange(70)), [None, 123456]),
         }
 
-    def an_order():
-        placed = moment()
+    def order(self):
+        placed = self.moment()
         later = {
-            name: time(placed + timedelta(hours=pick([-30, 0, 23, 24, 49, 200])))
+            name: self.time(placed + timedelta(hours=self.one_of(-30, 0, 23, 24, 49, 200)))
             for name in ("ready_by", "cleaned", "collected", "pickup_date", "payment_date")
         }
         return {
-            **ids(),
-            **store(),
+            **self.ids(),
+            **self.store(),
             **later,
-            "placed": time(placed),
-            "payment_type": pick(["Cash", "cash or card", "CARD", "bank", "Stripe", "On invoice", "Cheque", "", None]),
-            "paid": number("1", "1", "0", "0.9", "-2"),
-            "total": number(*AMOUNTS),
-            "pieces": number("1", "2.9", "-1.5", "32767.5", "999999999"),
-            "delivery": number("0", "1", "1.7", "2"),
+            "placed": self.time(placed),
+            "payment_type": self.one_of("Cash", "cash or card", "CARD", "bank", "On invoice", "Cheque", "", None),
+            "paid": self.number("1", "1", "0", "0.9", "-2"),
+            "total": self.number(*AMOUNTS),
+            "pieces": self.number("1", "2.9", "-1.5", "32767.5", "999999999"),
+            "delivery": self.number("0", "1", "1.7", "2"),
         }
 
-    def a_customer(customer_id):
-        return {
-            "customer_id": customer_id,
-            "customer_name": pick([pick(NAMES[::2]), f"Client {customer_id}"]),
-            "store_id": store()["store_id"],
-            "signed_up_date": time(moment()),
-            "route_no": number("1", "3.9", "4", "0.5", "-1", "12"),
-            "business_id": mostly(pick([None, ""]), ["700", " "]) if customer_id != 1 else None,
-            "phone": pick([f"+999 555-{draw.randrange(90):04d}", f"999555{draw.randrange(90):04d}", " 00 ", "000", "123456"]),
-            "email": pick([f" User{draw.randrange(60)}@Example.org", f"user{draw.randrange(60)}@example.org", " ", None]),
+    def legacy_order(self):
+        receipt, account = self.randrange(60), self.randrange(90)
+        return self.order() | {
+            "order_id": self.one_of("R{}", " R-{}", "{}", "M-{:05d}", "r{}", "R", "void").format(receipt),
+            "customer_id": self.one_of("{}", "MW-{:04d}", "C{} ", "CC-{:04d}", "9" * 19, "guest").format(account),
+            "customer_name": self.choice(NAMES),
         }
 
-    def a_line():
+    def download(self):
+        file_name, file_modified = self.choice(FILES)
+        return self.order() | {"file_name": file_name, "file_modified": file_modified}
+
+    def customer(self, customer_id):
+        phone, user = self.randrange(90), self.randrange(60)
         return {
-            **ids(),
-            "store_id": store()["store_id"],
-            "customer_name": pick(NAMES),
-            "placed": time(moment()),
-            "item_name": pick(["Kandura", "Bed-Sheet", "T O P", "Shoe", "Car", "Thing", 'a,"b"\r\nc\\', "", None]),
-            "section_name": pick(["Dry Cleaning", "Wash & Iron", "PRESS", "pet care", "", None]),
-            "quantity": number("1", "2", "2.5", "-1", "0"),
-            "total": number(*AMOUNTS),
-            "express": number("0", "0", "1", "0.5"),
-            "item_notes": pick(NAMES + ["None", "#note", "\r", "trailing\n", "x" * 20_000]),
+            **self.store(),
+            "customer_id": customer_id,
+            "customer_name": self.one_of(self.choice(NAMES[::2]), f"Client {customer_id}"),
+            "signed_up_date": self.time(self.moment()),
+            "route_no": self.number("1", "3.9", "4", "0.5", "-1", "12"),
+            "business_id": self.mostly(self.one_of(None, ""), ["700", " "]) if customer_id != 1 else None,
+            "phone": self.one_of(f"+999 555-{phone:04d}", f"999555{phone:04d}", " 00 ", "000", "123456"),
+            "email": self.one_of(f" User{user}@Example.org", f"user{user}@example.org", " ", None),
         }
 
-    def an_invoice():
+    def line(self):
         return {
-            **store(),
-            "customer_name": pick([pick(NAMES), f"client {pick([1, draw.randrange(70)])}"]),
-            "reference_text": pick(["Subscription #1", "SUBSCRIPTION", "subscriptions", " Subscription", "Invoice", None]),
-            "amount": number(*AMOUNTS),
-            "payment_date": time(moment()),
-            "payment_method": pick(["Terminal 2", "stripe", "invoice", None]),
+            **self.ids(),
+            **self.store(),
+            "customer_name": self.choice(NAMES),
+            "placed": self.time(self.moment()),
+            "item_name": self.one_of("Kandura", "Bed-Sheet", "T O P", "Shoe", "Car", 'a,"b"\r\nc\\', "", None),
+            "section_name": self.one_of("Dry Cleaning", "Wash & Iron", "PRESS", "pet care", "", None),
+            "quantity": self.number("1", "2", "2.5", "-1", "0"),
+            "total": self.number(*AMOUNTS),
+            "express": self.number("0", "0", "1", "0.5"),
+            "item_notes": self.one_of(*NAMES, "None", "#note", "\r", "trailing\n", "x" * 20_000),
         }
 
-    def a_legacy_order():
-        receipt, account = draw.randrange(60), draw.randrange(30)
-        return an_order() | {
-            "order_id": pick([f"R{receipt}", f" R-{receipt}", f"{receipt}", f"M-{receipt:05d}", f"r{receipt}", "R", "void", None]),
-            "customer_id": pick([f"{account}", f"MW-{account:04d}", f"C{account} ", f"CC-{account * 3:04d}", "9" * 19, "guest"]),
-            "customer_name": pick(NAMES),
+    def invoice(self):
+        return {
+            **self.store(),
+            "customer_name": self.one_of(self.choice(NAMES), "client 1", f"client {self.randrange(70)}"),
+            "reference_text": self.choice(REFERENCES),
+            "amount": self.number(*AMOUNTS),
+            "payment_date": self.time(self.moment()),
+            "payment_method": self.one_of("Terminal 2", "stripe", "invoice", None),
         }
 
-    def with_repeats(make, count):
+    def table(self, make, count):
+        """``count`` rows and repeats of a tenth of them, under line numbers with wide gaps."""
         rows = [make() for _ in range(count)]
-        return rows + draw.choices(rows, k=count // 10)
+        rows += self.choices(rows, k=count // 10)
+        return [row | {"line_no": number} for row, number in zip(rows, self.sample(range(-50, 10**12), len(rows)))]
 
-    def numbered(rows):
-        return [row | {"line_no": number} for row, number in zip(rows, draw.sample(range(-50, 10**12), len(rows)))]
 
-    customers = [a_customer(customer_id) for customer_id in range(60)]
+def odd_exports(seed, orders=400):
+    """All seven raw tables as lists of dictionaries, with nulls, repeats, ties, gaps and one very frequent customer."""
+    draw = OddRows(seed)
+    customers = [draw.customer(customer_id) for customer_id in range(60)]
+    earlier = [draw.one_of(row, draw.customer(row["customer_id"])) for row in customers[5:]]
     return {
         "customer_export": customers,
-        "customer_export_prior": [pick([row, a_customer(row["customer_id"])]) for row in customers[5:]] + [a_customer(65)],
-        "order_export": with_repeats(an_order, orders),
-        "item_export": with_repeats(a_line, 2 * orders),
-        "invoice_export": numbered(with_repeats(an_invoice, orders // 2)),
-        "legacy_archive": numbered(with_repeats(a_legacy_order, orders // 3)),
-        "order_downloads": numbered(with_repeats(lambda: an_order() | dict(zip(("file_name", "file_modified"), pick(FILES))), orders // 2)),
+        "customer_export_prior": [*earlier, draw.customer(65)],
+        "order_export": draw.table(draw.order, orders),
+        "item_export": draw.table(draw.line, 2 * orders),
+        "invoice_export": draw.table(draw.invoice, orders // 2),
+        "legacy_archive": draw.table(draw.legacy_order, orders // 3),
+        "order_downloads": draw.table(draw.download, orders // 2),
     }

@@ -1,7 +1,7 @@
 """Building small exports and tables for tests, and comparing results."""
 
 import math
-from collections import defaultdict
+from collections import defaultdict, namedtuple
 from itertools import chain
 from pathlib import Path
 
@@ -47,7 +47,8 @@ def write_rows(path, table, rows):
     """Write dictionaries as one Parquet file of a raw table. Rows without a ``line_no`` get their position."""
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(", ")))
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([{"line_no": number, **row} for number, row in enumerate(rows, 1)], schema), path)
+    numbered = [{"line_no": number, **row} for number, row in enumerate(rows, 1)]
+    pq.write_table(pa.Table.from_pylist(numbered, schema), path)
 
 
 def write_exports(folder, **tables):
@@ -81,7 +82,7 @@ def run_sql(folder, sql, **stand_ins):
             absent = ", null::varchar as email" if stand_ins.get(table) == PRIOR_CUSTOMERS else ""
             database.execute(f"create view {table} as select *{absent} from '{path}{'/*.parquet' * path.is_dir()}'")
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        return result.columns, list(map(namedtuple("Row", result.columns)._make, result.fetchall()))
 
 
 def expected_rows(folder, name, **stand_ins):

@@ -111,7 +111,8 @@ def test_the_till_number_decides_the_store_before_its_name(check):
 
 
 def test_customer_ids_are_padded_but_never_cut(check):
-    cases = {"42": "CC-0042", "no. 1234567": "CC-1234567", " MW-1 ": "MW-1", "mw-7": "CC-0007", "guest": None, None: None}
+    cases = {"42": "CC-0042", "no. 1234567": "CC-1234567", " MW-1 ": "MW-1", "mw-7": "CC-0007"}
+    cases |= {"guest": None, None: None}
     check(identifiers.customer_id_std, cases)
 
 
@@ -145,7 +146,8 @@ def test_the_first_matching_keyword_group_wins(check):
 
 
 def test_routes_up_to_three_are_inside(check):
-    check(classify.route_category, {1: "Inside", 3: "Inside", 4: "Outer", 0: "Other", -1: "Other", None: "Other"}, "int")
+    cases = {1: "Inside", 3: "Inside", 4: "Outer", 0: "Other", -1: "Other", None: "Other"}
+    check(classify.route_category, cases, "int")
 
 
 def test_strict_casts_refuse_what_sparks_own_would_guess(check):
@@ -157,7 +159,12 @@ def test_strict_casts_refuse_what_sparks_own_would_guess(check):
 
 
 def test_figures_are_formatted_by_kind(check):
-    cases = {(1250.5, "currency"): "Dhs 1,250", (0.25, "percentage"): "25.0%", (4.25, "ratio"): "4.2", (3e3, "count"): "3,000"}
+    cases = {
+        (1250.5, "currency"): "Dhs 1,250",
+        (0.25, "percentage"): "25.0%",
+        (4.25, "ratio"): "4.2",
+        (3000.0, "count"): "3,000",
+    }
     check(lambda value, kind: formatting.format_figure(value, kind, "Dhs"), cases, "double string")
     check(lambda value: formatting.format_signed(value, 0), {2.5: "+2", -3.5: "-4", None: None}, "double")
     check(formatting.format_period, {"2025-02": "Feb 2025", "2026-W07": "26W07"})

@@ -86,13 +86,15 @@ def test_window_exports_are_named_ordered_and_replaced(spark, odd_dir, tmp_path)
 
 def test_unpaid_orders_are_exported_oldest_first_across_files(spark, medium_dir, tmp_path, many_partitions):
     receivables.outstanding_orders(spark, medium_dir, output=tmp_path)
-    ages = [float(row["days_outstanding"] or "-inf") for row in csv_rows(tmp_path / VersionedFolder(spark, tmp_path).current())]
+    exported = csv_rows(tmp_path / VersionedFolder(spark, tmp_path).current())
+    ages = [float(row["days_outstanding"] or "-inf") for row in exported]
     assert len(list(tmp_path.glob("*/*.csv"))) > 1
     assert ages == sorted(ages, reverse=True)
 
 
 def test_the_review_has_one_ordered_table_per_section(spark, medium_dir, tmp_path):
-    sections = set(keyed(jobs.monthly_report_tables(spark, medium_dir, month="2025-12", output=tmp_path), "report_section", "entry"))
+    entries = jobs.monthly_report_tables(spark, medium_dir, month="2025-12", output=tmp_path)
+    sections = {entry.report_section for entry in entries.collect()}
     written = {path.stem: pq.read_table(path).to_pydict() for path in tmp_path.glob("review_2025-12/*/*.parquet")}
     assert set(written) == sections | {"oldest_unpaid"} and len(sections) == 12
     for name in ("categories", "rfm_customers"):
@@ -106,18 +108,22 @@ def test_merging_the_same_downloads_again_changes_no_values(spark, odd_dir, tmp_
     columns = jobs.merge_order_downloads(spark, odd_dir, tmp_path).columns[:-1]
     orders = OrderTable(spark, tmp_path / "orders")
     orders.merge(read_table(spark, odd_dir, "order_downloads"))
-    assert_same_rows(rows_of(orders.read(), *columns), [row[:-1] for row in expected_rows(odd_dir, "merge_order_downloads")])
+    after_one_merge = [row[:-1] for row in expected_rows(odd_dir, "merge_order_downloads")]
+    assert_same_rows(rows_of(orders.read(), *columns), after_one_merge)
 
 
 def test_restating_rewrites_only_the_months_an_order_left_and_entered(spark, tmp_path):
     moved = order(1, 1, "2025-03-05", file_name="CC-Orders.csv", file_modified=0)
-    folder = write_exports(tmp_path, order_export=[order(1, 1, "2025-01-05"), order(2, 1, "2025-02-05")], order_downloads=[moved])
+    exported = [order(1, 1, "2025-01-05"), order(2, 1, "2025-02-05")]
+    folder = write_exports(tmp_path, order_export=exported, order_downloads=[moved])
     exports = exports_in(spark, folder)
     orders = OrderTable(spark, tmp_path / "orders")
     figures = MonthlyFigures(spark, tmp_path / "figures", business_accounts(exports.customers))
     orders.start_from(exports.orders)
     figures.rebuild(orders.read())
     merge = orders.merge(read_table(spark, folder, "order_downloads"))
-    restated = keyed(figures.restate(orders.read(), merge), "period_label", "revenue_before", "revenue_after", "restated")
+    months = figures.restate(orders.read(), merge)
+    restated = keyed(months, "period_label", "revenue_before", "revenue_after", "restated")
     assert restated == {"2025-01": (10, 0, True), "2025-02": (10, 10, False), "2025-03": (0, 10, True)}
-    assert sorted(rows_of(read_current(spark, tmp_path / "figures"), "month")) == [(date(2025, 1, 1),), (date(2025, 3, 1),)]
+    rewritten = rows_of(read_current(spark, tmp_path / "figures"), "month")
+    assert sorted(rewritten) == [(date(2025, 1, 1),), (date(2025, 3, 1),)]

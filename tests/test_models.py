@@ -41,9 +41,12 @@ def test_no_sales_give_no_rows(spark, empty_dir, query):
 
 
 def test_clusters_are_settled_and_tighter_than_the_segments(spark, folder):
-    snapshot = {row[0]: (row[1], math.log(row[2]), math.log(row[3])) for row in expected_rows(folder, "rfm_snapshot")}
+    snapshot = {
+        customer_id: (recency, math.log(frequency), math.log(monetary))
+        for customer_id, recency, frequency, monetary in expected_rows(folder, "rfm_snapshot")
+    }
     ids, segments, clusters, distances = map(np.array, zip(*rows_of(models.customer_clusters(spark, folder))))
-    assert dict(zip(ids, segments)) == {row[0]: row[-1] for row in expected_rows(folder, "rfm_scores")}
+    assert dict(zip(ids, segments)) == {row.customer_id_std: row.segment for row in expected_rows(folder, "rfm_scores")}
     points = np.array([snapshot[customer_id] for customer_id in ids])
     points = (points - points.mean(0)) / points.std(0)
 
@@ -58,8 +61,10 @@ def test_clusters_are_settled_and_tighter_than_the_segments(spark, folder):
 
 
 def test_dormancy_risk_beats_recency_on_what_followed_and_never_saw_it(spark, medium_dir):
-    predicted = keyed(models.dormancy_prediction(spark, medium_dir), "customer_id_std", "recency", "went_dormant", "risk")
-    returned = {row[4] for row in expected_rows(medium_dir, "purchases") if row[11] and "2025-11" <= str(row[11]) < "2026-02"}
+    result = models.dormancy_prediction(spark, medium_dir)
+    predicted = keyed(result, "customer_id_std", "recency", "went_dormant", "risk")
+    purchases = expected_rows(medium_dir, "purchases")
+    returned = {sale.customer_id_std for sale in purchases if "2025-11" <= str(sale.earned_date) < "2026-02"}
     assert all(dormant == (customer_id not in returned) for customer_id, (_, dormant, _) in predicted.items())
     recency, dormant, risk = map(np.array, zip(*predicted.values()))
 
@@ -75,7 +80,8 @@ def test_dormancy_risk_beats_recency_on_what_followed_and_never_saw_it(spark, me
 def simulated_histories(model, count):
     draw = np.random.default_rng(5)
     for _ in range(count):
-        age, rate, leaving = int(draw.integers(30, 400)), draw.gamma(model.r, 1 / model.alpha), draw.beta(model.a, model.b)
+        age = int(draw.integers(30, 400))
+        rate, leaving = draw.gamma(model.r, 1 / model.alpha), draw.beta(model.a, model.b)
         due = np.sort(draw.uniform(0, age, draw.poisson(rate * age)))[: draw.geometric(leaving)]
         yield len(due), math.ceil(due[-1]) if len(due) else 0, age
 
@@ -104,13 +110,15 @@ def test_the_fit_recovers_simulated_parameters_and_maximizes_the_likelihood(spar
 @pytest.mark.parametrize("histories", [[(0, 0, 0)], [(0, 0, 90), (0, 0, 10)], [(40, 40, 40)] * 3, [(1, 1, 46000)]])
 def test_histories_without_a_finite_best_fit_still_get_sane_predictions(spark, histories):
     rows = frame(spark, HISTORY, histories)
-    for p_alive, visits in rows_of(lifetime_value.predict(rows, lifetime_value.fit(rows), 90), "p_alive", "expected_visits"):
+    predicted = lifetime_value.predict(rows, lifetime_value.fit(rows), 90)
+    for p_alive, visits in rows_of(predicted, "p_alive", "expected_visits"):
         assert 0 <= p_alive <= 1 and 0 <= visits <= 91
 
 
 def test_predictions_equal_the_published_closed_form(spark):
     r, alpha, a, b = model = lifetime_value.Model(r=0.4, alpha=13.0, a=0.36, b=2.4)
-    histories = frame(spark, HISTORY, [(0, 0, 0), (0, 0, 300), (1, 2, 3), (5, 20, 200), (60, 390, 395), (390, 395, 395)])
+    cases = [(0, 0, 0), (0, 0, 300), (1, 2, 3), (5, 20, 200), (60, 390, 395), (390, 395, 395)]
+    histories = frame(spark, HISTORY, cases)
     for x, last, age, p_alive, visits in rows_of(lifetime_value.predict(histories, model, 90)):
         k, z = np.arange(3000), 90 / (alpha + age + 90)
         hypergeometric = 1 + np.cumprod((r + x + k) * (b + x + k) / (a + b + x - 1 + k) / (k + 1) * z).sum()
@@ -122,12 +130,14 @@ def test_predictions_equal_the_published_closed_form(spark):
 def test_visits_are_days_with_an_earned_order_of_the_current_till(spark, folder):
     days, spend, end = defaultdict(set), defaultdict(float), date(2026, 1, 31)
     for sale in expected_rows(folder, "build_sales"):
-        if sale[:2] == ("CC_2025", "Order") and sale[11] and sale[11] <= end:
-            days[sale[4]].add(sale[11])
-            spend[sale[4]] += float(sale[6])
+        is_current_order = (sale.source_system, sale.transaction_type) == ("CC_2025", "Order")
+        if is_current_order and sale.is_earned and sale.earned_date <= end:
+            days[sale.customer_id_std].add(sale.earned_date)
+            spend[sale.customer_id_std] += float(sale.total_num)
     result = models.probabilistic_clv(spark, folder).collect()
     assert {row.customer_id_std: row[1:4] for row in result} == {
-        key: (len(visits) - 1, (max(visits) - min(visits)).days, (end - min(visits)).days) for key, visits in days.items()
+        key: (len(visits) - 1, (max(visits) - min(visits)).days, (end - min(visits)).days)
+        for key, visits in days.items()
     }
     for row in result:
         assert row.future_value == pytest.approx(row.expected_visits * spend[row[0]] / len(days[row[0]]), abs=1e-6)
@@ -136,12 +146,13 @@ def test_visits_are_days_with_an_earned_order_of_the_current_till(spark, folder)
 def test_forecasts_hold_up_against_the_baseline_and_never_look_ahead(spark, folder):
     revenue = defaultdict(float)
     for sale in expected_rows(folder, "build_sales"):
-        if sale[11]:
-            revenue[sale[24], sale[11] - timedelta(sale[11].weekday())] += float(sale[6])
+        if sale.is_earned:
+            revenue[sale.route_no, sale.earned_date - timedelta(sale.earned_date.weekday())] += float(sale.total_num)
     rows = models.weekly_revenue_forecast(spark, folder).collect()
     assert len(rows) == 13 * len({route for route, _ in revenue})
     for row in rows:
-        weeks = [revenue[row.route_no, date.fromisoformat(f"{row.period_label}-1") - timedelta(weeks=n)] for n in range(4)]
+        monday = date.fromisoformat(f"{row.period_label}-1")
+        weeks = [revenue[row.route_no, monday - timedelta(weeks=back)] for back in range(4)]
         assert (float(row.actual), row.baseline) == pytest.approx((weeks[0], sum(weeks[1:]) / 3), abs=1e-4)
     errors = np.abs([(row.forecast - float(row.actual), row.baseline - float(row.actual)) for row in rows]).mean(0)
     assert errors[0] <= 1.25 * errors[1]
@@ -154,10 +165,10 @@ def test_forecasts_hold_up_against_the_baseline_and_never_look_ahead(spark, fold
 def test_active_customer_estimates_are_close_to_exact_counts(spark, folder):
     buyers = defaultdict(list)
     for sale in expected_rows(folder, "period_sales"):
-        buyers[sale[1]] += [sale[6]] if sale[3] != "Invoice Payment" else []
+        buyers[sale.period_label] += [sale.customer_id_std] if sale.transaction_type != "Invoice Payment" else []
     estimates = {row[1]: row[2:] for row in rows_of(periods.approx_active_customers(spark, folder))}
     for grain, window in (("monthly", 6), ("weekly", 13)):
-        labels = sorted(row[1] for row in expected_rows(folder, "available_periods") if row[0] == grain)
+        labels = sorted(row.period_label for row in expected_rows(folder, "available_periods") if row.grain == grain)
         for end, label in enumerate(labels, 1):
             exact = [len(set().union(*map(buyers.get, labels[:end][-span:]))) for span in (1, window, end)]
             sale_rows, *found = estimates.pop(label)
@@ -168,7 +179,7 @@ def test_active_customer_estimates_are_close_to_exact_counts(spark, folder):
 def test_spend_edges_are_close_in_rank(spark, folder):
     months = defaultdict(list)
     for row in expected_rows(folder, "build_customer_quality"):
-        months[row[1]].append(row[4:6])
+        months[row.order_cohort_month].append((row.monthly_revenue, row.monthly_items))
     rows = rows_of(customers.approx_spend_thresholds(spark, folder))
     assert len(rows) == 4 * len(months)
     for month, level, count, *edges in rows:

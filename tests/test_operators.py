@@ -16,7 +16,7 @@ from cohortlake.operators.intervals import merge_intervals, slot_intervals, with
 from cohortlake.operators.joins import flag_members, lookup, replace_by_key
 from cohortlake.operators.near_match import one_edit_matches
 from cohortlake.operators.percentiles import exact_percentile
-from cohortlake.operators.ranking import running_totals, top_rows
+from cohortlake.operators.ranking import running_totals, sort_with_copies, top_rows
 from tests.odd_exports import SOAP
 from tests.support import assert_same_rows, frame, keyed, rows_of
 
@@ -29,7 +29,8 @@ def test_lookup_never_matches_null_keys(spark):
     rows = frame(spark, "k string, n int", [("a", 1), ("a", 2), (None, 3), ("b", 4)])
     table = frame(spark, "k string, v int", [("a", 10), (None, 20)])
     assert_same_rows(rows_of(lookup(rows, table, "k")), [("a", 1, 10), ("a", 2, 10), (None, 3, None), ("b", 4, None)])
-    assert keyed(flag_members(rows, rows.where("n < 4"), "k", "seen"), "n", "seen") == {1: True, 2: True, 3: False, 4: False}
+    flagged = flag_members(rows, rows.where("n < 4"), "k", "seen")
+    assert keyed(flagged, "n", "seen") == {1: True, 2: True, 3: False, 4: False}
 
 
 def test_replacing_by_key_replaces_all_rows_of_the_key(spark):
@@ -60,13 +61,23 @@ def test_top_rows_stop_at_the_count_despite_ties(spark):
 def test_percentiles_are_exact(spark, percent):
     draw = random.Random(percent)
     cents = [0, 0, 1, -1, 10**6, 10**6 + 1, 10**6 + 2, -(10**9), 10**21 - 1, 10**21 - 2]
-    groups = {size: sorted(draw.choice([*cents, draw.randrange(5000)]) for _ in range(size)) for size in [*range(1, 40), 900]}
-    rows = frame(spark, "g int, v decimal(22,2)", [(1, None)] + [(g, Decimal(v) / 100) for g in groups for v in groups[g]])
-    for size, found in keyed(exact_percentile(rows, "v", percent, ["g"]), "g", "percentile").items():
+    sizes = [*range(1, 40), 900]
+    groups = {size: sorted(draw.choice([*cents, draw.randrange(5000)]) for _ in range(size)) for size in sizes}
+    rows = [(size, Decimal(value) / 100, value % 7) for size in sizes for value in groups[size]]
+    values = frame(spark, "g int, v decimal(22,2), w int", [*rows, (1, None, 5)])
+    found = keyed(exact_percentile(values, "v", percent, ["g"], weight="w"), "g", "percentile", "top_weight")
+    for size, members in groups.items():
         below, fraction = divmod(Fraction(percent * (size - 1), 100), 1)
-        low, high = groups[size][below], groups.pop(size)[min(below + 1, size - 1)]
-        assert Fraction(found) * 100 == low + (high - low) * fraction
-    assert not groups
+        percentile = members[below] + (members[min(below + 1, size - 1)] - members[below]) * fraction
+        assert found[size] == (percentile / 100, sum(value % 7 for value in members if value >= percentile))
+
+
+def test_sorting_spreads_the_copies_of_one_row_over_partitions(spark):
+    values = [None, *range(2000), *[700] * 4000]
+    ordered = sort_with_copies(frame(spark, "v int", [(value,) for value in values]), [F.desc_nulls_last("v")], 3)
+    placed = rows_of(ordered.withColumn("partition", F.spark_partition_id()))
+    assert [value for value, _ in placed] == [*sorted(values[1:], reverse=True), None]
+    assert len({partition for value, partition in placed if value == 700}) >= 3
 
 
 def merged(spark, events):
@@ -76,7 +87,8 @@ def merged(spark, events):
 def test_intervals_merge_when_they_touch_but_not_across_one_second(spark):
     late = START + MONTH + timedelta(seconds=1)
     expected = [(1, START, START + 2 * MONTH, 2), (2, START, START + MONTH, 1), (2, late, late + MONTH, 1)]
-    assert_same_rows(rows_of(merged(spark, [(1, START), (1, START + MONTH), (2, START), (2, late), (3, None)])), expected)
+    events = [(1, START), (1, START + MONTH), (2, START), (2, late), (3, None)]
+    assert_same_rows(rows_of(merged(spark, events)), expected)
 
 
 def test_an_interval_inside_another_does_not_end_it(spark):
@@ -88,7 +100,8 @@ def test_an_interval_inside_another_does_not_end_it(spark):
 
 def test_rows_within_intervals_equal_those_within_any_single_event(spark):
     draw = random.Random(2)
-    events = [(draw.randrange(4), datetime(1968, 1, 1) + timedelta(hours=12 * draw.randrange(3000))) for _ in range(120)]
+    around_the_epoch = [datetime(1968, 1, 1) + timedelta(hours=12 * step) for step in range(3000)]
+    events = [(draw.randrange(4), draw.choice(around_the_epoch)) for _ in range(120)]
     offsets = [timedelta(0), -timedelta(seconds=1), MONTH, MONTH + timedelta(seconds=1)]
     probes = [(key, time + offset) for key, time in events for offset in offsets]
     rows = frame(spark, "k int, t timestamp_ntz", [*probes, (1, None), (None, events[0][1])])
@@ -103,17 +116,19 @@ def test_one_edit_matches_equal_trying_every_edit(spark):
     unknown, known = words[:120] + ["A" * 700], {*words[120:220], "A" * 701, "A" * 350 + "É" + "A" * 349}
     expected = {}
     for word in unknown:
-        edits = {word[:i] + new + word[i + cut :] for i in range(len(word) + 1) for new in ["", *alphabet] for cut in (0, 1)}
+        ways = product(range(len(word) + 1), ["", *alphabet], (0, 1))
+        edits = {word[:position] + put + word[position + taken :] for position, put, taken in ways}
         if near := edits & known:
             expected[word] = (len(near), min(near))
-    sides = frame(spark, "w string", [(w,) for w in unknown]), frame(spark, "w string, id string", [(w, w) for w in known])
+    sides = [frame(spark, "w string, id string", [(word, word) for word in side]) for side in (unknown, known)]
     assert keyed(one_edit_matches(*sides, "w", "id"), "w", "matches", "id") == expected
 
 
 def test_components_follow_long_chains_stars_and_cycles(spark):
     draw = random.Random(4)
     shuffled = draw.sample(range(1000, 1200), 200)
-    links = [(n, n + 1) for n in range(130)] + list(zip(shuffled, shuffled[1:])) + [(2999, n) for n in range(2000, 2400)]
+    links = [(n, n + 1) for n in range(130)] + list(zip(shuffled, shuffled[1:]))
+    links += [(2999, n) for n in range(2000, 2400)]
     links += [(draw.randrange(3000, 3300), draw.randrange(3000, 3300)) for _ in range(200)] + [(7, 7), (5000, 5000)]
     groups = {node: {node} for link in links for node in link}
     for a, b in links:
@@ -132,7 +147,8 @@ def test_surplus_rows_compare_multisets(spark):
 
 def test_keyed_findings_tolerate_only_blank_and_numeric_spellings(spark):
     pairs = [(None, ""), ("3", " 3.0"), ("1", "1.000001"), ("1", "1.0000011"), ("a", "A"), ("a", "a "), ("x", "0")]
-    old = frame(spark, "id int, v string, gone string", [(i, pair[0], "") for i, pair in enumerate(pairs)] + [(90, "", "")])
+    old_rows = [(i, pair[0], "") for i, pair in enumerate(pairs)]
+    old = frame(spark, "id int, v string, gone string", [*old_rows, (90, "", "")])
     new = frame(spark, "v string, id int", [(pair[1], i) for i, pair in enumerate(pairs)])
     assert keyed(keyed_findings(old, new, "id"), "finding", "column_name", "tally") == {
         "baseline_rows": ("id", 8),

@@ -59,7 +59,8 @@ def test_lookups_split_a_hot_key_where_a_plain_join_does_not(spark, as_if_large)
 
 def test_sales_split_a_hot_customer_and_a_hot_order_id(spark, medium_dir, request):
     exports, accounts = exports_in(spark, medium_dir), star_of(spark, medium_dir).customers
-    orders = with_hot_key(typed_orders(exports.orders, exports.legacy), customer_id_std="CC-0001", order_id_std="M-00001")
+    typed = materialize(typed_orders(exports.orders, exports.legacy), "orders")
+    orders = with_hot_key(typed, customer_id_std="CC-0001", order_id_std="M-00001")
     payments = materialize(with_payers(typed_invoices(exports.invoices), name_lookup(exports.customers)), "payments")
     request.getfixturevalue("as_if_large")
     assert split_joins(sales(ledger(orders, payments, accounts), orders.where("has_delivery"))) == 2
@@ -85,7 +86,8 @@ def test_customer_quality_splits_a_hot_order_id(spark, medium_dir, request):
     ],
 )
 def test_reports_need_neither_cross_joins_nor_python_nor_whole_group_percentiles(spark, medium_dir, query):
-    assert not re.search(r"CartesianProduct|NestedLoop|EvalPython|InPandas|\bpercentile\(", plan_of(query(spark, medium_dir)))
+    plan = plan_of(query(spark, medium_dir))
+    assert not re.search(r"CartesianProduct|NestedLoop|EvalPython|InPandas|\bpercentile\(", plan)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, medium_dir):

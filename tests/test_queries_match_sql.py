@@ -1,12 +1,14 @@
 """Every entry point that SQL can state is compared with that SQL, on generated, odd and empty exports."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cohortlake.cli import entry_points
 from cohortlake.queries import periods, quality, signals
 from cohortlake.queries.sql import statement, statement_names
+from cohortlake.reports.metrics import METRIC_GROUPS
 from tests.support import assert_same_rows, expected_rows, rows_of, run_sql
 
 # Each of these runs the whole staging job, so they are compared on one set of exports each.
@@ -17,55 +19,75 @@ WHOLE_JOBS = {
     "sync_database": "odd_dir",
 }
 STATED = [name for name in entry_points() if name in statement_names() and name not in WHOLE_JOBS]
-CASES = [(name, folder) for name in STATED for folder in ("medium_dir", "odd_dir", "empty_dir")]
+CASES = [*WHOLE_JOBS.items(), *((name, folder) for name in STATED for folder in ("medium_dir", "odd_dir", "empty_dir"))]
 
 
-@pytest.mark.parametrize(("name", "exports"), [*CASES, *WHOLE_JOBS.items()])
-def test_query_equals_its_sql(spark, request, name, exports):
-    folder = request.getfixturevalue(exports)
-    columns, expected = run_sql(folder, statement(name))
-    result = entry_points()[name](spark, folder)
-    assert result.columns == columns
-    assert_same_rows(rows_of(result), expected)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, run several at a time: on data this small a query mostly waits for its own planning."""
+
+    def run(name, folder):
+        result = entry_points()[name](spark, folder)
+        return result.columns, rows_of(result)
+
+    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["exports"]): pool.submit(run, case["name"], request.getfixturevalue(case["exports"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "exports"), CASES)
+def test_query_equals_its_sql(results, request, name, exports):
+    expected_columns, expected = run_sql(request.getfixturevalue(exports), statement(name))
+    columns, rows = results[name, exports].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("exports", ["medium_dir", "odd_dir"])
 def test_insight_table_holds_the_signals_in_feed_order(spark, request, exports):
     folder = request.getfixturevalue(exports)
-    rows = rows_of(signals.build_insights(spark, folder))
-    assert_same_rows([row[:-2] for row in rows], expected_rows(folder, "insight_feed"))
-    assert all(any(map(str.isdigit, text)) and "null" not in text for row in rows for text in row[-2:])
+    insights = signals.build_insights(spark, folder)
+    assert_same_rows(rows_of(insights.drop("headline", "detail")), expected_rows(folder, "insight_feed"))
+    for sentences in rows_of(insights, "headline", "detail"):
+        assert all(any(map(str.isdigit, sentence)) and "null" not in sentence for sentence in sentences)
 
 
 def test_tidy_metrics_hold_every_cell_of_the_five_reports(spark, odd_dir):
-    expected = []
-    for group in ("core_measures", "customer_measures", "logistics_measures", "processing_efficiency", "payment_measures"):
-        columns, rows = run_sql(odd_dir, statement(group))
-        expected += [(*row[:2], group, name, float(value)) for row in rows for name, value in zip(columns[2:], row[2:])]
-    tidy = rows_of(periods.tidy_metrics(spark, odd_dir))
-    assert_same_rows([row[:5] for row in tidy], expected)
-    kinds = {row[3]: row[5] for row in tidy}
+    expected = [
+        (row.grain, row.period_label, group, metric, float(getattr(row, metric)))
+        for group in METRIC_GROUPS
+        for row in expected_rows(odd_dir, group)
+        for metric in row._fields[2:]
+    ]
+    tidy = periods.tidy_metrics(spark, odd_dir)
+    assert_same_rows(rows_of(tidy.drop("metric_kind", "display_label")), expected)
+    kinds = dict(rows_of(tidy, "metric", "metric_kind"))
     assert [kinds[name] for name in ("cash", "avg_order_value", "rev_per_client")] == ["currency"] * 3
     assert [kinds[name] for name in ("delivery_rate", "sub_items_share")] == ["percentage"] * 2
     assert (kinds["avg_days_to_payment"], kinds["stops"]) == ("ratio", "count")
-    assert all(row[6] for row in tidy)
+    assert all(label for (label,) in rows_of(tidy, "display_label"))
 
 
 def test_breakdown_metrics_hold_the_cells_of_their_reports(spark, odd_dir):
-    found = {row[1:5]: row[5] for row in rows_of(periods.breakdown_metrics(spark, odd_dir))}
-    members = {"service_mix": "service_type", "cohort_age_measures": "cohort_age", "new_vs_existing": None}
-    for group, member in members.items():
-        columns, rows = run_sql(odd_dir, statement(group))
-        for cells in (dict(zip(columns, row)) for row in rows):
-            for metric in set(columns) - {"grain", "period_label", member}:
-                key = (cells["period_label"], str(cells.get(member, "All")), group, metric)
-                assert found[key] == pytest.approx(float(cells[metric]))
+    members = {"category_mix": "item_category", "service_mix": "service_type", "geo_split": "route_category"}
+    members |= {"cohort_age_measures": "cohort_age"}
+    expected = []
+    for group in (*members, "new_vs_existing", "reactivations", "top_customer_shares"):
+        for cells in (row._asdict() for row in expected_rows(odd_dir, group)):
+            key = (cells.pop("grain", "monthly"), cells.pop("period_label"), str(cells.pop(members.get(group), "All")))
+            expected += [(*key, group, metric, float(value)) for metric, value in cells.items()]
+    assert_same_rows(rows_of(periods.breakdown_metrics(spark, odd_dir).drop("metric_kind", "display_label")), expected)
 
 
 def test_baseline_diff_counts_the_surplus_rows_of_each_order(spark, odd_dir):
     current = Counter(expected_rows(odd_dir, "build_sales"))
     baseline = Counter(expected_rows(odd_dir, "build_sales", customer_export="customer_export_prior"))
-    lost, gained = (Counter(row[5] for row in side.elements()) for side in (baseline - current, current - baseline))
+    lost = Counter(sale.order_id_std for sale in (baseline - current).elements())
+    gained = Counter(sale.order_id_std for sale in (current - baseline).elements())
     assert lost and gained
     expected = [(order_id, lost[order_id], gained[order_id]) for order_id in lost | gained]
     assert_same_rows(rows_of(quality.sales_baseline_diff(spark, odd_dir)), expected)

@@ -36,7 +36,8 @@ def copy_of_staged(refreshed, target, *left_out):
 
 
 def test_published_sales_are_the_built_ones_with_legacy_marked_paid(refreshed, odd_dir):
-    expected = [(*row[:8], row[8] or row[0] == "Legacy", *row[9:]) for row in expected_rows(odd_dir, "build_sales")]
+    built = expected_rows(odd_dir, "build_sales")
+    expected = [sale._replace(paid=sale.paid or sale.source_system == "Legacy") for sale in built]
     assert_same_rows(rows_of(refreshed.published().star.sales), expected)
 
 
@@ -50,7 +51,8 @@ def test_status_tells_when_and_what_was_published(refreshed, capsys):
     assert main(["status", "--output", refreshed.output]) == 0
     status = json.loads(capsys.readouterr().out)
     assert status["as_of"] == str(AS_OF) and datetime.fromisoformat(status["published_at"]) < datetime.now(UTC)
-    assert {phase["phase"] for phase in status["profile"]["phases"] if phase["rows"]} == {table.name for table in PUBLISHED}
+    loading = status["profile"]
+    assert {phase["phase"] for phase in loading["phases"] if phase["rows"]} == {table.name for table in PUBLISHED}
     staging = json.loads(Path(refreshed.staged().path, "profile.json").read_text())
     assert {phase["phase"] for phase in staging["phases"] if phase.get("rows")} == {table.name for table in STAGED}
 
@@ -92,7 +94,8 @@ def test_loading_needs_all_five_tables_but_the_database_takes_what_there_is(spar
     stored = database.query("select * from customers")
     assert not {"phone", "email"} & set(stored.columns)
     columns = ("customer_id_std", "phone", "email")
-    assert_same_rows(rows_of(contacts.decrypt_contacts(stored, SECRET), *columns), rows_of(staged.star.customers, *columns))
+    decrypted = contacts.decrypt_contacts(stored, SECRET)
+    assert_same_rows(rows_of(decrypted, *columns), rows_of(staged.star.customers, *columns))
 
 
 def test_verify_passes_equal_tables_skips_absent_baselines_and_fails_on_differences(refreshed, tmp_path):
@@ -106,7 +109,8 @@ def test_a_stopped_run_shows_the_old_tables_until_it_is_finished(spark, odd_dir)
     old = expected_rows(odd_dir, "full_refresh", customer_export="customer_export_prior")
     new = expected_rows(odd_dir, "full_refresh")
     assert set(old) != set(new)
-    expected = [(moment, *row) for moment, rows in (("first", old), ("stopped", old), ("restarted", new)) for row in rows]
+    seen = {"first": old, "stopped": old, "restarted": new}
+    expected = [(moment, *row) for moment, rows in seen.items() for row in rows]
     assert_same_rows(rows_of(jobs.refresh_restart(spark, odd_dir)), expected)
 
 
@@ -125,7 +129,9 @@ def test_a_missing_export_fails_at_once_and_is_named(spark, tmp_path, caplog):
         ({"sync": 2}, "stage load sync sync", False),
     ],
 )
-def test_steps_are_retried_once_and_optional_ones_only_warn(refreshed, odd_dir, monkeypatch, failures, steps, ends_in_error):
+def test_steps_are_retried_once_and_optional_ones_only_warn(
+    refreshed, odd_dir, monkeypatch, failures, steps, ends_in_error
+):
     ran = []
 
     def step(name):

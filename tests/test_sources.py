@@ -34,7 +34,8 @@ def test_csv_writes_plain_dates_flags_and_nulls(spark, tmp_path):
 
 
 def test_the_newest_till_download_is_read_by_its_own_headers(spark, tmp_path):
-    names = ["CC-Customers-old.csv", "CC-CUSTOMERS [2].csv", "Excel_CC-Customers.csv", "CC-Customers.csv.tmp", "customers.csv"]
+    strays = ["Excel_CC-Customers.csv", "CC-Customers.csv.tmp", "customers.csv"]
+    names = ["CC-Customers-old.csv", "CC-CUSTOMERS [2].csv", *strays]
     for age, name in enumerate(names):
         (tmp_path / name).write_text(f"Route #,Name,Notes,Store ID,Customer ID\r\n2,Ann,x,41207,{age}\r\n", "utf-8-sig")
         os.utime(tmp_path / name, (1e9 + age, 1e9 + age))

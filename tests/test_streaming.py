@@ -8,7 +8,17 @@ import pytest
 from cohortlake.queries import streams
 from cohortlake.sources.versions import KeyedTable
 from tests.odd_exports import odd_exports
-from tests.support import assert_same_rows, customer, expected_rows, fee, line, order, rows_of, write_exports, write_rows
+from tests.support import (
+    assert_same_rows,
+    customer,
+    expected_rows,
+    fee,
+    line,
+    order,
+    rows_of,
+    write_exports,
+    write_rows,
+)
 
 SOURCES = {
     streams.stream_item_facts: ["item_export"],
@@ -45,7 +55,8 @@ def test_shuffled_arrivals_and_a_replayed_batch_give_the_batch_result(spark, tmp
 
 def test_a_late_fee_joins_two_periods_even_if_its_batch_fails_halfway(spark, tmp_path, monkeypatch):
     def deliver(name, *days):
-        write_rows(tmp_path / f"invoice_export.parquet/{name}.parquet", "invoice_export", [fee("Ann", day) for day in days])
+        fees = [fee("Ann", day) for day in days]
+        write_rows(tmp_path / f"invoice_export.parquet/{name}.parquet", "invoice_export", fees)
 
     def periods():
         table = streams.stream_subscription_periods(spark, str(tmp_path), output=tmp_path / "output")

@@ -29,7 +29,9 @@ EXPORTS = {
         order(8, 2, "2026-02-17", "7"),
         order(9, 2, "2026-01-20", "9", store_id="1"),
     ],
-    "legacy_archive": [order("R1", "17", "2025-01-10", "200", cleaned=None, store_id=None, paid="0", customer_name="Cy")],
+    "legacy_archive": [
+        order("R1", "17", "2025-01-10", "200", cleaned=None, store_id=None, paid="0", customer_name="Cy"),
+    ],
     "invoice_export": [
         fee("ANN LEE", "2026-01-01 10:00:00"),
         fee("Bo Ray", "", "1", reference_text="Invoice"),
@@ -51,7 +53,8 @@ def folder(tmp_path_factory):
 
 
 def test_sales_number_payments_after_the_orders_and_end_cover_to_the_second(spark, folder):
-    sales = keyed(star_of(spark, folder).sales, "order_id_std", "customer_id_std", "is_subscription_service", "collections")
+    built = star_of(spark, folder).sales
+    sales = keyed(built, "order_id_std", "customer_id_std", "is_subscription_service", "collections")
     assert sales == {
         "R-1": ("MW-0017", False, 0),
         "M-00001": ("CC-0001", False, 40),
@@ -82,7 +85,8 @@ def test_a_tenth_of_the_revenue_is_enough_for_a_second_service(spark, folder):
 
 def test_core_measures_cover_closed_periods_with_sales(spark, folder):
     months = periods.core_measures(spark, folder).where("grain = 'monthly'")
-    assert keyed(months, "period_label", "customers", "subscribers", "items_total", "items_sub", "revenue", "rev_sub", "stops") == {
+    measures = ("customers", "subscribers", "items_total", "items_sub", "revenue", "rev_sub", "stops")
+    assert keyed(months, "period_label", *measures) == {
         "2025-01": (1, 0, 0, 0, 200, 0, 0),
         "2025-09": (1, 0, 0, 0, 40, 0, 0),
         "2025-12": (1, 0, 5, 0, 200, 0, 0),
@@ -100,7 +104,8 @@ def test_a_period_closes_the_day_after_it_ends(spark, folder):
 
 def test_cohorts_and_reactivation(spark, folder):
     assert keyed(customers.reactivations(spark, folder), "period_label", "reactivated_customers")["2026-01"] == 1
-    retention = keyed(customers.cohort_retention(spark, folder), "period_label", "customer_retention", "revenue_retention")
+    rates = customers.cohort_retention(spark, folder)
+    retention = keyed(rates, "period_label", "customer_retention", "revenue_retention")
     assert retention["2026-01"] == pytest.approx((1, 20.40 / 200))
     assert retention["2025-01"] == (None, None)
     assert customers.rfm_scores(spark, folder).isEmpty()
@@ -120,7 +125,8 @@ def test_signals_exactly_on_a_bound(spark, folder):
 def test_headlines_and_cards_are_worded_for_readers(spark, folder):
     details = keyed(signals.insight_headlines(spark, folder), "rule_id", "detail")
     assert details["REV_MOM"] == "2026-01 earned Dhs 204, after Dhs 200 the month before."
-    cards = keyed(periods.metric_cards(spark, folder), "metric", "period_text", "value_text", "change_text", "direction")
+    texts = ("period_text", "value_text", "change_text", "direction")
+    cards = keyed(periods.metric_cards(spark, folder), "metric", *texts)
     assert cards["revenue"] == ("Jan 2026", "Dhs 204", "+2%", "up")
     assert cards["collection_rate"] == ("Jan 2026", "90.0%", "-10%", "down")
     assert cards["avg_processing_days"] == ("Jan 2026", "0.8 days", None, None)
