@@ -15,9 +15,9 @@ from cohortlake.jobs.profile import Profile, Tally
 from cohortlake.operators.shaping import shaped
 from cohortlake.plans.customer_quality import customer_months
 from cohortlake.plans.customers import business_accounts, customers, name_lookup
-from cohortlake.plans.invoices import fee_cover, subscription_periods, typed_invoices, with_payers, with_payment_ids
+from cohortlake.plans.invoices import fee_cover, numbered_payments, subscription_periods, with_payment_ids
 from cohortlake.plans.items import items, typed_lines
-from cohortlake.plans.orders import count_conformed, typed_orders
+from cohortlake.plans.orders import typed_orders
 from cohortlake.plans.sales import DROP_REASONS, covered_orders, ledger, sales
 from cohortlake.plans.tables import CONFORMED, CUSTOMER_QUALITY, CUSTOMERS, ITEMS, SALES, Star, Table
 from cohortlake.rules import Rules
@@ -53,7 +53,7 @@ class Conformer:
     """
 
     def __init__(self, exports: Exports, folder: str) -> None:
-        self.star = Star(self._table, exports.rules)
+        self.star = Star(exports.spark, self._table, exports.rules)
         self.profile = Profile("staging")
         self._exports = exports
         self._folder = folder
@@ -99,8 +99,7 @@ def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
         return materialize(typed_orders(exports.orders, exports.legacy, rules), "orders")
 
     def read_invoices() -> tuple[DataFrame, DataFrame]:
-        attributed = with_payers(typed_invoices(exports.invoices, rules), name_lookup(exports.customers))
-        numbered = with_payment_ids(attributed, count_conformed(exports.orders, exports.legacy, rules))
+        numbered = numbered_payments(exports.invoices, name_lookup(exports.customers), rules)
         return numbered, materialize(subscription_periods(fee_cover(numbered, "customer_id_std", rules)), "periods")
 
     orders, (payments, periods), accounts = together(exports.spark, read_orders, read_invoices, lambda: star.customers)
@@ -109,7 +108,7 @@ def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
     for time in ORDER_TIMES:
         intake[f"{time} filled"] = F.expr(f"count_if({time}_filled)")
         intake[f"{time} unreadable"] = F.expr(f"count_if({time}_filled and {time} is null)")
-    transactions = tally.watch(ledger(orders, payments, accounts), intake)
+    transactions = tally.watch(ledger(orders, with_payment_ids(payments, orders), accounts), intake)
 
     rows = sales(transactions, covered_orders(orders, periods, accounts, rules), rules)
     figures = _counts_by(rules, "transaction_type")

@@ -33,9 +33,9 @@ def write_digest(star: Star, insights: DataFrame, as_of: date, folder: str) -> D
     )
     lists = (F.sort_array(F.collect_list(name)).alias(name) for name in sections)
     document = entries.agg(F.lit(as_of).alias("as_of"), *lists)
-    with VersionedFolder(document.sparkSession, folder).replacing() as version:
+    with VersionedFolder(star.spark, folder).replacing() as version:
         document.write.json(version, ignoreNullFields=False)
-    return document.sparkSession.read.schema(document.schema).json(version)
+    return star.spark.read.schema(document.schema).json(version)
 
 
 def _context(star: Star, insights: DataFrame, as_of: date) -> DataFrame:

@@ -26,7 +26,6 @@ _REPORTS = {"Monthly": kpi_monthly, "Weekly": kpi_weekly}
 
 def update_tracker(star: Star, as_of: date, folder: str) -> DataFrame:
     """Upsert the latest KPIs by grain and period, creating the tracker on first use, and return the whole tracker."""
-    spark = star.sales.sparkSession
 
     def stamped(grain: str) -> DataFrame:
         stamps = {
@@ -36,8 +35,8 @@ def update_tracker(star: Star, as_of: date, folder: str) -> DataFrame:
         }
         return materialize(_REPORTS[grain](star, as_of).withColumns(stamps), "kpis")
 
-    kpis = union_all(side_by_side(spark, stamped, list(_REPORTS)).values())
-    tracker = KeyedTable(spark, folder, ["grain", "period_label"])
+    kpis = union_all(side_by_side(star.spark, stamped, list(_REPORTS)).values())
+    tracker = KeyedTable(star.spark, folder, ["grain", "period_label"])
     before = tracker.read() if tracker.exists() else None
     written = tracker.upsert(shaped(kpis, TRACKER))
     updated = 0 if before is None else written.join(before, tracker.keys, "left_semi").count()

@@ -42,7 +42,7 @@ def monthly_review(star: Star, periods: Periods, month: str, folder: str) -> Dat
 
     A month that is not closed or has no sales has no review.
     """
-    spark = star.sales.sparkSession
+    spark = star.spark
     the_month = periods.just(month)
     if the_month.assign(star.sales, "earned_date").isEmpty():
         return spark.createDataFrame([], f"report_section string, {_SECTION}")

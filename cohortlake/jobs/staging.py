@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.jobs.conform import Conformer
+from cohortlake.jobs.profile import Profile
 from cohortlake.operators.shaping import shaped, union_all
 from cohortlake.plans.calendar import calendar
 from cohortlake.plans.tables import CALENDAR, STAGED, Star, Table
 from cohortlake.quality.conformed import cross_table_integrity, table_totals
-from cohortlake.session import side_by_side
+from cohortlake.session import together
 from cohortlake.sources.csv_files import read_typed_csv, write_csv
 from cohortlake.sources.exports import Exports, save_rules
 from cohortlake.sources.versions import VersionedFolder
@@ -31,33 +33,35 @@ def stage(exports: Exports, folder: str, as_of: date, with_csv: bool = True) ->
     exports.require_all()
     with VersionedFolder(spark, folder).replacing() as version:
         conformer = Conformer(exports, version)
+        star, profile = conformer.star, conformer.profile
 
         def write(table: Table) -> None:
-            if table is CALENDAR:
-                with conformer.profile.phase(table.name) as figures:
-                    rows = calendar(spark, as_of)
-                    rows.write.parquet(f"{version}/{table.name}.parquet")
-                    figures["rows"] = rows.count()
-            else:
-                rows = conformer.star.read(table)
+            rows = _write_calendar(spark, version, as_of, profile) if table is CALENDAR else star.read(table)
             if with_csv:
-                with conformer.profile.phase(f"{table.name} as CSV"):
+                with profile.phase(f"{table.name} as CSV"):
                     write_csv(rows.sortWithinPartitions(*table.sort), f"{version}/{table.name}.csv")
 
-        side_by_side(spark, write, STAGED)
-        with conformer.profile.phase("cross-table checks") as figures:
-            figures.update(_check_integrity(conformer.star))
-        conformer.profile.write(spark, version)
+        together(spark, *(partial(write, table) for table in STAGED), partial(_check_integrity, star, profile))
+        profile.write(spark, version)
         save_rules(spark, version, exports.rules)
     return version
 
 
-def _check_integrity(star: Star) -> dict[str, int]:
-    checks = cross_table_integrity(star).collect()
-    for check in checks:
-        if check.missing_keys:
-            log.warning("%(check_name)s: %(missing_keys)d of %(key_count)d, in %(affected_rows)d rows", check.asDict())
-    return {check.check_name: check.missing_keys for check in checks}
+def _write_calendar(spark: SparkSession, version: str, as_of: date, profile: Profile) -> DataFrame:
+    with profile.phase(CALENDAR.name) as figures:
+        days = calendar(spark, as_of)
+        days.write.parquet(f"{version}/{CALENDAR.name}.parquet")
+        figures["rows"] = days.count()
+    return days
+
+
+def _check_integrity(star: Star, profile: Profile) -> None:
+    checks = cross_table_integrity(star)
+    with profile.phase("cross-table checks") as figures:
+        for name, keys, missing, _, rows in checks.collect():
+            figures[name] = missing
+            if missing:
+                log.warning("%s: %d of %d, in %d rows", name, missing, keys, rows)
 
 
 def staged_totals(spark: SparkSession, staged: str) -> DataFrame:

@@ -34,7 +34,7 @@ class Staged:
         self.spark = spark
         self.path = path
         self.as_of = as_of
-        self.star = Star(cache(self.table), rules_in(spark, path))
+        self.star = Star(spark, cache(self.table), rules_in(spark, path))
         self._files = cache(lambda table: read_table(spark, path, table.name))
 
     def missing(self) -> list[Table]:
@@ -76,7 +76,7 @@ class Release:
         record = versions.record(self.path)
         self.published_at = datetime.fromisoformat(record["committed_at"])
         self.as_of = date.fromisoformat(record["as_of"])
-        self.star = Star(cache(self._read), rules_in(spark, self.path))
+        self.star = Star(spark, cache(self._read), rules_in(spark, self.path))
 
     def _read(self, table: Table) -> DataFrame:
         return shaped(self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet"), table.schema)

@@ -48,23 +48,30 @@ def with_payers(invoices: DataFrame, names: DataFrame) -> DataFrame:
     return lookup(invoices, names.select("name_key", "customer_id_std"), "name_key").drop("name_key")
 
 
-def with_payment_ids(invoices: DataFrame, order_count: int) -> DataFrame:
-    """Add ``order_id_std``, numbered without gaps in file order and carrying on after ``order_count`` orders.
+def numbered_payments(invoices: DataFrame, names: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every raw invoice row, typed and attributed, with the gapless ``transaction_no`` that file order gives it.
 
-    Rows of unknown stores and unpaid invoices are no transactions: they take no number and their id is null.
+    Rows of unknown stores and unpaid invoices are no transactions: they take no number.
     """
-    counts = F.expr(_IS_TRANSACTION)
-    numbered = running_totals(invoices, ["line_no"], {"_number": counts.cast("int")})
-    surrogate = F.when(counts, payment_id(F.col("transaction_type"), F.col("_number") + order_count))
-    return numbered.select(*invoices.columns, surrogate.alias("order_id_std"))
+    attributed, counts = with_payers(typed_invoices(invoices, rules), names), F.expr(_IS_TRANSACTION)
+    numbered = running_totals(attributed, ["line_no"], {"so_far": counts.cast("int")})
+    return numbered.select(*attributed.columns, F.when(counts, numbered.so_far).alias("transaction_no"))
+
+
+def with_payment_ids(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Turn ``transaction_no`` into a surrogate ``order_id_std``, counting on after the orders of known stores."""
+    order_count = orders.select(F.count("store_std")).scalar()
+    surrogate = payment_id(payments.transaction_type, F.col("transaction_no"))
+    continued = payments.withColumn("transaction_no", payments.transaction_no + order_count)
+    return continued.withColumn("order_id_std", surrogate).drop("transaction_no")
 
 
 def conform_invoices(
-    invoices: DataFrame, names: DataFrame, order_count: int, rules: Rules = DEFAULT_RULES
+    invoices: DataFrame, names: DataFrame, orders: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The invoice rows that are transactions, with their payer's account and a surrogate order id."""
-    numbered = with_payment_ids(with_payers(typed_invoices(invoices, rules), names), order_count)
-    return shaped(numbered.where(_IS_TRANSACTION), CONFORMED_INVOICES)
+    transactions = numbered_payments(invoices, names, rules).where("transaction_no is not null")
+    return shaped(with_payment_ids(transactions, orders), CONFORMED_INVOICES)
 
 
 def fee_cover(invoices: DataFrame, payer: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

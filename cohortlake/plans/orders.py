@@ -64,12 +64,6 @@ def conform_orders(current: DataFrame, legacy: DataFrame | None = None, rules: R
     return shaped(typed_orders(current, legacy, rules).where("store_std is not null"), CONFORMED_ORDERS)
 
 
-def count_conformed(current: DataFrame, legacy: DataFrame, rules: Rules = DEFAULT_RULES) -> int:
-    """How many rows ``conform_orders`` has, from the store columns alone. A legacy order always has a store."""
-    known = current.where(store_std(current.store_id, current.store_name, rules).isNotNull())
-    return known.select().union(legacy.select()).count()
-
-
 def newest_versions(downloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each order in the genuine downloads once, as its most recently modified file shows it. Works on streams too.
 

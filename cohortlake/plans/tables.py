@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.rules import DEFAULT_RULES, Rules
 
@@ -98,6 +98,7 @@ PUBLISHED = (*STAGED, ORDER_LOOKUP, INSIGHTS)
 class Star:
     """The conformed tables that reports read, wherever they are kept. A table is fetched only when it is used."""
 
+    spark: SparkSession
     read: Callable[[Table], DataFrame]
     rules: Rules = DEFAULT_RULES
 

@@ -68,9 +68,9 @@ def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice rows as transactions, with the payer found by name and a gapless surrogate order id."""
     exports = exports_in(spark, data_dir)
-    order_count = orders.count_conformed(exports.orders, exports.legacy, exports.rules)
+    typed = orders.typed_orders(exports.orders, exports.legacy, exports.rules)
     names = customers.name_lookup(exports.customers)
-    return invoices.conform_invoices(exports.invoices, names, order_count, exports.rules)
+    return invoices.conform_invoices(exports.invoices, names, typed, exports.rules)
 
 
 def customer_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Evaluating the business signals for the last closed month and week.
 
-The rules do not each scan the facts. The figures they name are gathered by a handful of aggregations, limited to the
-days that matter, into one row per grain; all rules are then evaluated and worded against that row.
+The rules do not each scan the facts. The figures they name are gathered into one row per grain, and one expression
+then evaluates and words all rules against that row.
 """
 
 from __future__ import annotations
@@ -16,18 +16,11 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.formatting import format_decimals, format_signed
 from cohortlake.operators.shaping import inline_records, shaped, union_all
-from cohortlake.plans.calendar import Periods, day_range, label_of, period_start
+from cohortlake.plans.calendar import label_of, period_start
 from cohortlake.plans.tables import INSIGHTS, Star
-from cohortlake.reports.cohorts import comebacks
-from cohortlake.reports.concentration import top_fifth_revenue
+from cohortlake.reports.insight_figures import Figures
 from cohortlake.reports.insight_rules import RULES, Rule
-from cohortlake.reports.measures import CUSTOMER_COUNTS, LINE_SUMS, SALE_SUMS, line_totals, sale_totals
-
-# ``recent_revenue`` is the mean over this many earlier periods with sales.
-RECENT_PERIODS = 4
-
-# How many periods before the last closed one each prefix of a figure's name looks.
-_LAGS = {"": 0, "prior_": 1, "year_ago_": 12}
+from cohortlake.session import materialize, side_by_side
 
 _OPERANDS = ("part", "whole", "base_part", "base_whole", "needs")
 _PLACEHOLDERS = ("value", "signed", "level", "part", "whole", "subject", "period", "currency")
@@ -95,76 +88,8 @@ def _figure_maps(star: Star, as_of: date, rules: Sequence[Rule]) -> DataFrame:
     """One row per grain, whose ``figures`` map each name that its rules use to a value and a subject."""
     wanted = defaultdict(set)
     for rule in rules:
-        wanted[rule.grain].update(getattr(rule.formula, operand) for operand in _OPERANDS)
-    entries = union_all(
-        union_all(_figures(star, Periods(as_of).only(grain), names)).withColumn("grain", F.lit(grain))
-        for grain, names in wanted.items()
-    )
+        wanted[rule.grain].update(filter(None, (getattr(rule.formula, operand) for operand in _OPERANDS)))
+    plans = [plan for grain, names in wanted.items() for plan in Figures(star, as_of, grain, names).plans()]
+    found = side_by_side(star.spark, lambda plan: materialize(plan(), "figures"), plans)
     figures = F.expr("map_from_entries(collect_list(struct(name, struct(value, subject)))) as figures")
-    return entries.groupBy("grain").agg(figures)
-
-
-def _figures(star: Star, periods: Periods, wanted: set[str | None]) -> Iterator[DataFrame]:
-    """``name``, ``value`` and ``subject`` of the wanted figures, from only the aggregations that give one of them."""
-    (grain,) = periods.grains
-    starts = {prefix: period_start(periods.as_of, grain, -1 - lag) for prefix, lag in _LAGS.items()}
-    closed = periods.since(starts[""])
-
-    def asked(measures: Sequence[str]) -> tuple[list[str], dict[str, date]]:
-        pairs = [(prefix, name) for prefix in _LAGS for name in measures if prefix + name in wanted]
-        return list(dict.fromkeys(name for _, name in pairs)), {prefix: starts[prefix] for prefix, _ in pairs}
-
-    names, days = asked([*SALE_SUMS, *CUSTOMER_COUNTS])
-    if names:
-        compared = " or ".join(day_range("earned_date", day, period_start(day, grain, 1)) for day in days.values())
-        yield _by_prefix(sale_totals(periods.assign(star.sales.where(compared), "earned_date"), names), names, days)
-
-    names, days = asked(list(LINE_SUMS))
-    if names:
-        yield _by_prefix(line_totals(star, periods.since(min(days.values())), names), names, days)
-
-    if wanted & {"top_item_category", "top_service_type"}:
-        yield _leaders(star, closed)
-    if "top_fifth_revenue" in wanted:
-        yield _as_figures(top_fifth_revenue(star, closed).select("top_fifth_revenue"))
-    if "reactivated_customers" in wanted:
-        yield _as_figures(closed.assign(comebacks(star.sales), "month").selectExpr("count(*) as reactivated_customers"))
-    if wanted & {"rated_customers", "multi_service_customers"}:
-        rated = closed.assign(star.customer_quality, "order_cohort_month")
-        counts = ("count(*) as rated_customers", "count_if(is_multi_service) as multi_service_customers")
-        yield _as_figures(rated.selectExpr(*counts))
-    if "recent_revenue" in wanted:
-        yield _recent_revenue(star, periods, starts[""])
-
-
-def _as_figures(totals: DataFrame, names: Sequence[str] = (), prefix: str = "''") -> DataFrame:
-    cells = [f"concat({prefix}, '{name}'), double({name}), string(null)" for name in names or totals.columns]
-    return totals.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) as (name, value, subject)")
-
-
-def _by_prefix(totals: DataFrame, names: Sequence[str], days: dict[str, date]) -> DataFrame:
-    cases = " ".join(f"when date'{day}' then '{prefix}'" for prefix, day in days.items())
-    compared = totals.selectExpr("*", f"case first_day {cases} end as prefix").where("prefix is not null")
-    return _as_figures(compared, names, "prefix")
-
-
-def _leaders(star: Star, closed: Periods) -> DataFrame:
-    """The category and the service with the most items; the alphabet breaks ties."""
-    columns = ["item_category", "service_type"]
-    return (
-        line_totals(star, closed, ["items_total"], by=columns)
-        .unpivot("items_total", columns, "column", "subject")
-        .groupBy("column", "subject")
-        .agg(F.sum("items_total").cast("double").alias("items"))
-        .groupBy(F.concat(F.lit("top_"), "column").alias("name"))
-        .agg(F.expr("max(items) as value"), F.expr("min_by(subject, struct(-items, subject)) as subject"))
-    )
-
-
-def _recent_revenue(star: Star, periods: Periods, closed_start: date) -> DataFrame:
-    """Mean revenue of the latest periods with sales before the last closed one, provided that one has sales too."""
-    totals = sale_totals(periods.assign(star.sales, "earned_date"), ["revenue"])
-    latest = totals.orderBy(F.desc("first_day")).limit(RECENT_PERIODS + 1)
-    is_closed = latest.first_day == F.lit(closed_start)
-    mean = F.avg(F.when(~is_closed, latest.revenue.cast("double")))
-    return _as_figures(latest.agg(F.when(F.bool_or(is_closed), mean).alias("recent_revenue")))
+    return union_all(found.values()).groupBy("grain").agg(figures)

@@ -116,7 +116,7 @@ def breakdown_metrics(star: Star, periods: Periods) -> DataFrame:
         long = _long_form(rows.withColumns(keys), [describe(report.__name__, column) for column in columns])
         return materialize(periodic.by_period(long, f"member string, {_LONG_FORM}"), report.__name__)
 
-    return union_all(side_by_side(star.sales.sparkSession, one, list(_BREAKDOWNS)).values())
+    return union_all(side_by_side(star.spark, one, list(_BREAKDOWNS)).values())
 
 
 def metric_cards(star: Star, periods: Periods, selected: str) -> DataFrame:

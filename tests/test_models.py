@@ -22,7 +22,7 @@ def folder(request):
 
 
 def sales_up_to(star, day):
-    return Star(lambda table: star.read(table).where(f"earned_date <= '{day}'"))
+    return Star(star.spark, lambda table: star.read(table).where(f"earned_date <= '{day}'"))
 
 
 @pytest.mark.parametrize(

@@ -98,7 +98,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, medium_dir):
 def test_a_report_on_one_month_reads_one_partition_and_only_its_columns(spark, small_dir, tmp_path, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     star_of(spark, small_dir).sales.write.partitionBy(SALES.month).parquet(f"{tmp_path}/sales")
-    published = Star(lambda table: spark.read.parquet(f"{tmp_path}/{table.name}"))
+    published = Star(spark, lambda table: spark.read.parquet(f"{tmp_path}/{table.name}"))
     (scan,) = re.findall("FileScan.*", plan_of(payment_measures(published, Periods(AS_OF).just("2025-06"))))
     assert re.search(r"PartitionFilters: \[[^\]]*>= 2025-06-01[^\]]*< 2025-07-01", scan)
     assert "customer_id_std" not in scan and "order_id_std" not in scan
