@@ -16,9 +16,9 @@ from cohortlake.operators.shaping import shaped
 from cohortlake.plans.customer_quality import customer_months
 from cohortlake.plans.customers import business_accounts, customers, name_lookup
 from cohortlake.plans.invoices import fee_cover, numbered_payments, subscription_periods, with_payment_ids
-from cohortlake.plans.items import items, typed_lines
+from cohortlake.plans.items import items, typed_lines, with_business_flag
 from cohortlake.plans.orders import typed_orders
-from cohortlake.plans.sales import DROP_REASONS, covered_orders, ledger, sales
+from cohortlake.plans.sales import DROP_REASONS, covered_orders, ledger, sales, with_cover
 from cohortlake.plans.tables import CONFORMED, CUSTOMER_QUALITY, CUSTOMERS, ITEMS, SALES, Star, Table
 from cohortlake.rules import Rules
 from cohortlake.session import materialize, together
@@ -103,14 +103,15 @@ def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
         return numbered, materialize(subscription_periods(fee_cover(numbered, "customer_id_std", rules)), "periods")
 
     orders, (payments, periods), accounts = together(exports.spark, read_orders, read_invoices, lambda: star.customers)
+    transactions = ledger(orders, with_payment_ids(payments, orders), accounts)
+    transactions = with_cover(transactions, covered_orders(orders, periods, accounts, rules), orders)
 
     intake = {f"dropped for {reason}": F.expr(f"count_if(outcome = '{reason}')") for reason in DROP_REASONS}
     for time in ORDER_TIMES:
         intake[f"{time} filled"] = F.expr(f"count_if({time}_filled)")
         intake[f"{time} unreadable"] = F.expr(f"count_if({time}_filled and {time} is null)")
-    transactions = tally.watch(ledger(orders, with_payment_ids(payments, orders), accounts), intake)
+    rows = sales(tally.watch(transactions, intake), rules)
 
-    rows = sales(transactions, covered_orders(orders, periods, accounts, rules), rules)
     figures = _counts_by(rules, "transaction_type")
     for kind in rules.domains["transaction_type"]:
         figures[f"{kind} revenue"] = F.sum(F.when(rows.transaction_type == kind, rows.total_num))
@@ -120,7 +121,8 @@ def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
 
 def _items(exports: Exports, star: Star, tally: Tally) -> DataFrame:
     dropped = {"dropped for unknown_store": F.expr("count_if(store_std is null)")}
-    rows = items(tally.watch(typed_lines(exports.items, star.rules), dropped), business_accounts(exports.customers))
+    lines = with_business_flag(typed_lines(exports.items, star.rules), business_accounts(exports.customers))
+    rows = items(tally.watch(lines, dropped))
     figures = _counts_by(star.rules, "item_category", "service_type") | {"business lines": F.count_if("is_business")}
     return tally.watch(rows, figures)
 

@@ -15,7 +15,7 @@ from cohortlake.jobs.digest import write_digest
 from cohortlake.jobs.profile import Profile
 from cohortlake.jobs.staging import stage
 from cohortlake.jobs.warehouse import Release, Staged, load
-from cohortlake.plans.tables import INSIGHTS
+from cohortlake.plans.tables import INSIGHTS, Star
 from cohortlake.sources.database import Database
 from cohortlake.sources.exports import Exports, MissingInput
 from cohortlake.sources.versions import VersionedFolder
@@ -68,6 +68,13 @@ class Refresh:
         """The tables that readers see now."""
         return Release(self.spark, self._folder(WAREHOUSE_FOLDER))
 
+    def newest_star(self) -> Star:
+        """The published tables or, if no load has succeeded yet, the same tables read from the staged files."""
+        try:
+            return self.published().star
+        except MissingInput:
+            return self.staged().star
+
     def _write_digest(self) -> None:
         star = self.published().star
         write_digest(star, star.read(INSIGHTS), self.as_of, self._folder(DIGEST_FOLDER))

@@ -52,8 +52,7 @@ def monthly_review(star: Star, periods: Periods, month: str, folder: str) -> Dat
         return {"executive": _columns(periodic.core_measures(star, the_month), figures)}
 
     def change() -> Sections:
-        changes = trends.period_over_period(star, periods.through(month), trends.HEADLINE)
-        return {"change": _ranked(changes.where(changes.period_label == month), "metric", "change_pct")}
+        return {"change": _ranked(trends.changes_in(star, periods, month, trends.HEADLINE), "metric", "change_pct")}
 
     def prior_year() -> Sections:
         a_year_before = period_start(parse_label(month)[1], MONTHLY, -12)

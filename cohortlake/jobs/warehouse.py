@@ -81,11 +81,6 @@ class Release:
     def _read(self, table: Table) -> DataFrame:
         return shaped(self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet"), table.schema)
 
-    def register_views(self) -> None:
-        """Make the tables available to ``spark.sql`` under their names."""
-        for table in PUBLISHED:
-            self.star.read(table).createOrReplaceTempView(table.name)
-
 
 def load(staged: Staged, folder: str, publish: bool = True) -> str:
     """Write the seven tables into a new version of the warehouse ``folder``, publish it, and return its path.

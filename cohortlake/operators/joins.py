@@ -7,27 +7,71 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it holds at least one row in this many, so there are never more hot keys than this.
+MAX_HOT_KEYS = 200
 
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+# Hot keys are looked for in about this much of a table.
+_PROBED_BYTES = 32 << 20
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, of which one key may hold any share, to a ``table`` with a bounded number of rows per key.
 
-    Spark broadcasts ``table`` if it measures as small, and otherwise splits a hot key's partition over many tasks.
-    It only splits a join whose inputs both come straight from that join's own shuffle, though, which is not the case
-    when ``table`` was just grouped by the same key. Joining on the keys wrapped in a struct guarantees that shuffle.
-    Null keys match nothing.
+    While either side is under Spark's broadcast threshold this is a plain join. Beyond that, the hot keys of ``rows``
+    are salted: their rows are spread over all partitions, and their few rows of ``table`` are copied to each.
+    ``like`` is a cheaper frame with about the same keys as ``rows``, in which to look for them.
+
+    The keys must have the same types on both sides. Null keys match nothing.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    probed = rows if like is None else like
+    hot = [] if rows.isStreaming or _is_small(probed) or _is_small(table) else hot_keys(probed, keys)
+    if not hot:
+        return _splittable_join(rows, table, keys, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)
+    # A row's input partition also tells exact copies apart, and is the same when its task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _splittable_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str, like: DataFrame | None = None) -> DataFrame:
+    """Add the boolean column ``flag``: whether the row's key occurs in ``members``. It is never null."""
+    marked = members.select(key).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, marked, key, like=like).fillna({flag: False})
+
+
+def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``changes``, and the ``rows`` whose key they do not mention. Filters on the result still reach both scans."""
+    return _splittable_join(rows, changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of the hot keys, judged from a sample. A misjudged key costs time but changes no result."""
+    probe = rows.sample(min(1.0, _PROBED_BYTES / max(_estimated_bytes(rows), 1)), seed=0)
+    counts = probe.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    total = largest.pop(None, 0)
+    return [key for key, count in largest.items() if count * MAX_HOT_KEYS >= total]
+
+
+def _splittable_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join in which adaptive execution can split whatever partition still turns out too large.
+
+    It only does that if both inputs come straight from the join's own shuffle, which is not so when ``table`` was
+    just grouped by the same key. Joining on the keys wrapped in a struct guarantees that shuffle.
+    """
     wrapped = F.struct(*keys)
     keyed = table.dropna(subset=keys).withColumn("_key", wrapped).drop(*keys)
     return rows.join(keyed, wrapped == F.col("_key"), how).drop("_key")
 
 
-def flag_members(rows: DataFrame, members: DataFrame, keys: str | Sequence[str], flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether the row's key occurs in ``members``. It is never null."""
-    marked = members.select(keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, marked, keys).fillna({flag: False})
+def _is_small(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes``, and the ``rows`` whose key they do not mention."""
-    return lookup(rows, changes.select(*keys), keys, "left_anti").unionByName(changes)
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

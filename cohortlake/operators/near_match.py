@@ -51,4 +51,4 @@ def _signatures(rows: DataFrame, text: str, if_longer: int, if_shorter: int) ->
 
 def _digest(text: Column) -> Column:
     """128 bits in place of the text, so that a long name does not shuffle the square of its length."""
-    return F.unhex(F.md5(text))
+    return F.struct(F.xxhash64(text).alias("low"), F.xxhash64(F.lit(1), text).alias("high"))

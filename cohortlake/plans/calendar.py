@@ -53,11 +53,6 @@ def period_label(grain: Column, day: Column) -> Column:
     return F.when(grain == MONTHLY, month_label(day)).otherwise(week_label(day))
 
 
-def window_length(grain: Column) -> Column:
-    """``WINDOW_LENGTH`` for a column of grains."""
-    return F.when(grain == MONTHLY, WINDOW_LENGTH[MONTHLY]).otherwise(WINDOW_LENGTH[WEEKLY])
-
-
 def day_range(day: str, start: date, end: date) -> str:
     """The condition ``start <= day < end``, put so that it also prunes the monthly partitions of a fact."""
     condition = f"{day} >= date'{start}' and {day} < date'{end}'"
@@ -91,17 +86,21 @@ class Periods:
         """The one period with this label, if it is among these."""
         return self.through(label).since(parse_label(label)[1])
 
+    def restrict(self, rows: DataFrame, day: str) -> DataFrame:
+        """The rows whose ``day`` lies in one of these periods."""
+        return rows.where(day_range(day, self.start, max(period_start(self.as_of, grain) for grain in self.grains)))
+
     def assign(self, rows: DataFrame, day: str) -> DataFrame:
         """Each row once for every period that holds its ``day``, with that period's ``grain`` and ``first_day``.
 
         The period is computed from the date, so facts need no join with the calendar and the date range reaches
         the scan.
         """
-        running = {grain: period_start(self.as_of, grain) for grain in self.grains}
-        rows = rows.where(day_range(day, self.start, max(running.values())))
+        rows = self.restrict(rows, day)
         if len(self.grains) == 1:
             (grain,) = self.grains
             return rows.withColumns({"grain": F.lit(grain), "first_day": F.trunc(day, _UNITS[grain])})
+        running = {grain: period_start(self.as_of, grain) for grain in self.grains}
         each_grain = ", ".join(
             f"struct('{grain}' as grain, trunc({day}, '{_UNITS[grain]}') as first_day, {day} < date'{end}' as _closed)"
             for grain, end in running.items()

@@ -35,10 +35,14 @@ def typed_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return lines.select("order_id", "item_name", "section_name", *named(cells)).withColumns(derived).drop("order_id")
 
 
-def items(typed: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The typed lines of known stores. Unlike sales they keep business accounts, flagged. Works on streams too."""
-    known = typed.where("store_std is not null")
-    return shaped(flag_members(known, businesses, "customer_id_std", "is_business"), ITEMS.schema)
+def with_business_flag(typed: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Add ``is_business``: unlike sales, items keep the rows of business accounts."""
+    return flag_members(typed, businesses, "customer_id_std", "is_business")
+
+
+def items(flagged: DataFrame) -> DataFrame:
+    """The typed and flagged lines of known stores. All three steps work on streams too."""
+    return shaped(flagged.where("store_std is not null"), ITEMS.schema)
 
 
 def product_classes(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

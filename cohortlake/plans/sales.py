@@ -50,12 +50,14 @@ def covered_orders(
     return covered.select("order_id_std")
 
 
-def sales(ledger_rows: DataFrame, covered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The kept rows of the ledger with cohort age, stops, cycle times and subscription cover.
+def with_cover(ledger_rows: DataFrame, covered: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add ``is_subscription_service``. Cover belongs to the order id, so all rows that share an id share the flag."""
+    return flag_members(ledger_rows, covered, "order_id_std", "is_subscription_service", like=orders)
 
-    Cover belongs to the order id, so all rows that share an id share the flag.
-    """
-    kept = flag_members(ledger_rows.where(F.col("outcome") == KEPT), covered, "order_id_std", "is_subscription_service")
+
+def sales(ledger_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The kept rows of a ledger ``with_cover``, with their cohort age, stops and cycle times."""
+    kept = ledger_rows.where(F.col("outcome") == KEPT)
     is_order = kept.transaction_type == ORDER
     earned_date = kept.earned.cast("date")
     route_no = F.coalesce(kept.route_no, F.lit(0))

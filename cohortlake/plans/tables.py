@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,3 +117,8 @@ class Star:
     @property
     def customer_quality(self) -> DataFrame:
         return self.read(CUSTOMER_QUALITY)
+
+    def register_views(self, tables: Sequence[Table] = CONFORMED) -> None:
+        """Make tables available to ``spark.sql`` under their names."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)

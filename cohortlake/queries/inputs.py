@@ -8,8 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from cohortlake.jobs.conform import Conformer
-from cohortlake.jobs.refresh import WAREHOUSE_FOLDER
-from cohortlake.jobs.warehouse import Release
+from cohortlake.jobs.refresh import STAGING_FOLDER, Refresh
 from cohortlake.plans.tables import Star
 from cohortlake.session import apply_defaults, scratch_path
 from cohortlake.sources import files
@@ -29,14 +28,14 @@ def exports_in(spark: SparkSession, data_dir: str, **stand_ins: str) -> Exports:
 
 
 def star_of(spark: SparkSession, data_dir: str) -> Star:
-    """The conformed tables for a folder: the published ones if a refresh wrote there, else built from its exports.
+    """The conformed tables for a folder: those that a refresh wrote there, or else ones built from its exports.
 
     Built tables are kept in the scratch folder for the rest of the application, or until an export is rewritten.
     """
     exports = exports_in(spark, data_dir)
     footprints = exports.footprints()
-    if not footprints and files.exists(spark, f"{data_dir}/{WAREHOUSE_FOLDER}"):
-        return Release(spark, f"{data_dir}/{WAREHOUSE_FOLDER}").star
+    if not footprints and files.exists(spark, f"{data_dir}/{STAGING_FOLDER}"):
+        return Refresh(spark, data_dir, AS_OF).newest_star()
     inputs = (spark, exports.rules, footprints)
     with _conformers_lock:
         built_from, conformer = _conformers.get(exports.folder, (None, None))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.queries.inputs import AS_OF, exports_in, output_or_scratch
 from cohortlake.session import apply_defaults
-from cohortlake.sources.exports import INVOICES, ITEMS, ORDER_DOWNLOADS, ORDER_DOWNLOADS_SCHEMA, ORDERS, rules_in
+from cohortlake.sources.exports import DOWNLOADS, INVOICES, ITEMS, ORDERS, Export, rules_in
 from cohortlake.streaming.downloads import FormatAlerts, NewestOrders
 from cohortlake.streaming.items import ItemFacts
 from cohortlake.streaming.orders import OrderLineMatch, WeeklyMeasures
@@ -22,7 +22,7 @@ from cohortlake.streaming.subscriptions import SubscriptionPeriods
 def stream_item_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append arriving lines to the line-item fact; returns its totals by month, store, category and service."""
     facts = ItemFacts(spark, output_or_scratch(spark, output), rules_in(spark, data_dir))
-    lines = _stream(spark, data_dir, ITEMS.name, ITEMS.schema)
+    lines = _stream(spark, data_dir, ITEMS)
     facts.start(lines, exports_in(spark, data_dir).customers).awaitTermination()
     return facts.summary()
 
@@ -30,7 +30,7 @@ def stream_item_facts(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_weekly_measures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each store's weekly customers, revenue, collections and stops current as orders arrive."""
     weeks = WeeklyMeasures(spark, output_or_scratch(spark, output), rules_in(spark, data_dir))
-    orders = _stream(spark, data_dir, ORDERS.name, ORDERS.schema)
+    orders = _stream(spark, data_dir, ORDERS)
     weeks.start(orders, exports_in(spark, data_dir).customers).awaitTermination()
     return weeks.read()
 
@@ -38,7 +38,7 @@ def stream_weekly_measures(spark: SparkSession, data_dir: str, output: str | Non
 def stream_order_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the newest version of every downloaded order, even when files arrive out of order."""
     orders = NewestOrders(spark, output_or_scratch(spark, output), rules_in(spark, data_dir))
-    orders.start(_stream(spark, data_dir, ORDER_DOWNLOADS, ORDER_DOWNLOADS_SCHEMA)).awaitTermination()
+    orders.start(_stream(spark, data_dir, DOWNLOADS)).awaitTermination()
     version = ("file_modified", "line_no", "customer_id_std", "earned", "total_num", "paid", "collections")
     return orders.read().select("order_id_std", *version, "versions")
 
@@ -48,7 +48,7 @@ def stream_subscription_periods(
 ) -> DataFrame:
     """Maintain the customers' periods of cover as fees arrive, and show which are running."""
     periods = SubscriptionPeriods(spark, output_or_scratch(spark, output), rules_in(spark, data_dir))
-    invoices = _stream(spark, data_dir, INVOICES.name, INVOICES.schema)
+    invoices = _stream(spark, data_dir, INVOICES)
     periods.start(invoices, exports_in(spark, data_dir).customers).awaitTermination()
     return periods.read(as_of)
 
@@ -56,7 +56,7 @@ def stream_subscription_periods(
 def stream_order_line_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match arriving orders with their arriving lines, and list those that do not reconcile."""
     match = OrderLineMatch(spark, output_or_scratch(spark, output), rules_in(spark, data_dir))
-    orders, lines = (_stream(spark, data_dir, export.name, export.schema) for export in (ORDERS, ITEMS))
+    orders, lines = (_stream(spark, data_dir, export) for export in (ORDERS, ITEMS))
     match.start(orders, lines).awaitTermination()
     return match.read()
 
@@ -64,9 +64,9 @@ def stream_order_line_match(spark: SparkSession, data_dir: str, output: str | No
 def stream_format_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert as soon as a downloaded file's dates stop being readable."""
     alerts = FormatAlerts(spark, output_or_scratch(spark, output))
-    alerts.start(_stream(spark, data_dir, ORDER_DOWNLOADS, ORDER_DOWNLOADS_SCHEMA)).awaitTermination()
+    alerts.start(_stream(spark, data_dir, DOWNLOADS)).awaitTermination()
     return alerts.read()
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return arriving(apply_defaults(spark), f"{data_dir}/{name}.parquet", schema)
+def _stream(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
+    return arriving(apply_defaults(spark), f"{data_dir}/{export.name}.parquet", export.schema)

@@ -15,7 +15,6 @@ from cohortlake.plans.tables import CALENDAR, CUSTOMER_QUALITY, CUSTOMERS, ITEMS
 from cohortlake.queries.inputs import exports_in, output_or_scratch, star_of
 from cohortlake.session import materialize
 from cohortlake.sources.downloads import newest_download
-from cohortlake.sources.exports import ORDER_DOWNLOADS, read_table
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -23,12 +22,12 @@ log = logging.getLogger(__name__)
 
 def latest_export_scan(spark: SparkSession, data_dir: str, required: bool = False) -> DataFrame:
     """The rows of the newest genuine order download; stray files never win. Fails without one if ``required``."""
-    return newest_download(read_table(spark, data_dir, ORDER_DOWNLOADS), required=required)
+    return newest_download(exports_in(spark, data_dir).downloads, required=required)
 
 
 def build_calendar(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the stored daily calendar three months ahead of the newest download, and return it."""
-    (as_of,) = read_table(spark, data_dir, ORDER_DOWNLOADS).selectExpr("date(max(file_modified))").first()
+    (as_of,) = exports_in(spark, data_dir).downloads.selectExpr("date(max(file_modified))").first()
     if as_of is None:
         return spark.createDataFrame([], CALENDAR.schema)
     return refresh_calendar(spark, output_or_scratch(spark, output), as_of)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,11 +14,13 @@ from cohortlake.plans.calendar import MONTHLY, WEEKLY, WINDOW_LENGTH, Periods
 from cohortlake.plans.tables import Star
 from cohortlake.reports.insight_rules import REVENUE, rules_of
 from cohortlake.reports.insights import signals
-from cohortlake.reports.measures import PERIOD, in_period_order, measure, with_recency
+from cohortlake.reports.measures import PERIOD, in_period_order, latest, measure, with_recency
 
 # A week's revenue trend is neutral while its change stays within this many percent.
 WEEKLY_TREND_PCT = 2
 
+_SNAPSHOT = ("items_total", "revenue", "stops")
+
 _KPIS = """period_label string, revenue decimal(22,2), collections decimal(22,2), customers bigint, {}
     items_total bigint, stops bigint, subscriptions bigint, avg_processing_days double, revenue_vs_prior decimal(22,1),
     customers_vs_prior decimal(22,1), collection_rate decimal(22,1), revenue_trend string"""
@@ -57,7 +58,8 @@ def kpi_weekly(star: Star, as_of: date) -> DataFrame:
 def _kpis(star: Star, periods: Periods) -> DataFrame:
     renamed = {"payers": "customers", "covered_customers": "subscriptions"}
     names = ["revenue", "collections", *renamed, "items_total", "stops", "processing_days", "processed_rows"]
-    totals = measure(star, periods, names).withColumnsRenamed(renamed)
+    length = WINDOW_LENGTH[periods.grains[0]]
+    totals = measure(star, latest(star, periods, length + 1), names).withColumnsRenamed(renamed)
 
     def vs_prior(name: str) -> Column:
         prior = F.lag(name).over(in_period_order())
@@ -71,35 +73,31 @@ def _kpis(star: Star, periods: Periods) -> DataFrame:
             "collection_rate": F.when(totals.revenue > 0, rounded_percent(totals.collections, totals.revenue)),
         }
     )
-    return with_recency(compared).where(F.col("recency") <= WINDOW_LENGTH[periods.grains[0]])
+    return with_recency(compared).where(F.col("recency") <= length)
 
 
 def exec_snapshot_month(star: Star, as_of: date) -> DataFrame:
     """Four figures of the latest month with sales, against the one before it and the same month a year earlier."""
-    totals = measure(star, Periods(as_of).only(MONTHLY), ["payers", "items_total", "revenue", "stops"])
+    months = latest(star, Periods(as_of).only(MONTHLY), 13)
+    totals = measure(star, months, ["payers", *_SNAPSHOT]).withColumnRenamed("payers", "customers")
     month_no = F.year("first_day") * 12 + F.month("first_day")
     year_before = Window.partitionBy("grain", "metric").orderBy(month_no).rangeBetween(-12, -12)
-    latest = _latest(
-        totals.withColumnRenamed("payers", "customers"),
-        "customers",
-        {"year_ago_value": F.max("current_value").over(year_before)},
-    )
-    changes = {"mom_pct": _change(latest, "prior_value"), "yoy_pct": _change(latest, "year_ago_value")}
-    return latest.withColumns(changes)
+    snapshot = _snapshot(totals, "customers", year_ago_value=F.max("current_value").over(year_before))
+    return snapshot.withColumns({"mom_pct": _change("prior_value"), "yoy_pct": _change("year_ago_value")})
 
 
 def exec_snapshot_week(star: Star, as_of: date) -> DataFrame:
     """Four figures of the latest week with sales, against the one before. New customers had their first sale in it."""
-    weeks = Periods(as_of).only(WEEKLY)
+    weeks = latest(star, Periods(as_of).only(WEEKLY), 2)
     first_sales = star.sales.groupBy("customer_id_std").agg(F.min("earned_date").alias("first_sale"))
     newcomers = weeks.assign(first_sales, "first_sale").groupBy(PERIOD).agg(F.count("*").alias("new_customers"))
-    totals = zero_fill(measure(star, weeks, ["items_total", "revenue", "stops"]), newcomers)
-    latest = _latest(totals, "new_customers", {})
-    return latest.withColumn("wow_pct", _change(latest, "prior_value"))
+    totals = zero_fill(measure(star, weeks, _SNAPSHOT), newcomers)
+    return _snapshot(totals, "new_customers").withColumn("wow_pct", _change("prior_value"))
 
 
-def _latest(totals: DataFrame, customers: str, comparisons: Mapping[str, Column]) -> DataFrame:
-    figures = [customers, "items_total", F.round("revenue").cast("bigint").alias("revenue"), "stops"]
+def _snapshot(totals: DataFrame, customers: str, **comparisons: Column) -> DataFrame:
+    """The newest period's figures as whole numbers, one row each, beside their prior value and other comparisons."""
+    figures = [F.round(name).cast("bigint").alias(name) for name in (customers, *_SNAPSHOT)]
     comparisons = {"prior_value": F.lag("current_value").over(in_period_order("metric")), **comparisons}
     return (
         with_recency(totals)
@@ -110,5 +108,5 @@ def _latest(totals: DataFrame, customers: str, comparisons: Mapping[str, Column]
     )
 
 
-def _change(latest: DataFrame, against: str) -> Column:
-    return rounded_percent(latest.current_value - latest[against], latest[against])
+def _change(against: str) -> Column:
+    return rounded_percent(F.col("current_value") - F.col(against), F.col(against))

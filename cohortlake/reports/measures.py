@@ -1,4 +1,4 @@
-"""Every period measure, defined once, and the plan that computes any selection of them in one pass per fact."""
+"""Every period measure, defined once, and the plan that computes any selection of them together."""
 
 from __future__ import annotations
 
@@ -123,26 +123,25 @@ def _final_value(name: str) -> str:
 def sale_totals(sales: DataFrame, names: Sequence[str], by: Sequence[str] = PERIOD) -> DataFrame:
     """The named sums and exact customer counts of ``sales`` per group.
 
-    Several conditional distinct counts would each copy every row. Summing per customer first turns them all into
-    plain counts, and a customer with very many sales is folded on the map side like any other.
+    Sums fold to one row per group on the map side. For the counts, each customer's sales are first folded into a few
+    flags, where several conditional distinct counts would each copy every row; only those flags are shuffled.
     """
-    sums = [name for name in names if name not in CUSTOMER_COUNTS]
+    sums = [F.expr(f"coalesce(sum({SALE_SUMS[name]}), 0) as {name}") for name in names if name not in CUSTOMER_COUNTS]
     counts = [name for name in names if name in CUSTOMER_COUNTS]
-    summed = [F.expr(f"coalesce(sum({SALE_SUMS[name]}), 0) as {name}") for name in sums]
     if not counts:
-        return sales.groupBy(*by).agg(*summed)
-    judged = (F.expr(f"{CUSTOMER_COUNTS[name]} as {name}") for name in counts)
-    return (
+        return sales.groupBy(*by).agg(*sums)
+    counted = (
         sales.groupBy(*by, "customer_id_std")
-        .agg(*summed, *judged)
+        .agg(*(F.expr(f"{CUSTOMER_COUNTS[name]} as {name}") for name in counts))
         .groupBy(*by)
-        .agg(*(F.expr(f"{'sum' if name in sums else 'count_if'}({name}) as {name}") for name in names))
+        .agg(*(F.expr(f"count_if({name}) as {name}") for name in counts))
     )
+    return counted.join(sales.groupBy(*by).agg(*sums), list(by)) if sums else counted
 
 
 def line_totals(star: Star, periods: Periods, names: Sequence[str], by: Sequence[str] = PERIOD) -> DataFrame:
     """The named sums over all lines, those of business accounts and of unknown orders included."""
-    lines = star.items
+    lines = periods.restrict(star.items, "item_date")
     if {"items_sub", "items_client"} & set(names):
         covered = star.sales.where("is_subscription_service")
         lines = flag_members(lines, covered, "order_id_std", "is_subscription_service")
@@ -150,6 +149,16 @@ def line_totals(star: Star, periods: Periods, names: Sequence[str], by: Sequence
     return periods.assign(lines, "item_date").groupBy(*by).agg(*summed)
 
 
+def latest(star: Star, periods: Periods, count: int) -> Periods:
+    """The periods of one grain, narrowed to the last ``count`` that have sales.
+
+    Finding them reads one column, and spares a report on recent periods the joins and distinct counts of all others.
+    """
+    starts = periods.assign(star.sales, "earned_date").select("first_day").distinct()
+    newest = starts.orderBy(F.desc("first_day")).take(count)
+    return periods.since(newest[-1].first_day) if newest else periods
+
+
 def labelled(totals: DataFrame) -> DataFrame:
     """Add ``period_label``. Labels are text, so they are made after aggregating and not for every fact row."""
     return totals.withColumn("period_label", period_label(totals.grain, totals.first_day))

@@ -94,7 +94,7 @@ def registry() -> list[Metric]:
 
 
 def tidy_metrics(star: Star, periods: Periods) -> DataFrame:
-    """One row per period and registered metric. All of them come from a single pass over each fact."""
+    """One row per period and registered metric. The five reports share their aggregations."""
     metrics = registry()
     return periodic.by_period(_long_form(measure(star, periods, _names(metrics)), metrics), _LONG_FORM)
 
@@ -123,8 +123,7 @@ def metric_cards(star: Star, periods: Periods, selected: str) -> DataFrame:
     """Every registered metric of the ``selected`` period as the text of a card: its value and its change."""
     metrics = registry()
     cards = (
-        trends.period_over_period(star, periods.through(selected), _names(metrics))
-        .where(F.col("period_label") == selected)
+        trends.changes_in(star, periods, selected, _names(metrics))
         .withColumnRenamed("metric", "measured")
         .select("*", inline_records(metrics, _DESCRIPTION))
         .where("metric = measured")

@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlake.plans.calendar import Periods, window_length
+from cohortlake.plans.calendar import WINDOW_LENGTH, Periods, parse_label
 from cohortlake.plans.tables import Star
 from cohortlake.reports.measures import (
     PERIOD,
     as_metrics,
     in_period_order,
     labelled,
+    latest,
     line_totals,
     measure,
     sale_totals,
-    with_recency,
 )
 from cohortlake.reports.periodic import CORE, by_period, measure_names
 
@@ -44,6 +44,12 @@ def period_over_period(star: Star, periods: Periods, names: Sequence[str] = ())
     )
 
 
+def changes_in(star: Star, periods: Periods, selected: str, names: Sequence[str]) -> DataFrame:
+    """``period_over_period`` for the ``selected`` period alone."""
+    changes = period_over_period(star, latest(star, periods.through(selected), 2), names)
+    return changes.where(changes.period_label == selected)
+
+
 def year_over_year(star: Star, periods: Periods) -> DataFrame:
     """Each headline measure beside that of the period with the same label a year earlier, or 0 if there is none.
 
@@ -76,7 +82,7 @@ def moving_average(star: Star, periods: Periods, length: int = 3) -> DataFrame:
 
 def display_window(star: Star, periods: Periods, selected: str, columns: str = CORE) -> DataFrame:
     """A report's rows for the last six months or thirteen weeks with sales up to the ``selected`` label."""
-    totals = with_recency(measure(star, periods.through(selected), measure_names(columns)))
-    shown = totals.where(totals.recency <= window_length(totals.grain))
-    numbered = shown.withColumn("window_position", F.row_number().over(in_period_order()))
+    window = latest(star, periods.through(selected), WINDOW_LENGTH[parse_label(selected)[0]])
+    totals = measure(star, window, measure_names(columns))
+    numbered = totals.withColumn("window_position", F.row_number().over(in_period_order()))
     return by_period(numbered, f"window_position int, {columns}")

@@ -19,9 +19,12 @@ from cohortlake.sources import files
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# For sessions that the library starts. A refresh runs a few hundred small stages, so their fixed cost counts.
+# For sessions that the library starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark otherwise records only mean block sizes, and so cannot see a skewed partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A refresh runs over a hundred stages, so their fixed cost counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

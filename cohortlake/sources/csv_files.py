@@ -25,8 +25,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(flags).write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or folder with every cell as text, under the names in its header.
+def read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read CSV files or folders with every cell as text, under the names in their header.
 
     A file whose header differs from the others fails the read instead of shifting cells between columns.
     """
@@ -40,7 +40,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return _read_cells(spark, path, schema.names, check_headers=True).selectExpr(*casts)
 
 
-def _read_cells(spark: SparkSession, path: str, names: Sequence[str], check_headers: bool) -> DataFrame:
+def _read_cells(spark: SparkSession, path: str | list[str], names: Sequence[str], check_headers: bool) -> DataFrame:
     """Cells may hold line breaks, so each file is read by one task."""
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
     return reader.options(**_DIALECT, multiLine=True, nullValue=_NULL_MARKER, enforceSchema=not check_headers).csv(path)

@@ -23,12 +23,10 @@ def is_genuine(file_name: Column, subject: str = "orders") -> Column:
     return file_name.rlike(_genuine(subject))
 
 
-def newest_file(spark: SparkSession, folder: str, subject: str) -> str | None:
-    """The path of the most recently modified till download about ``subject`` in a folder."""
+def genuine_files(spark: SparkSession, folder: str, subject: str) -> list[str]:
+    """The paths of the till's downloads about ``subject`` in a folder, from the least recently modified on."""
     genuine = [entry for entry in files.listing(spark, folder) if re.match(_genuine(subject), entry.name)]
-    if not genuine:
-        return None
-    return f"{folder}/{max(genuine, key=lambda entry: (entry.modified_ms, entry.name)).name}"
+    return [f"{folder}/{entry.name}" for entry in sorted(genuine, key=lambda entry: (entry.modified_ms, entry.name))]
 
 
 def newest_download(downloads: DataFrame, subject: str = "orders", required: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.sources import files
 from cohortlake.sources.csv_files import read_csv
-from cohortlake.sources.downloads import newest_file
+from cohortlake.sources.downloads import genuine_files
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,8 @@ class Export:
     @property
     def schema(self) -> str:
         """The columns and types of the export's Parquet form."""
-        return ", ".join(f"{name} {'bigint' if name in self.integers else 'string'}" for name in self.columns)
+        types = dict.fromkeys(self.integers, "bigint") | {"file_modified": "timestamp_ntz"}
+        return ", ".join(f"{name} {types.get(name, 'string')}" for name in self.columns)
 
 
 ORDER_TIMES = ("placed", "ready_by", "cleaned", "collected", "pickup_date", "payment_date")
@@ -93,10 +94,16 @@ LEGACY_ORDERS = Export(
 TILL_EXPORTS = (CUSTOMERS, ORDERS, INVOICES, ITEMS)
 ALL_EXPORTS = (*TILL_EXPORTS, LEGACY_ORDERS)
 
-# An earlier download of the customer list, and the daily order downloads gathered into one table.
+# The daily order downloads, gathered into one table.
+DOWNLOADS = replace(
+    ORDERS,
+    name="order_downloads",
+    columns=("line_no", "file_name", "file_modified", *ORDERS.columns),
+    integers=("line_no", *ORDERS.integers),
+)
+
+# An earlier download of the customer list.
 PRIOR_CUSTOMERS = "customer_export_prior"
-ORDER_DOWNLOADS = "order_downloads"
-ORDER_DOWNLOADS_SCHEMA = f"line_no bigint, file_name string, file_modified timestamp_ntz, {ORDERS.schema}"
 
 # The till's own headers, in snake case, where they differ from the declared names.
 _TILL_HEADERS = {
@@ -114,9 +121,13 @@ _SMALLEST_PARQUET_SPLIT = 4 << 20
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """A ``.parquet`` or ``.csv`` file or folder, with the columns it has. The path is never taken for a pattern."""
-    literal = re.sub(r"[][{}*?]", r"\\\g<0>", path)
-    return spark.read.parquet(literal) if path.endswith(".parquet") else read_csv(spark, literal)
+    """A ``.parquet`` or ``.csv`` file or folder, with the columns it has."""
+    return spark.read.parquet(_literal(path)) if path.endswith(".parquet") else read_csv(spark, _literal(path))
+
+
+def _literal(path: str) -> str:
+    """The path escaped, so that Spark does not take a name like ``CC-Orders [2].csv`` for a pattern."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
 
 
 def locate(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -198,13 +209,28 @@ class Exports:
     def legacy(self) -> DataFrame:
         return self.read(LEGACY_ORDERS)
 
+    @cached_property
+    def downloads(self) -> DataFrame:
+        """The rows of all order downloads with their file and line, from the gathered table or else the files."""
+        if locate(self.spark, self.folder, DOWNLOADS.name):
+            return read_table(self.spark, self.folder, DOWNLOADS.name)
+        paths = genuine_files(self.spark, self.folder, ORDERS.download_subject)
+        if not paths:
+            raise MissingInput(f"missing in {self.folder}: {DOWNLOADS.name}")
+        rows = read_csv(self.spark, list(map(_literal, paths))).selectExpr(
+            "*",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
+            "convert_timezone('UTC', _metadata.file_modification_time) as file_modified",
+        )
+        return with_declared_columns(rows, DOWNLOADS)
+
     def path(self, export: Export) -> str | None:
         """Where the export lies, if anywhere."""
         if export.name in self._stand_ins:
             return locate(self.spark, self.folder, self._stand_ins[export.name])
         path = locate(self.spark, self.folder, export.name)
         if path is None and export.download_subject:
-            return newest_file(self.spark, self.folder, export.download_subject)
+            return next(reversed(genuine_files(self.spark, self.folder, export.download_subject)), None)
         return path
 
     def require_all(self) -> None:

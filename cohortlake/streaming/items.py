@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.functions.dates import month_label
 from cohortlake.plans.customers import business_accounts
-from cohortlake.plans.items import items, typed_lines
+from cohortlake.plans.items import items, typed_lines, with_business_flag
 from cohortlake.plans.tables import ITEMS
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.streaming.runtime import checkpointed
@@ -24,7 +24,7 @@ class ItemFacts:
 
     def start(self, lines: DataFrame, customer_export: DataFrame, every: str | None = None) -> StreamingQuery:
         """Conform a stream of raw lines by the same plan as the batch build."""
-        conformed = items(typed_lines(lines, self._rules), business_accounts(customer_export))
+        conformed = items(with_business_flag(typed_lines(lines, self._rules), business_accounts(customer_export)))
         return checkpointed(conformed, self._folder, every).format("parquet").start(f"{self._folder}/items")
 
     def read(self) -> DataFrame:

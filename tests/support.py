@@ -12,14 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortlake.queries.sql import statement
-from cohortlake.sources.exports import ALL_EXPORTS, CUSTOMERS, ORDER_DOWNLOADS, ORDER_DOWNLOADS_SCHEMA, PRIOR_CUSTOMERS
+from cohortlake.sources.exports import ALL_EXPORTS, CUSTOMERS, DOWNLOADS, PRIOR_CUSTOMERS
 
 MAPLE, HARBOR = "41207", "52883"
 
-SCHEMAS = {export.name: export.schema for export in ALL_EXPORTS} | {
-    PRIOR_CUSTOMERS: CUSTOMERS.schema.removesuffix(", email string"),
-    ORDER_DOWNLOADS: ORDER_DOWNLOADS_SCHEMA,
-}
+SCHEMAS = {export.name: export.schema for export in (*ALL_EXPORTS, DOWNLOADS)}
+SCHEMAS[PRIOR_CUSTOMERS] = CUSTOMERS.schema.removesuffix(", email string")
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 
 

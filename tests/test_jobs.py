@@ -15,7 +15,6 @@ from cohortlake.plans.customers import business_accounts
 from cohortlake.queries import jobs, receivables
 from cohortlake.queries.inputs import AS_OF, exports_in, star_of
 from cohortlake.queries.sql import statement
-from cohortlake.sources.exports import read_table
 from cohortlake.sources.versions import VersionedFolder, read_current
 from tests.support import assert_same_rows, expected_rows, keyed, order, rows_of, run_sql, write_exports
 
@@ -107,7 +106,7 @@ def test_the_review_has_one_ordered_table_per_section(spark, medium_dir, tmp_pat
 def test_merging_the_same_downloads_again_changes_no_values(spark, odd_dir, tmp_path):
     columns = jobs.merge_order_downloads(spark, odd_dir, tmp_path).columns[:-1]
     orders = OrderTable(spark, tmp_path / "orders")
-    orders.merge(read_table(spark, odd_dir, "order_downloads"))
+    orders.merge(exports_in(spark, odd_dir).downloads)
     after_one_merge = [row[:-1] for row in expected_rows(odd_dir, "merge_order_downloads")]
     assert_same_rows(rows_of(orders.read(), *columns), after_one_merge)
 
@@ -121,7 +120,7 @@ def test_restating_rewrites_only_the_months_an_order_left_and_entered(spark, tmp
     figures = MonthlyFigures(spark, tmp_path / "figures", business_accounts(exports.customers))
     orders.start_from(exports.orders)
     figures.rebuild(orders.read())
-    merge = orders.merge(read_table(spark, folder, "order_downloads"))
+    merge = orders.merge(exports.downloads)
     months = figures.restate(orders.read(), merge)
     restated = keyed(months, "period_label", "revenue_before", "revenue_after", "restated")
     assert restated == {"2025-01": (10, 0, True), "2025-02": (10, 10, False), "2025-03": (0, 10, True)}

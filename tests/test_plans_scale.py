@@ -5,72 +5,83 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlake.operators.joins import flag_members, lookup
+from cohortlake.operators.joins import flag_members, hot_keys, lookup, replace_by_key
 from cohortlake.plans.calendar import Periods
-from cohortlake.plans.customer_quality import customer_months
-from cohortlake.plans.customers import name_lookup
-from cohortlake.plans.invoices import typed_invoices, with_payers
-from cohortlake.plans.orders import typed_orders
-from cohortlake.plans.sales import ledger, sales
 from cohortlake.plans.tables import SALES, Star
-from cohortlake.queries import customers, periods, quality, receivables, signals
-from cohortlake.queries.inputs import AS_OF, exports_in, star_of
+from cohortlake.queries import customers, models, periods, quality, receivables, signals, tables
+from cohortlake.queries.inputs import AS_OF, star_of
 from cohortlake.reports.periodic import payment_measures
-from cohortlake.session import materialize
+from tests.odd_exports import odd_exports
+from tests.support import assert_same_rows, expected_rows, rows_of, write_exports
+
+ROWS = 96_000
 
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def split_joins(result):
-    """Run a plan and count the joins whose hot partition Spark split."""
-    result._jdf.queryExecution().toRdd().count()
-    return plan_of(result).count("Join(skew=true)")
+def largest_task_share(result):
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*"))).collect()]
+    return max(sizes) / sum(sizes)
 
 
-def with_hot_key(rows, **values):
-    """The rows as a stored table in which a third of them have the given values."""
-    is_hot = F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == 0
-    skewed = rows.withColumns({name: F.when(is_hot, value).otherwise(rows[name]) for name, value in values.items()})
-    return materialize(skewed.repartition(8), "skewed")
+@pytest.fixture
+def skewed(spark):
+    """A third of these rows are copies of one row, and a tenth of the others have no key."""
+    key = "case when id % 3 = 0 then 0 when id % 10 != 0 then id end as k"
+    return spark.range(0, ROWS, numPartitions=32).selectExpr(key)
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Nothing is small enough to broadcast, and the sizes that count as skew are shrunk to match the data."""
+def nothing_fits_a_broadcast(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def test_only_dominant_keys_count_as_hot(skewed):
+    expected = skewed.where("k = 0 or k is null").select(F.xxhash64("k")).distinct()
+    assert_same_rows([(key,) for key in hot_keys(skewed, ["k"])], rows_of(expected))
+
+
+def test_lookups_spread_a_hot_key_where_a_plain_join_does_not(skewed, nothing_fits_a_broadcast, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    table = skewed.groupBy("k").count()
+    assert largest_task_share(skewed.join(table, "k")) > 1 / 3
+    assert largest_task_share(lookup(skewed, table, "k", "inner")) < 0.1
+    assert largest_task_share(flag_members(skewed, table, "k", "seen")) < 0.1
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, skewed, nothing_fits_a_broadcast, how):
+    table = spark.range(0, 2000).selectExpr("nullif(id div 2, 7) as k", "id as v")
+    assert_same_rows(rows_of(lookup(skewed, table, "k", how)), rows_of(skewed.join(table, "k", how)))
+
+
+def test_spark_can_split_a_join_against_freshly_grouped_keys(spark, nothing_fits_a_broadcast, settings):
     settings(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "64",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         }
     )
+    rows = spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) as k", "xxhash64(id) as v")
+    upserted = replace_by_key(rows, rows.where("k % 100 = 1").groupBy("k").agg(F.max("v").alias("v")), ["k"])
+    assert len(upserted.collect()) == ROWS
+    assert "Join(skew=true)" in plan_of(upserted)
 
 
-def test_lookups_split_a_hot_key_where_a_plain_join_does_not(spark, as_if_large):
-    rows = with_hot_key(spark.range(60_000).selectExpr("id", "id as k"), k=0)
-    totals = rows.groupBy("k").count()
-    assert split_joins(rows.join(totals, "k", "left")) == 0
-    assert split_joins(lookup(rows, totals, "k")) == 1
-    assert split_joins(flag_members(rows, rows, "k", "seen").groupBy("k").agg(F.max("seen"), F.sum("id"))) == 1
-
-
-def test_sales_split_a_hot_customer_and_a_hot_order_id(spark, medium_dir, request):
-    exports, accounts = exports_in(spark, medium_dir), star_of(spark, medium_dir).customers
-    typed = materialize(typed_orders(exports.orders, exports.legacy), "orders")
-    orders = with_hot_key(typed, customer_id_std="CC-0001", order_id_std="M-00001")
-    payments = materialize(with_payers(typed_invoices(exports.invoices), name_lookup(exports.customers)), "payments")
-    request.getfixturevalue("as_if_large")
-    assert split_joins(sales(ledger(orders, payments, accounts), orders.where("has_delivery"))) == 2
-
-
-def test_customer_quality_splits_a_hot_order_id(spark, medium_dir, request):
-    star = star_of(spark, medium_dir)
-    facts = [with_hot_key(rows, order_id_std="M-00001") for rows in (star.sales, star.items)]
-    request.getfixturevalue("as_if_large")
-    assert split_joins(customer_months(*facts)) == 1
+def test_queries_give_the_same_rows_through_salted_joins(spark, tmp_path, nothing_fits_a_broadcast, many_partitions):
+    folder = write_exports(tmp_path, **odd_exports(seed=5))
+    for query in (
+        tables.build_customer_quality,
+        periods.core_measures,
+        customers.new_vs_existing,
+        receivables.outstanding_oldest,
+        models.customer_identity_groups,
+    ):
+        assert_same_rows(rows_of(query(spark, folder)), expected_rows(folder, query.__name__))
+    assert_same_rows(rows_of(star_of(spark, folder).sales), expected_rows(folder, "build_sales"))
 
 
 @pytest.mark.parametrize(

@@ -43,10 +43,15 @@ def test_published_sales_are_the_built_ones_with_legacy_marked_paid(refreshed, o
 
 def test_reports_and_sql_read_the_published_tables(spark, refreshed, odd_dir):
     assert_same_rows(rows_of(periods.core_measures(spark, refreshed.output)), expected_rows(odd_dir, "core_measures"))
-    refreshed.published().register_views()
+    refreshed.published().star.register_views(PUBLISHED)
     assert_same_rows(rows_of(spark.sql("select * from order_lookup")), expected_rows(odd_dir, "order_lookup"))
 
 
+def test_reports_fall_back_on_staged_csv_until_something_is_published(spark, refreshed, odd_dir, tmp_path):
+    shutil.copytree(f"{refreshed.output}/staging", tmp_path / "staging", ignore=shutil.ignore_patterns("*.parquet"))
+    assert_same_rows(rows_of(periods.core_measures(spark, str(tmp_path))), expected_rows(odd_dir, "core_measures"))
+
+
 def test_status_tells_when_and_what_was_published(refreshed, capsys):
     assert main(["status", "--output", refreshed.output]) == 0
     status = json.loads(capsys.readouterr().out)

@@ -1,20 +1,21 @@
 """Reading exports, and writing outputs that are replaced all at once. All cell contents are made up for the tests."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from cohortlake import session
+from cohortlake.plans.orders import newest_versions
 from cohortlake.quality.raw import cell_profile
 from cohortlake.queries.tables import latest_export_scan
 from cohortlake.sources.csv_files import write_csv
 from cohortlake.sources.database import embedded_database
 from cohortlake.sources.exports import ALL_EXPORTS, Exports, MissingInput
 from cohortlake.sources.versions import KeyedTable, VersionedFolder, read_current, replace_csv, replace_table
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, keyed, rows_of
 
 
 def test_exports_survive_a_trip_through_csv_cell_for_cell(spark, odd_dir, tmp_path):
@@ -42,6 +43,18 @@ def test_the_newest_till_download_is_read_by_its_own_headers(spark, tmp_path):
     assert rows_of(Exports(spark, tmp_path).customers) == [("1", "Ann", "41207", None, "2", None, None, None)]
 
 
+def test_a_folder_of_order_downloads_reads_as_one_table(spark, tmp_path):
+    contents = {"CC-Orders-b.csv": ["1,10", "2,20"], "CC-Orders a+ (1).csv": ["1,11", "1,12"], "orders.csv": ["1,99"]}
+    for age, (name, lines) in enumerate(contents.items()):
+        rows = "".join(f"{cells},1,,41207\n" for cells in lines)
+        (tmp_path / name).write_text(f"Order ID,Total,Customer ID,Placed,Store ID\n{rows}")
+        os.utime(tmp_path / name, (1e9 + age, 1e9 + age))
+    newest = set(rows_of(latest_export_scan(spark, str(tmp_path)), "file_name", "file_modified"))
+    assert newest == {("CC-Orders a+ (1).csv", datetime(2001, 9, 9, 1, 46, 41))}
+    versions = keyed(newest_versions(Exports(spark, tmp_path).downloads), "order_id_std", "total_num", "versions")
+    assert versions == {"M-00001": (12, 3), "M-00002": (20, 1)}
+
+
 def test_invoices_without_line_numbers_keep_their_file_order(spark, tmp_path):
     (tmp_path / "invoice_export.csv").write_text("Customer,Reference,Amount,Payment Date\nZed,,1,\nAnn,,2,\n")
     assert rows_of(Exports(spark, tmp_path).invoices.orderBy("line_no"), "customer_name") == [("Zed",), ("Ann",)]
