@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot if it holds at least one row in this many, so there are never more hot keys than this.
@@ -13,6 +13,9 @@ MAX_HOT_KEYS = 200
 # Hot keys are looked for in about this much of a table.
 _PROBED_BYTES = 32 << 20
 
+# A stream's hot keys cannot be known in advance, so all its keys are spread, though less widely.
+_STREAM_SALTS = 64
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", like: DataFrame | None = None
@@ -26,12 +29,9 @@ def lookup(
     The keys must have the same types on both sides. Null keys match nothing.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    probed = rows if like is None else like
-    hot = [] if rows.isStreaming or _is_small(probed) or _is_small(table) else hot_keys(probed, keys)
-    if not hot:
+    salts = _salts(rows if like is None else like, table, keys)
+    if salts is None:
         return _splittable_join(rows, table, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1)
     # A row's input partition also tells exact copies apart, and is the same when its task is run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -58,6 +58,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in largest.items() if count * MAX_HOT_KEYS >= total]
 
 
+def _salts(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column | None:
+    """Over how many partitions to spread each key, or ``None`` if no key needs it."""
+    if (not rows.isStreaming and _is_small(rows)) or _is_small(table):
+        return None
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows.isStreaming:
+        return F.lit(min(partitions, _STREAM_SALTS))
+    hot = hot_keys(rows, keys)
+    return F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1) if hot else None
+
+
 def _splittable_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A join in which adaptive execution can split whatever partition still turns out too large.
 

@@ -70,20 +70,17 @@ def domain_check(star: Star, raw_orders: DataFrame) -> DataFrame:
     def values(name: str, rows: DataFrame) -> DataFrame:
         coded = [column for column in rows.columns if column in domains]
         combinations = rows.groupBy(F.lit(name).alias("table_name"), *coded).count()
-        return combinations.unpivot(["table_name", "count"], coded, "column_name", "cell_value")
+        sized = combinations.withColumn("table_rows", rows.select(F.count("*")).scalar())
+        return sized.unpivot(["table_name", "table_rows", "count"], coded, "column_name", "cell_value")
 
     counts = (
         union_all([values(SALES.name, star.sales), values(ITEMS.name, star.items), values(ORDERS.name, raw_orders)])
+        .dropna(subset="cell_value")
         .groupBy("table_name", "column_name", "cell_value")
-        .agg(F.sum("count").alias("row_count"))
-    )
-    sizes = counts.groupBy("table_name", "column_name").agg(F.sum("row_count").alias("table_rows"))
-    allowed = F.create_map(*(F.lit(part) for domain in domains.items() for part in domain))[F.col("column_name")]
-    return counts.dropna().join(F.broadcast(sizes), ["table_name", "column_name"]).select(
-        *counts.columns,
-        percent(F.col("row_count"), F.col("table_rows")).alias("row_pct"),
-        F.array_contains(allowed, F.col("cell_value")).alias("in_domain"),
+        .agg(F.sum("count").alias("row_count"), percent(F.sum("count"), F.max("table_rows")).alias("row_pct"))
     )
+    allowed = F.create_map(*(F.lit(part) for domain in domains.items() for part in domain))[counts.column_name]
+    return counts.withColumn("in_domain", F.array_contains(allowed, counts.cell_value))
 
 
 def output_validation(star: Star) -> DataFrame:

@@ -34,7 +34,7 @@ STARTUP_SETTINGS = {
 _DEFAULTS = {
     # Split the partition of a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, and reading an order's cells in one would be four times as slow.
+    # The JVM never compiles a longer method, and reading an order's cells in one would be twice as slow.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # No stream drops late rows, so state grows with the keys and has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,11 +63,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach and that lasts until the application ends.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
+    It lies under ``spark.checkpoint.dir``. Only a session that runs on one machine may leave that unset.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not is_local(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = Path(tempfile.gettempdir()).as_uri()
     return f"{_own_folder(spark, shared)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -14,9 +14,9 @@ from cohortlake.session import is_local, scratch_path
 
 BATCH_ROWS = 2000
 
-# Column types where the standard's differ from Spark's names. Text has no length limit, except in keys.
-_TYPES = {"string": "clob", "key": "varchar(4000)", "binary": "blob", "double": "double precision"}
-_POSTGRES_TYPES = _TYPES | {"string": "text", "key": "text", "binary": "bytea"}
+# Column types that differ from Spark's names, in Derby and in PostgreSQL. Only Derby's keys have a length limit.
+_DERBY_TYPES = {"string": "clob", "key": "varchar(32672)", "binary": "blob", "double": "double precision"}
+_POSTGRES_TYPES = _DERBY_TYPES | {"string": "text", "key": "text", "binary": "bytea"}
 
 
 class Database:
@@ -29,7 +29,7 @@ class Database:
         self._url = url
         self._properties = dict(properties or {})
         self._max_connections = max_connections
-        self._types = _POSTGRES_TYPES if url.startswith("jdbc:postgresql:") else _TYPES
+        self._types = _POSTGRES_TYPES if url.startswith("jdbc:postgresql:") else _DERBY_TYPES
 
     def reload(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> int:
         """Replace a table's rows, creating it if need be and otherwise keeping its definition; return their number.

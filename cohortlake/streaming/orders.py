@@ -18,7 +18,10 @@ from cohortlake.streaming.runtime import on_change
 # An order and its lines reconcile if their totals differ by no more than this.
 AMOUNT_TOLERANCE = 1
 
+_STORE_WEEK = ["period_label", "store_std"]
 _WEEKLY_SUMS = ("order_rows", "revenue", "collections", "stops")
+_WEEKS = """store_std string, period_label string, order_rows bigint, customers bigint, revenue decimal(22,2),
+    collections decimal(22,2), stops bigint"""
 
 
 class WeeklyMeasures:
@@ -31,8 +34,8 @@ class WeeklyMeasures:
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self._folder = folder
         self._rules = rules
-        self._customer_weeks = KeyedTable(spark, f"{folder}/customer_weeks", ["week", "store_std", "customer_id_std"])
-        self._weeks = KeyedTable(spark, f"{folder}/weeks", ["store_std", "period_label"])
+        self._customer_weeks = KeyedTable(spark, f"{folder}/customer_weeks", [*_STORE_WEEK, "customer_id_std"])
+        self._weeks = KeyedTable(spark, f"{folder}/weeks", _STORE_WEEK)
 
     def start(self, orders: DataFrame, customer_export: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw orders."""
@@ -48,21 +51,19 @@ class WeeklyMeasures:
                 F.expr("count_if(has_delivery) + count(pickup_date) as stops"),
             )
         )
-        return on_change(totals, self._folder, lambda changed: self._recount(changed.dropna(), businesses), every)
+        return on_change(totals, self._folder, lambda changed: self._recount(changed, businesses), every)
 
     def _recount(self, changed: DataFrame, businesses: DataFrame) -> None:
-        weeks = [row.week for row in self._customer_weeks.upsert(changed).select("week").distinct().collect()]
+        counted = changed.dropna(subset=["week", "customer_id_std"]).withColumn("period_label", week_label("week"))
+        touched = self._customer_weeks.upsert(counted).select("period_label").distinct().collect()
         recounted = (
             self._customer_weeks.read()
-            .where(F.col("week").isin(weeks))
+            .where(F.col("period_label").isin([week.period_label for week in touched]))
             .join(businesses, "customer_id_std", "left_anti")
-            .groupBy("store_std", "week")
+            .groupBy(_STORE_WEEK)
             .agg(F.count("*").alias("customers"), *(F.sum(name).alias(name) for name in _WEEKLY_SUMS))
-            .withColumn("period_label", week_label("week"))
         )
-        schema = """store_std string, period_label string, order_rows bigint, customers bigint, revenue decimal(22,2),
-            collections decimal(22,2), stops bigint"""
-        self._weeks.upsert(shaped(recounted, schema))
+        self._weeks.upsert(shaped(recounted, _WEEKS))
 
     def read(self) -> DataFrame:
         """The weekly table."""

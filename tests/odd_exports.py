@@ -16,6 +16,7 @@ BUSY_MONTHS = ["2025-01-01", "2025-02-01", "2025-04-01", "2025-07-01", "2025-08-
 BUSY_MONTHS += ["2026-01-01", "2026-01-20"]
 BAD_TIMES = [None, "", " ", "nan", "None", "31 Feb 2025", "2025-07", "14/03/2025", "45700.5", "1", "99999", "soon"]
 FAR_TIMES = ["2", "99998", "2022-12-31", "2023-01-01", "2025-03-09 02:30:00", "2026-02-16", "2026-02-15 23:59:59"]
+FAR_TIMES += ["0001-01-01", "1582-10-10 12:00:00", "9999-11-30"]
 BAD_NUMBERS = [None, "", "1,250.00", "$40.00", "nan", "Yes", "1e3", ".5", "5.", "1234567890", "²"]
 AMOUNTS = ["10", "10.00", "10", "20", "99.995", "-0.005", "+7.5", "0", "-30", "250.10", " 40 ", "999999999.99"]
 REFERENCES = ["Subscription #1", "SUBSCRIPTION", "subscriptions", " Subscription", "Invoice", None]

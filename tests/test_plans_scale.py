@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlake.operators.joins import flag_members, hot_keys, lookup, replace_by_key
 from cohortlake.plans.calendar import Periods
 from cohortlake.plans.tables import SALES, Star
-from cohortlake.queries import customers, models, periods, quality, receivables, signals, tables
+from cohortlake.queries import customers, models, periods, quality, receivables, signals, streams, tables
 from cohortlake.queries.inputs import AS_OF, star_of
 from cohortlake.reports.periodic import payment_measures
 from tests.odd_exports import odd_exports
@@ -79,6 +79,7 @@ def test_queries_give_the_same_rows_through_salted_joins(spark, tmp_path, nothin
         customers.new_vs_existing,
         receivables.outstanding_oldest,
         models.customer_identity_groups,
+        streams.stream_item_facts,
     ):
         assert_same_rows(rows_of(query(spark, folder)), expected_rows(folder, query.__name__))
     assert_same_rows(rows_of(star_of(spark, folder).sales), expected_rows(folder, "build_sales"))
