@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlake.jobs.profile import PROFILE_FILE
 from cohortlake.jobs.refresh import WAREHOUSE_FOLDER, Refresh
 from cohortlake.jobs.warehouse import Release
+from cohortlake.plans.calendar import MONTHLY, WEEKLY, last_closed
 from cohortlake.plans.tables import STAGED
 from cohortlake.quality.baselines import verify_stored
 from cohortlake.queries import customers, jobs, models, periods, quality, receivables, signals, streams, tables
@@ -27,7 +28,7 @@ from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-_QUERY_OPTIONS = ("as_of", "month", "week", "output")
+_QUERY_OPTIONS = ("as_of", "month", "week", "backfill", "url", "output")
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
@@ -73,15 +74,18 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     refresh.add_argument("--no-publish", action="store_true", help="write the tables but keep showing the old ones")
     refresh.add_argument("--no-csv", action="store_true", help="stage Parquet only")
     refresh.add_argument("--database-url", help="also reload the SQL database at this JDBC address")
+    refresh.add_argument("--skip-insights", action="store_true", help="leave the database's insights table alone")
     refresh.add_argument("--digest", action="store_true", help="also write the portal's JSON digest")
     refresh.set_defaults(run=_refresh)
 
     query = commands.add_parser("query", help="run one entry point")
     query.add_argument("name", choices=entry_points(), metavar="name", help="one of those that `list` prints")
     query.add_argument("--input", required=True, help="folder of raw exports or, for reports, a refresh's output")
-    query.add_argument("--as-of", type=date.fromisoformat)
-    query.add_argument("--month", help="selected month, like 2026-01")
-    query.add_argument("--week", help="selected ISO week, like 2026-W07")
+    query.add_argument("--as-of", type=date.fromisoformat, help="default: today")
+    query.add_argument("--month", help="selected month, like 2026-01; default: the last closed one")
+    query.add_argument("--week", help="selected ISO week, like 2026-W07; default: the last closed one")
+    query.add_argument("--backfill", type=date.fromisoformat, nargs="+", default=(), help="earlier as-of dates")
+    query.add_argument("--url", help="JDBC address of the database to reload")
     query.add_argument("--output", help="where a job or stream keeps its tables")
     query.add_argument("--csv", help="write the whole result to this new folder instead of printing its first rows")
     query.set_defaults(run=_query)
@@ -101,8 +105,8 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     if options.command == "query":
         accepted = inspect.signature(entry_points()[options.name]).parameters
         for name in _QUERY_OPTIONS:
-            if getattr(options, name) and name not in accepted:
-                query.error(f"{options.name} takes no --{name.replace('_', '-')}")
+            if getattr(options, name) and name not in (*accepted, "as_of"):
+                query.error(f"{options.name} takes no --{name}")
     return options
 
 
@@ -114,6 +118,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         with_csv=not options.no_csv,
         with_digest=options.digest,
         database=Database(spark, options.database_url) if options.database_url else None,
+        sync_insights=not options.skip_insights,
     )
     exports = None if options.load_only else exports_in(spark, options.input)
     refresh.run(exports, with_loading=not options.stage_only, publish=not options.no_publish)
@@ -121,8 +126,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    given = {name: getattr(options, name) for name in _QUERY_OPTIONS if getattr(options, name)}
-    result = entry_points()[options.name](spark, options.input, **given)
+    query = entry_points()[options.name]
+    options.as_of = options.as_of or date.today()
+    options.month = options.month or last_closed(options.as_of, MONTHLY)
+    options.week = options.week or last_closed(options.as_of, WEEKLY)
+    accepted = inspect.signature(query).parameters.keys() & _QUERY_OPTIONS
+    result = query(spark, options.input, **{name: getattr(options, name) for name in accepted})
     if options.csv:
         write_csv(result, options.csv)
     else:

@@ -21,7 +21,7 @@ from cohortlake.plans.orders import typed_orders
 from cohortlake.plans.sales import DROP_REASONS, covered_orders, ledger, sales, with_cover
 from cohortlake.plans.tables import CONFORMED, CUSTOMER_QUALITY, CUSTOMERS, ITEMS, SALES, Star, Table
 from cohortlake.rules import Rules
-from cohortlake.session import materialize, together
+from cohortlake.session import materialize, side_by_side, together
 from cohortlake.sources import files
 from cohortlake.sources.exports import ORDER_TIMES, Exports
 
@@ -35,6 +35,9 @@ _WORRYING = (*(f"null {name}" for name in _ID_COLUMNS), "earned without cohort")
 
 def write_table(table: Table, exports: Exports, star: Star, path: str, profile: Profile) -> DataFrame:
     """Build one conformed table into a new Parquet folder and read it back; ``star`` has those it rests on."""
+    if table is CUSTOMER_QUALITY:
+        # It can do nothing before both facts are there, and their time is not its own.
+        side_by_side(star.spark, star.read, [SALES, ITEMS])
     with profile.phase(table.name) as figures:
         tally = Tally()
         rows = _PLANS[table](exports, star, tally).sortWithinPartitions(*table.sort)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.dates import month_label, month_start
 from cohortlake.operators.joins import lookup
 from cohortlake.operators.shaping import shaped, zero_fill
-from cohortlake.plans.orders import CONFORMED_ORDERS, conform_orders, newest_versions
+from cohortlake.plans.orders import CONFORMED_ORDERS, identified, newest_versions, typed_orders
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.session import materialize
 from cohortlake.sources.versions import KeyedTable
@@ -39,8 +39,8 @@ class OrderTable:
 
     def start_from(self, order_export: DataFrame) -> None:
         """Replace the table by the orders of a full export that have an id."""
-        orders = conform_orders(order_export, rules=self._rules).where("order_id_std is not null")
-        self._table.replace(orders.withColumn("outcome", F.lit("kept")))
+        orders = identified(typed_orders(order_export, rules=self._rules))
+        self._table.replace(shaped(orders.withColumn("outcome", F.lit("kept")), _STORED))
 
     def merge(self, downloads: DataFrame) -> Merge:
         """Let the newest downloaded version of each order replace all its rows. Only the changes are written."""

@@ -37,6 +37,7 @@ class Refresh:
     with_csv: bool = True
     with_digest: bool = False
     database: Database | None = None
+    sync_insights: bool = True
 
     def run(self, exports: Exports | None, with_loading: bool = True, publish: bool = True) -> Profile:
         """Run the steps and return their times.
@@ -55,7 +56,8 @@ class Refresh:
         with profile.phase("loading"):
             _try_twice(lambda: load(staged, self._folder(WAREHOUSE_FOLDER), publish))
         if publish and self.database is not None:
-            _optional(profile, "database sync", lambda: sync(staged, self.database, configured_secret(self.spark)))
+            secret = configured_secret(self.spark)
+            _optional(profile, "database sync", lambda: sync(staged, self.database, secret, self.sync_insights))
         if publish and self.with_digest:
             _optional(profile, "digest", self._write_digest)
         return profile

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.plans.calendar import MONTHLY, day_range, label_of, parse_label, period_start
+from cohortlake.plans.calendar import MONTHLY, day_range, parse_label, period_start, shift_label
 from cohortlake.plans.tables import Star
 from cohortlake.reports.cohorts import DORMANT_MONTHS
 from cohortlake.reports.measures import IS_PURCHASE
@@ -47,7 +47,7 @@ def dormancy_prediction(star: Star, month: str) -> DataFrame:
     A logistic regression learns from the same question asked three months earlier, whose answer was known by the end
     of ``month``; no later sale informs the risk. Its score is logged beside that of ranking by recency alone.
     """
-    earlier = label_of(period_start(parse_label(month)[1], MONTHLY, -DORMANT_MONTHS), MONTHLY)
+    earlier = shift_label(month, -DORMANT_MONTHS)
     examples = materialize(_examples(star.sales, earlier).unionByName(_examples(star.sales, month)), "examples")
     predicted = _with_risk(examples.where(examples.month == month), training=examples.where(examples.month == earlier))
     model, recency = (area_under_roc(predicted, score) for score in ("risk", "recency"))

@@ -48,6 +48,17 @@ def label_of(day: date, grain: str) -> str:
     return day.strftime("%G-W%V" if grain == WEEKLY else "%Y-%m")
 
 
+def shift_label(label: str, shift: int) -> str:
+    """The label of the period that lies ``shift`` periods after this one."""
+    grain, first_day = parse_label(label)
+    return label_of(period_start(first_day, grain, shift), grain)
+
+
+def last_closed(as_of: date, grain: str) -> str:
+    """The label of the last month or week that ended before ``as_of``."""
+    return shift_label(label_of(as_of, grain), -1)
+
+
 def period_label(grain: Column, day: Column) -> Column:
     """``label_of`` for columns."""
     return F.when(grain == MONTHLY, month_label(day)).otherwise(week_label(day))

@@ -64,6 +64,16 @@ def conform_orders(current: DataFrame, legacy: DataFrame | None = None, rules: R
     return shaped(typed_orders(current, legacy, rules).where("store_std is not null"), CONFORMED_ORDERS)
 
 
+def identified(typed: DataFrame) -> DataFrame:
+    """The typed orders or lines that have a known store and an order id.
+
+    Spark would push a filter below the typing and so read the cells three times over; exploding zero or one copies
+    drops the same rows where they stand.
+    """
+    copies = "explode(array_repeat(0, int(store_std is not null and order_id_std is not null))) as _copy"
+    return typed.selectExpr("*", copies).drop("_copy")
+
+
 def newest_versions(downloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each order in the genuine downloads once, as its most recently modified file shows it. Works on streams too.
 
@@ -74,7 +84,7 @@ def newest_versions(downloads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     cells = [name for name in StructType.fromDDL(CONFORMED_ORDERS).names if name != "order_id_std"]
     newest = F.max(F.struct("file_modified", "line_no", *cells)).alias("newest")
     return (
-        orders.dropna(subset=["store_std", "order_id_std"])
+        identified(orders)
         .groupBy("order_id_std")
         .agg(newest, F.count("*").alias("versions"))
         .select("order_id_std", "newest.*", "versions")

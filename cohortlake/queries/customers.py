@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.plans.calendar import Periods
+from cohortlake.plans.calendar import Periods, shift_label
 from cohortlake.queries.inputs import AS_OF, MONTH, star_of
 from cohortlake.reports import cohorts, concentration, estimates, rfm
 
@@ -56,11 +56,9 @@ def rfm_segments(spark: SparkSession, data_dir: str, month: str = MONTH) -> Data
     return rfm.rfm_segments(star_of(spark, data_dir), month)
 
 
-def segment_migration(
-    spark: SparkSession, data_dir: str, earlier_month: str = "2025-10", month: str = MONTH
-) -> DataFrame:
-    """How customers moved between segments from one month to another, to aim win-back and loyalty offers."""
-    return rfm.segment_migration(star_of(spark, data_dir), earlier_month, month)
+def segment_migration(spark: SparkSession, data_dir: str, month: str = MONTH, months_back: int = 3) -> DataFrame:
+    """How customers moved between segments over the quarter up to a month, to aim win-back and loyalty offers."""
+    return rfm.segment_migration(star_of(spark, data_dir), shift_label(month, -months_back), month)
 
 
 def top_customer_shares(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from cohortlake.jobs.conform import Conformer
 from cohortlake.jobs.refresh import STAGING_FOLDER, Refresh
+from cohortlake.plans.calendar import MONTHLY, last_closed
 from cohortlake.plans.tables import Star
 from cohortlake.session import apply_defaults, scratch_path
 from cohortlake.sources import files
@@ -16,7 +17,7 @@ from cohortlake.sources.exports import Exports
 
 # Defaults of the entry points: the day the full exports were taken, and the last month closed by then.
 AS_OF = date(2026, 2, 18)
-MONTH = "2026-01"
+MONTH = last_closed(AS_OF, MONTHLY)
 
 _conformers: dict[str, tuple[object, Conformer]] = {}
 _conformers_lock = threading.Lock()

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.models import clusters, dormancy, forecast, identity, lifetime_value
-from cohortlake.plans.calendar import MONTHLY, period_end
+from cohortlake.plans.calendar import MONTHLY, period_end, shift_label
 from cohortlake.plans.customers import name_lookup
 from cohortlake.queries.inputs import AS_OF, MONTH, exports_in, star_of
+from cohortlake.reports.cohorts import DORMANT_MONTHS
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +24,9 @@ def customer_clusters(spark: SparkSession, data_dir: str, month: str = MONTH) ->
     return clusters.customer_clusters(star_of(spark, data_dir), month)
 
 
-def dormancy_prediction(spark: SparkSession, data_dir: str, month: str = "2025-10") -> DataFrame:
-    """Each active customer's risk of staying away for the three months after ``month``, beside what followed."""
-    return dormancy.dormancy_prediction(star_of(spark, data_dir), month)
+def dormancy_prediction(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
+    """Each customer's risk, judged beforehand, of staying away for the three months to ``month``, and the outcome."""
+    return dormancy.dormancy_prediction(star_of(spark, data_dir), shift_label(month, -DORMANT_MONTHS))
 
 
 def probabilistic_clv(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

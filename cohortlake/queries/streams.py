@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.queries.inputs import AS_OF, exports_in, output_or_scratch
 from cohortlake.session import apply_defaults
-from cohortlake.sources.exports import DOWNLOADS, INVOICES, ITEMS, ORDERS, Export, rules_in
+from cohortlake.sources.exports import DOWNLOADS, INVOICES, ITEMS, ORDERS, Export, rules_in, spread
 from cohortlake.streaming.downloads import FormatAlerts, NewestOrders
 from cohortlake.streaming.items import ItemFacts
 from cohortlake.streaming.orders import OrderLineMatch, WeeklyMeasures
@@ -69,4 +69,5 @@ def stream_format_alerts(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _stream(spark: SparkSession, data_dir: str, export: Export) -> DataFrame:
-    return arriving(apply_defaults(spark), f"{data_dir}/{export.name}.parquet", export.schema)
+    path = f"{data_dir}/{export.name}.parquet"
+    return spread(arriving(apply_defaults(spark), path, export.schema), path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.formatting import format_decimals, format_signed
 from cohortlake.operators.shaping import inline_records, shaped, union_all
-from cohortlake.plans.calendar import label_of, period_start
+from cohortlake.plans.calendar import last_closed
 from cohortlake.plans.tables import INSIGHTS, Star
 from cohortlake.reports.insight_figures import Figures
 from cohortlake.reports.insight_rules import RULES, Rule
@@ -75,7 +75,7 @@ def _record(rule: Rule, as_of: date) -> dict[str, object]:
     """A rule as a row of ``_RULE_SCHEMA``, with its wording turned into ``printf`` templates."""
     record = asdict(rule) | asdict(rule.formula)
     record["rule_grain"] = rule.grain
-    record["period_label"] = label_of(period_start(as_of, rule.grain, -1), rule.grain)
+    record["period_label"] = last_closed(as_of, rule.grain)
     positions = {name: f"%{position}$s" for position, name in enumerate(_PLACEHOLDERS, 1)}
     for text in ("headline", "detail"):
         record[text] = record[text].replace("%", "%%").format(**positions)

@@ -44,7 +44,9 @@ class Export:
 
 
 ORDER_TIMES = ("placed", "ready_by", "cleaned", "collected", "pickup_date", "payment_date")
-_ORDER_CELLS = ("store_id", "store_name", *ORDER_TIMES, "payment_type", "paid", "total", "pieces", "delivery")
+_STORE = ("store_id", "store_name")
+_ORDER_CELLS = (*_STORE, *ORDER_TIMES, "payment_type", "paid", "total", "pieces", "delivery")
+_LINE_CELLS = ("item_name", "section_name", "quantity", "price_per_item", "total", "express", "item_notes")
 
 CUSTOMERS = Export(
     "customer_export",
@@ -64,10 +66,7 @@ ORDERS = Export(
 )
 INVOICES = Export(
     "invoice_export",
-    columns=(
-        *("line_no", "customer_name", "reference_text", "amount"),
-        *("payment_date", "payment_method", "store_id", "store_name"),
-    ),
+    columns=("line_no", "customer_name", "reference_text", "amount", "payment_date", "payment_method", *_STORE),
     required=("customer_name", "reference_text", "amount", "payment_date"),
     integers=("line_no",),
     times=("payment_date",),
@@ -75,10 +74,7 @@ INVOICES = Export(
 )
 ITEMS = Export(
     "item_export",
-    columns=(
-        *("order_id", "customer_id", "customer_name", "store_id", "placed"),
-        *("item_name", "section_name", "quantity", "price_per_item", "total", "express", "item_notes"),
-    ),
+    columns=("order_id", "customer_id", "customer_name", "store_id", "placed", *_LINE_CELLS),
     required=("order_id", "customer_id", "store_id", "placed", "item_name", "section_name"),
     integers=("order_id", "customer_id"),
     times=("placed",),
@@ -115,7 +111,6 @@ _TILL_HEADERS = {
     "section": "section_name",
 }
 
-# Reading cells costs far more than fetching them, so a file too small to split is dealt out over the cores.
 _BYTES_PER_SLICE = 400_000
 _SMALLEST_PARQUET_SPLIT = 4 << 20
 
@@ -173,6 +168,17 @@ def with_declared_columns(rows: DataFrame, export: Export) -> DataFrame:
     return rows.toDF(*names).withColumns(absent).selectExpr(*export.columns)
 
 
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """The rows read from ``path``, dealt out over the cores if its files are too few and too small to split.
+
+    Reading cells costs far more than moving them. Inputs that split by themselves are left alone.
+    """
+    size, file_count, _ = files.footprint(rows.sparkSession, path)
+    slices = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_SLICE)
+    splits = max(file_count, size // _SMALLEST_PARQUET_SPLIT if path.endswith(".parquet") else 1)
+    return rows.repartition(slices) if slices > 2 * splits else rows
+
+
 class Exports:
     """The exports in one input folder, each opened on first use.
 
@@ -212,8 +218,8 @@ class Exports:
     @cached_property
     def downloads(self) -> DataFrame:
         """The rows of all order downloads with their file and line, from the gathered table or else the files."""
-        if locate(self.spark, self.folder, DOWNLOADS.name):
-            return read_table(self.spark, self.folder, DOWNLOADS.name)
+        if path := locate(self.spark, self.folder, DOWNLOADS.name):
+            return spread(read_file(self.spark, path), path)
         paths = genuine_files(self.spark, self.folder, ORDERS.download_subject)
         if not paths:
             raise MissingInput(f"missing in {self.folder}: {DOWNLOADS.name}")
@@ -247,14 +253,8 @@ class Exports:
         """The export with its declared columns. Only the legacy archive may be missing, and is then empty."""
         path = self.path(export)
         if path is not None:
-            return self._spread(with_declared_columns(read_file(self.spark, path), export), path)
+            return spread(with_declared_columns(read_file(self.spark, path), export), path)
         if export is not LEGACY_ORDERS:
             raise MissingInput(f"missing in {self.folder}: {export.name}")
         log.warning("no %s in %s; going on without legacy orders", export.name, self.folder)
         return self.spark.createDataFrame([], export.schema).limit(0)
-
-    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
-        size, file_count, _ = files.footprint(self.spark, path)
-        slices = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_SLICE)
-        splits = max(file_count, size // _SMALLEST_PARQUET_SPLIT if path.endswith(".parquet") else 1)
-        return rows.repartition(slices) if slices > 2 * splits else rows

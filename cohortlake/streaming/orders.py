@@ -10,7 +10,7 @@ from cohortlake.functions.dates import week_label
 from cohortlake.operators.shaping import shaped, union_all
 from cohortlake.plans.customers import business_accounts
 from cohortlake.plans.items import typed_lines
-from cohortlake.plans.orders import conform_orders
+from cohortlake.plans.orders import identified, typed_orders
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.sources.versions import KeyedTable
 from cohortlake.streaming.runtime import on_change
@@ -41,8 +41,7 @@ class WeeklyMeasures:
         """Follow a stream of raw orders."""
         businesses = business_accounts(customer_export)
         totals = (
-            conform_orders(orders, rules=self._rules)
-            .where("order_id_std is not null")
+            identified(typed_orders(orders, rules=self._rules))
             .groupBy(F.expr("trunc(date(earned), 'week') as week"), "store_std", "customer_id_std")
             .agg(
                 F.count("*").alias("order_rows"),
@@ -84,10 +83,9 @@ class OrderLineMatch:
 
     def start(self, orders: DataFrame, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw orders and one of raw lines."""
-        known_lines = typed_lines(lines, self._rules).where("store_std is not null")
         sides = [
-            conform_orders(orders, rules=self._rules).selectExpr("order_id_std", "total_num as of_order"),
-            known_lines.selectExpr("order_id_std", "total as of_line"),
+            identified(typed_orders(orders, rules=self._rules)).selectExpr("order_id_std", "total_num as of_order"),
+            identified(typed_lines(lines, self._rules)).selectExpr("order_id_std", "total as of_line"),
         ]
         problem = f"""case when order_rows = 0 then 'no_order' when line_count = 0 then 'no_lines'
             when abs(order_total - line_total) > {AMOUNT_TOLERANCE} then 'amount' end"""
@@ -102,7 +100,7 @@ class OrderLineMatch:
             )
             .withColumn("problem", F.expr(problem))
         )
-        return on_change(totals.where("order_id_std is not null"), self._folder, self._orders.upsert, every)
+        return on_change(totals, self._folder, self._orders.upsert, every)
 
     def read(self) -> DataFrame:
         """The orders that do not reconcile at present."""

@@ -64,7 +64,8 @@ def test_the_tracker_keeps_older_periods_and_a_repeat_changes_nothing(spark, odd
     tracker = jobs.kpi_tracker_upsert(spark, odd_dir, output=tmp_path)
     assert_same_rows(rows_of(tracker), [tuple(map(kpis.get, tracker.columns)) for kpis in expected.values()])
     with caplog.at_level("INFO", "cohortlake"):
-        assert_same_rows(rows_of(jobs.kpi_tracker_upsert(spark, odd_dir, (AS_OF,), tmp_path)), rows_of(tracker))
+        again = jobs.kpi_tracker_upsert(spark, odd_dir, backfill=(), output=tmp_path)
+    assert_same_rows(rows_of(again), rows_of(tracker))
     assert "19 rows updated, 0 created" in caplog.text
 
 
