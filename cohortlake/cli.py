@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.errors import MissingInput
 from cohortlake.jobs.profile import PROFILE_FILE
 from cohortlake.jobs.refresh import WAREHOUSE_FOLDER, Refresh
 from cohortlake.jobs.warehouse import Release
@@ -23,7 +24,6 @@ from cohortlake.session import start_session
 from cohortlake.sources import files
 from cohortlake.sources.csv_files import write_csv
 from cohortlake.sources.database import Database
-from cohortlake.sources.exports import MissingInput
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)

@@ -9,8 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.errors import MissingInput
 from cohortlake.plans.calendar import calendar, calendar_end
-from cohortlake.sources.exports import MissingInput
 from cohortlake.sources.versions import read_current, replace_table
 
 log = logging.getLogger(__name__)

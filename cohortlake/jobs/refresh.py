@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from cohortlake.errors import MissingInput
 from cohortlake.jobs.contacts import configured_secret
 from cohortlake.jobs.database_sync import sync
 from cohortlake.jobs.digest import write_digest
@@ -17,7 +18,7 @@ from cohortlake.jobs.staging import stage
 from cohortlake.jobs.warehouse import Release, Staged, load
 from cohortlake.plans.tables import INSIGHTS, Star
 from cohortlake.sources.database import Database
-from cohortlake.sources.exports import Exports, MissingInput
+from cohortlake.sources.exports import Exports
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)

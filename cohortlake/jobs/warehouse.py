@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlake.errors import MissingInput
 from cohortlake.functions.casts import strict_cast
 from cohortlake.jobs.profile import Profile, Tally
 from cohortlake.operators.shaping import shaped
@@ -19,7 +20,7 @@ from cohortlake.quality.conformed import type_mismatches
 from cohortlake.reports.insights import insight_feed
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.session import side_by_side
-from cohortlake.sources.exports import MissingInput, locate, read_table, rules_in, save_rules
+from cohortlake.sources.exports import locate, read_table, rules_in, save_rules
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)

@@ -22,10 +22,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, root, root, node) as (centre, neighbour)")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its lesser end to that end's least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min(edges.root).alias("least"))
@@ -41,5 +37,6 @@ def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("centre").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
+    both_ways = edges.selectExpr("stack(2, node, root, root, node) as (centre, neighbour)")
+    nodes = both_ways.groupBy("centre").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
     return nodes.where("least < centre and degree > 1").isEmpty()

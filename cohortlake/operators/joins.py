@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # A key is hot if it holds at least one row in this many, so there are never more hot keys than this.
 MAX_HOT_KEYS = 200
 
-# Hot keys are looked for in about this much of a table.
-_PROBED_BYTES = 32 << 20
+# Hot keys are looked for in about this much of a table's files.
+_PROBED_BYTES = 4 << 20
 
 # A stream's hot keys cannot be known in advance, so all its keys are spread, though less widely.
 _STREAM_SALTS = 64
@@ -51,7 +51,7 @@ def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The ``xxhash64`` of the hot keys, judged from a sample. A misjudged key costs time but changes no result."""
-    probe = rows.sample(min(1.0, _PROBED_BYTES / max(_estimated_bytes(rows), 1)), seed=0)
+    probe = rows.sample(min(1.0, _PROBED_BYTES / max(_input_bytes(rows), 1)), seed=0)
     counts = probe.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     total = largest.pop(None, 0)
@@ -60,7 +60,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 def _salts(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column | None:
     """Over how many partitions to spread each key, or ``None`` if no key needs it."""
-    if (not rows.isStreaming and _is_small(rows)) or _is_small(table):
+    small = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _estimated_bytes(table) <= small or (not rows.isStreaming and _input_bytes(rows) <= small):
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if rows.isStreaming:
@@ -80,9 +81,12 @@ def _splittable_join(rows: DataFrame, table: DataFrame, keys: list[str], how: st
     return rows.join(keyed, wrapped == F.col("_key"), how).drop("_key")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark decides on a broadcast."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of what the plan reads. Spark's estimate will not do here, as it multiplies the sides of a join."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.numbers import percent
-from cohortlake.operators.joins import flag_members
+from cohortlake.operators.joins import flag_members, lookup
 from cohortlake.operators.shaping import aggregate_rows, shaped, union_all
 from cohortlake.plans.customer_quality import consumer_lines
 from cohortlake.plans.tables import CONFORMED, CUSTOMER_QUALITY, ITEMS, SALES, Star, Table
@@ -18,6 +18,9 @@ from cohortlake.sources.exports import ORDERS
 # Revenue of two tables reconciles if it differs by no more than this.
 REVENUE_TOLERANCE = 1
 
+# Stands for a null age or month where null counts as one more value.
+_UNKNOWN = 2**31 - 1
+
 
 def table_totals(read: Callable[[Table], DataFrame], tables: Sequence[Table]) -> DataFrame:
     """Each table's row count, range of days and summed amount, by which copies of it are reconciled."""
@@ -164,20 +167,25 @@ def quality_fallback_counts(star: Star) -> DataFrame:
 def order_key_conflicts(star: Star) -> DataFrame:
     """The order ids that recur in sales or whose lines span months; both make reports count something twice.
 
-    The sets collected here hold sources, ages and months, of which there are few however often an id recurs.
+    A cheap pass over counts and extreme months finds these ids, and only their rows are counted distinctly.
     """
-    of_sales = star.sales.groupBy("order_id_std").agg(
-        F.count("*").alias("sale_rows"),
-        F.count_distinct("customer_id_std").alias("customers"),
-        F.size(F.collect_set("source_system")).alias("sources"),
-        F.size(F.collect_set(F.struct("months_since_cohort"))).alias("cohort_ages"),
-    )
-    of_lines = star.items.groupBy("order_id_std").agg(
-        F.size(F.collect_set(F.struct("item_cohort_month"))).alias("item_months")
+    age = f"coalesce(months_since_cohort, {_UNKNOWN}) as age"
+    month = f"coalesce(unix_date(item_cohort_month), {_UNKNOWN}) as month"
+    sales = star.sales.selectExpr("order_id_std", "customer_id_std", "source_system", age)
+    facts = union_all([sales, star.items.selectExpr("order_id_std", month)])
+    conflicts = (
+        facts.groupBy("order_id_std")
+        .agg(F.expr("count(age) > 1 or min(month) < max(month) as conflicts"))
+        .where("conflicts")
     )
-    orders = of_sales.join(of_lines, "order_id_std", "full").fillna(0)
-    return shaped(
-        orders.where("order_id_std is not null and (sale_rows > 1 or item_months > 1)"),
-        """order_id_std string, sale_rows bigint, customers bigint, sources bigint, cohort_ages bigint,
-        item_months bigint""",
+    return (
+        lookup(facts, conflicts, "order_id_std", "left_semi")
+        .groupBy("order_id_std")
+        .agg(
+            F.count("age").alias("sale_rows"),
+            F.count_distinct("customer_id_std").alias("customers"),
+            F.count_distinct("source_system").alias("sources"),
+            F.count_distinct("age").alias("cohort_ages"),
+            F.count_distinct("month").alias("item_months"),
+        )
     )

@@ -56,7 +56,7 @@ def top_customer_shares(star: Star, periods: Periods) -> DataFrame:
     values = customers.withColumn("revenue", customers.monthly_revenue).unpivot(
         ["first_day", "revenue"], list(bases.values()), "basis", "value"
     )
-    side_by_side = (
+    one_column_each = (
         F.expr(f"max(if(basis = '{column}', {figure}, null)) as {name}")
         for basis, column in bases.items()
         for figure, name in (("percentile", f"{basis}_threshold"), ("top_weight", f"top_{basis}_revenue"))
@@ -68,7 +68,7 @@ def top_customer_shares(star: Star, periods: Periods) -> DataFrame:
         F.sum("monthly_revenue").alias("revenue"),
     )
     shares = {f"{basis}_share": ratio(F.col(f"top_{basis}_revenue"), F.col("revenue")) for basis in bases}
-    figures = totals.join(tops.groupBy("first_day").agg(*side_by_side), "first_day").withColumns(shares)
+    figures = totals.join(tops.groupBy("first_day").agg(*one_column_each), "first_day").withColumns(shares)
     return shaped(
         zero_fill(periods_with_sales(star, months), figures),
         """period_label string, active_customers bigint, multi_service bigint, spend_threshold double,

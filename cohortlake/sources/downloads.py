@@ -8,6 +8,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.errors import MissingInput
 from cohortlake.sources import files
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def newest_download(downloads: DataFrame, subject: str = "orders", required: boo
     newest = genuine.orderBy(F.desc("file_modified"), F.desc("file_name")).first()
     if newest is None:
         if required:
-            raise FileNotFoundError(f"no download of {subject}")
+            raise MissingInput(f"no download of {subject}")
         log.warning("no download of %s", subject)
         return downloads.limit(0)
     log.info("newest download of %s: %s, modified %s", subject, newest.file_name, newest.file_modified)

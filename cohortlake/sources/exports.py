@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.errors import MissingInput
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.sources import files
 from cohortlake.sources.csv_files import read_csv
@@ -21,10 +22,6 @@ log = logging.getLogger(__name__)
 RULES_FILE = "rules.json"
 
 
-class MissingInput(FileNotFoundError):
-    """A table or column that a job cannot do without is not there; trying again will not help."""
-
-
 @dataclass(frozen=True)
 class Export:
     """One kind of export. Its cells are text, except that Parquet files may hold ``integers`` as such."""

@@ -43,6 +43,16 @@ def listing(spark: SparkSession, folder: str) -> list[Entry]:
     return [Entry(child.getPath().getName(), child.getModificationTime()) for child in system.listStatus(location)]
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Just the names in the ``listing``, fetched in one piece, which is much quicker for a long one."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in joined.splitlines()]
+
+
 def footprint(spark: SparkSession, path: str) -> Footprint:
     """Bytes, files and modification time of a file or folder."""
     system, location = _resolve(spark, path)

@@ -12,20 +12,27 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cohortlake.errors import MissingInput
 from cohortlake.operators.joins import replace_by_key
+from cohortlake.operators.shaping import union_all
 from cohortlake.sources import files
 from cohortlake.sources.csv_files import read_typed_csv, write_csv
-from cohortlake.sources.exports import MissingInput
 
 _VERSION = re.compile(r"([0-9]{8})-[a-z]+-[0-9a-f]{8}")
+
+# A version holds everything, one upsert's changes, or all changes since the last full version.
 _FULL = "full"
 _CHANGES = "changes"
+_FOLDED = "folded"
+
+# A keyed table is rewritten once its changes take up this share of its size.
+_REWRITE_SHARE = 0.1
 
 
 class VersionedFolder:
@@ -68,19 +75,21 @@ class VersionedFolder:
         return files.read_json(self.spark, f"{version}.json")
 
     def live(self) -> list[str]:
-        """The newest full version and the change sets committed after it."""
-        versions = self.committed()
-        full = [position for position, path in enumerate(versions) if path.rsplit("-", 2)[1] == _FULL]
-        return versions[full[-1] :] if full else []
+        """The newest full version and the change sets that still apply to it."""
+        live: list[str] = []
+        for path in self.committed():
+            still_needed = {_FULL: [], _FOLDED: live[:1], _CHANGES: live}
+            live = [*still_needed[path.rsplit("-", 2)[1]], path]
+        return live
 
     def superseded(self) -> list[str]:
-        """Versions older than the live ones, leftovers of failed runs included. No new reader opens them."""
+        """Earlier versions that no new reader opens, leftovers of failed runs included."""
         live = self.live()
         paths = [f"{self.folder}/{name}" for name in self._names() if _VERSION.fullmatch(name)]
-        return [path for path in paths if live and path < live[0]]
+        return [path for path in paths if live and path < live[-1] and path not in live]
 
     def _names(self) -> list[str]:
-        return sorted(entry.name for entry in files.listing(self.spark, self.folder))
+        return sorted(files.names(self.spark, self.folder))
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -108,7 +117,8 @@ class KeyedTable:
     """A Parquet table that takes upserts: the rows given for a key replace all earlier rows of that key.
 
     An upsert writes only its own rows, so it costs what changed and repeating it is harmless. Reading lays the
-    change sets over the last full version; once ``max_change_sets`` have gathered they are folded into a new one.
+    change sets over the last full version; once ``max_change_sets`` have gathered they are folded into one, and
+    into the table itself when they have grown to a fair share of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_change_sets: int = 16) -> None:
@@ -130,24 +140,31 @@ class KeyedTable:
         earlier = len(self.versions.live())
         written = self._write(changes, _CHANGES if earlier else _FULL)
         if earlier >= self._max_change_sets:
-            self.replace(self.read())
+            self._fold()
         return written
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the result."""
         full, *change_sets = self.versions.live() or [self.versions.current()]
         rows = self.spark.read.parquet(full)
-        if not change_sets:
-            return rows
-        numbered = (
-            self.spark.read.schema(rows.schema).parquet(path).withColumn("_set", F.lit(number))
-            for number, path in enumerate(change_sets)
-        )
-        changes = reduce(DataFrame.unionByName, numbered)
-        if len(change_sets) > 1:
-            recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_set")))
-            changes = changes.withColumn("_recency", recency).where("_recency = 1")
-        return replace_by_key(rows, changes.select(*rows.columns), self.keys)
+        return replace_by_key(rows, self._newest(change_sets, rows.schema), self.keys) if change_sets else rows
+
+    def _fold(self) -> None:
+        full, *change_sets = self.versions.live()
+        changed_bytes = sum(files.footprint(self.spark, path).size for path in change_sets)
+        if changed_bytes >= _REWRITE_SHARE * files.footprint(self.spark, full).size:
+            self.replace(self.read())
+        else:
+            self._write(self._newest(change_sets, self.spark.read.parquet(full).schema), _FOLDED)
+
+    def _newest(self, change_sets: Sequence[str], schema: StructType) -> DataFrame:
+        """For each key, its rows in the last change set that has any."""
+        sets = [self.spark.read.schema(schema).parquet(path) for path in change_sets]
+        if len(sets) == 1:
+            return sets[0]
+        numbered = union_all(rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(sets))
+        recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_set")))
+        return numbered.withColumn("_recency", recency).where("_recency = 1").select(schema.names)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         with self.versions.replacing(kind) as version:

@@ -38,9 +38,10 @@ def nothing_fits_a_broadcast(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-def test_only_dominant_keys_count_as_hot(skewed):
-    expected = skewed.where("k = 0 or k is null").select(F.xxhash64("k")).distinct()
-    assert_same_rows([(key,) for key in hot_keys(skewed, ["k"])], rows_of(expected))
+def test_only_dominant_keys_count_as_hot_also_behind_another_join(spark, skewed):
+    expected = rows_of(skewed.where("k = 0 or k is null").select(F.xxhash64("k")).distinct())
+    for rows in (skewed, skewed.join(spark.range(ROWS).toDF("k"), "k", "left")):
+        assert_same_rows([(key,) for key in hot_keys(rows, ["k"])], expected)
 
 
 def test_lookups_spread_a_hot_key_where_a_plain_join_does_not(skewed, nothing_fits_a_broadcast, settings):
@@ -57,6 +58,14 @@ def test_salting_changes_no_result(spark, skewed, nothing_fits_a_broadcast, how)
     assert_same_rows(rows_of(lookup(skewed, table, "k", how)), rows_of(skewed.join(table, "k", how)))
 
 
+def test_salted_rows_land_alike_after_their_shuffle_is_lost(spark, skewed, nothing_fits_a_broadcast, many_partitions):
+    placed = lookup(skewed, skewed.groupBy("k").count(), "k").withColumn("partition", F.spark_partition_id())
+    before = rows_of(placed)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(rows_of(placed), before)
+
+
 def test_spark_can_split_a_join_against_freshly_grouped_keys(spark, nothing_fits_a_broadcast, settings):
     settings(
         {

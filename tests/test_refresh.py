@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from cohortlake.cli import main
+from cohortlake.errors import MissingInput
 from cohortlake.jobs import contacts, refresh
 from cohortlake.jobs.database_sync import sync
 from cohortlake.jobs.refresh import Refresh
@@ -16,7 +17,6 @@ from cohortlake.plans.tables import CALENDAR, CUSTOMERS, ORDER_LOOKUP, PUBLISHED
 from cohortlake.queries import jobs, periods
 from cohortlake.queries.inputs import AS_OF, exports_in
 from cohortlake.sources.database import embedded_database
-from cohortlake.sources.exports import MissingInput
 from tests.support import assert_same_rows, expected_rows, rows_of
 
 # Made up for the tests.

@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 
 from cohortlake import session
+from cohortlake.errors import MissingInput
 from cohortlake.plans.orders import newest_versions
 from cohortlake.quality.raw import cell_profile
 from cohortlake.queries.tables import latest_export_scan
 from cohortlake.sources.csv_files import write_csv
 from cohortlake.sources.database import embedded_database
-from cohortlake.sources.exports import ALL_EXPORTS, Exports, MissingInput
+from cohortlake.sources.exports import ALL_EXPORTS, Exports
 from cohortlake.sources.versions import KeyedTable, VersionedFolder, read_current, replace_csv, replace_table
 from tests.support import assert_same_rows, frame, keyed, rows_of
 
@@ -88,13 +89,16 @@ def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
     assert len(superseded) == 2 and all(Path(path).exists() for path in superseded)
 
 
-def test_upserts_replace_whole_keys_before_and_after_folding(spark, tmp_path):
+@pytest.mark.parametrize(("untouched_keys", "is_rewritten"), [(0, True), (20_000, False)])
+def test_upserts_replace_whole_keys_and_rewrite_only_a_table_they_rival(spark, tmp_path, untouched_keys, is_rewritten):
     table, expected = KeyedTable(spark, tmp_path, ["k"], max_change_sets=3), {}
-    for changes in ({1: [1, 1], 2: [2]}, {2: [3, 4]}, {2: [None], 3: [5]}, {}, {1: [6]}, {1: [6]}):
+    first = {1: [1, 1], 2: [2]} | {-key: [key] for key in range(untouched_keys)}
+    for changes in (first, {2: [3, 4]}, {2: [None], 3: [5]}, {}, {1: [6]}, {1: [6], 3: [7]}):
         table.upsert(frame(spark, "k int, v int", [(key, value) for key in changes for value in changes[key]]))
         expected |= changes
         assert_same_rows(rows_of(table.read()), [(key, value) for key in expected for value in expected[key]])
         assert len(table.versions.live()) <= 3
+    assert (table.versions.committed()[0] in table.versions.superseded()) == is_rewritten
 
 
 def test_a_database_table_keeps_its_definition_and_long_text(spark):
