@@ -34,7 +34,7 @@ class OrderTable:
     """The stored orders. ``outcome`` tells how a row got there: kept from the export, or updated or inserted since."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        self._table = KeyedTable(spark, folder, ["order_id_std"])
+        self._table = KeyedTable(spark, folder, ["order_id_std"], skewed=True)
         self._rules = rules
 
     def start_from(self, order_export: DataFrame) -> None:

@@ -44,9 +44,10 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str, like:
     return lookup(rows, marked, key, like=like).fillna({flag: False})
 
 
-def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes``, and the ``rows`` whose key they do not mention. Filters on the result still reach both scans."""
-    return _splittable_join(rows, changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Sequence[str], skewed: bool = False) -> DataFrame:
+    """``changes``, and the ``rows`` whose key they do not mention. Only ``skewed`` rows are probed for hot keys."""
+    join = lookup if skewed else _splittable_join
+    return join(rows, changes.select(*keys), list(keys), "left_anti").unionByName(changes)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
