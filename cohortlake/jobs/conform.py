@@ -62,7 +62,7 @@ class Conformer:
         self._folder = folder
         self._locks = {table: threading.Lock() for table in CONFORMED}
         self._built: dict[Table, DataFrame] = {}
-        self._failure: Exception | None = None
+        self._failure: BaseException | None = None
 
     def is_intact(self) -> bool:
         """Whether no build has failed and all that were written are still there."""
@@ -79,7 +79,7 @@ class Conformer:
             if table not in self._built:
                 try:
                     self._built[table] = write_table(table, self._exports, self.star, self._path(table), self.profile)
-                except Exception as failure:
+                except BaseException as failure:
                     self._failure = failure
                     raise
             return self._built[table]

@@ -2,5 +2,5 @@
 
 Reports also accept the output folder of a refresh and then read the published tables. Given raw exports, they share
 one set of conformed tables that is built on first use. Jobs write under ``output``, or else to the scratch folder.
-``sql/`` states in plain SQL what each of them returns.
+``sql/`` states in plain SQL what most of them return.
 """

@@ -1,4 +1,4 @@
-"""What each entry point returns with its default arguments, stated as DuckDB SQL over the raw exports.
+"""What the entry points return with their default arguments, stated as DuckDB SQL over the raw exports.
 
 The statements are written for clarity, not speed, and share no logic with the Spark plans; the tests compare the
 two. A statement reads another as ``@name``, and uses the cell readers below as ``@name(cell)``.

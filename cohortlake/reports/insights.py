@@ -58,10 +58,10 @@ def signals(star: Star, as_of: date, rules: Sequence[Rule] = RULES) -> DataFrame
         "currency": F.lit(star.rules.currency),
     }
     sentiment = F.when(_meets("positive"), "positive").when(_meets("negative"), "negative").otherwise("neutral")
-    return valued.select(
-        *("grain", "period_label", "rule_id", "category", "rule_value", "subject"),
-        sentiment.alias("sentiment"),
-        *(F.printf(text, *map(words.get, _PLACEHOLDERS)).alias(text) for text in ("headline", "detail")),
+    sentences = {text: F.printf(text, *map(words.get, _PLACEHOLDERS)) for text in ("headline", "detail")}
+    worded = valued.withColumns({"sentiment": sentiment, **sentences})
+    return worded.select(
+        "grain", "period_label", "rule_id", "category", "rule_value", "subject", "sentiment", "headline", "detail"
     )
 
 

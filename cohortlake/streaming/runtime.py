@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def arriving(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files in a folder, or one such file, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def arriving(spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The Parquet files in a folder, or one such file, as a stream with a declared schema.
+
+    A backlog is worked off in several batches, so that a failure does not start it from the beginning.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path for a folder; as a pattern, the same path may be either.
     parent, _, name = str(path).rstrip("/").rpartition("/")
     return reader.parquet(f"{parent or '.'}/{{{name}}}")

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from cohortlake.models import dormancy, forecast, lifetime_value
+from cohortlake.plans.calendar import Periods
 from cohortlake.plans.tables import Star
 from cohortlake.queries import customers, models, periods
 from cohortlake.queries.inputs import AS_OF, star_of
+from cohortlake.reports.estimates import approx_active_customers
 from tests.support import expected_rows, frame, keyed, rows_of
 
 HISTORY = "repeat_visits int, last_visit_day int, age_days int"
@@ -176,6 +178,19 @@ def test_active_customer_estimates_are_close_to_exact_counts(spark, folder):
     assert not estimates
 
 
+def test_repeated_and_reordered_sales_change_no_estimate(spark):
+    def estimates(sales):
+        found = approx_active_customers(Star(spark, lambda _: sales), Periods(AS_OF))
+        return keyed(found, "period_label", "customers", "trailing_customers", "customers_to_date")
+
+    day = "date'2025-09-01'"
+    cells = ("'Order' as transaction_type", f"{day} as earned_date", f"{day} as order_cohort_month")
+    sales = spark.range(0, 50_000, numPartitions=1).selectExpr("string(id) as customer_id_std", *cells)
+    once = estimates(sales)
+    assert once == estimates(sales.union(sales).repartition(5))
+    assert once["2025-09"] == pytest.approx((50_000,) * 3, rel=0.05)
+
+
 def test_spend_edges_are_close_in_rank(spark, folder):
     months = defaultdict(list)
     for row in expected_rows(folder, "build_customer_quality"):

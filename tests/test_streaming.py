@@ -6,7 +6,10 @@ from datetime import datetime
 import pytest
 
 from cohortlake.queries import streams
+from cohortlake.sources.exports import DOWNLOADS
 from cohortlake.sources.versions import KeyedTable
+from cohortlake.streaming.downloads import FormatAlerts
+from cohortlake.streaming.runtime import arriving
 from tests.odd_exports import odd_exports
 from tests.support import (
     assert_same_rows,
@@ -53,6 +56,26 @@ def test_shuffled_arrivals_and_a_replayed_batch_give_the_batch_result(spark, tmp
     assert_same_rows(rows_of(stream(spark, str(inbox), output=output)), expected)
 
 
+def test_a_running_stream_alerts_in_the_batch_that_tips_a_file_over(spark, tmp_path, caplog):
+    def deliver(name, *placed):
+        rows = [{"file_name": "CC-Orders.csv", "file_modified": 0, "placed": cell} for cell in placed]
+        write_rows(tmp_path / f"{name}.parquet", DOWNLOADS.name, rows)
+        (tmp_path / f"{name}.parquet").rename(tmp_path / f"inbox/{name}.parquet")
+        running.processAllAvailable()
+        return rows_of(alerts.read().where("column_name = 'placed'"), "filled", "lost", "alert")
+
+    (tmp_path / "inbox").mkdir()
+    alerts = FormatAlerts(spark, str(tmp_path / "output"))
+    running = alerts.start(arriving(spark, tmp_path / "inbox", DOWNLOADS.schema, files_per_batch=1), every="1 second")
+    try:
+        assert deliver("first", "14/03/2025", *["2025-03-14"] * 19) == [(20, 1, False)]
+        assert "unreadable" not in caplog.text
+        assert deliver("second", "15/03/2025", "nan") == [(21, 2, True)]
+        assert "most recently in CC-Orders.csv" in caplog.text
+    finally:
+        running.stop()
+
+
 def test_a_late_fee_joins_two_periods_even_if_its_batch_fails_halfway(spark, tmp_path, monkeypatch):
     def deliver(name, *days):
         fees = [fee("Ann", day) for day in days]

@@ -7,7 +7,9 @@ from decimal import Decimal
 import pytest
 
 from cohortlake.queries import customers, periods, quality, receivables, signals, tables
-from cohortlake.queries.inputs import star_of
+from cohortlake.queries.inputs import AS_OF, star_of
+from cohortlake.reports import insights
+from cohortlake.reports.insight_rules import PAYMENTS, Rule, share
 from tests.support import HARBOR, customer, fee, keyed, line, order, rows_of, write_exports, write_rows
 
 EXPORTS = {
@@ -122,6 +124,16 @@ def test_signals_exactly_on_a_bound(spark, folder):
     assert not [rule for rule in found if rule.startswith("W") or rule in ("GEO_SHIFT", "AVG_DAYS_PAYMENT")]
 
 
+def test_a_new_signal_is_one_more_rule(spark, folder):
+    def evaluate(formula):
+        rule = Rule("CASH", PAYMENTS, formula, "{value}% in cash", "{currency} {part}", negative=(">", 10), decimals=1)
+        return rows_of(insights.signals(star_of(spark, folder), AS_OF, [rule]), "sentiment", "headline", "detail")
+
+    assert evaluate(share("cash", "collections")) == [("negative", "10.9% in cash", "Dhs 20")]
+    with pytest.raises(ValueError, match="no such figures: coins"):
+        evaluate(share("coins", "collections"))
+
+
 def test_headlines_and_cards_are_worded_for_readers(spark, folder):
     details = keyed(signals.insight_headlines(spark, folder), "rule_id", "detail")
     assert details["REV_MOM"] == "2026-01 earned Dhs 204, after Dhs 200 the month before."
