@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) as node", "least(a, b) as root")
     edges = materialize(edges.distinct(), "links")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), like=edges), "links")
+        edges = materialize(_small_star(_large_star(edges)), "links")
     return edges
 
 
@@ -28,10 +28,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, least, "root").selectExpr("node", "coalesce(least, root) as root").distinct()
 
 
-def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and all its lesser neighbours to the least of those."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    tied = lookup(edges, least, "node", like=like)
+    tied = lookup(edges, least, "node")
     return tied.selectExpr("if(root = least, node, root) as node", "least as root").distinct()
 
 

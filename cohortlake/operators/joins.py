@@ -4,90 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it holds at least one row in this many, so there are never more hot keys than this.
-MAX_HOT_KEYS = 200
 
-# Hot keys are looked for in about this much of a table's files.
-_PROBED_BYTES = 4 << 20
-
-# A stream's hot keys cannot be known in advance, so all its keys are spread, though less widely.
-_STREAM_SALTS = 64
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", like: DataFrame | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, of which one key may hold any share, to a ``table`` with a bounded number of rows per key.
 
-    While either side is under Spark's broadcast threshold this is a plain join. Beyond that, the hot keys of ``rows``
-    are salted: their rows are spread over all partitions, and their few rows of ``table`` are copied to each.
-    ``like`` is a cheaper frame with about the same keys as ``rows``, in which to look for them.
+    The plan is the same at every size and building it runs nothing. Spark broadcasts a side that it finds small, and
+    otherwise splits the partition of a hot key over many tasks. It only does the latter if both inputs come straight
+    from the join's own shuffle, which is not so when ``table`` was just grouped by the same key. Joining on the keys
+    wrapped in a struct guarantees that shuffle.
 
     The keys must have the same types on both sides. Null keys match nothing.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    salts = _salts(rows if like is None else like, table, keys)
-    if salts is None:
-        return _splittable_join(rows, table, keys, how)
-    # A row's input partition also tells exact copies apart, and is the same when its task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _splittable_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    wrapped = F.struct(*keys)
+    keyed = table.dropna(subset=keys).withColumn("_lookup_key", wrapped).drop(*keys)
+    return rows.join(keyed, wrapped == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
-def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str, like: DataFrame | None = None) -> DataFrame:
+def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key occurs in ``members``. It is never null."""
     marked = members.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, marked, key, like=like).fillna({flag: False})
-
-
-def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Sequence[str], skewed: bool = False) -> DataFrame:
-    """``changes``, and the ``rows`` whose key they do not mention. Only ``skewed`` rows are probed for hot keys."""
-    join = lookup if skewed else _splittable_join
-    return join(rows, changes.select(*keys), list(keys), "left_anti").unionByName(changes)
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of the hot keys, judged from a sample. A misjudged key costs time but changes no result."""
-    probe = rows.sample(min(1.0, _PROBED_BYTES / max(_input_bytes(rows), 1)), seed=0)
-    counts = probe.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    total = largest.pop(None, 0)
-    return [key for key, count in largest.items() if count * MAX_HOT_KEYS >= total]
-
-
-def _salts(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column | None:
-    """Over how many partitions to spread each key, or ``None`` if no key needs it."""
-    small = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) <= small or (not rows.isStreaming and _input_bytes(rows) <= small):
-        return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if rows.isStreaming:
-        return F.lit(min(partitions, _STREAM_SALTS))
-    hot = hot_keys(rows, keys)
-    return F.when(F.xxhash64(*keys).isin(hot), partitions).otherwise(1) if hot else None
-
-
-def _splittable_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A join in which adaptive execution can split whatever partition still turns out too large.
-
-    It only does that if both inputs come straight from the join's own shuffle, which is not so when ``table`` was
-    just grouped by the same key. Joining on the keys wrapped in a struct guarantees that shuffle.
-    """
-    wrapped = F.struct(*keys)
-    keyed = table.dropna(subset=keys).withColumn("_key", wrapped).drop(*keys)
-    return rows.join(keyed, wrapped == F.col("_key"), how).drop("_key")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark decides on a broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return lookup(rows, marked, key).fillna({flag: False})
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of what the plan reads. Spark's estimate will not do here, as it multiplies the sides of a join."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+def replace_by_key(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``changes``, and the ``rows`` whose key they do not mention."""
+    return lookup(rows, changes.select(*keys), keys, "left_anti").unionByName(changes)

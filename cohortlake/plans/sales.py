@@ -52,7 +52,7 @@ def covered_orders(
 
 def with_cover(ledger_rows: DataFrame, covered: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``is_subscription_service``. Cover belongs to the order id, so all rows that share an id share the flag."""
-    return flag_members(ledger_rows, covered, "order_id_std", "is_subscription_service", like=orders)
+    return flag_members(ledger_rows, covered, "order_id_std", "is_subscription_service")
 
 
 def sales(ledger_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

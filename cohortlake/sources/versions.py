@@ -118,18 +118,14 @@ class KeyedTable:
 
     An upsert writes only its own rows, so it costs what changed and repeating it is harmless. Reading lays the
     change sets over the last full version; once ``max_change_sets`` have gathered they are folded into one, and
-    into the table itself when they have grown to a fair share of it. A table is ``skewed`` if one key may have very
-    many rows.
+    into the table itself when they have grown to a fair share of it.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_change_sets: int = 16, skewed: bool = False
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_change_sets: int = 16) -> None:
         self.spark = spark
         self.keys = list(keys)
         self.versions = VersionedFolder(spark, folder)
         self._max_change_sets = max_change_sets
-        self._skewed = skewed
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -153,7 +149,7 @@ class KeyedTable:
         rows = self.spark.read.parquet(full)
         if not change_sets:
             return rows
-        return replace_by_key(rows, self._newest(change_sets, rows.schema), self.keys, self._skewed)
+        return replace_by_key(rows, self._newest(change_sets, rows.schema), self.keys)
 
     def _fold(self) -> None:
         full, *change_sets = self.versions.live()
