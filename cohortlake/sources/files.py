@@ -71,12 +71,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document to a new path. Readers see all of it or nothing."""
+    """Write a small JSON document to a new path."""
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file at a new path. Readers see all of it or nothing."""
     system, location = _resolve(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(json.dumps(document, indent=2, default=str), "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not system.rename(draft, location):
