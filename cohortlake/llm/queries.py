@@ -66,10 +66,10 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, by a machine that has not seen the labels of the third that is ``held_out``."""
+    """Every document's toxicity, by a model that has not seen the labels of the third that is ``held_out``."""
     documents, held_out = read_table(spark, folder, "documents"), _fold(3) == 1
-    machine = train_toxicity(labelled_texts(documents, read_table(spark, folder, "labels").where(~held_out)))
-    return score_toxicity(documents, machine, into="score").select(
+    model = train_toxicity(labelled_texts(documents, read_table(spark, folder, "labels").where(~held_out)))
+    return score_toxicity(documents, model, into="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
 
@@ -81,7 +81,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and the least id among its near duplicates and theirs."""
-    return group_near_duplicates(read_table(spark, folder, "documents")).withColumn("fingerprint", as_hex("fingerprint"))
+    groups = group_near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", as_hex("fingerprint"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +116,7 @@ def chat_audit(conversations: DataFrame) -> DataFrame:
 
 
 def revision_likeness(revisions: DataFrame) -> DataFrame:
-    """How alike each ``text`` is to its ``edited_text``, and to the text of the row whose ``doc_id`` is its ``next_id``.
+    """How alike each ``text`` is to its ``edited_text``, and to the text whose ``doc_id`` is its ``next_id``.
 
     ``neighbours`` counts the other rows whose texts' fingerprints are within the default radius.
     """

@@ -1,6 +1,6 @@
 """Toxicity scores from a subsequence-kernel support vector machine, which knows an insult with gaps or insertions.
 
-A sentence is a bag of short spans and is as toxic as its worst span; a document is as toxic as its worst sentence.
+A sentence is a bag of short spans and is as toxic as its worst spans, and so is a document.
 Training follows Andrews et al. (NIPS 2002): every span of a clean sentence is a negative example, and a toxic
 sentence is represented by its witness, the span that best explains its label.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.runtime import prepare, sample_texts, text_function, text_slices
 from cohortlake.llm.string_kernel import Machine, Nystroem, SubsequenceKernel
-from cohortlake.llm.words import Ragged, offsets_of, split_at_spaces
+from cohortlake.llm.words import Ragged, split_at_spaces
 from cohortlake.operators.ranking import top_rows
 from cohortlake.session import materialize
 
@@ -35,6 +35,12 @@ _SPELT_OUT = 4
 
 _SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+|\n+")
 _REMEMBERED_SPANS = 400_000
+_TRAINING_TASKS = 6
+
+# Log odds as a constant and a weight for each of the two worst margins. Unless the labels say that it takes more,
+# one clear insult makes a text toxic.
+_USUAL_SCALE = (0.0, 4.0, 0.0)
+_SCALE_STIFFNESS = 4.0
 
 
 @dataclass(frozen=True)
@@ -42,16 +48,16 @@ class Training:
     """The bounds on what is learned from, and the machine's settings.
 
     At most ``texts_per_label`` texts of each label are read. Of their spans, the ``max_witnesses`` commonest witnesses
-    and the ``max_clean_spans`` commonest clean spans are fetched. In each of the ``passes`` the machine is fitted to
+    and the ``max_spans`` commonest clean spans are fetched. In each of the ``passes`` the machine is fitted to
     the witnesses and to ``hard_negatives`` more clean spans, those that it gets most wrong so far.
     """
 
     texts_per_label: int = 5000
     max_witnesses: int = 1000
-    max_clean_spans: int = 150_000
+    max_spans: int = 100_000
     landmarks: int = 640
     hard_negatives: int = 1000
-    passes: int = 4
+    passes: int = 3
     cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
@@ -63,43 +69,36 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, settings: Training =
     return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
 
 
-def train_toxicity(labelled: DataFrame, settings: Training = Training()) -> Machine:
-    """A machine for ``score_toxicity``, from rows of a ``text`` and its label ``toxic``, 1 or 0.
+def train_toxicity(labelled: DataFrame, settings: Training = Training()) -> Model:
+    """A model for ``score_toxicity``, from rows of a ``text`` and its label ``toxic``, 1 or 0.
 
     The texts may be sentences or whole documents; see ``label_sentences``. Rows with a null label or text are
-    ignored, and copies count once. Without a toxic example, the machine finds nothing toxic.
+    ignored, and copies count once. Without a toxic example, the model finds nothing toxic.
     """
-    sentences = label_sentences(labelled, settings)
-    witnesses, witnessed = _commonest(sentences.where("toxic = 1").select("witness"), settings.max_witnesses)
-    if not len(witnesses):
-        return Machine()
-    clean, seen = _commonest(sentences.where("toxic = 0").select(F.explode("spans")), settings.max_clean_spans)
+    spark = prepare(labelled.sparkSession)
+    labelled = labelled.withColumn("toxic", F.col("toxic").cast("int")).where("toxic in (0, 1)")
+    sample = sample_texts(labelled, "toxic", settings.texts_per_label)
+    sample = materialize(sample.repartition(_TRAINING_TASKS), "labelled-sample")
+    machine = _fit_machine(label_sentences(sample, settings), settings)
 
-    chosen = hardest = np.arange(min(len(clean), settings.hard_negatives))
-    for _ in range(settings.passes):
-        positives = witnesses[: settings.landmarks // 2]
-        space = Nystroem(settings.kernel, [*positives, *clean[hardest[: settings.landmarks - len(positives)]]])
-        signs = np.repeat([1.0, -1.0], [len(witnesses), len(chosen)])
-        costs = settings.cost * np.concatenate([witnessed, seen[chosen]])
-        machine = space.train([*witnesses, *clean[chosen]], signs, costs)
-        margins = machine.margins(clean)
-        hardest = np.lexsort([-margins, -seen * np.maximum(margins + 1, 0)])
-        chosen = np.union1d(chosen, hardest[: settings.hard_negatives])
-    return machine
+    shared = spark.sparkContext.broadcast(Model(machine))
+    worst = text_function(spark, lambda texts: pa.array(list(shared.value.worst_margins(texts))), "array<double>")
+    scored = sample.select(worst("text").alias("margins"), "toxic").toArrow()
+    margins = pc.list_flatten(scored["margins"]).to_numpy().reshape(-1, 2)
+    return Model(machine, _fit_scale(margins, scored["toxic"].to_numpy()))
 
 
 def label_sentences(labelled: DataFrame, settings: Training = Training()) -> DataFrame:
-    """Labelled sentences from a sample of labelled texts: ``toxic``, the ``spans`` and, if toxic, the ``witness``.
+    """The labelled sentences of labelled texts: ``toxic``, ``origin``, the ``spans`` and, if toxic, the ``witness``.
 
     Every sentence of a clean text is clean. Of a toxic text, the sentence with the most suspect span is toxic, and so
     is any other with a span that is too strongly tied to toxic texts for chance; the rest are left unlabelled.
     """
     prepare(labelled.sparkSession)
-    sample = sample_texts(labelled.withColumn("toxic", F.col("toxic").cast("int")), "toxic", settings.texts_per_label)
-    texts = sample.select("toxic", "text", F.xxhash64("text").alias("origin")).repartition("origin")
+    texts = labelled.select("toxic", "text", F.xxhash64("text").alias("origin"))
     sentences = materialize(texts.mapInArrow(_sentences, "toxic int, origin long, spans array<string>"), "sentences")
 
-    suspects = F.broadcast(_evidence(sentences).orderBy(F.desc("evidence"), "span").limit(settings.max_clean_spans))
+    suspects = F.broadcast(_evidence(sentences).orderBy(F.desc("evidence"), "span").limit(settings.max_spans))
     witnessed = (
         sentences.where("toxic = 1")
         .select("origin", "spans", F.explode("spans").alias("span"))
@@ -108,42 +107,54 @@ def label_sentences(labelled: DataFrame, settings: Training = Training()) -> Dat
         .agg(F.max(F.struct("evidence", F.length("span").alias("size"), "span")).alias("best"))
         .withColumn("first", F.col("best") == F.max("best").over(Window.partitionBy("origin")))
         .where("first or best.evidence > 0")
-        .selectExpr("1 as toxic", "spans", "best.span as witness")
+        .selectExpr("1 as toxic", "origin", "spans", "best.span as witness")
     )
-    return witnessed.unionByName(sentences.where("toxic = 0").drop("origin"), allowMissingColumns=True)
+    return witnessed.unionByName(sentences.where("toxic = 0"), allowMissingColumns=True)
 
 
-def score_toxicity(documents: DataFrame, machine: Machine, into: str = "toxicity") -> DataFrame:
-    """``documents`` with a score from 0 to 1 of each whole ``text``; it is a half at the machine's boundary.
+def score_toxicity(documents: DataFrame, model: Model, into: str = "toxicity") -> DataFrame:
+    """``documents`` with a score from 0 to 1 of each whole ``text``; the higher, the likelier it is toxic.
 
-    A null, empty or wordless text scores 0. Every row is kept, repeats too; a column named ``into`` is replaced.
+    A null, empty or wordless text has the least score that there is. Every row is kept, repeats too, and a column
+    named ``into`` is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(Scorer(machine))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
     score = text_function(documents.sparkSession, lambda texts: shared.value.score(texts), "double")
     return documents.withColumn(into, score("text"))
 
 
-class Scorer:
-    """Scores texts by their worst span. A worker remembers the margins of the spans that it has met."""
+class Model:
+    """The machine, and the logistic ``scale`` that turns a text's two worst margins into its score.
+
+    A worker remembers the margins of the spans that it has met.
+    """
 
-    def __init__(self, machine: Machine, steepness: float = 4.0) -> None:
-        self._machine = machine
-        self._steepness = steepness
+    def __init__(self, machine: Machine, scale: Sequence[float] = _USUAL_SCALE) -> None:
+        self.machine = machine
+        self.scale = np.array(scale)
         self._known: dict[str, float] = {}
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The score of each text."""
+        return pa.array(_logistic(self.scale[0] + self.worst_margins(texts) @ self.scale[1:]))
+
+    def worst_margins(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the greatest and the second greatest margin among its spans, and -1 at least."""
         vocabulary, spans = split_spans(texts)
-        worst = np.full(len(texts), -np.inf)
-        filled = spans.lengths > 0
-        worst[filled] = np.maximum.reduceat(self._margins(vocabulary)[spans.values], spans.offsets[:-1][filled])
-        return pa.array((1 + np.tanh(self._steepness * worst / 2)) / 2)
+        margins = self._margins(vocabulary)[spans.values]
+        suspect = np.flatnonzero(margins > -1)
+        owners = np.searchsorted(spans.offsets, suspect, side="right") - 1
+        descending = margins[suspect][np.lexsort([-margins[suspect], owners])]
+        places = np.arange(len(owners)) - np.searchsorted(owners, owners)
+        worst = np.full((len(texts), 2), -1.0)
+        worst[owners[places < 2], places[places < 2]] = descending[places < 2]
+        return worst
 
     def _margins(self, vocabulary: pa.Array) -> np.ndarray:
         spans = vocabulary.to_numpy(zero_copy_only=False)
         margins = np.array([self._known.get(span, math.nan) for span in spans])
         unknown = np.flatnonzero(np.isnan(margins))
-        margins[unknown] = self._machine.margins(spans[unknown])
+        margins[unknown] = self.machine.margins(spans[unknown])
         remembered = unknown[: _REMEMBERED_SPANS - len(self._known)]
         self._known.update(zip(spans[remembered], margins[remembered].tolist()))
         return margins
@@ -170,7 +181,7 @@ def _add_spelt_out(readings: pa.Array, texts: Ragged) -> tuple[pa.Array, Ragged]
     owners = np.searchsorted(texts.offsets, singles, side="right")
     bounds = np.flatnonzero(np.diff(singles + owners, prepend=-2, append=-2) != 1)
     rows = np.flatnonzero(np.diff(bounds) >= _SPELT_OUT)
-    letters = pa.ListArray.from_arrays(bounds.astype(np.int32) if len(bounds) else [0], readings.take(texts.values[singles]))
+    letters = pa.ListArray.from_arrays(np.append(bounds, len(singles)), readings.take(texts.values[singles]))
     firsts = singles[bounds[rows]]
     values = np.insert(texts.values, firsts, len(readings) + np.arange(len(rows)))
     spelt = pc.binary_join(letters.take(rows), "")
@@ -203,7 +214,7 @@ def _evidence(sentences: DataFrame) -> DataFrame:
 
     A span is counted once per distinct neighbour, so that near copies of one toxic text do not incriminate its words.
     """
-    contexts = sentences.selectExpr("toxic", "inline(arrays_zip(spans, array_prepend(spans, '')))").toDF("toxic", "span", "before")
+    contexts = sentences.selectExpr("toxic", "inline(arrays_zip(spans, array_prepend(spans, ''))) as (span, before)")
     counts = contexts.where("span is not null").distinct().groupBy("span").agg(
         F.count_if(F.col("toxic") == 1).alias("hits"), F.count_if(F.col("toxic") == 0).alias("misses")
     )
@@ -215,6 +226,42 @@ def _evidence(sentences: DataFrame) -> DataFrame:
     return counts.where(leaning > 0).select("span", (leaning - math.log(spans)).alias("evidence"))
 
 
+def _fit_machine(sentences: DataFrame, settings: Training) -> Machine:
+    per_text = sentences.where("toxic = 1").select("origin", "witness").distinct()
+    witnesses, witnessed = _commonest(per_text.select("witness"), settings.max_witnesses)
+    if not len(witnesses):
+        return Machine()
+    clean, seen = _commonest(sentences.where("toxic = 0").select(F.explode("spans")), settings.max_spans)
+
+    machine, chosen = Machine(bias=0.0), np.zeros(0, np.int64)
+    for _ in range(settings.passes):
+        margins = machine.margins(clean)
+        hardest = np.lexsort([-margins, -seen * np.maximum(margins + 1, 0) ** 2])
+        chosen = np.union1d(chosen, hardest[: settings.hard_negatives])
+        positives = witnesses[: settings.landmarks // 2]
+        space = Nystroem(settings.kernel, [*positives, *clean[hardest[: settings.landmarks - len(positives)]]])
+        signs = np.repeat([1.0, -1.0], [len(witnesses), len(chosen)])
+        costs = settings.cost * np.concatenate([witnessed, seen[chosen]])
+        machine = space.train([*witnesses, *clean[chosen]], signs, costs)
+    return machine
+
+
+def _fit_scale(margins: np.ndarray, labels: np.ndarray, steps: int = 200) -> np.ndarray:
+    """Platt's scaling: a logistic regression by damped Newton steps, which is drawn toward the usual scale."""
+    points, scale = np.column_stack([np.ones(len(labels)), margins]), np.array(_USUAL_SCALE)
+    for _ in range(steps):
+        chances = _logistic(points @ scale)
+        slope = points.T @ (chances - labels) + _SCALE_STIFFNESS * (scale - _USUAL_SCALE)
+        curvature = (points.T * chances * (1 - chances)) @ points + _SCALE_STIFFNESS * np.eye(len(scale))
+        scale -= np.linalg.solve(curvature, slope) / 4
+    # A worse span must never lower a score.
+    return np.maximum(scale, [-np.inf, 0, 0])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
 def _commonest(spans: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     counted = spans.toDF("span").groupBy("span").count().orderBy(F.desc("count"), F.xxhash64("span")).limit(limit)
     return tuple(column.to_numpy() for column in counted.toArrow().columns)
