@@ -25,9 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a machine trained on ``labels`` finds toxic. A null or empty text stays."""
-    machine = train_toxicity(labelled_texts(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
-    return score_toxicity(_boxed(docs), machine).where(F.col("toxicity") < THRESHOLD).select("document.*")
+    """Drop the documents that a model trained on ``labels`` finds toxic. A null or empty text stays."""
+    model = train_toxicity(labelled_texts(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")))
+    return score_toxicity(_boxed(docs), model).where(F.col("toxicity") < THRESHOLD).select("document.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that give away an item of ``benchmark``. A null or empty text stays."""
-    return find_leaks(_boxed(docs), read_table(spark, sf_dir, "benchmark")).where("not contaminated").select("document.*")
+    checked = find_leaks(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
+    return checked.where("not contaminated").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
