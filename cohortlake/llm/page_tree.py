@@ -44,6 +44,9 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # Deeper elements hand their text to their ancestor at this depth, so that no page can exhaust the stack.
 _MAX_DEPTH = 100
 
@@ -66,7 +69,7 @@ class Node:
 def parse_page(html: str | None) -> Node:
     """The page's tree. Any string is a page: tags that were never closed or never opened are put right."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     builder.close()
     return builder.finish()
 
@@ -86,6 +89,10 @@ class _TreeBuilder(HTMLParser):
         self._close_from(1)
         return self._open[0]
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """To a browser, whatever starts with ``<![`` is a comment. The base class would raise on most."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
             self._break(tag)

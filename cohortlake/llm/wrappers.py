@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from cohortlake.llm.page_tree import HEADINGS, PROSE, TEXT, Node
@@ -66,7 +66,13 @@ def outline(siblings: Sequence[Node], page: int) -> Slot:
     if tag == TEXT:
         return Slot(tag, name, [], len(siblings), blocks={page: list(siblings)})
     children = [child for node in siblings for child in node.children]
-    runs = [list(run) for _, run in itertools.groupby(children, _shape)]
+    # Running text mixes its kinds of element freely, so each kind is one slot wherever it stands.
+    places = {
+        node: _label(node) if node.tag in PROSE else number
+        for number, (_, run) in enumerate(itertools.groupby(children, _shape))
+        for node in run
+    }
+    runs = _grouped(children, places.get)
     if len(siblings) > 1 or len(runs) > _MAX_RUNS:
         labelled = _grouped(children, _label)
         runs = labelled if len(labelled) <= _MAX_RUNS else _grouped(children, lambda child: child.tag)
@@ -101,7 +107,7 @@ def _shape(node: Node) -> tuple:
     return _label(node), None if node.tag in PROSE else frozenset(map(_label, node.children))
 
 
-def _grouped(nodes: list[Node], key) -> list[list[Node]]:
+def _grouped(nodes: list[Node], key: Callable[[Node], object]) -> list[list[Node]]:
     groups = defaultdict(list)
     for node in nodes:
         groups[key(node)].append(node)
@@ -119,7 +125,7 @@ def _add(wrappers: list[Slot], page: Slot) -> None:
 
 
 def _merge(wrapper: Slot, page: Slot, mapping: list) -> None:
-    """Add a page's blocks to the slots that they are mapped to. Its other slots become optional parts of the wrapper."""
+    """Add a page's blocks to the slots that they are mapped to. Its other slots become optional ones of the wrapper."""
     wrapper.elements += page.elements
     wrapper.pages += 1
     wrapper.blocks |= page.blocks
