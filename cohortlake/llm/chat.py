@@ -107,7 +107,8 @@ def validate(formatted: DataFrame) -> DataFrame:
 
 def read_turns(formatted: str, template: Template = Template()) -> list[Turn]:
     """The turns in formatted text, found by its markers alone."""
-    start, middle, end, escape = map(re.escape, (template.turn_start, template.role_end, template.turn_end, template.escape))
+    start, middle, end = map(re.escape, (template.turn_start, template.role_end, template.turn_end))
+    escape = re.escape(template.escape)
     found = re.findall(rf"{start}((?:{escape}.|[^{escape}])*?){middle}(.*?){end}", formatted, re.DOTALL)
     return [Turn(unescape(role, template), unescape(text, template)) for role, text in found]
 

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlake.llm.page_tree import parse_page
 from cohortlake.llm.runtime import prepare
@@ -46,7 +47,7 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 48) -> DataFram
         .sortWithinPartitions("group", "draw")
         .select("group", "page_id", "url", "html")
     )
-    return dealt.mapInArrow(functools.partial(_extract, size=pages_per_wrapper), "page_id long, url string, text string")
+    return dealt.mapInArrow(functools.partial(_extract, size=pages_per_wrapper), from_arrow_schema(_RESULT))
 
 
 def _extract(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ SYNONYMS = {
 # Words that turn a sentence around if they come shortly before the known part of it.
 NEGATION = r"\b(?:not|never|no longer|isn t|wasn t|aren t|cannot)(?: \w+){0,2} $"
 
-_GRANT = r"(?:licensed under|modify it under|subject to|governed by|covered by|license identifier|^license)(?: the| an?)?"
+_GRANT = r"(?:(?:licensed|modify it) under|subject to|(?:governed|covered) by|license identifier|^license)"
 _LATER = r"(?: of the license)? or (?:at your option )?(?:any )?later"
 _END = r"(?![\d.])"
 
@@ -67,7 +67,7 @@ _NAMED = {
 }
 
 # Known sentences by identifier, as patterns over normalised text. Of two that start together, the earlier one counts.
-SENTENCES = {f"grant:{name}": f"{_GRANT} {pattern}" for name, (_, pattern) in _NAMED.items()} | {
+SENTENCES = {f"grant:{name}": f"{_GRANT} (?:the |an? )?{pattern}" for name, (_, pattern) in _NAMED.items()} | {
     "rights-reserved": r"all rights reserved",
     "mit-permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"copyright notice and this permission notice (?:\w+ ){0,4}shall be included in all copies",

@@ -55,7 +55,7 @@ def normalise(sentence: str) -> str:
 
 
 def _claims(sentences: Column, rules: Sequence[Rule]) -> Column:
-    """The numbers of the rules that match. A rule replaces what it matches with its number, so none matches it again."""
+    """The numbers of the rules that match. Each replaces its match with its number, so no later rule sees it."""
     patterns = F.array(*(F.struct(F.lit(_pattern(rule)), F.lit(f"#{n}")) for n, rule in enumerate(rules)))
     sequence = F.concat(F.lit("<"), F.array_join(sentences, "><"), F.lit(">"))
     claimed = F.aggregate(patterns, sequence, lambda rest, rule: F.regexp_replace(rest, rule["col1"], rule["col2"]))

@@ -1,7 +1,7 @@
 """Formatting by exact round trip, and the machine against a plain walk. All turns are made up for the tests."""
 
-import hashlib
 import random
+from hashlib import sha256
 
 import pytest
 
@@ -29,7 +29,8 @@ def test_a_conversation_is_written_as_the_template_says(spark):
 @pytest.mark.parametrize("template", [Template(), Template("[#start]", "[#text]", "[#end]", "[#", "~")])
 def test_no_role_or_text_can_forge_a_turn(spark, template):
     draw = random.Random(1)
-    parts = [template.turn_start, template.role_end, template.turn_end, *template.control_prefix, template.escape, "a\n"]
+    parts = [template.turn_start, template.role_end, template.turn_end, *template.control_prefix, template.escape]
+    parts += ["a", "\n"]
     noise = ("".join(draw.choices(parts, k=draw.randint(0, 6))) for _ in range(10_000))
     turns = [(draw.choice(["assistant", next(noise)]), next(noise)) for _ in range(3000)]
     formatted = format_turns(frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(turns)]), template)
@@ -64,7 +65,7 @@ def test_odd_rows_read_back_in_their_defined_order(spark):
 
     whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in ordered)
     trained = f"bb{LONG_TEXT}last 🙂"
-    expected = (7, hashlib.sha256(whole.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest())
+    expected = (7, sha256(whole.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest())
     assert keyed(audit, *audit.columns[:5]) == {None: expected, 5: expected}
     assert chat_audit(frame(spark, TURNS, [])).isEmpty()
 

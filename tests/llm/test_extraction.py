@@ -65,7 +65,8 @@ def test_only_alignment_can_tell_an_unmarked_notice_from_the_article():
 def test_copies_near_copies_and_chance_lines_are_no_template():
     prose = Prose(3)
     shared = [prose.text(30) for _ in range(4)]
-    for articles in ([shared] * 12, [[*shared, prose.text(3)] for _ in range(12)], [[shared[0], x] for x in shared[1:]]):
+    near_copies = [[*shared, prose.text(3)] for _ in range(12)]
+    for articles in ([shared] * 12, near_copies, [[shared[0], own] for own in shared[1:]]):
         pages = [f"<div>{prose.text(9)}</div><article><p>{'<p>'.join(blocks)}</article>" for blocks in articles]
         assert texts_of(*pages) == ["\n\n".join(blocks) for blocks in articles]
 
@@ -74,13 +75,14 @@ def test_copies_near_copies_and_chance_lines_are_no_template():
     ("html", "text"),
     [
         ("<p>a &amp; b&nbsp;&#233;&#x1F642;\n\t c</p><p> </p><p>wo<b>r</i>d<p>next", "a & b é🙂 c\n\nword\n\nnext"),
-        ('<script>var t="</p><p>x";</script><style>p{}</style><!-- <p>no --><p>one<br>line<br><br>two', "one line\n\ntwo"),
-        ("<p>seen<span hidden>not</span> <button>Buy</button>too<ul><li>a<li>b<ul><li>c</ul></ul>", "seen too\n\na\n\nb\n\nc"),
+        ('<script>var t="</p><p>x";</script><style>p{}</style><!-- <p>no --><p>a<br>b<br><br>c', "a b\n\nc"),
+        ("<p>seen<span hidden>not</span> <button>Buy</button>too", "seen too"),
+        ("<ul><li>a<li>b<ul><li>c</ul></ul>", "a\n\nb\n\nc"),
         ("<article><header><h1>Head</h1><p>By Ann</header><p>Body<footer>Tags</footer></article>", "Head\n\nBody"),
         ("1 < 2 </div></p> bare <![odd]>text&#" + "9" * 5000, "1 < 2\n\nbare text\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=["references", "scripts", "hidden", "header", "stray", "deep"],
+    ids=["references", "scripts", "hidden", "lists", "header", "stray", "deep"],
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert texts_of(html) == [text]
@@ -99,6 +101,7 @@ def test_tree_matching_keeps_order_and_ancestry():
 def test_odd_rows_each_get_their_row(spark):
     rows = [(1, "http://a.example", None, ""), (2, "http://a.example", "", ""), (None, None, "<p>x", "x")]
     rows += [(3, "::no url", f"<p>{LONG_TEXT}", LONG_TEXT), *[(4, "HTTP://B.example:80/", "<p>twice", "twice")] * 2]
-    extracted = extract_main_text(with_clashes(frame(spark, PAGES, [row[:3] for row in rows]), "text", "host", "groups"))
+    pages = with_clashes(frame(spark, PAGES, [row[:3] for row in rows]), "text", "host", "groups")
+    extracted = extract_main_text(pages)
     assert_same_rows(rows_of(extracted), [(key, url, text) for key, url, _, text in rows])
     assert extract_main_text(frame(spark, PAGES, [])).isEmpty()

@@ -19,8 +19,9 @@ def test_likeness_falls_with_the_share_of_text_that_was_replaced(spark):
     for replaced in (0, 20, 100, 400):
         for words in (prose.words(400) for _ in range(30)):
             rows.append((replaced, " ".join(words), " ".join(words[: 400 - replaced] + prose.words(replaced))))
-    prints = add_fingerprints(add_fingerprints(frame(spark, "replaced int, text string, edit string", rows)), "edit", "e")
-    alike = likeness(F.col("fingerprint"), F.col("e"))
+    pairs = frame(spark, "replaced int, text string, edit string", rows)
+    prints = add_fingerprints(add_fingerprints(pairs), "edit", "of_edit")
+    alike = likeness(F.col("fingerprint"), F.col("of_edit"))
     means = keyed(prints.groupBy("replaced").agg(F.avg(alike).alias("mean")), "replaced", "mean")
     assert means[0] == 1 and means[20] > 0.87 and 0.72 < means[100] < 0.83 and 0.45 < means[400] < 0.58
 

@@ -29,7 +29,7 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
     "Distributed under the GPLv2.": (["GPL-2.0"], "copyleft"),
     "Licenced under the GNU Lesser General Public Licence v2.1 or later": (["LGPL-2.1-or-later"], "weak-copyleft"),
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak-copyleft"),
+    "This file is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak-copyleft"),
     "// SPDX-License-Identifier: BSD-3-Clause": (["BSD-3-Clause"], "permissive"),
     "LICENSED!! UNDER!! CC!! BY-NC!! 4.0.!!": (["CC-BY-NC-4.0"], "non-commercial"),
     "Available under a Creative Commons Attribution-ShareAlike 3.0 licence.": (["CC-BY-SA-3.0"], "copyleft"),

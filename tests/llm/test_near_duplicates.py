@@ -6,7 +6,12 @@ import pytest
 import xxhash
 
 from cohortlake.llm.bits import as_hex, block_masks
-from cohortlake.llm.near_duplicates import NearDuplicates, drop_near_duplicates, group_near_duplicates, link_fingerprints
+from cohortlake.llm.near_duplicates import (
+    NearDuplicates,
+    drop_near_duplicates,
+    group_near_duplicates,
+    link_fingerprints,
+)
 from tests.llm.support import ODD_ROWS, Prose, documents, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 

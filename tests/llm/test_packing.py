@@ -44,7 +44,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(name):
 
 def test_documents_come_back_from_their_sequences(spark):
     prose, tokenizer = Prose(2), Tokenizer.from_str(definition())
-    rows = [*((key, prose.text(key)) for key in range(1, 90)), (90, "a" + " a" * 126), (91, "a" + " a" * 127), *ODD_ROWS]
+    rows = [*((key, prose.text(key)) for key in range(1, 90)), (90, " a" * 127), (91, " a" * 128), *ODD_ROWS]
     expected = []
     for key, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
