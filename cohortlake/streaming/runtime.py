@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 def arriving(spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files in a folder, or one such file, as a stream with a declared schema.
 
-    A backlog is worked off in several batches, so that a failure does not start it from the beginning.
+    A backlog is worked off in several batches, so that a failure does not start it from the beginning. A file is read
+    however old it is: by default Spark skips one that was modified a week before the newest, as a moved backlog is.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # A file stream takes a plain path for a folder; as a pattern, the same path may be either.
     parent, _, name = str(path).rstrip("/").rpartition("/")
     return reader.parquet(f"{parent or '.'}/{{{name}}}")

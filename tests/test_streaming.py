@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
+import os
 import random
+import time
 from datetime import datetime
 
 import pytest
@@ -39,7 +41,7 @@ def few_state_stores(settings):
 
 
 @pytest.mark.parametrize("stream", SOURCES, ids=lambda stream: stream.__name__)
-def test_shuffled_arrivals_and_a_replayed_batch_give_the_batch_result(spark, tmp_path, stream):
+def test_shuffled_and_back_dated_arrivals_and_a_replayed_batch_give_the_batch_result(spark, tmp_path, stream):
     tables, inbox, output = odd_exports(seed=11, orders=200), tmp_path / "inbox", tmp_path / "output"
     expected = expected_rows(write_exports(tmp_path / "whole", **tables), stream.__name__)
     write_rows(inbox / "customer_export.parquet", "customer_export", tables["customer_export"])
@@ -48,7 +50,9 @@ def test_shuffled_arrivals_and_a_replayed_batch_give_the_batch_result(spark, tmp
 
     for delivery in range(2):
         for table in SOURCES[stream]:
-            write_rows(inbox / f"{table}.parquet/{delivery}.parquet", table, tables[table][delivery::2])
+            path, modified = inbox / f"{table}.parquet/{delivery}.parquet", time.time() - delivery * 30 * 86_400
+            write_rows(path, table, tables[table][delivery::2])
+            os.utime(path, (modified, modified))
         stream(spark, str(inbox), output=output)
     # Without its commit record the last batch looks as if the stream had stopped just after writing it.
     for record in ("1", ".1.crc"):
