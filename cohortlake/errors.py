@@ -3,3 +3,11 @@
 
 class MissingInput(FileNotFoundError):
     """A table or column that a job cannot do without is not there; trying again will not help."""
+
+
+class HeldBack(RuntimeError):
+    """The loaded tables do not reconcile with what staging built, and so were not published."""
+
+
+class ReloadFailed(RuntimeError):
+    """A database table could not be reloaded, and still holds its earlier rows."""

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from pathlib import Path
 from typing import TypeVar
 
@@ -36,6 +36,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and reading an order's cells in one would be twice as slow.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Listing a table's few dozen monthly folders is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # No stream drops late rows, so state grows with the keys and has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -82,9 +84,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run independent steps at once, so that their Spark jobs share the cluster; raise the first failure."""
+    """Run independent steps at once, so that their Spark jobs share the cluster.
+
+    The first step that fails has the jobs of all the others cancelled, and its failure is raised.
+    """
+    tag = f"cohortlake-{uuid.uuid4().hex}"
+
+    def tagged(step: Callable[[], Result]) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
+        ended_first, running = wait(futures, return_when=FIRST_EXCEPTION)
+        # Again and again, because a step that was between two jobs goes on to start the next.
+        while running:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            running = wait(running, timeout=0.2).not_done
+    for future in ended_first:
+        future.result()
     return [future.result() for future in futures]
 
 
