@@ -8,7 +8,7 @@ from cohortlake.jobs.conform import Conformer
 from cohortlake.quality import baselines, conformed, raw
 from cohortlake.queries.inputs import exports_in, star_of
 from cohortlake.session import scratch_path, together
-from cohortlake.sources.exports import CUSTOMERS, PRIOR_CUSTOMERS, read_table
+from cohortlake.sources.exports import CUSTOMERS, PRIOR_CUSTOMERS, read_table, with_declared_names
 
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,8 @@ def order_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between two downloads of the customer list: columns, rows and cells."""
-    baseline, current = (read_table(spark, data_dir, name) for name in (PRIOR_CUSTOMERS, CUSTOMERS.name))
-    return baselines.compare_downloads(CUSTOMERS.name, baseline, current, "customer_id")
+    downloads = (with_declared_names(read_table(spark, data_dir, name)) for name in (PRIOR_CUSTOMERS, CUSTOMERS.name))
+    return baselines.compare_downloads(CUSTOMERS.name, *downloads, "customer_id")
 
 
 def sales_baseline_diff(spark: SparkSession, data_dir: str) -> DataFrame:

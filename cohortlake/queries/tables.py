@@ -15,6 +15,7 @@ from cohortlake.plans.tables import CALENDAR, CUSTOMER_QUALITY, CUSTOMERS, ITEMS
 from cohortlake.queries.inputs import exports_in, output_or_scratch, star_of
 from cohortlake.session import materialize
 from cohortlake.sources.downloads import newest_download
+from cohortlake.sources.exports import DOWNLOADS
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,8 @@ log = logging.getLogger(__name__)
 
 def latest_export_scan(spark: SparkSession, data_dir: str, required: bool = False) -> DataFrame:
     """The rows of the newest genuine order download; stray files never win. Fails without one if ``required``."""
-    return newest_download(exports_in(spark, data_dir).downloads, required=required)
+    newest = newest_download(exports_in(spark, data_dir).read_downloads(newest_only=True), required=required)
+    return newest.withColumns({name: newest[name].try_cast("bigint") for name in DOWNLOADS.integers})
 
 
 def build_calendar(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -98,6 +98,8 @@ class Rules:
     subscription_days: int = 30
     phone_placeholders: Sequence[str] = ("0", "00", "000000", "00000000")
     currency: str = "Dhs"
+    # Turn this off if no cell of the CSV exports holds a line break; a large file is then read by many tasks.
+    csv_line_breaks: bool = True
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> Rules:

@@ -1,16 +1,23 @@
-"""CSV that survives commas, quotes, backslashes, line breaks and outer white space."""
+"""CSV that survives commas, quotes, backslashes, line breaks of either kind and outer white space."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortlake.sources import files
+
+# Holds the text of a record that has more or fewer cells than the header, and is null for all others.
+MALFORMED = "_malformed"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -25,22 +32,32 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.withColumns(flags).write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read CSV files or folders with every cell as text, under the names in their header.
+def read_csv(spark: SparkSession, path: str | list[str], line_breaks: bool = True) -> DataFrame:
+    """Read CSV files or folders with every cell as text, under the names in their header, and ``MALFORMED``.
 
-    A file whose header differs from the others fails the read instead of shifting cells between columns.
+    If cells may hold ``line_breaks``, each file is read by one task; otherwise a large file is split among many. A
+    file whose header differs from the others fails the read instead of shifting cells between columns.
     """
     by_line = spark.read.options(**_DIALECT).csv(path)
-    return _read_cells(spark, path, by_line.columns, check_headers=len(by_line.inputFiles()) > 1)
+    return _read_cells(spark, path, [*by_line.columns, MALFORMED], len(by_line.inputFiles()) > 1, line_breaks)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote from a table of this schema."""
     casts = (f"cast({column.name} as {column.dataType.simpleString()}) as {column.name}" for column in schema)
-    return _read_cells(spark, path, schema.names, check_headers=True).selectExpr(*casts)
-
-
-def _read_cells(spark: SparkSession, path: str | list[str], names: Sequence[str], check_headers: bool) -> DataFrame:
-    """Cells may hold line breaks, so each file is read by one task."""
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-    return reader.options(**_DIALECT, multiLine=True, nullValue=_NULL_MARKER, enforceSchema=not check_headers).csv(path)
+    return _read_cells(spark, path, schema.names, check_headers=True, line_breaks=True).selectExpr(*casts)
+
+
+def _read_cells(
+    spark: SparkSession, path: str | list[str], names: Sequence[str], check_headers: bool, line_breaks: bool
+) -> DataFrame:
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names])).options(
+        **_DIALECT, nullValue=_NULL_MARKER, columnNameOfCorruptRecord=MALFORMED, enforceSchema=not check_headers
+    )
+    by_line = reader.csv(path)
+    if not line_breaks:
+        return by_line
+    # Spark rewrites the line breaks inside quotes unless it is told which kind ends a record.
+    headers = (files.first_line(spark, unquote(file)) for file in by_line.inputFiles())
+    line_ends = (header[len(header.rstrip("\r\n")) :] for header in headers)
+    return reader.csv(path, multiLine=True, lineSep=next(filter(None, line_ends), "\n"))

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import logging
 import re
+import threading
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.errors import MissingInput
+from cohortlake.operators.joins import lookup
+from cohortlake.operators.shaping import union_all
 from cohortlake.rules import DEFAULT_RULES, Rules
+from cohortlake.session import materialize
 from cohortlake.sources import files
-from cohortlake.sources.csv_files import read_csv
+from cohortlake.sources.csv_files import MALFORMED, read_csv
 from cohortlake.sources.downloads import genuine_files
 
 log = logging.getLogger(__name__)
@@ -108,13 +113,19 @@ _TILL_HEADERS = {
     "section": "section_name",
 }
 
+# Where a row lies: in which file, in which of its splits, and at what number of a count that runs through that split.
+_SPLIT = ("_file", "_split")
+_POSITION = (*_SPLIT, "_row")
+
 _BYTES_PER_SLICE = 400_000
 _SMALLEST_PARQUET_SPLIT = 4 << 20
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
     """A ``.parquet`` or ``.csv`` file or folder, with the columns it has."""
-    return spark.read.parquet(_literal(path)) if path.endswith(".parquet") else read_csv(spark, _literal(path))
+    if path.endswith(".parquet"):
+        return spark.read.parquet(_literal(path))
+    return read_csv(spark, _literal(path)).drop(MALFORMED)
 
 
 def _literal(path: str) -> str:
@@ -147,22 +158,58 @@ def save_rules(spark: SparkSession, folder: str, rules: Rules) -> None:
     files.write_json(spark, f"{folder}/{RULES_FILE}", asdict(rules))
 
 
-def with_declared_columns(rows: DataFrame, export: Export) -> DataFrame:
-    """The export's declared columns, matched by header. Absent optional ones are null; extra ones are dropped.
+def with_declared_names(rows: DataFrame) -> DataFrame:
+    """The same columns, with the till's own headers, such as ``Route #``, turned into the declared names."""
+    headers = [
+        header if header in (MALFORMED, *_POSITION) else re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_")
+        for header in rows.columns
+    ]
+    renamed = {header: name for header, name in _TILL_HEADERS.items() if name not in headers}
+    return rows.toDF(*(renamed.get(header, header) for header in headers))
+
 
-    A file without ``line_no`` gets the position of each row.
+def _read_export(spark: SparkSession, paths: list[str], export: Export, rules: Rules) -> DataFrame:
+    """The declared columns of files that share a header. Absent optional ones are null; extra ones are dropped.
+
+    Files without ``line_no`` give their ``_POSITION`` in its place. CSV is parsed once, into a scratch table that any
+    number of tasks can read; records that do not fit the header are counted there, and keep their text.
     """
-    headers = [re.sub(r"[^a-z0-9]+", "_", header.lower()).strip("_") for header in rows.columns]
-    renamed = {header: name for header, name in _TILL_HEADERS.items() if name not in headers}
-    names = [renamed.get(header, header) for header in headers]
+    literal, is_csv = list(map(_literal, paths)), not paths[0].endswith(".parquet")
+    rows = read_csv(spark, literal, rules.csv_line_breaks) if is_csv else spark.read.parquet(*literal)
+    names = with_declared_names(rows).columns
     if lacking := [name for name in export.required if name not in names]:
         raise MissingInput(f"{export.name} lacks the columns {', '.join(lacking)}")
-    absent = {
-        name: F.monotonically_increasing_id() if name == "line_no" else F.lit(None).cast("string")
-        for name in export.columns
-        if name not in names
+    made_up = {
+        "file_name": "url_decode(replace(_metadata.file_name, '+', '%2B'))",
+        "file_modified": "convert_timezone('UTC', _metadata.file_modification_time)",
+        "_file": "_metadata.file_path",
+        "_split": "_metadata.file_block_start" if is_csv else "0",
+        "_row": "monotonically_increasing_id()" if is_csv else "_metadata.row_index",
     }
-    return rows.toDF(*names).withColumns(absent).selectExpr(*export.columns)
+    cells = made_up | {name: f"`{header.replace('`', '``')}`" for header, name in zip(rows.columns, names)}
+    wanted = [*export.columns, *[MALFORMED] * is_csv]
+    if "line_no" in wanted and "line_no" not in names:
+        wanted = [*_POSITION, *(name for name in wanted if name != "line_no")]
+    rows = rows.selectExpr(*(f"{cells.get(name, 'string(null)')} as {name}" for name in wanted))
+    if is_csv:
+        rows = materialize(rows, export.name)
+        if malformed := rows.where(f"{MALFORMED} is not null").count():
+            copy = rows.inputFiles()[0].rpartition("/")[0]
+            message = "%s: %d records have more or fewer cells than the header; their text is under %s in %s"
+            log.warning(message, export.name, malformed, MALFORMED, copy)
+    return rows.drop(MALFORMED)
+
+
+def _with_line_numbers(rows: DataFrame, export: Export) -> DataFrame:
+    """The rows of ``_read_export``, numbered by file and then position if they have no numbers of their own."""
+    if "_row" not in rows.columns:
+        return rows
+    splits = [*(["file_modified"] if export is DOWNLOADS else []), *_SPLIT]
+    sizes = rows.groupBy(splits).agg(F.count("*").alias("size"), F.min("_row").alias("first"))
+    shift = F.sum("size").over(Window.orderBy(splits)) - F.col("size") - F.col("first") + 1
+    own = "line_no" if "line_no" in rows.columns else "null"
+    shifted = lookup(rows, sizes.select(*splits, shift.alias("_shift")), splits)
+    return shifted.withColumn("line_no", F.expr(f"coalesce({own}, _row + _shift)")).select(*export.columns)
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
@@ -187,45 +234,58 @@ class Exports:
         self.spark = spark
         self.folder = str(folder)
         self._stand_ins = stand_ins or {}
+        self._locks = {export: threading.Lock() for export in ALL_EXPORTS}
+        self._opened: dict[Export, DataFrame] = {}
 
     @cached_property
     def rules(self) -> Rules:
         return rules_in(self.spark, self.folder)
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
         return self.read(CUSTOMERS)
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         return self.read(ORDERS)
 
-    @cached_property
+    @property
     def invoices(self) -> DataFrame:
         return self.read(INVOICES)
 
-    @cached_property
+    @property
     def items(self) -> DataFrame:
         return self.read(ITEMS)
 
-    @cached_property
+    @property
     def legacy(self) -> DataFrame:
         return self.read(LEGACY_ORDERS)
 
     @cached_property
     def downloads(self) -> DataFrame:
-        """The rows of all order downloads with their file and line, from the gathered table or else the files."""
-        if path := locate(self.spark, self.folder, DOWNLOADS.name):
-            return spread(read_file(self.spark, path), path)
-        paths = genuine_files(self.spark, self.folder, ORDERS.download_subject)
+        return self.read_downloads()
+
+    def read_downloads(self, newest_only: bool = False) -> DataFrame:
+        """The rows of the order downloads with their file and line, from the gathered table or else the files.
+
+        Each file is matched by its own header. With ``newest_only``, no other file of a download folder is opened.
+        """
+        gathered = locate(self.spark, self.folder, DOWNLOADS.name)
+        paths = [gathered] if gathered else genuine_files(self.spark, self.folder, ORDERS.download_subject)
         if not paths:
             raise MissingInput(f"missing in {self.folder}: {DOWNLOADS.name}")
-        rows = read_csv(self.spark, list(map(_literal, paths))).selectExpr(
-            "*",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) as file_name",
-            "convert_timezone('UTC', _metadata.file_modification_time) as file_modified",
+        by_header = defaultdict(list)
+        for path in paths[-1:] if newest_only else paths:
+            by_header[gathered or files.first_line(self.spark, path)].append(path)
+        # Versions are ordered by these two, which as text would put line 9 after line 10.
+        types = {"line_no": "bigint", "file_modified": "timestamp_ntz"}
+        parts = (_read_export(self.spark, alike, DOWNLOADS, self.rules) for alike in by_header.values())
+        rows = union_all(
+            part.withColumns({name: part[name].try_cast(kind) for name, kind in types.items() if name in part.columns})
+            for part in parts
         )
-        return with_declared_columns(rows, DOWNLOADS)
+        rows = _with_line_numbers(rows, DOWNLOADS)
+        return spread(rows, gathered) if gathered else rows
 
     def path(self, export: Export) -> str | None:
         """Where the export lies, if anywhere."""
@@ -248,9 +308,15 @@ class Exports:
 
     def read(self, export: Export) -> DataFrame:
         """The export with its declared columns. Only the legacy archive may be missing, and is then empty."""
+        with self._locks[export]:
+            if export not in self._opened:
+                self._opened[export] = self._open(export)
+            return self._opened[export]
+
+    def _open(self, export: Export) -> DataFrame:
         path = self.path(export)
         if path is not None:
-            return spread(with_declared_columns(read_file(self.spark, path), export), path)
+            return spread(_with_line_numbers(_read_export(self.spark, [path], export, self.rules), export), path)
         if export is not LEGACY_ORDERS:
             raise MissingInput(f"missing in {self.folder}: {export.name}")
         log.warning("no %s in %s; going on without legacy orders", export.name, self.folder)

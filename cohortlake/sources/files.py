@@ -70,6 +70,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, compressed or not, with its line break."""
+    system, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    codec, stream = codecs.getCodec(location), system.open(location)
+    try:
+        start = bytes((codec.createInputStream(stream) if codec else stream).readNBytes(1 << 16))
+    finally:
+        stream.close()
+    return b"".join(start.splitlines(keepends=True)[:1]).decode(errors="replace")
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document to a new path."""
     write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
