@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +15,42 @@ SECRET_VARIABLE = "COHORTLAKE_CONTACTS_SECRET"
 
 CONTACTS = ("phone", "email")
 
+_SALT_BYTES = 16
+
 
 def configured_secret(spark: SparkSession) -> str | None:
     """The passphrase from the session's settings, else from the environment."""
     return spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
 
 
+def require_secret(secret: str | None) -> str:
+    """The passphrase, unless there is none."""
+    if not secret:
+        raise ValueError(f"no passphrase for contacts; set {SECRET_SETTING} or {SECRET_VARIABLE}")
+    return secret
+
+
 def encrypt_contacts(customers: DataFrame, secret: str) -> DataFrame:
-    """Replace each contact column by ``<name>_cipher``. AES-GCM's random nonce makes equal values look different."""
-    key = _key(customers.sparkSession, secret)
-    return customers.withColumns({f"{name}_cipher": F.aes_encrypt(name, key) for name in CONTACTS}).drop(*CONTACTS)
+    """Replace each contact column by ``<name>_cipher``. AES-GCM's random nonce makes equal values look different.
+
+    Every call derives its key with a new random salt, which leads each cipher, so no two tables share a key.
+    """
+    salt = secrets.token_bytes(_SALT_BYTES)
+    key = _key(customers.sparkSession, secret, salt)
+    ciphers = {f"{name}_cipher": F.concat(F.lit(salt), F.aes_encrypt(name, key)) for name in CONTACTS}
+    return customers.withColumns(ciphers).drop(*CONTACTS)
 
 
 def decrypt_contacts(stored: DataFrame, secret: str) -> DataFrame:
-    """Add the plain contact columns back. With a wrong passphrase they are null."""
-    key = _key(stored.sparkSession, secret)
-    return stored.withColumns({name: F.try_aes_decrypt(f"{name}_cipher", key).cast("string") for name in CONTACTS})
+    """Add the plain contacts back to what one ``encrypt_contacts`` gave. With a wrong passphrase they are null."""
+    ciphers = [f"{name}_cipher" for name in CONTACTS]
+    salted = stored.select(F.substring(F.coalesce(*ciphers), 1, _SALT_BYTES).alias("salt")).dropna().first()
+    key = _key(stored.sparkSession, secret, bytes(salted[0]) if salted else b"")
+    plain = (F.try_aes_decrypt(F.substr(cipher, F.lit(_SALT_BYTES + 1)), key).cast("string") for cipher in ciphers)
+    return stored.withColumns(dict(zip(CONTACTS, plain)))
 
 
-def _key(spark: SparkSession, secret: str) -> Column:
+def _key(spark: SparkSession, secret: str, salt: bytes) -> Column:
     """The 256-bit key as a one-row subquery: a literal would be printed in every plan and event log."""
-    if not secret:
-        raise ValueError(f"no passphrase for contacts; set {SECRET_SETTING} or {SECRET_VARIABLE}")
-    key = hashlib.pbkdf2_hmac("sha256", secret.encode(), b"cohortlake contacts", 200_000)
+    key = hashlib.pbkdf2_hmac("sha256", require_secret(secret).encode(), salt, 200_000)
     return spark.sql("values (:key)", args={"key": key}).scalar()

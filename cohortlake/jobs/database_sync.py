@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortlake.jobs.contacts import encrypt_contacts
+from cohortlake.jobs.contacts import encrypt_contacts, require_secret
 from cohortlake.jobs.warehouse import Staged
 from cohortlake.operators.shaping import shaped, union_all
 from cohortlake.plans import tables
@@ -37,10 +37,12 @@ _NAMES = {tables.CUSTOMERS: "customer_name", tables.ITEMS: "item_name"}
 
 
 def sync(staged: Staged, database: Database, secret: str, with_insights: bool = True) -> dict[Table, int]:
-    """Empty and refill every table whose staged files are there, and return the row counts.
+    """Refill every table whose staged files are there, each all or nothing, and return the row counts.
 
-    Phone numbers and email addresses are encrypted under ``secret`` before they leave Spark.
+    Phone numbers and email addresses are encrypted under ``secret`` before they leave Spark; without one, nothing
+    is touched.
     """
+    require_secret(secret)
     missing = set(staged.missing())
     for table in missing:
         log.warning("%s is not staged in %s; skipping it and what rests on it", table.name, staged.path)

@@ -1,7 +1,9 @@
-"""A SQL database reached over JDBC: typed tables that are emptied and refilled in parallel batches."""
+"""A SQL database reached over JDBC: typed tables that are refilled in parallel batches, all or nothing."""
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -10,9 +12,11 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
+from cohortlake.errors import ReloadFailed
 from cohortlake.session import is_local, scratch_path
 
 BATCH_ROWS = 2000
+WRITERS = 8
 
 # Column types that differ from Spark's names, in Derby and in PostgreSQL. Only Derby's keys have a length limit.
 _DERBY_TYPES = {"string": "clob", "key": "varchar(32672)", "binary": "blob", "double": "double precision"}
@@ -20,42 +24,78 @@ _POSTGRES_TYPES = _DERBY_TYPES | {"string": "text", "key": "text", "binary": "by
 
 
 class Database:
-    """The database at a JDBC ``url``, whose jar must be on the class path. ``properties`` may hold the credentials."""
+    """The database at a JDBC ``url``, whose jar must be on the class path.
+
+    ``properties`` may hold the credentials. A table is filled by ``writers`` tasks, each with a connection of its own.
+    """
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, max_connections: int = 8
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, writers: int | None = None
     ) -> None:
         self.spark = spark
         self._url = url
         self._properties = dict(properties or {})
-        self._max_connections = max_connections
+        self._writers = writers or WRITERS
+        self._defining = threading.Lock()
         self._types = _POSTGRES_TYPES if url.startswith("jdbc:postgresql:") else _DERBY_TYPES
 
     def reload(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> int:
-        """Replace a table's rows, creating it if need be and otherwise keeping its definition; return their number.
+        """Replace all of a table's rows or none, creating it if need be and otherwise keeping its definition.
 
-        Empty text and NaN are stored as null. A task that is lost just after committing is run again and inserts
-        twice, so the rows are counted afterwards and a mismatch is an error; reloading again repairs it.
+        Spark's tasks fill a table of their own. Once that is complete, one transaction puts its rows in the place of
+        the old ones. A task that is lost just after committing is run again and inserts twice, so the rows are counted
+        before that step. Empty text and NaN are stored as null. Returns the number of rows, or raises ``ReloadFailed``.
         """
-        with self._connection() as connection:
-            columns = [self._column(column, column.name in key) for column in rows.schema]
-            columns += [f"primary key ({', '.join(map(quoted, key))})"] if key else []
-            exists = self._has_table(connection, name)
-            statement = f"truncate table {name}" if exists else f"create table {name} ({', '.join(columns)})"
-            connection.createStatement().execute(statement)
-        blanks = {"string": "nullif({0}, '') as {0}", "double": "nanvl({0}, null) as {0}"}
-        cleaned = rows.selectExpr(*(blanks.get(kind, "{0}").format(column) for column, kind in rows.dtypes))
-        writer = cleaned.write.options(batchsize=BATCH_ROWS, numPartitions=self._max_connections)
-        writer.jdbc(self._url, name, "append", self._properties)
-        stored, sent = self.query(f"select count(*) as stored from {name}").first()[0], rows.count()
-        if stored != sent:
-            raise RuntimeError(f"{name} holds {stored} rows after {sent} were sent")
+        columns = [self._column(column, column.name in key) for column in rows.schema]
+        primary_key = [f"primary key ({', '.join(map(quoted, key))})"] if key else []
+        try:
+            with self._defining, self._connection() as connection:
+                if not self._has_table(connection, name):
+                    connection.createStatement().execute(f"create table {name} ({', '.join(columns + primary_key)})")
+            with self._incoming_table(name, columns) as incoming:
+                stored = self._fill(incoming, rows)
+                self._swap_in(name, incoming, rows.columns)
+        except Exception as failure:
+            raise ReloadFailed(f"{name} was not reloaded and keeps its earlier rows: {failure}") from failure
         return stored
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs itself."""
         return self.spark.read.format("jdbc").options(**self._properties, url=self._url, query=sql).load()
 
+    @contextmanager
+    def _incoming_table(self, name: str, columns: Sequence[str]) -> Iterator[str]:
+        incoming = f"{name}_incoming_{uuid.uuid4().hex[:8]}"
+        with self._defining, self._connection() as connection:
+            connection.createStatement().execute(f"create table {incoming} ({', '.join(columns)})")
+        try:
+            yield incoming
+        finally:
+            with self._defining, self._connection() as connection:
+                connection.createStatement().execute(f"drop table {incoming}")
+
+    def _fill(self, incoming: str, rows: DataFrame) -> int:
+        blanks = {"string": "nullif({0}, '') as {0}", "double": "nanvl({0}, null) as {0}"}
+        cleaned = rows.selectExpr(*(blanks.get(kind, "{0}").format(column) for column, kind in rows.dtypes))
+        # A shuffle, so that only the inserts are narrowed to the writers, and not the work that leads up to them.
+        writer = cleaned.repartition(self._writers).write.options(batchsize=BATCH_ROWS)
+        writer.jdbc(self._url, incoming, "append", self._properties)
+        stored, sent = self.query(f"select count(*) as stored from {incoming}").first()[0], rows.count()
+        if stored != sent:
+            raise RuntimeError(f"{stored} rows arrived of the {sent} that were sent")
+        return stored
+
+    def _swap_in(self, name: str, incoming: str, columns: Sequence[str]) -> None:
+        listed = ", ".join(map(quoted, columns))
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                connection.createStatement().execute(f"delete from {name}")
+                connection.createStatement().execute(f"insert into {name} ({listed}) select {listed} from {incoming}")
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _column(self, column: StructField, is_key: bool) -> str:
         kind = column.dataType.simpleString()
         sql_type = self._types.get("key" if is_key and kind == "string" else kind, kind)
@@ -81,7 +121,7 @@ class Database:
             connection.close()
 
 
-def embedded_database(spark: SparkSession) -> Database:
+def embedded_database(spark: SparkSession, writers: int | None = None) -> Database:
     """A new, throwaway Derby database in the scratch folder. It opens no port, and only this process can see it."""
     location = urlparse(scratch_path(spark, "database"))
     if not is_local(spark) or location.scheme not in ("", "file"):
@@ -90,7 +130,7 @@ def embedded_database(spark: SparkSession) -> Database:
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     system.setProperty("derby.system.durability", "test")
     # Derby appends to a table's last page, so more writers only queue up.
-    return Database(spark, f"jdbc:derby:{location.path};create=true", max_connections=3)
+    return Database(spark, f"jdbc:derby:{location.path};create=true", writers=writers or 3)
 
 
 def quoted(column: str) -> str:

@@ -1,6 +1,10 @@
 """Reading exports, and writing outputs that are replaced all at once. All cell contents are made up for the tests."""
 
+import csv
+import json
 import os
+import random
+import time
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,15 +12,17 @@ from pathlib import Path
 import pytest
 
 from cohortlake import session
-from cohortlake.errors import MissingInput
+from cohortlake.errors import MissingInput, ReloadFailed
 from cohortlake.plans.orders import newest_versions
 from cohortlake.quality.raw import cell_profile
+from cohortlake.queries.jobs import merge_order_downloads
+from cohortlake.queries.quality import customer_export_diff
 from cohortlake.queries.tables import latest_export_scan
 from cohortlake.sources.csv_files import write_csv
 from cohortlake.sources.database import embedded_database
 from cohortlake.sources.exports import ALL_EXPORTS, Exports
 from cohortlake.sources.versions import KeyedTable, VersionedFolder, read_current, replace_csv, replace_table
-from tests.support import assert_same_rows, frame, keyed, rows_of
+from tests.support import SCHEMAS, assert_same_rows, frame, keyed, rows_of
 
 
 def test_exports_survive_a_trip_through_csv_cell_for_cell(spark, odd_dir, tmp_path):
@@ -28,6 +34,71 @@ def test_exports_survive_a_trip_through_csv_cell_for_cell(spark, odd_dir, tmp_pa
     assert_same_rows(rows_of(cell_profile(copies)), rows_of(cell_profile(given)))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_cells_keep_their_line_breaks_and_control_characters(spark, tmp_path, line_end):
+    draw = random.Random(1)
+    names = ["a\r\nb", "a\rb", "a\nb", 'nul\0"quote', "\r\n", "ends\r"]
+    names += ["".join(draw.choices('\r\n",\\\0 a', k=draw.randint(1, 8))) for _ in range(500)]
+    with (tmp_path / "customer_export.csv").open("w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows([("Name", "Store ID", "Customer ID"), *((name, name, n) for n, name in enumerate(names))])
+    read = keyed(Exports(spark, tmp_path).customers, "customer_id", "customer_name", "store_id")
+    assert read == {str(n): (name, name) for n, name in enumerate(names)}
+
+
+def test_records_that_do_not_fit_the_header_are_counted_and_kept(spark, tmp_path, caplog):
+    (tmp_path / "customer_export.csv").write_text("Customer ID,Name,Store ID\n1,Bo,41207\n2,Lee, Ann,41207\n3\n")
+    assert Exports(spark, tmp_path).customers.count() == 3
+    assert "customer_export: 2 records have more or fewer cells" in caplog.text
+    kept = spark.read.parquet(caplog.records[-1].args[-1]).where("customer_id = '2'")
+    assert "2,Lee, Ann,41207" in kept.first()["_malformed"]
+
+
+def test_rows_are_numbered_by_file_name_and_position_also_when_a_file_is_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"})
+    (tmp_path / "rules.json").write_text(json.dumps({"csv_line_breaks": False}))
+    (tmp_path / "invoice_export.csv").mkdir()
+    for name, amounts in (("part-0", range(1, 4)), ("part-1", range(4, 3000))):
+        records = "".join(f"Ann,,{amount},\n" for amount in amounts)
+        (tmp_path / f"invoice_export.csv/{name}.csv").write_text(f"Customer,Reference,Amount,Payment Date\n{records}")
+    invoices = Exports(spark, tmp_path).invoices
+    assert len(invoices.inputFiles()) > 5, "each task that parses a split leaves a file"
+    assert keyed(invoices, "line_no", "amount") == {number: str(number) for number in range(1, 3000)}
+
+
+@pytest.mark.parametrize("query", [merge_order_downloads, latest_export_scan])
+def test_downloads_give_the_same_rows_from_csv_as_from_parquet(spark, odd_dir, tmp_path, query):
+    for table in SCHEMAS.keys() & {"order_export", "order_downloads"}:
+        write_csv(spark.read.parquet(f"{odd_dir}/{table}.parquet"), f"{tmp_path}/{table}.csv")
+    from_csv, from_parquet = query(spark, str(tmp_path)), query(spark, odd_dir)
+    assert from_csv.dtypes == from_parquet.dtypes
+    assert_same_rows(rows_of(from_csv), rows_of(from_parquet))
+
+
+def test_each_download_is_matched_by_its_own_header_and_the_scan_opens_only_the_newest(spark, tmp_path):
+    def download(age, content):
+        (tmp_path / f"CC-Orders-{age}.csv").write_text(content)
+        os.utime(tmp_path / f"CC-Orders-{age}.csv", (1e9 + age, 1e9 + age))
+
+    download(1, "Order ID,Total,Customer ID,Placed,Store ID\n" + "".join(f"1,{n},1,,41207\n" for n in range(1, 11)))
+    download(2, "Store ID,Placed,Customer ID,Total,Order ID,Notes\n41207,,1,20,2,x\n")
+    versions = keyed(newest_versions(Exports(spark, tmp_path).downloads), "order_id_std", "total_num", "line_no")
+    assert versions == {"M-00001": (10, 10), "M-00002": (20, 11)}
+    download(0, "Something,Else\n1,2\n")
+    assert rows_of(latest_export_scan(spark, str(tmp_path)), "order_id", "total") == [(2, "20")]
+
+
+def test_downloads_of_the_customer_list_are_compared_under_the_tills_headers(spark, tmp_path):
+    findings = []
+    for header in ("customer_id,customer_name", "Customer ID,Name"):
+        (tmp_path / header).mkdir()
+        (tmp_path / header / "customer_export_prior.csv").write_text(f"{header}\n1,Ann\n2,Bo\n")
+        (tmp_path / header / "customer_export.csv").write_text(f"{header}\n1,Anne\n")
+        findings.append(rows_of(customer_export_diff(spark, str(tmp_path / header))))
+    assert_same_rows(*findings)
+    assert any("customer_name" in finding for finding in findings[0])
+
+
 def test_csv_writes_plain_dates_flags_and_nulls(spark, tmp_path):
     rows = [(date(2025, 3, 9), True, Decimal("1.50"), None), (None, False, None, "")]
     back = replace_csv(frame(spark, "d date, f boolean, m decimal(12,2), t string", rows).coalesce(1), tmp_path)
@@ -107,8 +178,26 @@ def test_a_database_table_keeps_its_definition_and_long_text(spark):
     rows = frame(spark, "k string, t string, x double", [("a", "é" * 70_000, float("nan")), ("b", "", 2.0)])
     assert database.reload("notes", rows) == 2
     assert_same_rows(rows_of(database.query("select * from notes")), [("a", "é" * 70_000, None), ("b", None, 2.0)])
-    with pytest.raises(Exception, match="duplicate key"):
-        database.reload("notes", rows.union(rows).coalesce(1))
+
+
+def test_a_failed_reload_leaves_the_old_rows_and_nothing_else(spark):
+    database = embedded_database(spark, writers=2)
+    database.reload("notes", frame(spark, "k string", [("old",)]), key=["k"])
+    repeated_key = frame(spark, "k string", [("a",), ("a",)])
+    failing_task = spark.range(9).selectExpr("if(id = 8, raise_error('lost'), string(id)) as k")
+    for rows, cause in ((repeated_key, "duplicate key"), (failing_task, "lost")):
+        with pytest.raises(ReloadFailed, match=f"(?s)notes was not reloaded.*{cause}"):
+            database.reload("notes", rows)
+        assert rows_of(database.query("select * from notes")) == [("old",)]
+    assert rows_of(database.query("select tablename from sys.systables where tabletype = 'T'")) == [("NOTES",)]
+
+
+def test_a_failing_step_cancels_those_beside_it(spark):
+    def endless():
+        return spark.range(0, 10**15, numPartitions=1).selectExpr("bit_xor(xxhash64(id))").collect()
+
+    with pytest.raises(ZeroDivisionError):
+        session.together(spark, endless, lambda: time.sleep(1) or session.together(spark, endless), lambda: 1 / 0)
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
