@@ -14,11 +14,11 @@ from cohortlake.operators.shaping import shaped, zero_fill
 from cohortlake.plans.orders import CONFORMED_ORDERS, identified, newest_versions, typed_orders
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.session import materialize
-from cohortlake.sources.versions import KeyedTable
+from cohortlake.sources.versions import KeyedTable, among_values_of
 
 log = logging.getLogger(__name__)
 
-_STORED = f"{CONFORMED_ORDERS}, outcome string"
+_STORED = f"{CONFORMED_ORDERS}, outcome string, month date"
 _FIGURES = ("revenue", "collections", "customers")
 
 
@@ -31,25 +31,31 @@ class Merge:
 
 
 class OrderTable:
-    """The stored orders. ``outcome`` tells how a row got there: kept from the export, or updated or inserted since."""
+    """The stored orders, partitioned by the ``month`` in which they were earned.
+
+    ``outcome`` tells how a row got there: kept from the export, or updated or inserted since.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        self._table = KeyedTable(spark, folder, ["order_id_std"])
+        self._table = KeyedTable(spark, folder, ["order_id_std"], partition_by="month")
         self._rules = rules
 
     def start_from(self, order_export: DataFrame) -> None:
         """Replace the table by the orders of a full export that have an id."""
         orders = identified(typed_orders(order_export, rules=self._rules))
-        self._table.replace(shaped(orders.withColumn("outcome", F.lit("kept")), _STORED))
+        self._table.replace(_stored(orders.withColumn("outcome", F.lit("kept"))))
 
     def merge(self, downloads: DataFrame) -> Merge:
-        """Let the newest downloaded version of each order replace all its rows. Only the changes are written."""
+        """Let the newest downloaded version of each order replace all its rows. Only the changes are written.
+
+        An id does not tell its month, so the column of ids is scanned. Whole rows are read only in the months found.
+        """
         changes = materialize(newest_versions(downloads, self._rules), "changes")
         replaced = lookup(self.read(), changes.select("order_id_std"), "order_id_std", "left_semi")
-        replaced = materialize(replaced, "replaced")
+        replaced = materialize(replaced.where(among_values_of(replaced, "month")), "replaced")
         known = replaced.select("order_id_std", F.lit("updated").alias("outcome")).distinct()
         outcomes = changes.join(known, "order_id_std", "left").fillna({"outcome": "inserted"})
-        written = self._table.upsert(shaped(outcomes, _STORED))
+        written = self._table.upsert(_stored(outcomes))
 
         counts = outcomes.selectExpr("count_if(outcome = 'updated')", "count(*)", "coalesce(sum(versions), 0)")
         updated, orders, versions = counts.first()
@@ -72,7 +78,7 @@ class MonthlyFigures:
 
     def __init__(self, spark: SparkSession, folder: str, businesses: DataFrame) -> None:
         self._table = KeyedTable(spark, folder, ["month"])
-        self._businesses = businesses
+        self._businesses = materialize(businesses, "businesses")
 
     def rebuild(self, orders: DataFrame) -> None:
         """Compute every month."""
@@ -85,7 +91,7 @@ class MonthlyFigures:
         """
         before = self._table.read()
         touched = self._counted(merge.replaced.unionByName(merge.written)).select("month").distinct()
-        recounted = _totals(self._counted(orders).join(F.broadcast(touched), "month"))
+        recounted = _totals(self._counted(orders.where(among_values_of(touched, "month"))))
         self._table.upsert(zero_fill(touched, recounted))
 
         old, new = (
@@ -100,8 +106,11 @@ class MonthlyFigures:
 
     def _counted(self, orders: DataFrame) -> DataFrame:
         earned = orders.where("earned is not null and customer_id_std is not null")
-        consumers = lookup(earned, self._businesses, "customer_id_std", "left_anti")
-        return consumers.withColumn("month", month_start(F.col("earned").cast("date")))
+        return lookup(earned, self._businesses, "customer_id_std", "left_anti")
+
+
+def _stored(orders: DataFrame) -> DataFrame:
+    return shaped(orders.withColumn("month", month_start(F.col("earned").cast("date"))), _STORED)
 
 
 def _totals(counted: DataFrame) -> DataFrame:

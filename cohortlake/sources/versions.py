@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,11 +52,11 @@ class VersionedFolder:
         files.write_json(self.spark, f"{version}.json", {"committed_at": datetime.now(UTC).isoformat(), **details})
 
     @contextmanager
-    def replacing(self, kind: str = _FULL) -> Iterator[str]:
+    def replacing(self, kind: str = _FULL, **details: Any) -> Iterator[str]:
         """Yield the path of a new version, and commit it if the block succeeds."""
         version = self.begin(kind)
         yield version
-        self.commit(version)
+        self.commit(version, **details)
 
     def committed(self) -> list[str]:
         """The paths of all committed versions, oldest first."""
@@ -113,19 +113,40 @@ def replace_csv(rows: DataFrame, folder: str) -> DataFrame:
     return read_typed_csv(spark, version, rows.schema)
 
 
+def among_values_of(changes: DataFrame, partition: str) -> Column:
+    """A filter that keeps, and lets Spark open, only the partitions in which ``changes`` has rows.
+
+    The values are fetched, so the column must be one that the calendar or a number of buckets bounds.
+    """
+    column, kind = F.col(partition), changes.schema[partition].dataType
+    # As text, because a very old Python date does not survive the way back.
+    values = [value for (value,) in changes.select(column.cast("string")).distinct().collect()]
+    listed = column.isin([F.lit(value).cast(kind) for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
 class KeyedTable:
     """A Parquet table that takes upserts: the rows given for a key replace all earlier rows of that key.
 
     An upsert writes only its own rows, so it costs what changed and repeating it is harmless. Reading lays the
     change sets over the last full version; once ``max_change_sets`` have gathered they are folded into one, and
-    into the table itself when they have grown to a fair share of it.
+    into the table itself when they have grown to a fair share of it. With ``partition_by``, the table is laid out by
+    that column, so that a read which filters on it opens only those partitions and the recent changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], max_change_sets: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        max_change_sets: int = 16,
+        partition_by: str | None = None,
+    ) -> None:
         self.spark = spark
         self.keys = list(keys)
         self.versions = VersionedFolder(spark, folder)
         self._max_change_sets = max_change_sets
+        self._partition_by = partition_by
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -146,7 +167,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the result."""
         full, *change_sets = self.versions.live() or [self.versions.current()]
-        rows = self.spark.read.parquet(full)
+        rows = self._read(full)
         if not change_sets:
             return rows
         return replace_by_key(rows, self._newest(change_sets, rows.schema), self.keys)
@@ -157,18 +178,28 @@ class KeyedTable:
         if changed_bytes >= _REWRITE_SHARE * files.footprint(self.spark, full).size:
             self.replace(self.read())
         else:
-            self._write(self._newest(change_sets, self.spark.read.parquet(full).schema), _FOLDED)
+            self._write(self._newest(change_sets, self._read(full).schema), _FOLDED)
 
     def _newest(self, change_sets: Sequence[str], schema: StructType) -> DataFrame:
         """For each key, its rows in the last change set that has any."""
-        sets = [self.spark.read.schema(schema).parquet(path) for path in change_sets]
+        sets = [self.spark.read.schema(schema).parquet(path).select(schema.names) for path in change_sets]
         if len(sets) == 1:
             return sets[0]
         numbered = union_all(rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(sets))
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_set")))
         return numbered.withColumn("_recency", recency).where("_recency = 1").select(schema.names)
 
+    def _read(self, version: str) -> DataFrame:
+        """A partitioned version's files do not tell all its columns, or any if it is empty, so its record does."""
+        recorded = self.versions.record(version).get("schema")
+        if recorded is None:
+            return self.spark.read.parquet(version)
+        schema = StructType.fromJson(recorded)
+        return self.spark.read.schema(schema).parquet(version).select(schema.names)
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        with self.versions.replacing(kind) as version:
-            rows.sortWithinPartitions(*self.keys).write.parquet(version)
-        return self.spark.read.schema(rows.schema).parquet(version)
+        partitions = [self._partition_by] if self._partition_by and kind != _CHANGES else []
+        laid_out = rows.hint("rebalance", *partitions) if partitions else rows
+        with self.versions.replacing(kind, schema=rows.schema.jsonValue()) as version:
+            laid_out.sortWithinPartitions(*partitions, *self.keys).write.partitionBy(partitions).parquet(version)
+        return self.spark.read.schema(rows.schema).parquet(version).select(rows.columns)

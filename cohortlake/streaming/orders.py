@@ -12,7 +12,8 @@ from cohortlake.plans.customers import business_accounts
 from cohortlake.plans.items import typed_lines
 from cohortlake.plans.orders import identified, typed_orders
 from cohortlake.rules import DEFAULT_RULES, Rules
-from cohortlake.sources.versions import KeyedTable
+from cohortlake.session import materialize
+from cohortlake.sources.versions import KeyedTable, among_values_of
 from cohortlake.streaming.runtime import on_change
 
 # An order and its lines reconcile if their totals differ by no more than this.
@@ -28,18 +29,20 @@ class WeeklyMeasures:
     """Each store's orders, customers, revenue, collections and stops per ISO week, business accounts aside.
 
     A stream cannot count distinct values exactly, so its state is per customer and week. Each batch stores the
-    customer-weeks it changed and recounts only their weeks.
+    customer-weeks it changed and opens and recounts only their weeks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self._folder = folder
         self._rules = rules
-        self._customer_weeks = KeyedTable(spark, f"{folder}/customer_weeks", [*_STORE_WEEK, "customer_id_std"])
+        self._customer_weeks = KeyedTable(
+            spark, f"{folder}/customer_weeks", [*_STORE_WEEK, "customer_id_std"], partition_by="period_label"
+        )
         self._weeks = KeyedTable(spark, f"{folder}/weeks", _STORE_WEEK)
 
     def start(self, orders: DataFrame, customer_export: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw orders."""
-        businesses = business_accounts(customer_export)
+        businesses = materialize(business_accounts(customer_export), "businesses")
         totals = (
             identified(typed_orders(orders, rules=self._rules))
             .groupBy(F.expr("trunc(date(earned), 'week') as week"), "store_std", "customer_id_std")
@@ -54,10 +57,10 @@ class WeeklyMeasures:
 
     def _recount(self, changed: DataFrame, businesses: DataFrame) -> None:
         counted = changed.dropna(subset=["week", "customer_id_std"]).withColumn("period_label", week_label("week"))
-        touched = self._customer_weeks.upsert(counted).select("period_label").distinct().collect()
+        touched = among_values_of(self._customer_weeks.upsert(counted), "period_label")
         recounted = (
             self._customer_weeks.read()
-            .where(F.col("period_label").isin([week.period_label for week in touched]))
+            .where(touched)
             .join(businesses, "customer_id_std", "left_anti")
             .groupBy(_STORE_WEEK)
             .agg(F.count("*").alias("customers"), *(F.sum(name).alias(name) for name in _WEEKLY_SUMS))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.plans.customers import name_lookup
-from cohortlake.plans.invoices import fee_cover, subscription_periods, typed_invoices, with_payers
+from cohortlake.plans.invoices import fee_cover, subscription_periods, typed_invoices
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.session import materialize
-from cohortlake.sources.versions import KeyedTable
+from cohortlake.sources.versions import KeyedTable, among_values_of
 from cohortlake.streaming.runtime import on_change
 
 
@@ -21,13 +21,15 @@ class SubscriptionPeriods:
 
     The stream's state is each payer's cover per slot of the calendar, which is the same in whatever order fees come.
     Each batch merges the slots of the customers it touched and replaces all their periods, so that a late fee can
-    extend a period backward or join two.
+    extend a period backward or join two. The slots are stored in ``buckets`` by customer, and a batch opens only the
+    buckets of its own customers; the number must stay the same for the life of the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, buckets: int = 32) -> None:
         self._folder = folder
         self._rules = rules
-        self._cover = KeyedTable(spark, f"{folder}/cover", ["name_key", "slot"])
+        self._buckets = buckets
+        self._cover = KeyedTable(spark, f"{folder}/cover", ["name_key", "slot"], partition_by="bucket")
         self._periods = KeyedTable(spark, f"{folder}/periods", ["customer_id_std"])
 
     def start(self, invoices: DataFrame, customer_export: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -37,9 +39,11 @@ class SubscriptionPeriods:
         return on_change(cover, self._folder, lambda changed: self._merge(changed, names), every)
 
     def _merge(self, changed: DataFrame, names: DataFrame) -> None:
-        payers = names.join(self._cover.upsert(changed), "name_key", "left_semi")
-        their_names = names.join(payers, "customer_id_std", "left_semi")
-        self._periods.upsert(subscription_periods(with_payers(self._cover.read(), their_names)))
+        attributed = changed.join(names.select("name_key", "customer_id_std"), "name_key")
+        bucket = F.pmod(F.xxhash64("customer_id_std"), F.lit(self._buckets))
+        written = self._cover.upsert(attributed.withColumn("bucket", bucket))
+        touched = self._cover.read().where(among_values_of(written, "bucket"))
+        self._periods.upsert(subscription_periods(touched.join(written, "customer_id_std", "left_semi")))
 
     def read(self, as_of: date) -> DataFrame:
         """The periods, with whether each ``is_running`` at the start of the as-of day."""
