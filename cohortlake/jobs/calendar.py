@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.errors import MissingInput
-from cohortlake.plans.calendar import calendar, calendar_end
+from cohortlake.plans.calendar import FLAGGED_UNITS, calendar, calendar_end
 from cohortlake.sources.versions import read_current, replace_table
 
 log = logging.getLogger(__name__)
@@ -18,9 +18,12 @@ log = logging.getLogger(__name__)
 
 def staleness(spark: SparkSession, folder: str, as_of: date) -> str | None:
     """Why the calendar stored in ``folder`` will not do for ``as_of``, or ``None`` if it will."""
-    flags_today = f"bool_or(calendar_date = date'{as_of}' and is_current_month and is_current_week)"
+    flags_fit = (
+        f"bool_and(is_current_{unit} <=> (trunc(calendar_date, '{unit}') = trunc(date'{as_of}', '{unit}')))"
+        for unit in FLAGGED_UNITS
+    )
     try:
-        last_day, is_current = read_current(spark, folder).selectExpr("max(calendar_date)", flags_today).first()
+        last_day, *fitting = read_current(spark, folder).selectExpr("max(calendar_date)", *flags_fit).first()
     except MissingInput:
         return "it is missing"
     except (PySparkException, Py4JJavaError):
@@ -28,7 +31,8 @@ def staleness(spark: SparkSession, folder: str, as_of: date) -> str | None:
         return "it is unreadable"
     if last_day is None or last_day < calendar_end(as_of):
         return f"it ends on {last_day}, before {calendar_end(as_of)}"
-    return None if is_current else f"its current month or week does not hold {as_of}"
+    wrong = [unit for unit, fits in zip(FLAGGED_UNITS, fitting) if not fits]
+    return f"it flags the wrong {' and '.join(wrong)} as current for {as_of}" if wrong else None
 
 
 def refresh_calendar(spark: SparkSession, folder: str, as_of: date) -> DataFrame:

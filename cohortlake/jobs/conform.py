@@ -10,20 +10,22 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.dates import TOLERATED_LOSS_PCT
+from cohortlake.functions.dates import month_start
+from cohortlake.jobs.audit import control_figures, date_figures, warn_of_date_loss
 from cohortlake.jobs.profile import Profile, Tally
 from cohortlake.operators.shaping import shaped
 from cohortlake.plans.customer_quality import customer_months
-from cohortlake.plans.customers import business_accounts, customers, name_lookup
+from cohortlake.plans.customers import business_accounts, candidates, customers, name_lookup
 from cohortlake.plans.invoices import fee_cover, numbered_payments, subscription_periods, with_payment_ids
-from cohortlake.plans.items import items, typed_lines, with_business_flag
+from cohortlake.plans.items import items, line_days, typed_lines, with_business_flag
 from cohortlake.plans.orders import typed_orders
 from cohortlake.plans.sales import DROP_REASONS, covered_orders, ledger, sales, with_cover
-from cohortlake.plans.tables import CONFORMED, CUSTOMER_QUALITY, CUSTOMERS, ITEMS, SALES, Star, Table
-from cohortlake.rules import Rules
+from cohortlake.plans.tables import CUSTOMER_QUALITY, CUSTOMERS, ITEMS, LINE_DAYS, SALES, Star, Table
+from cohortlake.rules import CURRENT, LEGACY, ORDER, Rules
 from cohortlake.session import materialize, side_by_side, together
+from cohortlake.sources import exports as raw
 from cohortlake.sources import files
-from cohortlake.sources.exports import ORDER_TIMES, Exports
+from cohortlake.sources.exports import Exports
 
 log = logging.getLogger(__name__)
 
@@ -35,17 +37,17 @@ _WORRYING = (*(f"null {name}" for name in _ID_COLUMNS), "earned without cohort")
 
 def write_table(table: Table, exports: Exports, star: Star, path: str, profile: Profile) -> DataFrame:
     """Build one conformed table into a new Parquet folder and read it back; ``star`` has those it rests on."""
-    if table is CUSTOMER_QUALITY:
+    if table in (CUSTOMER_QUALITY, LINE_DAYS):
         # It can do nothing before both facts are there, and their time is not its own.
         side_by_side(star.spark, star.read, [SALES, ITEMS])
     with profile.phase(table.name) as figures:
         tally = Tally()
-        rows = _PLANS[table](exports, star, tally).sortWithinPartitions(*table.sort)
+        rows = _PLANS[table](exports, star, tally)
         null_ids = {f"null {name}": F.count_if(rows[name].isNull()) for name in _ID_COLUMNS if name in rows.columns}
-        tally.watch(rows, {"rows": F.count("*"), **null_ids}).write.parquet(path)
+        table.write(tally.watch(rows, {"rows": F.count("*"), **null_ids, **control_figures(table, star.rules)}), path)
         figures.update(tally.figures())
     _warn(table, figures)
-    return exports.spark.read.schema(table.schema).parquet(path)
+    return table.read(exports.spark, path)
 
 
 class Conformer:
@@ -60,7 +62,7 @@ class Conformer:
         self.profile = Profile("staging")
         self._exports = exports
         self._folder = folder
-        self._locks = {table: threading.Lock() for table in CONFORMED}
+        self._locks = {table: threading.Lock() for table in _PLANS}
         self._built: dict[Table, DataFrame] = {}
         self._failure: BaseException | None = None
 
@@ -91,7 +93,9 @@ def _customers(exports: Exports, star: Star, tally: Tally) -> DataFrame:
         "without name": F.expr("count_if(customer_name is null)"),
         "without cohort": F.expr("count_if(cohort_month is null)"),
     }
-    return tally.watch(customers(exports.customers, exports.legacy, star.rules), figures)
+    known = candidates(exports.customers, exports.legacy, star.rules)
+    dates = date_figures(raw.CUSTOMERS, f"source_system = '{CURRENT}'")
+    return tally.watch(customers(tally.watch(known, dates)), figures)
 
 
 def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
@@ -107,12 +111,13 @@ def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
 
     orders, (payments, periods), accounts = together(exports.spark, read_orders, read_invoices, lambda: star.customers)
     transactions = ledger(orders, with_payment_ids(payments, orders), accounts)
-    transactions = with_cover(transactions, covered_orders(orders, periods, accounts, rules), orders)
+    transactions = with_cover(transactions, covered_orders(orders, periods, accounts, rules))
+    transactions = _by_month(transactions.withColumn(SALES.month, month_start(F.col("earned").cast("date"))), SALES)
 
     intake = {f"dropped for {reason}": F.expr(f"count_if(outcome = '{reason}')") for reason in DROP_REASONS}
-    for time in ORDER_TIMES:
-        intake[f"{time} filled"] = F.expr(f"count_if({time}_filled)")
-        intake[f"{time} unreadable"] = F.expr(f"count_if({time}_filled and {time} is null)")
+    intake |= date_figures(raw.ORDERS, f"transaction_type = '{ORDER}' and source_system = '{CURRENT}'")
+    intake |= date_figures(raw.LEGACY_ORDERS, f"source_system = '{LEGACY}'")
+    intake |= date_figures(raw.INVOICES, f"transaction_type != '{ORDER}'")
     rows = sales(tally.watch(transactions, intake), rules)
 
     figures = _counts_by(rules, "transaction_type")
@@ -123,9 +128,10 @@ def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
 
 
 def _items(exports: Exports, star: Star, tally: Tally) -> DataFrame:
-    dropped = {"dropped for unknown_store": F.expr("count_if(store_std is null)")}
+    intake = date_figures(raw.ITEMS, placed="item_date")
+    intake["dropped for unknown_store"] = F.expr("count_if(store_std is null)")
     lines = with_business_flag(typed_lines(exports.items, star.rules), business_accounts(exports.customers))
-    rows = items(tally.watch(lines, dropped))
+    rows = items(tally.watch(_by_month(lines, ITEMS), intake))
     figures = _counts_by(star.rules, "item_category", "service_type") | {"business lines": F.count_if("is_business")}
     return tally.watch(rows, figures)
 
@@ -135,7 +141,17 @@ def _customer_quality(exports: Exports, star: Star, tally: Tally) -> DataFrame:
         "sales without lines": F.sum("sales_without_lines"),
         "revenue without items": F.expr("count_if(monthly_revenue > 0 and monthly_items = 0)"),
     }
-    return shaped(tally.watch(customer_months(star.sales, star.items, star.rules), figures), CUSTOMER_QUALITY.schema)
+    months = _by_month(customer_months(star.sales, star.items, star.rules), CUSTOMER_QUALITY)
+    return shaped(tally.watch(months, figures), CUSTOMER_QUALITY.schema)
+
+
+def _line_days(exports: Exports, star: Star, tally: Tally) -> DataFrame:
+    return line_days(star.items, star.sales)
+
+
+def _by_month(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows gathered for writing, a large month in many tasks. All watching comes after this, the last shuffle."""
+    return rows.hint("rebalance", table.month)
 
 
 _PLANS: dict[Table, Callable[[Exports, Star, Tally], DataFrame]] = {
@@ -143,6 +159,7 @@ _PLANS: dict[Table, Callable[[Exports, Star, Tally], DataFrame]] = {
     SALES: _sales,
     ITEMS: _items,
     CUSTOMER_QUALITY: _customer_quality,
+    LINE_DAYS: _line_days,
 }
 
 
@@ -156,7 +173,4 @@ def _warn(table: Table, figures: dict[str, Any]) -> None:
     for name in _WORRYING:
         if figures.get(name):
             log.warning("%s: %s in %d of %d rows", table.name, name, figures[name], figures["rows"])
-    for time in ORDER_TIMES:
-        filled, lost = figures.get(f"{time} filled", 0), figures.get(f"{time} unreadable", 0)
-        if 100 * lost > TOLERATED_LOSS_PCT * filled:
-            log.warning("%s: %d of %d cells of %s are unreadable", table.name, lost, filled, time)
+    warn_of_date_loss(figures)

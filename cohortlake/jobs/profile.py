@@ -22,7 +22,8 @@ PROFILE_FILE = "profile.json"
 class Tally:
     """Aggregates that Spark computes on the side while it runs a plan, so reporting costs no second pass.
 
-    They are for logs and profiles only: a stage that is run again after a failure may be counted twice.
+    Watched after the plan's last shuffle they are exact, since Spark counts each task of the final stage once. Before
+    it, a stage that is run again after a failure may be counted twice.
     """
 
     def __init__(self) -> None:
@@ -65,6 +66,10 @@ class Profile:
         self.phases.append({"phase": name, "seconds": seconds, **figures})
         log.info("%s: %s took %.1f s%s", self.job, name, seconds, "".join(f"; {k}: {v}" for k, v in figures.items()))
 
+    def figures(self) -> dict[str, Any]:
+        """The figures of all phases; of those that share a name, the last."""
+        return {name: value for phase in self.phases for name, value in phase.items()}
+
     def write(self, spark: SparkSession, folder: str) -> None:
         """Save the profile as JSON beside the tables of the run."""
         seconds = round(time.perf_counter() - self._started, 3)

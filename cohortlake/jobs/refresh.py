@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from cohortlake.errors import MissingInput
+from cohortlake.errors import HeldBack, MissingInput
 from cohortlake.jobs.contacts import configured_secret
 from cohortlake.jobs.database_sync import sync
 from cohortlake.jobs.digest import write_digest
@@ -43,9 +43,9 @@ class Refresh:
     def run(self, exports: Exports | None, with_loading: bool = True, publish: bool = True) -> Profile:
         """Run the steps and return their times.
 
-        Without ``exports`` the run restarts from the files staged last. Staging and loading are each tried twice,
-        and if they still fail the run ends there. The database and the digest only follow what has been published,
-        so their failure is just a warning.
+        Without ``exports`` the run restarts from the files staged last, as of the date they were staged for. Staging
+        and loading are each tried twice, and if they still fail, or the tables do not reconcile, the run ends there.
+        The database and the digest only follow what has been published, so their failure is just a warning.
         """
         profile = Profile("refresh")
         if exports is not None:
@@ -79,8 +79,8 @@ class Refresh:
             return self.staged().star
 
     def _write_digest(self) -> None:
-        star = self.published().star
-        write_digest(star, star.read(INSIGHTS), self.as_of, self._folder(DIGEST_FOLDER))
+        release = self.published()
+        write_digest(release.star, release.star.read(INSIGHTS), release.as_of, self._folder(DIGEST_FOLDER))
 
     def _folder(self, name: str) -> str:
         return f"{self.output}/{name}"
@@ -89,7 +89,7 @@ class Refresh:
 def _try_twice(step: Callable[[], object]) -> None:
     try:
         step()
-    except MissingInput:
+    except (MissingInput, HeldBack):
         raise
     except Exception:
         log.warning("the step failed; trying once more", exc_info=True)

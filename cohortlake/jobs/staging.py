@@ -10,24 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortlake.jobs.audit import control_figures, control_totals
 from cohortlake.jobs.conform import Conformer
-from cohortlake.jobs.profile import Profile
+from cohortlake.jobs.profile import Profile, Tally
 from cohortlake.operators.shaping import shaped, union_all
 from cohortlake.plans.calendar import calendar
 from cohortlake.plans.tables import CALENDAR, STAGED, Star, Table
 from cohortlake.quality.conformed import cross_table_integrity, table_totals
 from cohortlake.session import together
+from cohortlake.sources import files
 from cohortlake.sources.csv_files import read_typed_csv, write_csv
 from cohortlake.sources.exports import Exports, save_rules
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+# Beside the staged tables: their as-of date, and the totals that loading must find again.
+CONTROL_FILE = "control.json"
+
 
 def stage(exports: Exports, folder: str, as_of: date, with_csv: bool = True) -> str:
     """Replace the staged tables in ``folder`` and return the path that holds the new ones.
 
-    The first table that fails ends the job, and the tables staged before stay current.
+    The first table that fails ends the job and cancels the others, and the tables staged before stay current.
     """
     spark = exports.spark
     exports.require_all()
@@ -44,14 +49,17 @@ def stage(exports: Exports, folder: str, as_of: date, with_csv: bool = True) ->
         together(spark, *(partial(write, table) for table in STAGED), partial(_check_integrity, star, profile))
         profile.write(spark, version)
         save_rules(spark, version, exports.rules)
+        control = {"as_of": as_of, "totals": control_totals(profile.figures())}
+        files.write_json(spark, f"{version}/{CONTROL_FILE}", control)
     return version
 
 
 def _write_calendar(spark: SparkSession, version: str, as_of: date, profile: Profile) -> DataFrame:
     with profile.phase(CALENDAR.name) as figures:
-        days = calendar(spark, as_of)
-        days.write.parquet(f"{version}/{CALENDAR.name}.parquet")
-        figures["rows"] = days.count()
+        days, tally = calendar(spark, as_of), Tally()
+        counted = tally.watch(days, {"rows": F.count("*"), **control_figures(CALENDAR)})
+        CALENDAR.write(counted, f"{version}/{CALENDAR.name}.parquet")
+        figures.update(tally.figures())
     return days
 
 

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlake.errors import MissingInput
+from cohortlake.errors import HeldBack, MissingInput
 from cohortlake.functions.casts import strict_cast
+from cohortlake.jobs import audit
 from cohortlake.jobs.profile import Profile, Tally
-from cohortlake.operators.shaping import shaped
+from cohortlake.jobs.staging import CONTROL_FILE
+from cohortlake.plans.items import line_days
 from cohortlake.plans.sales import mark_legacy_paid, order_lookup
-from cohortlake.plans.tables import INSIGHTS, ORDER_LOOKUP, PUBLISHED, SALES, STAGED, Star, Table
+from cohortlake.plans.tables import INSIGHTS, LINE_DAYS, ORDER_LOOKUP, PUBLISHED, SALES, STAGED, Star, Table
 from cohortlake.quality.conformed import type_mismatches
 from cohortlake.reports.insights import insight_feed
 from cohortlake.rules import DEFAULT_RULES, Rules
 from cohortlake.session import side_by_side
-from cohortlake.sources.exports import locate, read_table, rules_in, save_rules
+from cohortlake.sources import files
+from cohortlake.sources.exports import locate, rules_in, save_rules
+from cohortlake.sources.stored import read_stored
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -29,14 +33,20 @@ _LOST = "lost in "
 
 
 class Staged:
-    """One run's staged files, seen as the seven tables that loading makes of them."""
+    """One run's staged files, seen as the seven tables that loading makes of them.
+
+    They keep the date as of which they were staged. ``as_of`` is only for files that come without a control record.
+    """
 
     def __init__(self, spark: SparkSession, path: str, as_of: date) -> None:
         self.spark = spark
         self.path = path
-        self.as_of = as_of
+        control = f"{path}/{CONTROL_FILE}"
+        record = files.read_json(spark, control) if files.exists(spark, control) else {}
+        self.as_of = date.fromisoformat(record["as_of"]) if record else as_of
+        self.control_totals = record.get("totals", {})
         self.star = Star(spark, cache(self.table), rules_in(spark, path))
-        self._files = cache(lambda table: read_table(spark, path, table.name))
+        self.as_stored = cache(lambda table: read_stored(spark, path, table))
 
     def missing(self) -> list[Table]:
         """The tables that are there neither as Parquet nor as CSV."""
@@ -48,7 +58,9 @@ class Staged:
             return order_lookup(self.star.sales)
         if table is INSIGHTS:
             return insight_feed(self.star, self.as_of)
-        rows = enforce(self._files(table), table, self.star.rules, tally)
+        if table is LINE_DAYS:
+            return line_days(self.star.items, self.star.sales)
+        rows = enforce(self.as_stored(table), table, self.star.rules, tally)
         return mark_legacy_paid(rows) if table is SALES else rows
 
 
@@ -80,38 +92,70 @@ class Release:
         self.star = Star(spark, cache(self._read), rules_in(spark, self.path))
 
     def _read(self, table: Table) -> DataFrame:
-        return shaped(self.spark.read.schema(table.schema).parquet(f"{self.path}/{table.name}.parquet"), table.schema)
+        if table is LINE_DAYS:
+            return line_days(self.star.items, self.star.sales)
+        return table.read(self.spark, f"{self.path}/{table.name}.parquet")
 
 
-def load(staged: Staged, folder: str, publish: bool = True) -> str:
-    """Write the seven tables into a new version of the warehouse ``folder``, publish it, and return its path.
+def load(staged: Staged, folder: str, publish: bool = True, attempt: str | None = None) -> str:
+    """Write the seven tables into a new version of the warehouse ``folder``, audit and publish it; return its path.
 
-    Readers see the earlier tables until the very last step, and go on seeing them if the load fails or if
-    ``publish`` is off. The facts are partitioned by month, so that reports on recent periods read only those.
+    Readers see the earlier tables until the very last step, and go on seeing them if the load fails, if ``publish`` is
+    off, or if the tables differ from the control totals of staging and are ``HeldBack``. The audit is stored in any
+    case, under the name ``attempt``. Staging has already laid the facts out by month, so they are not shuffled.
     """
     if missing := staged.missing():
         raise MissingInput(f"missing in {staged.path}: {', '.join(table.name for table in missing)}")
     versions, profile = VersionedFolder(staged.spark, folder), Profile("loading")
     version = versions.begin()
-
-    def write(table: Table) -> None:
-        with profile.phase(table.name) as figures:
-            tally = Tally()
-            rows = staged.table(table, tally)
-            partitions = [table.month] if table.month else []
-            if partitions:
-                rows = rows.hint("rebalance", *partitions).sortWithinPartitions(*table.sort)
-            totals = {"rows": F.count("*")} | ({"amount": F.sum(table.amount)} if table.amount else {})
-            tally.watch(rows, totals).write.partitionBy(partitions).parquet(f"{version}/{table.name}.parquet")
-            figures.update({name: value for name, value in tally.figures().items() if value or name in totals})
-        for name in figures.keys() - totals.keys():
-            column = name.removeprefix(_LOST)
-            log.warning("%s.%s: %d cells do not fit and are now null", table.name, column, figures[name])
-
-    side_by_side(staged.spark, write, PUBLISHED)
+    side_by_side(staged.spark, lambda table: _write(staged, table, version, profile), PUBLISHED)
     profile.write(staged.spark, version)
     save_rules(staged.spark, version, staged.star.rules)
+    _audit(staged, version, profile.figures(), publish, attempt)
     if publish:
         versions.commit(version, as_of=staged.as_of, staged=staged.path)
     log.info("%s %s", "published" if publish else "wrote but did not publish", version)
     return version
+
+
+def _write(staged: Staged, table: Table, version: str, profile: Profile) -> None:
+    totals = {"rows": F.count("*"), **audit.control_figures(table, staged.star.rules)}
+    totals |= {"amount": F.sum(table.amount)} if table.amount else {}
+    if table is SALES:
+        totals |= {"first_earned": F.min(table.day).cast("string"), "last_earned": F.max(table.day).cast("string")}
+    with profile.phase(table.name) as figures:
+        tally = Tally()
+        table.write(tally.watch(staged.table(table, tally), totals), f"{version}/{table.name}.parquet")
+        figures.update({name: value for name, value in tally.figures().items() if value or name in totals})
+    for name in figures.keys() - totals.keys():
+        log.warning("%s.%s: %d cells do not fit and are now null", table.name, name.removeprefix(_LOST), figures[name])
+
+
+def _audit(staged: Staged, version: str, loaded: audit.Figures, publish: bool, attempt: str | None) -> None:
+    if not staged.control_totals:
+        log.warning("%s has no control totals, so nothing is reconciled", staged.path)
+    checks = audit.reconcile(staged.control_totals, loaded)
+    failed = [f"{check['check_name']} of {check['subject']}" for check in checks if not check["passed"]]
+    earned = {end: loaded[end] or None for end in ("first_earned", "last_earned")}
+    log.info("sales were earned from %s to %s", *earned.values())
+    typed = [table for table in STAGED if locate(staged.spark, staged.path, table.name).endswith(".parquet")]
+    wrong_types = {
+        f"{table.name}.{column}": found
+        for table in typed
+        for column, found in type_mismatches(staged.as_stored(table), table).items()
+    }
+    if wrong_types:
+        log.warning("columns that were staged with the wrong type: %s", wrong_types)
+    audit.store_audit(
+        staged.spark,
+        version,
+        attempt=attempt or version.rpartition("/")[2],
+        published=publish and not failed,
+        staged=staged.path,
+        as_of=staged.as_of,
+        **earned,
+        wrong_types=wrong_types,
+        checks=[*audit.date_checks(staged.control_totals), *checks],
+    )
+    if failed:
+        raise HeldBack(f"{version} is not published; it differs from what was staged in: {', '.join(failed)}")

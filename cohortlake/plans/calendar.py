@@ -15,6 +15,9 @@ from cohortlake.plans.tables import CALENDAR, ITEMS, SALES
 CALENDAR_START = date(2023, 1, 1)
 MONTHS_AHEAD = 3
 
+# The calendar flags the days of the one such period that holds the as-of date.
+FLAGGED_UNITS = ("month", "quarter", "year", "week")
+
 MONTHLY = "monthly"
 WEEKLY = "weekly"
 
@@ -82,6 +85,8 @@ class Periods:
 
     def only(self, grain: str) -> Periods:
         """The periods of one grain."""
+        if grain not in self.grains:
+            raise ValueError(f"this report is {grain}, and the selected periods are not")
         return replace(self, grains=(grain,))
 
     def since(self, day: date) -> Periods:
@@ -132,10 +137,7 @@ def calendar(
     days = spark.range(0, length, numPartitions=1).selectExpr(f"date_add(date'{start}', int(id)) as calendar_date")
     day, today = F.col("calendar_date"), F.lit(as_of)
     day_of_week = F.weekday(day) + 1
-    current = {
-        f"is_current_{unit}": F.trunc(day, unit) == F.trunc(today, unit)
-        for unit in ("month", "quarter", "year", "week")
-    }
+    current = {f"is_current_{unit}": F.trunc(day, unit) == F.trunc(today, unit) for unit in FLAGGED_UNITS}
     attributes = {
         "year_no": F.year(day),
         "quarter_no": F.quarter(day),

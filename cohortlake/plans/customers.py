@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlake.functions.dates import month_start, parse_time
+from cohortlake.functions.dates import is_filled, month_start, parse_time
 from cohortlake.functions.identifiers import LEGACY_PREFIX, customer_id_std, store_std
 from cohortlake.functions.numbers import whole_number
 from cohortlake.functions.text import clean_email, clean_name, clean_phone, has_text, name_key
@@ -14,23 +14,30 @@ from cohortlake.plans.tables import CUSTOMERS
 from cohortlake.rules import CURRENT, DEFAULT_RULES, LEGACY, Rules
 
 
-def customers(customer_export: DataFrame, legacy_archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per customer of either till. Where both know an id, the current customer list wins."""
-    known = union_all([_listed_customers(customer_export, rules), _legacy_customers(legacy_archive, rules)])
+def candidates(customer_export: DataFrame, legacy_archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The customers of both tills, each with its ``place`` among those of its id; the current list comes first."""
+    known = union_all([listed_customers(customer_export, rules), _legacy_customers(legacy_archive, rules)])
     precedence = Window.partitionBy("customer_id_std").orderBy(F.col("source_system") == LEGACY, "customer_id_raw")
     # Counting ids rather than rows also leaves out the rows that have none.
     place = F.count("customer_id_std").over(precedence.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    winners = known.withColumn("_place", place).where("_place = 1")
+    return known.withColumn("place", place)
+
+
+def customers(candidate_rows: DataFrame) -> DataFrame:
+    """One row per customer of either till: the first of the ``candidates`` for each id."""
+    winners = candidate_rows.where("place = 1")
     return shaped(winners.withColumn("cohort_month", month_start("signed_up_date")), CUSTOMERS.schema)
 
 
-def _listed_customers(export: DataFrame, rules: Rules) -> DataFrame:
+def listed_customers(export: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every row of a download of the customer list, with its cells read."""
     columns = {
         "customer_id_std": customer_id_std(export.customer_id),
         "customer_id_raw": export.customer_id.try_cast("bigint"),
         "customer_name": clean_name(export.customer_name),
         "store_std": store_std(export.store_id, rules=rules),
         "signed_up_date": parse_time(export.signed_up_date).cast("date"),
+        "signed_up_date_filled": is_filled(export.signed_up_date),
         "route_no": whole_number(export.route_no),
         "is_business": has_text(export.business_id),
         "source_system": F.lit(CURRENT),

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.classify import item_category, service_type
-from cohortlake.functions.dates import month_start, parse_time
+from cohortlake.functions.dates import is_filled, month_start, parse_time
 from cohortlake.functions.identifiers import customer_id_std, order_id_std, store_std
 from cohortlake.functions.numbers import money, whole_number
-from cohortlake.operators.joins import flag_members
+from cohortlake.operators.joins import flag_members, lookup
 from cohortlake.operators.shaping import named, shaped
-from cohortlake.plans.tables import ITEMS
+from cohortlake.plans.tables import ITEMS, LINE_DAYS
 from cohortlake.rules import CURRENT, DEFAULT_RULES, Rules
 
 
@@ -22,6 +22,7 @@ def typed_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "store_std": store_std(lines.store_id, rules=rules),
         "customer_id_std": customer_id_std(lines.customer_id),
         "item_date": parse_time(lines.placed).cast("date"),
+        "placed_filled": is_filled(lines.placed),
         "quantity": whole_number(lines.quantity),
         "total": money(lines.total),
         "express": whole_number(lines.express) != 0,
@@ -45,6 +46,23 @@ def items(flagged: DataFrame) -> DataFrame:
     return shaped(flagged.where("store_std is not null"), ITEMS.schema)
 
 
+def line_days(item_rows: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each day's quantity by what its lines take from the sales of their order: the cover, and the customer's ages.
+
+    This is the one join of lines to sales that the period reports need, and its result is as small as the calendar. A
+    line without a sale is not covered, and its age is unknown.
+    """
+    orders = sales.groupBy("order_id_std").agg(
+        F.expr("bool_or(is_subscription_service) as is_subscription_service"),
+        F.expr("sort_array(collect_set(months_since_cohort)) as cohort_ages"),
+        F.expr("bool_or(months_since_cohort is null) as has_unknown_age"),
+    )
+    without_sale = {"is_subscription_service": False, "has_unknown_age": True}
+    lines = lookup(item_rows, orders, "order_id_std").fillna(without_sale)
+    days = lines.groupBy("item_date", "item_cohort_month", *orders.columns[1:])
+    return shaped(days.agg(F.sum("quantity").alias("quantity")), LINE_DAYS.schema)
+
+
 def product_classes(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each distinct product and section in the raw lines, with the category and service that the rules give it."""
     products = (

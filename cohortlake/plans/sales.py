@@ -50,7 +50,7 @@ def covered_orders(
     return covered.select("order_id_std")
 
 
-def with_cover(ledger_rows: DataFrame, covered: DataFrame, orders: DataFrame) -> DataFrame:
+def with_cover(ledger_rows: DataFrame, covered: DataFrame) -> DataFrame:
     """Add ``is_subscription_service``. Cover belongs to the order id, so all rows that share an id share the flag."""
     return flag_members(ledger_rows, covered, "order_id_std", "is_subscription_service")
 

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlake.operators.shaping import shaped
 from cohortlake.rules import DEFAULT_RULES, Rules
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's definition. ``amount`` and ``day`` name the columns by which copies of it are reconciled."""
+    """A table's definition. It is partitioned by ``month``; copies of it are reconciled by ``day`` and ``amount``."""
 
     name: str
     schema: str
@@ -22,6 +23,14 @@ class Table:
     day: str | None = None
     amount: str | None = None
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write the rows to a new Parquet folder in the table's layout, from the tasks that hold them now."""
+        rows.sortWithinPartitions(*self.sort).write.partitionBy([self.month] if self.month else []).parquet(path)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows that ``write`` put there."""
+        return shaped(spark.read.schema(self.schema).parquet(path), self.schema)
+
 
 CUSTOMERS = Table(
     "customers",
@@ -61,6 +70,7 @@ CUSTOMER_QUALITY = Table(
     is_multi_service boolean""",
     sort=("order_cohort_month", "customer_id_std"),
     key=("customer_id_std", "order_cohort_month"),
+    month="order_cohort_month",
     day="order_cohort_month",
     amount="monthly_revenue",
 )
@@ -88,6 +98,12 @@ INSIGHTS = Table(
     sort=("grain", "feed_position"),
     key=("period_label", "rule_id"),
 )
+LINE_DAYS = Table(
+    "line_days",
+    """item_date date, item_cohort_month date, is_subscription_service boolean, cohort_ages array<int>,
+    has_unknown_age boolean, quantity bigint""",
+    sort=("item_date",),
+)
 
 CONFORMED = (CUSTOMERS, SALES, ITEMS, CUSTOMER_QUALITY)
 STAGED = (CALENDAR, *CONFORMED)
@@ -118,6 +134,10 @@ class Star:
     def customer_quality(self) -> DataFrame:
         return self.read(CUSTOMER_QUALITY)
 
+    @property
+    def line_days(self) -> DataFrame:
+        return self.read(LINE_DAYS)
+
     def register_views(self, tables: Sequence[Table] = CONFORMED) -> None:
         """Make tables available to ``spark.sql`` under their names."""
         for table in tables:

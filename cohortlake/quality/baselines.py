@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.operators.diff import ColumnChanges, column_changes, keyed_findings, surplus_rows
+from cohortlake.plans.tables import Table
 from cohortlake.session import materialize
-from cohortlake.sources.exports import locate, read_table
+from cohortlake.sources.exports import locate
+from cohortlake.sources.stored import read_stored
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +49,12 @@ def verify(
     return outcome
 
 
-def verify_stored(spark: SparkSession, name: str, baseline_folder: str, current_folder: str) -> Verification | None:
-    """``verify`` the table ``name`` in two folders. Without a baseline it is skipped; else it must be in both."""
-    if locate(spark, baseline_folder, name) is None:
-        log.info("SKIP %s: no baseline in %s", name, baseline_folder)
+def verify_stored(spark: SparkSession, table: Table, baseline_folder: str, current_folder: str) -> Verification | None:
+    """``verify`` a table in two folders. Without a baseline it is skipped; else it must be in both."""
+    if locate(spark, baseline_folder, table.name) is None:
+        log.info("SKIP %s: no baseline in %s", table.name, baseline_folder)
         return None
-    return verify(name, read_table(spark, baseline_folder, name), read_table(spark, current_folder, name))
+    return verify(table.name, read_stored(spark, baseline_folder, table), read_stored(spark, current_folder, table))
 
 
 def compare_downloads(name: str, baseline: DataFrame, current: DataFrame, key: str) -> DataFrame:

@@ -6,18 +6,23 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlake.cli import main
-from cohortlake.errors import MissingInput
-from cohortlake.jobs import contacts, refresh
+from cohortlake.errors import HeldBack, MissingInput
+from cohortlake.jobs import contacts, refresh, warehouse
+from cohortlake.jobs.audit import read_audits
+from cohortlake.jobs.conform import Conformer
 from cohortlake.jobs.database_sync import sync
 from cohortlake.jobs.refresh import Refresh
 from cohortlake.jobs.warehouse import Release, Staged, load
-from cohortlake.plans.tables import CALENDAR, CUSTOMERS, ORDER_LOOKUP, PUBLISHED, SALES, STAGED
+from cohortlake.plans.tables import CALENDAR, CUSTOMERS, ITEMS, ORDER_LOOKUP, PUBLISHED, SALES, STAGED
 from cohortlake.queries import jobs, periods
 from cohortlake.queries.inputs import AS_OF, exports_in
+from cohortlake.session import side_by_side
 from cohortlake.sources.database import embedded_database
-from tests.support import assert_same_rows, expected_rows, rows_of
+from cohortlake.sources.exports import ALL_EXPORTS
+from tests.support import assert_same_rows, customer, expected_rows, fee, line, order, rows_of, write_exports
 
 # Made up for the tests.
 SECRET = "not a real passphrase"
@@ -78,7 +83,7 @@ def test_csv_loads_the_same_rows_as_parquet(refreshed, tmp_path):
 
 
 def test_cells_that_fit_neither_type_nor_domain_are_nulled_and_reported(spark, refreshed, tmp_path, caplog):
-    staged = copy_of_staged(refreshed, tmp_path / "staged", "customers.*")
+    staged = copy_of_staged(refreshed, tmp_path / "staged", "customers.*", "control.json")
     header = ",".join(refreshed.published().star.customers.columns)
     # A deliberately corrupted row, made up for the test.
     (tmp_path / "staged/customers.csv").write_text(f"{header}\nCC-0001,1,Ann,harbor,2026-02,,1.5,maybe,Legacy,,\n")
@@ -169,3 +174,61 @@ def test_queries_can_be_listed_and_run_from_the_command_line(refreshed, tmp_path
     assert next(tmp_path.glob("out/*.csv")).read_text().startswith("age_bucket,order_count,amount\n")
     with pytest.raises(SystemExit):
         main(["query", "aging_buckets", "--input", refreshed.output, "--week", "2026-W01"])
+
+
+def test_the_audit_counts_the_dates_of_every_export_and_reconciles(spark, refreshed, odd_dir):
+    audit = read_audits(spark, f"{refreshed.output}/warehouse")
+    dates = [
+        (f"{column.table_name}.{column.column_name}", column.filled, column.filled - column.lost, not column.warn)
+        for column in expected_rows(odd_dir, "date_parse_loss")
+    ]
+    is_about_dates = audit.check_name == "readable_dates"
+    assert_same_rows(rows_of(audit.where(is_about_dates), "subject", "expected", "observed", "passed"), dates)
+    assert rows_of(audit.where(~is_about_dates), "passed", "published") == [(True, True)] * 9
+
+
+@pytest.mark.parametrize("half", [0, 1])
+def test_each_spoilt_date_column_is_named_and_no_other(spark, tmp_path, caplog, half):
+    day = "2025-03-09"
+    tables = {
+        "customer_export": [customer(1, "Ann", signed_up_date=day)],
+        "order_export": [order(number, 1, day, payment_date=day) for number in range(100)],
+        "invoice_export": [fee("Ann", day)],
+        "item_export": [line(1, 1, day, store_id="0")],
+        "legacy_archive": [order("1", "1", day)],
+    }
+    spoilt = [(export.name, column) for export in ALL_EXPORTS for column in export.times][half::2]
+    for table, column in spoilt:
+        # Deliberately unreadable, made up for the test.
+        tables[table] = [row | {column: "9/3/25"} for row in tables[table]]
+    star = Conformer(exports_in(spark, write_exports(tmp_path / "in", **tables)), f"{tmp_path}/out").star
+    side_by_side(spark, star.read, [SALES, ITEMS])
+    warned = {record.message.split(":")[0] for record in caplog.records if "unreadable" in record.message}
+    assert warned == {f"{table}.{column}" for table, column in spoilt}
+
+
+def test_tables_that_differ_from_the_control_totals_are_held_back(spark, refreshed, tmp_path):
+    staged = copy_of_staged(refreshed, tmp_path / "staged", "item_cohort_month=2025-*")
+    with pytest.raises(HeldBack, match="rows of items, pieces of items"):
+        load(staged, f"{tmp_path}/warehouse", attempt="short")
+    with pytest.raises(MissingInput):
+        Release(spark, tmp_path / "warehouse")
+    assert set(rows_of(read_audits(spark, f"{tmp_path}/warehouse"), "attempt", "published")) == {("short", False)}
+
+
+def test_a_write_that_throws_changes_nothing_and_the_restart_keeps_the_staged_date(refreshed, tmp_path, monkeypatch):
+    shutil.copytree(refreshed.output, tmp_path / "out")
+    later = Refresh(refreshed.spark, f"{tmp_path}/out", date(2026, 3, 2))
+    before = later.published().path
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk gone"):
+        failing = F.expr("if(year(earned_date) = 2026, raise_error('disk gone'), paid)")
+        patch.setattr(warehouse, "mark_legacy_paid", lambda sales: sales.withColumn("paid", failing))
+        later.run(exports=None)
+    assert later.published().path == before
+    later.run(exports=None)
+    assert later.published().path != before and later.published().as_of == AS_OF
+
+
+def test_a_sync_without_a_passphrase_touches_no_table(refreshed):
+    with pytest.raises(ValueError, match="no passphrase"):
+        sync(refreshed.staged(), database=None, secret=None)
