@@ -1,4 +1,8 @@
-"""Entry points for customer analytics: cohorts, segments, concentration and lifetime value."""
+"""Entry points for customer analytics: cohorts, segments, concentration and lifetime value.
+
+Given a ``period`` such as ``2025-11``, a monthly report computes only the six months with sales up to it, and a ranking
+of customers only that month. Its figures are those of the full report.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +11,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.plans.calendar import Periods, shift_label
-from cohortlake.queries.inputs import AS_OF, MONTH, star_of
+from cohortlake.queries.inputs import AS_OF, MONTH, shown, star_of
 from cohortlake.reports import cohorts, concentration, estimates, rfm
 
 
-def new_vs_existing(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def new_vs_existing(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """Each month's customers, items and revenue, split between new and existing customers."""
-    return cohorts.new_vs_existing(star_of(spark, data_dir), Periods(as_of))
+    return cohorts.new_vs_existing(*shown(spark, data_dir, as_of, period))
 
 
-def cohort_age_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def cohort_age_measures(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None
+) -> DataFrame:
     """Each month's customers, items and revenue from cohorts that are zero to three months old."""
-    return cohorts.cohort_age_measures(star_of(spark, data_dir), Periods(as_of))
+    return cohorts.cohort_age_measures(*shown(spark, data_dir, as_of, period))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -31,9 +37,9 @@ def retention_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention_heatmap(star_of(spark, data_dir))
 
 
-def reactivations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def reactivations(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """The customers who came back each month after three or more months away."""
-    return cohorts.reactivations(star_of(spark, data_dir), Periods(as_of))
+    return cohorts.reactivations(*shown(spark, data_dir, as_of, period))
 
 
 def clv_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +67,11 @@ def segment_migration(spark: SparkSession, data_dir: str, month: str = MONTH, mo
     return rfm.segment_migration(star_of(spark, data_dir), shift_label(month, -months_back), month)
 
 
-def top_customer_shares(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def top_customer_shares(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None
+) -> DataFrame:
     """Per month: multi-service customers, and the revenue share of the top fifth by spend and by volume."""
-    return concentration.top_customer_shares(star_of(spark, data_dir), Periods(as_of))
+    return concentration.top_customer_shares(*shown(spark, data_dir, as_of, period))
 
 
 def approx_spend_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +79,15 @@ def approx_spend_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_spend_thresholds(star_of(spark, data_dir))
 
 
-def revenue_pareto(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def revenue_pareto(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """All customers of each month ranked by revenue, with the cumulative share that shows concentration."""
-    return concentration.revenue_pareto(star_of(spark, data_dir), Periods(as_of))
+    months = Periods(as_of).just(period) if period else Periods(as_of)
+    return concentration.revenue_pareto(star_of(spark, data_dir), months)
 
 
-def top_revenue_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def top_revenue_customers(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None
+) -> DataFrame:
     """The twenty highest-revenue customers of each month."""
-    return concentration.top_revenue_customers(star_of(spark, data_dir), Periods(as_of))
+    months = Periods(as_of).just(period) if period else Periods(as_of)
+    return concentration.top_revenue_customers(star_of(spark, data_dir), months)

@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from cohortlake.jobs.conform import Conformer
 from cohortlake.jobs.refresh import STAGING_FOLDER, Refresh
-from cohortlake.plans.calendar import MONTHLY, last_closed
+from cohortlake.plans.calendar import MONTHLY, Periods, last_closed
 from cohortlake.plans.tables import Star
+from cohortlake.reports.measures import display_periods
 from cohortlake.session import apply_defaults, scratch_path
 from cohortlake.sources import files
 from cohortlake.sources.exports import Exports
@@ -46,6 +47,12 @@ def star_of(spark: SparkSession, data_dir: str) -> Star:
     return conformer.star
 
 
+def shown(spark: SparkSession, data_dir: str, as_of: date, period: str | None) -> tuple[Star, Periods]:
+    """The star, and the periods to report on: the display window up to a selected ``period``, or all closed ones."""
+    star = star_of(spark, data_dir)
+    return star, display_periods(star, Periods(as_of), period)
+
+
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:
     """Where a job writes."""
     return str(output) if output else scratch_path(spark, "output")

@@ -1,4 +1,8 @@
-"""Entry points for the reports that have one row, or a few, per closed month and ISO week."""
+"""Entry points for the reports that have one row, or a few, per closed month and ISO week.
+
+Given a ``period`` such as ``2025-11`` or ``2026-W02``, a report computes only the six months or thirteen weeks with
+sales up to it. Its figures are those of the full report.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.plans.calendar import Periods
-from cohortlake.queries.inputs import AS_OF, MONTH, output_or_scratch, star_of
+from cohortlake.queries.inputs import AS_OF, MONTH, output_or_scratch, shown, star_of
 from cohortlake.reports import estimates, metrics, periodic, trends
 from cohortlake.sources.versions import replace_table
 
@@ -17,44 +21,46 @@ def available_periods(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return periodic.available_periods(star_of(spark, data_dir), Periods(as_of))
 
 
-def core_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def core_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """Customers, items, revenue and stops, split between subscribers and pay-per-order clients."""
-    return periodic.core_measures(star_of(spark, data_dir), Periods(as_of))
+    return periodic.core_measures(*shown(spark, data_dir, as_of, period))
 
 
-def customer_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def customer_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """The share of new customers, and items and revenue per customer, client and subscriber."""
-    return periodic.customer_measures(star_of(spark, data_dir), Periods(as_of))
+    return periodic.customer_measures(*shown(spark, data_dir, as_of, period))
 
 
-def logistics_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def logistics_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """Stops, deliveries, pickups and delivery revenue."""
-    return periodic.logistics_measures(star_of(spark, data_dir), Periods(as_of))
+    return periodic.logistics_measures(*shown(spark, data_dir, as_of, period))
 
 
-def geo_split(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def geo_split(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """Inside-city against outer routes by customers, items, stops and revenue."""
-    return periodic.geo_split(star_of(spark, data_dir), Periods(as_of))
+    return periodic.geo_split(*shown(spark, data_dir, as_of, period))
 
 
-def category_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def category_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """Items, revenue and express work per garment category, ranked."""
-    return periodic.category_mix(star_of(spark, data_dir), Periods(as_of))
+    return periodic.category_mix(*shown(spark, data_dir, as_of, period))
 
 
-def service_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def service_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """Items and revenue per service type."""
-    return periodic.service_mix(star_of(spark, data_dir), Periods(as_of))
+    return periodic.service_mix(*shown(spark, data_dir, as_of, period))
 
 
-def processing_efficiency(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def processing_efficiency(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None
+) -> DataFrame:
     """Mean days to clean an order, and mean days it then waits in the store."""
-    return periodic.processing_efficiency(star_of(spark, data_dir), Periods(as_of))
+    return periodic.processing_efficiency(*shown(spark, data_dir, as_of, period))
 
 
-def payment_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def payment_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """Revenue against money collected, by payment method, with days to payment."""
-    return periodic.payment_measures(star_of(spark, data_dir), Periods(as_of))
+    return periodic.payment_measures(*shown(spark, data_dir, as_of, period))
 
 
 def tidy_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:

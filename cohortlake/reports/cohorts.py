@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import months_between
 from cohortlake.functions.numbers import ratio
-from cohortlake.operators.joins import lookup
 from cohortlake.operators.shaping import shaped, zero_fill
 from cohortlake.plans.calendar import MONTHLY, Periods
 from cohortlake.plans.tables import Star
-from cohortlake.reports.measures import IS_PURCHASE, PERIOD, in_period_order, measure, periods_with_sales, sale_totals
+from cohortlake.reports.measures import (
+    IS_PURCHASE,
+    PERIOD,
+    in_period_order,
+    labelled,
+    measure,
+    periods_with_sales,
+    sale_totals,
+)
 
 # A customer who buys again this many calendar months after their last purchase, or later, is reactivated.
 DORMANT_MONTHS = 3
@@ -26,19 +33,14 @@ def new_vs_existing(star: Star, periods: Periods) -> DataFrame:
     A line counts once for each distinct age of its order; unknown ages count as existing, negative ones nowhere.
     """
     months = periods.only(MONTHLY)
-    order_ages = star.sales.groupBy("order_id_std").agg(
-        F.expr("int(bool_or(months_since_cohort <=> 0)) as new_ages"),
-        F.expr(
-            """size(collect_set(months_since_cohort) filter (where months_since_cohort > 0))
-            + int(bool_or(months_since_cohort is null)) as existing_ages"""
-        ),
-    )
+    new_ages = "int(array_contains(cohort_ages, 0))"
+    existing_ages = "(coalesce(array_size(filter(cohort_ages, age -> age > 0)), 0) + int(has_unknown_age))"
     items = (
-        lookup(months.assign(star.items, "item_date"), order_ages, "order_id_std")
+        months.assign(star.line_days, "item_date")
         .groupBy(PERIOD)
         .agg(
-            F.expr("sum(bigint(quantity) * new_ages) as new_items"),
-            F.expr("sum(bigint(quantity) * coalesce(existing_ages, 1)) as existing_items"),
+            F.expr(f"sum(quantity * {new_ages}) as new_items"),
+            F.expr(f"sum(quantity * {existing_ages}) as existing_items"),
         )
     )
     split = measure(star, months, ["new_customers", "existing_customers", "new_revenue", "existing_revenue"])
@@ -86,17 +88,21 @@ def cohort_retention(star: Star, periods: Periods) -> DataFrame:
 
 def _by_age(star: Star, periods: Periods, max_age: int) -> DataFrame:
     months, keys = periods.only(MONTHLY), [*PERIOD, "cohort_age"]
-    aged = star.sales.withColumnRenamed("months_since_cohort", "cohort_age")
-    young = aged.where(aged.cohort_age.between(0, max_age))
-    of_sales = sale_totals(months.assign(young, "earned_date"), ["payers", "revenue"], keys)
-    order_ages = young.select("order_id_std", "cohort_age").distinct()
-    of_lines = (
-        lookup(months.assign(star.items, "item_date"), order_ages, "order_id_std", "inner")
+    age = F.expr(f"if(months_since_cohort between 0 and {max_age}, months_since_cohort, -1)")
+    sales = months.assign(star.sales, "earned_date").withColumn("cohort_age", age)
+    # Every month with a sale of any age gets a row for each age.
+    of_sales = (
+        sale_totals(sales, ["payers", "revenue"], keys)
+        .withColumnRenamed("cohort_age", "age")
+        .withColumn("cohort_age", F.expr(f"explode(sequence(0, {max_age}))"))
         .groupBy(keys)
-        .agg(F.sum("quantity").alias("items_total"))
+        .agg(
+            F.expr("sum(if(age = cohort_age, payers, 0)) as customers"),
+            F.expr("sum(if(age = cohort_age, revenue, 0)) as revenue"),
+        )
     )
-    grid = zero_fill(periods_with_sales(star, months), of_sales, cohort_age=range(max_age + 1))
-    return zero_fill(grid, of_lines).withColumnRenamed("payers", "customers")
+    lines = months.assign(star.line_days, "item_date").withColumn("cohort_age", F.explode("cohort_ages"))
+    return zero_fill(labelled(of_sales), lines.groupBy(keys).agg(F.sum("quantity").alias("items_total")))
 
 
 def retention_heatmap(star: Star, max_age: int = 6) -> DataFrame:

@@ -10,20 +10,22 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.formatting import format_decimals, format_signed
-from cohortlake.operators.shaping import inline_records, shaped, union_all
+from cohortlake.operators.shaping import inline_records, shaped
 from cohortlake.plans.calendar import last_closed
 from cohortlake.plans.tables import INSIGHTS, Star
 from cohortlake.reports.insight_figures import Figures
 from cohortlake.reports.insight_rules import RULES, Rule
-from cohortlake.session import materialize, side_by_side
+from cohortlake.session import side_by_side
 
 _OPERANDS = ("part", "whole", "base_part", "base_whole", "needs")
 _PLACEHOLDERS = ("value", "signed", "level", "part", "whole", "subject", "period", "currency")
+_FIGURE_SCHEMA = "grain string, name string, value double, subject string"
 _RULE_SCHEMA = """rule_grain string, rule_id string, category string, part string, whole string, base_part string,
     base_whole string, needs string, scale int, positive_test string, positive_bound double, negative_test string,
     negative_bound double, decimals int, headline string, detail string, period_label string"""
@@ -90,6 +92,8 @@ def _figure_maps(star: Star, as_of: date, rules: Sequence[Rule]) -> DataFrame:
     for rule in rules:
         wanted[rule.grain].update(filter(None, (getattr(rule.formula, operand) for operand in _OPERANDS)))
     plans = [plan for grain, names in wanted.items() for plan in Figures(star, as_of, grain, names).plans()]
-    found = side_by_side(star.spark, lambda plan: materialize(plan(), "figures"), plans)
+    # A few dozen numbers, however large the facts.
+    found = side_by_side(star.spark, lambda plan: [row.asDict() for row in plan().collect()], plans)
+    rows = star.spark.sql("select 1").select(inline_records(list(chain(*found.values())), _FIGURE_SCHEMA))
     figures = F.expr("map_from_entries(collect_list(struct(name, struct(value, subject)))) as figures")
-    return union_all(found.values()).groupBy("grain").agg(figures)
+    return rows.groupBy("grain").agg(figures)

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortlake.operators.joins import flag_members
-from cohortlake.plans.calendar import Periods, period_label
+from cohortlake.plans.calendar import WINDOW_LENGTH, Periods, parse_label, period_label
 from cohortlake.plans.tables import Star
 from cohortlake.rules import CURRENT, INSIDE, INVOICE_PAYMENT, SUBSCRIPTION
 
@@ -123,30 +122,37 @@ def _final_value(name: str) -> str:
 def sale_totals(sales: DataFrame, names: Sequence[str], by: Sequence[str] = PERIOD) -> DataFrame:
     """The named sums and exact customer counts of ``sales`` per group.
 
-    Sums fold to one row per group on the map side. For the counts, each customer's sales are first folded into a few
-    flags, where several conditional distinct counts would each copy every row; only those flags are shuffled.
+    The sales are read once. For the counts, each customer's sales are first folded into a few flags and their sums,
+    where several conditional distinct counts would each copy every row; only those are shuffled.
     """
-    sums = [F.expr(f"coalesce(sum({SALE_SUMS[name]}), 0) as {name}") for name in names if name not in CUSTOMER_COUNTS]
+    sums = [name for name in names if name not in CUSTOMER_COUNTS]
     counts = [name for name in names if name in CUSTOMER_COUNTS]
+    summed = [F.expr(f"coalesce(sum({SALE_SUMS[name]}), 0) as {name}") for name in sums]
     if not counts:
-        return sales.groupBy(*by).agg(*sums)
-    counted = (
+        return sales.groupBy(*by).agg(*summed)
+    return (
         sales.groupBy(*by, "customer_id_std")
-        .agg(*(F.expr(f"{CUSTOMER_COUNTS[name]} as {name}") for name in counts))
+        .agg(*(F.expr(f"{CUSTOMER_COUNTS[name]} as {name}") for name in counts), *summed)
         .groupBy(*by)
-        .agg(*(F.expr(f"count_if({name}) as {name}") for name in counts))
+        .agg(*(F.count_if(name).alias(name) for name in counts), *(F.sum(name).alias(name) for name in sums))
     )
-    return counted.join(sales.groupBy(*by).agg(*sums), list(by)) if sums else counted
 
 
 def line_totals(star: Star, periods: Periods, names: Sequence[str], by: Sequence[str] = PERIOD) -> DataFrame:
-    """The named sums over all lines, those of business accounts and of unknown orders included."""
-    lines = periods.restrict(star.items, "item_date")
-    if {"items_sub", "items_client"} & set(names):
-        covered = star.sales.where("is_subscription_service")
-        lines = flag_members(lines, covered, "order_id_std", "is_subscription_service")
-    summed = (F.expr(f"coalesce(sum({LINE_SUMS[name]}), 0) as {name}") for name in names)
-    return periods.assign(lines, "item_date").groupBy(*by).agg(*summed)
+    """The named sums over all lines, those of business accounts and of unknown orders included.
+
+    Only the daily totals know of a line's cover, and they hold nothing but quantities.
+    """
+
+    def summed(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+        sums = (F.expr(f"coalesce(sum({LINE_SUMS[name]}), 0) as {name}") for name in names)
+        return periods.assign(lines, "item_date").groupBy(*by).agg(*sums)
+
+    if not {"items_sub", "items_client"} & set(names):
+        return summed(star.items, names)
+    quantities = summed(star.line_days, [name for name in names if name.startswith("items_")])
+    others = [name for name in names if not name.startswith("items_")]
+    return quantities.join(summed(star.items, others), list(by)) if others else quantities
 
 
 def latest(star: Star, periods: Periods, count: int) -> Periods:
@@ -159,6 +165,13 @@ def latest(star: Star, periods: Periods, count: int) -> Periods:
     return periods.since(newest[-1].first_day) if newest else periods
 
 
+def display_periods(star: Star, periods: Periods, selected: str | None) -> Periods:
+    """The last six months or thirteen weeks with sales up to the ``selected`` label, or without one all periods."""
+    if selected is None:
+        return periods
+    return latest(star, periods.through(selected), WINDOW_LENGTH[parse_label(selected)[0]])
+
+
 def labelled(totals: DataFrame) -> DataFrame:
     """Add ``period_label``. Labels are text, so they are made after aggregating and not for every fact row."""
     return totals.withColumn("period_label", period_label(totals.grain, totals.first_day))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
@@ -22,7 +22,7 @@ from cohortlake.operators.shaping import inline_records, named, union_all
 from cohortlake.plans.calendar import MONTHLY, Periods
 from cohortlake.plans.tables import Star
 from cohortlake.reports import cohorts, concentration, periodic, trends
-from cohortlake.reports.measures import measure
+from cohortlake.reports.measures import latest, measure
 from cohortlake.session import materialize, side_by_side
 
 Metric = dict[str, str]
@@ -42,10 +42,16 @@ _BREAKDOWNS: dict[Report, str | None] = {
     periodic.service_mix: "service_type",
     periodic.geo_split: "route_category",
     cohorts.cohort_age_measures: "cohort_age",
+    cohorts.cohort_retention: None,
     cohorts.new_vs_existing: None,
     cohorts.reactivations: None,
     concentration.top_customer_shares: None,
 }
+_ALSO_WEEKLY = (periodic.category_mix, periodic.service_mix, periodic.geo_split)
+_LABEL_COLUMNS = ("grain", "period_label", "prior_label")
+
+# The kind of a metric that is a place in an order, and so adds up to nothing.
+RANK = "rank"
 
 # What readers see, where the metric's own name with spaces would not do.
 _LABELS = {
@@ -67,7 +73,7 @@ _LABELS = {
     "period_express_share": "Express share of all items",
     "multi_service": "Multi-service customers",
 }
-_ABBREVIATIONS = {"rev": "revenue", "avg": "average", "pct": "in percent"}
+_ABBREVIATIONS = {"rev": "revenue", "avg": "average"}
 
 _DESCRIPTION = "metric_group string, metric string, metric_kind string, display_label string"
 _LONG_FORM = "metric_group string, metric string, metric_value double, metric_kind string, display_label string"
@@ -78,8 +84,10 @@ def describe(group: str, column: StructField) -> Metric:
     name = column.name
     if isinstance(column.dataType, DecimalType) or name.startswith(("rev_per_", "avg_order_value", "spend_threshold")):
         kind = CURRENCY
-    elif name.endswith(("_share", "_rate")):
+    elif name.endswith(("_share", "_rate", "_retention")):
         kind = PERCENTAGE
+    elif name.endswith("_rank"):
+        kind = RANK
     else:
         kind = RATIO if isinstance(column.dataType, DoubleType) else COUNT
     label = _LABELS.get(name) or " ".join(_ABBREVIATIONS.get(word, word) for word in name.split("_")).capitalize()
@@ -102,39 +110,44 @@ def tidy_metrics(star: Star, periods: Periods) -> DataFrame:
 def breakdown_metrics(star: Star, periods: Periods) -> DataFrame:
     """The same long form for the monthly customer reports and for the reports that split a period by ``member``.
 
-    A member is a garment category, service type, route category or cohort age; it is ``All`` where nothing is split.
+    A member is a garment category, service type, route category or cohort age; it is ``All`` for a figure of the whole
+    period. Every percentage is a fraction of 1, so a report's ``<name>_pct`` becomes ``<name>_share``.
     """
 
     def one(report: Report) -> DataFrame:
         member = _BREAKDOWNS[report]
         rows = report(star, periods)
-        columns = [column for column in rows.schema if column.name not in ("grain", "period_label", member)]
-        keys = {
-            "grain": rows.grain if "grain" in rows.columns else F.lit(MONTHLY),
-            "member": rows[member] if member else F.lit("All"),
-        }
-        long = _long_form(rows.withColumns(keys), [describe(report.__name__, column) for column in columns])
-        return materialize(periodic.by_period(long, f"member string, {_LONG_FORM}"), report.__name__)
+        shares = {name: name.replace("_pct", "_share") for name in rows.columns if name.endswith("_pct")}
+        rows = rows.withColumns({name: rows[name] / 100 for name in shares}).withColumnsRenamed(shares)
+        columns = [column for column in rows.schema if column.name not in (*_LABEL_COLUMNS, member)]
+        long = _long_form(rows, [describe(report.__name__, column) for column in columns]).withColumns(
+            {
+                "grain": F.col("grain") if "grain" in rows.columns else F.lit(MONTHLY),
+                "member": F.expr(f"if(metric like 'period%', 'All', string({member}))" if member else "'All'"),
+            }
+        )
+        return materialize(periodic.by_period(long, f"member string, {_LONG_FORM}").distinct(), report.__name__)
 
-    return union_all(side_by_side(star.spark, one, list(_BREAKDOWNS)).values())
+    of_these_grains = [report for report in _BREAKDOWNS if MONTHLY in periods.grains or report in _ALSO_WEEKLY]
+    return union_all(side_by_side(star.spark, one, of_these_grains).values())
 
 
 def metric_cards(star: Star, periods: Periods, selected: str) -> DataFrame:
-    """Every registered metric of the ``selected`` period as the text of a card: its value and its change."""
-    metrics = registry()
-    cards = (
-        trends.changes_in(star, periods, selected, _names(metrics))
-        .withColumnRenamed("metric", "measured")
-        .select("*", inline_records(metrics, _DESCRIPTION))
-        .where("metric = measured")
-    )
+    """Every tidy and breakdown metric of the ``selected`` period as the text of a card: its value and its change."""
+    # The change needs the period before, and that period's retention the one before it.
+    recent = latest(star, periods.through(selected), 3)
+    metrics = tidy_metrics(star, recent).withColumn("member", F.lit("All")).unionByName(breakdown_metrics(star, recent))
+    series = Window.partitionBy("metric_group", "metric", "member").orderBy("period_label")
+    cards = trends.with_changes(metrics, series).where(F.col("period_label") == selected)
     figure = format_figure(cards.metric_value, cards.metric_kind, star.rules.currency)
     texts = {
         "period_text": format_period(cards.period_label),
-        "value_text": F.when(cards.metric.contains("days"), format_days(cards.metric_value)).otherwise(figure),
+        "value_text": F.when(cards.metric.contains("days"), format_days(cards.metric_value))
+        .when(cards.metric_kind == RANK, F.expr("'#' || int(metric_value)"))
+        .otherwise(figure),
         "change_text": F.concat(format_signed(cards.change_pct, 0), F.lit("%")),
     }
-    return cards.select("period_label", "metric_group", "metric", "display_label", *named(texts), "direction")
+    return cards.select("period_label", "metric_group", "metric", "member", "display_label", *named(texts), "direction")
 
 
 def _names(metrics: list[Metric]) -> list[str]:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortlake.plans.calendar import WINDOW_LENGTH, Periods, parse_label
+from cohortlake.plans.calendar import Periods
 from cohortlake.plans.tables import Star
 from cohortlake.reports.measures import (
     PERIOD,
     as_metrics,
+    display_periods,
     in_period_order,
     labelled,
     latest,
@@ -30,18 +31,21 @@ FLAT_PCT = 0.5
 def period_over_period(star: Star, periods: Periods, names: Sequence[str] = ()) -> DataFrame:
     """Each measure (by default the core ones) against the previous period that has sales, with the direction."""
     names = names or measure_names(CORE)
-    changes = (
-        as_metrics(measure(star, periods, names), names)
-        .withColumn("prior_value", F.lag("metric_value").over(in_period_order("metric")))
-        .withColumn("change_pct", F.expr("try_divide(100 * (metric_value - prior_value), abs(prior_value))"))
+    return by_period(
+        with_changes(as_metrics(measure(star, periods, names), names), in_period_order("metric")),
+        "metric string, metric_value double, prior_value double, change_pct double, direction string",
+    )
+
+
+def with_changes(metrics: DataFrame, series: WindowSpec) -> DataFrame:
+    """Add the ``prior_value`` of each ``metric_value`` in its series, the ``change_pct`` and its ``direction``."""
+    changes = metrics.withColumn("prior_value", F.lag("metric_value").over(series)).withColumn(
+        "change_pct", F.expr("try_divide(100 * (metric_value - prior_value), abs(prior_value))")
     )
     # Rounding keeps the last bits of a double from tipping a change of exactly half a percent.
     change = F.round(changes.change_pct, 12)
     direction = F.when(change > FLAT_PCT, "up").when(change < -FLAT_PCT, "down").when(change.isNotNull(), "flat")
-    return by_period(
-        changes.withColumn("direction", direction),
-        "metric string, metric_value double, prior_value double, change_pct double, direction string",
-    )
+    return changes.withColumn("direction", direction)
 
 
 def changes_in(star: Star, periods: Periods, selected: str, names: Sequence[str]) -> DataFrame:
@@ -82,7 +86,6 @@ def moving_average(star: Star, periods: Periods, length: int = 3) -> DataFrame:
 
 def display_window(star: Star, periods: Periods, selected: str, columns: str = CORE) -> DataFrame:
     """A report's rows for the last six months or thirteen weeks with sales up to the ``selected`` label."""
-    window = latest(star, periods.through(selected), WINDOW_LENGTH[parse_label(selected)[0]])
-    totals = measure(star, window, measure_names(columns))
+    totals = measure(star, display_periods(star, periods, selected), measure_names(columns))
     numbered = totals.withColumn("window_position", F.row_number().over(in_period_order()))
     return by_period(numbered, f"window_position int, {columns}")

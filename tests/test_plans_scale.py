@@ -1,18 +1,21 @@
 """The physical plans have the properties that let them scale: split hot keys, pruned scans, no cross joins."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from cohortlake.operators.joins import flag_members, hot_keys, lookup, replace_by_key
+from cohortlake.operators.joins import flag_members, lookup, replace_by_key
 from cohortlake.plans.calendar import Periods
-from cohortlake.plans.tables import SALES, Star
-from cohortlake.queries import customers, models, periods, quality, receivables, signals, streams, tables
+from cohortlake.plans.tables import LINE_DAYS
+from cohortlake.queries import customers, jobs, models, periods, quality, receivables, signals, streams, tables
 from cohortlake.queries.inputs import AS_OF, star_of
 from cohortlake.reports.periodic import payment_measures
 from tests.odd_exports import odd_exports
-from tests.support import assert_same_rows, expected_rows, rows_of, write_exports
+from tests.support import assert_same_rows, expected_rows, order, rows_of, write_exports, write_rows
 
 ROWS = 96_000
 
@@ -22,7 +25,7 @@ def plan_of(result):
 
 
 def largest_task_share(result):
-    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*"))).collect()]
+    sizes = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -38,27 +41,60 @@ def nothing_fits_a_broadcast(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-def test_only_dominant_keys_count_as_hot_also_behind_another_join(spark, skewed):
-    expected = rows_of(skewed.where("k = 0 or k is null").select(F.xxhash64("k")).distinct())
-    for rows in (skewed, skewed.join(spark.range(ROWS).toDF("k"), "k", "left")):
-        assert_same_rows([(key,) for key in hot_keys(rows, ["k"])], expected)
+@pytest.fixture
+def small_partitions_count_as_large(settings):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        }
+    )
 
 
-def test_lookups_spread_a_hot_key_where_a_plain_join_does_not(skewed, nothing_fits_a_broadcast, settings):
-    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
-    table = skewed.groupBy("k").count()
-    assert largest_task_share(skewed.join(table, "k")) > 1 / 3
-    assert largest_task_share(lookup(skewed, table, "k", "inner")) < 0.1
-    assert largest_task_share(flag_members(skewed, table, "k", "seen")) < 0.1
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that a test writes as Parquet or fetches, scratch tables included."""
+    plans = []
+
+    def recording(kind, method, rows_in):
+        original = getattr(kind, method)
+        monkeypatch.setattr(kind, method, lambda it, *rest: plans.append(plan_of(rows_in(it))) or original(it, *rest))
+
+    recording(DataFrameWriter, "parquet", lambda writer: writer._df)
+    recording(ClassicDataFrame, "collect", lambda rows: rows)
+    return plans
+
+
+@pytest.fixture
+def whole_scan_details(settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+
+
+def scans_of(table, *plans):
+    return [scan for plan in plans for scan in re.findall("FileScan.*", plan) if f"/{table}" in scan]
+
+
+def test_lookups_start_no_job_and_spread_a_hot_key_where_a_plain_join_does_not(
+    spark, skewed, nothing_fits_a_broadcast, small_partitions_count_as_large
+):
+    rows, table = skewed.withColumn("payload", F.rand(0)), skewed.groupBy("k").count()
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    looked_up, flagged = lookup(rows, table, "k", "inner"), flag_members(rows, table, "k", "seen")
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= set(jobs_before)
+    assert largest_task_share(rows.join(table, "k")) > 1 / 3
+    assert largest_task_share(looked_up) < 0.1
+    assert largest_task_share(flagged) < 0.1
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salting_changes_no_result(spark, skewed, nothing_fits_a_broadcast, how):
+def test_a_lookup_gives_the_rows_of_a_plain_join(spark, skewed, nothing_fits_a_broadcast, how):
     table = spark.range(0, 2000).selectExpr("nullif(id div 2, 7) as k", "id as v")
     assert_same_rows(rows_of(lookup(skewed, table, "k", how)), rows_of(skewed.join(table, "k", how)))
 
 
-def test_salted_rows_land_alike_after_their_shuffle_is_lost(spark, skewed, nothing_fits_a_broadcast, many_partitions):
+def test_rows_land_alike_after_their_shuffle_is_lost(spark, skewed, nothing_fits_a_broadcast, many_partitions):
     placed = lookup(skewed, skewed.groupBy("k").count(), "k").withColumn("partition", F.spark_partition_id())
     before = rows_of(placed)
     environment = spark.sparkContext._jsc.sc().env()
@@ -80,7 +116,7 @@ def test_spark_can_split_a_join_against_freshly_grouped_keys(spark, nothing_fits
     assert "Join(skew=true)" in plan_of(upserted)
 
 
-def test_queries_give_the_same_rows_through_salted_joins(spark, tmp_path, nothing_fits_a_broadcast, many_partitions):
+def test_queries_give_the_same_rows_without_broadcasts(spark, tmp_path, nothing_fits_a_broadcast, many_partitions):
     folder = write_exports(tmp_path, **odd_exports(seed=5))
     for query in (
         tables.build_customer_quality,
@@ -106,9 +142,9 @@ def test_queries_give_the_same_rows_through_salted_joins(spark, tmp_path, nothin
         quality.row_drop_audit,
     ],
 )
-def test_reports_need_neither_cross_joins_nor_python_nor_whole_group_percentiles(spark, medium_dir, query):
-    plan = plan_of(query(spark, medium_dir))
-    assert not re.search(r"CartesianProduct|NestedLoop|EvalPython|InPandas|\bpercentile\(", plan)
+def test_reports_need_no_cross_joins_python_or_whole_group_percentiles(spark, medium_dir, written_plans, query):
+    for plan in (plan_of(query(spark, medium_dir)), *written_plans):
+        assert not re.search(r"CartesianProduct|NestedLoop|EvalPython|InPandas|\bpercentile\(", plan)
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, medium_dir):
@@ -116,10 +152,37 @@ def test_top_lists_are_cut_before_the_shuffle(spark, medium_dir):
     assert "TakeOrderedAndProject" in plan_of(receivables.outstanding_oldest(spark, medium_dir))
 
 
-def test_a_report_on_one_month_reads_one_partition_and_only_its_columns(spark, small_dir, tmp_path, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
-    star_of(spark, small_dir).sales.write.partitionBy(SALES.month).parquet(f"{tmp_path}/sales")
-    published = Star(spark, lambda table: spark.read.parquet(f"{tmp_path}/{table.name}"))
-    (scan,) = re.findall("FileScan.*", plan_of(payment_measures(published, Periods(AS_OF).just("2025-06"))))
+def test_a_report_on_one_month_reads_one_partition_and_only_its_columns(spark, small_dir, whole_scan_details):
+    report = payment_measures(star_of(spark, small_dir), Periods(AS_OF).just("2025-06"))
+    (scan,) = scans_of("sales", plan_of(report))
     assert re.search(r"PartitionFilters: \[[^\]]*>= 2025-06-01[^\]]*< 2025-07-01", scan)
     assert "customer_id_std" not in scan and "order_id_std" not in scan
+
+
+@pytest.mark.parametrize("report", [periods.core_measures, customers.new_vs_existing, customers.cohort_age_measures])
+def test_period_reports_scan_the_sales_once_and_no_lines(spark, small_dir, whole_scan_details, report):
+    plan = plan_of(report(spark, small_dir))
+    assert [len(scans_of(table, plan)) for table in ("sales", "items", LINE_DAYS.name)] == [1, 0, 1]
+
+
+def test_a_changed_order_has_only_its_months_read_in_full(spark, tmp_path, written_plans, whole_scan_details):
+    exported = [order(month, 1, f"2025-{month:02d}-05") for month in range(1, 7)]
+    moved = order(1, 1, "2025-03-05", file_name="CC-Orders.csv", file_modified=0)
+    jobs.restate_monthly_revenue(spark, write_exports(tmp_path, order_export=exported, order_downloads=[moved]))
+    _first_build, replaced, recount = [scan for scan in scans_of("orders/0", *written_plans) if _reads_totals(scan)]
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2025-01-01", replaced)
+    assert set(re.findall(r"\d{4}-\d\d", re.search(r"PartitionFilters: [^\]]*", recount)[0])) == {"2025-01", "2025-03"}
+
+
+def _reads_totals(scan):
+    return "-full-" in scan and "total_num" in scan
+
+
+def test_a_stream_batch_opens_only_the_weeks_it_changed(spark, tmp_path, written_plans, whole_scan_details):
+    write_rows(tmp_path / "customer_export.parquet", "customer_export", [])
+    for number, days in enumerate((["2025-01-07", "2025-02-04", "2025-03-04"], ["2025-02-05"])):
+        write_rows(tmp_path / f"order_export.parquet/{number}.parquet", "order_export", [order(1, 1, d) for d in days])
+        written_plans.clear()
+        streams.stream_weekly_measures(spark, str(tmp_path), tmp_path / "output")
+    (scan,) = [scan for scan in scans_of("customer_weeks", *written_plans) if "-full-" in scan]
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2025-W06", scan)

@@ -75,11 +75,15 @@ def test_tidy_metrics_hold_every_cell_of_the_five_reports(spark, odd_dir):
 def test_breakdown_metrics_hold_the_cells_of_their_reports(spark, odd_dir):
     members = {"category_mix": "item_category", "service_mix": "service_type", "geo_split": "route_category"}
     members |= {"cohort_age_measures": "cohort_age"}
-    expected = []
-    for group in (*members, "new_vs_existing", "reactivations", "top_customer_shares"):
+    expected = set()
+    for group in (*members, "cohort_retention", "new_vs_existing", "reactivations", "top_customer_shares"):
         for cells in (row._asdict() for row in expected_rows(odd_dir, group)):
             key = (cells.pop("grain", "monthly"), cells.pop("period_label"), str(cells.pop(members.get(group), "All")))
-            expected += [(*key, group, metric, float(value)) for metric, value in cells.items()]
+            cells.pop("prior_label", None)
+            for metric, value in cells.items():
+                member = "All" if metric == "period_express_share" else key[2]
+                figure = None if value is None else float(value) / (100 if metric.endswith("_pct") else 1)
+                expected.add((*key[:2], member, group, metric.replace("_pct", "_share"), figure))
     assert_same_rows(rows_of(periods.breakdown_metrics(spark, odd_dir).drop("metric_kind", "display_label")), expected)
 
 

@@ -138,7 +138,7 @@ def test_headlines_and_cards_are_worded_for_readers(spark, folder):
     details = keyed(signals.insight_headlines(spark, folder), "rule_id", "detail")
     assert details["REV_MOM"] == "2026-01 earned Dhs 204, after Dhs 200 the month before."
     texts = ("period_text", "value_text", "change_text", "direction")
-    cards = keyed(periods.metric_cards(spark, folder), "metric", *texts)
+    cards = keyed(periods.metric_cards(spark, folder).where("member = 'All'"), "metric", *texts)
     assert cards["revenue"] == ("Jan 2026", "Dhs 204", "+2%", "up")
     assert cards["collection_rate"] == ("Jan 2026", "90.0%", "-10%", "down")
     assert cards["avg_processing_days"] == ("Jan 2026", "0.8 days", None, None)
