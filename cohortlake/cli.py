@@ -11,9 +11,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlake.errors import MissingInput
+from cohortlake.errors import HeldBack, MissingInput
 from cohortlake.jobs.profile import PROFILE_FILE
 from cohortlake.jobs.refresh import WAREHOUSE_FOLDER, Refresh
+from cohortlake.jobs.reporting import DOWNLOADS
 from cohortlake.jobs.warehouse import Release
 from cohortlake.plans.calendar import MONTHLY, WEEKLY, last_closed
 from cohortlake.plans.tables import STAGED
@@ -23,12 +24,12 @@ from cohortlake.queries.inputs import exports_in
 from cohortlake.session import start_session
 from cohortlake.sources import files
 from cohortlake.sources.csv_files import write_csv
-from cohortlake.sources.database import Database
+from cohortlake.sources.database import WRITERS, Database
 from cohortlake.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-_QUERY_OPTIONS = ("as_of", "month", "week", "backfill", "url", "output")
+_QUERY_OPTIONS = ("as_of", "month", "week", "period", "downloads", "backfill", "url", "writers", "output")
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
@@ -52,8 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cohortlake").setLevel(logging.INFO)
     try:
         return options.run(start_session(), options)
-    except MissingInput as missing:
-        log.error("%s", missing)
+    except (MissingInput, HeldBack) as refusal:
+        log.error("%s", refusal)
     except Exception:
         log.exception("%s failed", options.command)
     return 1
@@ -70,10 +71,11 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     refresh.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
     only = refresh.add_mutually_exclusive_group()
     only.add_argument("--stage-only", action="store_true", help="stop after staging")
-    only.add_argument("--load-only", action="store_true", help="start from the files staged last")
+    only.add_argument("--load-only", action="store_true", help="load the files staged last, as of their own date")
     refresh.add_argument("--no-publish", action="store_true", help="write the tables but keep showing the old ones")
     refresh.add_argument("--no-csv", action="store_true", help="stage Parquet only")
     refresh.add_argument("--database-url", help="also reload the SQL database at this JDBC address")
+    refresh.add_argument("--database-writers", type=int, help=f"connections that fill each table; default: {WRITERS}")
     refresh.add_argument("--skip-insights", action="store_true", help="leave the database's insights table alone")
     refresh.add_argument("--digest", action="store_true", help="also write the portal's JSON digest")
     refresh.set_defaults(run=_refresh)
@@ -84,8 +86,11 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     query.add_argument("--as-of", type=date.fromisoformat, help="default: today")
     query.add_argument("--month", help="selected month, like 2026-01; default: the last closed one")
     query.add_argument("--week", help="selected ISO week, like 2026-W07; default: the last closed one")
+    query.add_argument("--period", help="report only on the display window up to this month or week")
+    query.add_argument("--downloads", nargs="+", choices=DOWNLOADS, default=(), help="which to export; default: all")
     query.add_argument("--backfill", type=date.fromisoformat, nargs="+", default=(), help="earlier as-of dates")
     query.add_argument("--url", help="JDBC address of the database to reload")
+    query.add_argument("--writers", type=int, help="connections that fill each of its tables")
     query.add_argument("--output", help="where a job or stream keeps its tables")
     query.add_argument("--csv", help="write the whole result to this new folder instead of printing its first rows")
     query.set_defaults(run=_query)
@@ -111,13 +116,14 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
+    url = options.database_url
     refresh = Refresh(
         spark,
         options.output,
         options.as_of,
         with_csv=not options.no_csv,
         with_digest=options.digest,
-        database=Database(spark, options.database_url) if options.database_url else None,
+        database=Database(spark, url, writers=options.database_writers) if url else None,
         sync_insights=not options.skip_insights,
     )
     exports = None if options.load_only else exports_in(spark, options.input)
@@ -154,5 +160,5 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
-    outcomes = [verify_stored(spark, table.name, options.baseline, options.current) for table in STAGED]
+    outcomes = [verify_stored(spark, table, options.baseline, options.current) for table in STAGED]
     return 0 if all(outcome.passed for outcome in outcomes if outcome is not None) else 1

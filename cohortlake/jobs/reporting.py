@@ -7,12 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cohortlake.operators.ranking import sort_with_copies
 from cohortlake.operators.shaping import union_all
-from cohortlake.plans.calendar import MONTHLY, Periods, parse_label, period_start
+from cohortlake.plans.calendar import MONTHLY, WEEKLY, Periods, parse_label, period_start
 from cohortlake.plans.tables import Star
-from cohortlake.reports import cohorts, periodic, receivables, rfm, trends
+from cohortlake.reports import cohorts, concentration, periodic, receivables, rfm, trends
+from cohortlake.reports.measures import display_periods
 from cohortlake.session import materialize, side_by_side
 from cohortlake.sources.versions import VersionedFolder, replace_csv
 
@@ -23,6 +25,21 @@ _SECTION = "entry string, figure double"
 Sections = dict[str, DataFrame]
 
 
+def _acquisition(star: Star, periods: Periods) -> DataFrame:
+    return cohorts.new_vs_existing(star, periods).join(cohorts.reactivations(star, periods), "period_label")
+
+
+# What the dashboard offers as files: the report behind each, and the grains it comes in.
+DOWNLOADS = {
+    "acquisition": (_acquisition, {MONTHLY}),
+    "cohort": (cohorts.cohort_age_measures, {MONTHLY}),
+    "per_customer": (periodic.customer_measures, {MONTHLY, WEEKLY}),
+    "logistics": (periodic.logistics_measures, {MONTHLY, WEEKLY}),
+    "collections": (periodic.payment_measures, {MONTHLY, WEEKLY}),
+    "concentration": (concentration.revenue_pareto, {MONTHLY}),
+}
+
+
 def export_window(
     star: Star, periods: Periods, selected: str, folder: str, columns: str = periodic.CORE_TOTALS
 ) -> DataFrame:
@@ -31,6 +48,28 @@ def export_window(
     return replace_csv(window.repartition(1).sortWithinPartitions("window_position"), f"{folder}/measures_{selected}")
 
 
+def export_download(star: Star, periods: Periods, download: str, selected: str, folder: str) -> DataFrame:
+    """Replace the CSV export of one of the ``DOWNLOADS`` for the ``selected`` period; return its figures, read back.
+
+    A download covers the display window, oldest period first; ``concentration`` covers one month's customers, by rank.
+    """
+    report, _ = DOWNLOADS[download]
+    if download == "concentration":
+        rows = report(star, periods.just(selected)).orderBy("revenue_rank")
+    else:
+        rows = report(star, display_periods(star, periods, selected))
+        rows = rows.repartition(1).sortWithinPartitions("period_label", *{"cohort_age"}.intersection(rows.columns))
+    written = replace_csv(rows, f"{folder}/{download}_{selected}")
+
+    members = {"cohort": "'M' || cohort_age", "concentration": "customer_id_std"}
+    name = "nullif(customer_name, '')" if "customer_name" in written.columns else "string(null)"
+    labels = [f"'{download}' as download", "period_label", f"{members.get(download, repr('all'))} as member"]
+    figures = [c.name for c in written.schema if isinstance(c.dataType, NumericType) and c.name != "cohort_age"]
+    cells = ", ".join(f"'{figure}', double({figure})" for figure in figures)
+    stacked = f"stack({len(figures)}, {cells}) as (metric, metric_value)"
+    return written.selectExpr(*labels, stacked, f"{name} as customer_name")
+
+
 def export_outstanding(star: Star, as_of: date, folder: str) -> DataFrame:
     """Replace the CSV list of all unpaid orders, oldest first across its files, and read it back."""
     unpaid = receivables.outstanding_orders(star, as_of)

@@ -7,8 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.jobs.reporting import export_outstanding
-from cohortlake.queries.inputs import AS_OF, output_or_scratch, star_of
+from cohortlake.plans.customers import name_lookup
+from cohortlake.plans.invoices import typed_invoices, with_payers
+from cohortlake.plans.orders import conform_orders
+from cohortlake.queries.inputs import AS_OF, exports_in, output_or_scratch, star_of
 from cohortlake.reports import receivables
+from cohortlake.reports.settlement import settle
 
 
 def outstanding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +38,10 @@ def outstanding_by_customer(spark: SparkSession, data_dir: str, as_of: date = AS
 def aging_buckets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The receivables in buckets of up to 30, 60, 90 and more days."""
     return receivables.aging_buckets(star_of(spark, data_dir), as_of)
+
+
+def settle_account_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments on account set off against the orders billed on account, oldest first, with what is left of either."""
+    exports = exports_in(spark, data_dir)
+    payments = with_payers(typed_invoices(exports.invoices, exports.rules), name_lookup(exports.customers))
+    return settle(conform_orders(exports.orders, rules=exports.rules), payments)

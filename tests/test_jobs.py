@@ -10,13 +10,14 @@ import pytest
 
 from cohortlake.jobs import contacts
 from cohortlake.jobs.calendar import refresh_calendar, staleness
+from cohortlake.jobs.customer_history import CustomerHistory
 from cohortlake.jobs.order_table import MonthlyFigures, OrderTable
 from cohortlake.plans.customers import business_accounts
 from cohortlake.queries import jobs, receivables
 from cohortlake.queries.inputs import AS_OF, exports_in, star_of
 from cohortlake.queries.sql import statement
 from cohortlake.sources.versions import VersionedFolder, read_current
-from tests.support import assert_same_rows, expected_rows, keyed, order, rows_of, run_sql, write_exports
+from tests.support import assert_same_rows, customer, expected_rows, keyed, order, rows_of, run_sql, write_exports
 
 
 def test_the_calendar_is_rewritten_only_when_it_will_not_do(spark, tmp_path):
@@ -24,7 +25,7 @@ def test_the_calendar_is_rewritten_only_when_it_will_not_do(spark, tmp_path):
     refresh_calendar(spark, tmp_path, AS_OF)
     refresh_calendar(spark, tmp_path, date(2026, 2, 22))
     assert len(VersionedFolder(spark, tmp_path).committed()) == 1
-    assert "current month or week" in staleness(spark, tmp_path, date(2026, 2, 23))
+    assert "the wrong week" in staleness(spark, tmp_path, date(2026, 2, 23))
     assert staleness(spark, tmp_path, date(2026, 3, 1)) == "it ends on 2026-05-31, before 2026-06-30"
     next(tmp_path.glob("*/*.parquet")).write_text("deliberately corrupted for the test")
     assert staleness(spark, tmp_path, AS_OF) == "it is unreadable"
@@ -127,3 +128,49 @@ def test_restating_rewrites_only_the_months_an_order_left_and_entered(spark, tmp
     assert restated == {"2025-01": (10, 0, True), "2025-02": (10, 10, False), "2025-03": (0, 10, True)}
     rewritten = rows_of(read_current(spark, tmp_path / "figures"), "month")
     assert sorted(rewritten) == [(date(2025, 1, 1),), (date(2025, 3, 1),)]
+
+
+def test_downloads_hold_the_figures_of_the_full_reports(spark, odd_dir, tmp_path):
+    window = {row.period_label for row in expected_rows(odd_dir, "export_window_csv")}
+    reports = {
+        "per_customer": ["customer_measures"],
+        "logistics": ["logistics_measures"],
+        "collections": ["payment_measures"],
+        "acquisition": ["new_vs_existing", "reactivations"],
+        "cohort": ["cohort_age_measures"],
+        "concentration": ["revenue_pareto"],
+    }
+    expected = []
+    for download, names in reports.items():
+        for cells in (row._asdict() for name in names for row in expected_rows(odd_dir, name)):
+            _, label, name = cells.pop("grain", None), cells.pop("period_label"), cells.pop("customer_name", None)
+            member = f"M{cells.pop('cohort_age')}" if download == "cohort" else cells.pop("customer_id_std", "all")
+            if label in ({"2025-11"} if download == "concentration" else window):
+                figures = {metric: None if value is None else float(value) for metric, value in cells.items()}
+                expected += [(download, label, member, *figure, name or None) for figure in figures.items()]
+    assert_same_rows(rows_of(jobs.dashboard_downloads(spark, odd_dir, output=tmp_path)), expected)
+
+    assert not jobs.dashboard_downloads(spark, odd_dir, downloads=["concentration"], output=tmp_path).isEmpty()
+    versions = VersionedFolder(spark, tmp_path / "concentration_2025-11")
+    ranks = [int(row["revenue_rank"]) for row in csv_rows(tmp_path / versions.current())]
+    assert len(versions.committed()) == 2 and ranks == list(range(1, len(ranks) + 1))
+
+
+def test_history_follows_accounts_that_change_leave_and_return(spark, tmp_path):
+    history = CustomerHistory(spark, tmp_path / "history")
+
+    def apply(day, routes):
+        listed = [customer(number, route_no=route) for number, route in routes.items()]
+        folder = write_exports(tmp_path / f"{day}-{len(list(tmp_path.iterdir()))}", customer_export=listed)
+        history.apply(exports_in(spark, folder).customers, date(2026, 1, day))
+
+    apply(1, {1: "3", 2: "1", 3: "1"})
+    apply(2, {1: "3.0", 2: "9"})
+    apply(2, {1: "3.0", 2: "2"})
+    for _ in range(2):
+        apply(3, {1: "3", 2: "2", 3: "1"})
+    versions = history.read().selectExpr("customer_id", "day(valid_from)", "day(valid_to)", "end_reason", "route_no")
+    expected = [(1, 1, None, None, 3), (2, 1, 2, "changed", 1), (2, 2, None, None, 2), (3, 1, 2, "removed", 1)]
+    assert_same_rows(rows_of(versions), [*expected, (3, 3, None, None, 1)])
+    with pytest.raises(ValueError, match="comes too late"):
+        apply(2, {})
