@@ -6,6 +6,7 @@ with their own probability, drawn from Beta(a, b).
 
 from __future__ import annotations
 
+import logging
 import logging
 from collections.abc import Callable
 from datetime import date
@@ -24,6 +25,8 @@ from cohortlake.session import materialize
 
 log = logging.getLogger(__name__)
 
+log = logging.getLogger(__name__)
+
 # The log odds that a customer with repeat visits has left since the last one.
 _LOG_ODDS_GONE = """ln(a / (b + (repeat_visits - 1)))
     + (r + repeat_visits) * log1p((age_days - last_visit_day) / (alpha + last_visit_day))"""
@@ -117,6 +120,8 @@ def _maximize(objective: Callable[[np.ndarray], np.ndarray], start: np.ndarray,
             point, radius, (value, slope, curvature) = point + step, min(2 * radius, 4.0), trial
         else:
             radius = np.linalg.norm(step) / 4
+    else:
+        log.warning("the lifetime model has not converged after %d steps; its estimates may be off", max_steps)
     return point
 
 
