@@ -69,13 +69,13 @@ def database_totals(database: Database, loaded: Sequence[Table] = tables.PUBLISH
         return f"coalesce(sum(case when {condition} then 1 else 0 end), 0)"
 
     def totals(table: Table) -> DataFrame:
-        figures = {"table_name": f"'{table.name}'", "row_count": "count(*)", "flagged": count_where(_FLAGS[table])}
+        figures = {"row_count": "count(*)", "flagged": count_where(_FLAGS[table])}
         if table.amount:
             figures["amount"] = f"coalesce(sum(cast({quoted(table.amount)} as decimal(22,2))), 0)"
         if table in _NAMES:
             figures["null_names"] = count_where(f"{quoted(_NAMES[table])} is null")
         columns = ", ".join(f"{figure} as {quoted(name)}" for name, figure in figures.items())
-        return database.query(f"select {columns} from {table.name}")
+        return database.query(f"select {columns} from {table.name}").withColumn("table_name", F.lit(table.name))
 
     return shaped(
         union_all(map(totals, loaded)),
