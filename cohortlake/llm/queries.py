@@ -24,11 +24,12 @@ from cohortlake.llm.language import identify_language, learn_dictionaries
 from cohortlake.llm.licenses import scan_licenses
 from cohortlake.llm.near_duplicates import group_near_duplicates
 from cohortlake.llm.packing import pack
-from cohortlake.llm.runtime import SLICE_ROWS, prepare
+from cohortlake.llm.runtime import prepare
 from cohortlake.llm.tokens import tokenize_pieces
 from cohortlake.llm.toxicity import THRESHOLD, labelled_texts, score_toxicity, train_toxicity
 from cohortlake.session import materialize
 
+_AUDITS_PER_BATCH = 4096
 _CHAT_AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -150,7 +151,7 @@ def _fold(folds: int) -> Column:
 def _audit_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     turns = (turn for batch in batches for turn in batch.to_pylist())
     audits = ({"conv_id": key, **_audit(own)} for key, own in itertools.groupby(turns, lambda turn: turn["conv_id"]))
-    for rows in itertools.batched(audits, SLICE_ROWS):
+    for rows in itertools.batched(audits, _AUDITS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(rows, _CHAT_AUDIT)
 
 

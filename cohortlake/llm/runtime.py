@@ -21,7 +21,11 @@ from cohortlake.sources import files
 
 # A task works on about this much text at a time, however large the batches that Spark hands it.
 SLICE_BYTES = 4 << 20
-SLICE_ROWS = 4096
+
+# Every row counts as this much text at least, which bounds the rows of a slice too.
+_LEAST_ROW_BYTES = 256
+
+_MAX_LABELS = 4096
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -45,8 +49,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """``texts`` in consecutive slices of about ``size`` bytes, with nulls made empty. No text is ever cut."""
     texts = texts.fill_null("").cast(pa.string())
-    # Every row is charged a minimum, which bounds the rows of a slice too.
-    ends = np.cumsum(np.maximum(pc.binary_length(texts).to_numpy(), SLICE_BYTES // SLICE_ROWS // 4))
+    ends = np.cumsum(np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES))
     if not len(ends):
         return
     parts = max(1, round(ends[-1] / size))
@@ -90,9 +93,9 @@ def sample_texts(rows: DataFrame, label: str, per_label: int) -> DataFrame:
     """
     labelled = rows.where(F.col(label).isNotNull())
     draw = F.pmod(F.xxhash64(F.struct("*")), F.lit(1 << 40)) / (1 << 40)
-    counts = labelled.groupBy(label).count().take(SLICE_ROWS + 1)
-    if len(counts) > SLICE_ROWS:
-        raise ValueError(f"{label} has over {SLICE_ROWS} values, too many for a class label")
+    counts = labelled.groupBy(label).count().take(_MAX_LABELS + 1)
+    if len(counts) > _MAX_LABELS:
+        raise ValueError(f"{label} has over {_MAX_LABELS} values, too many for a class label")
     share = F.lit(0.0)
     if counts:
         shares = F.create_map(*(F.lit(cell) for value, count in counts for cell in (value, 1.25 * per_label / count)))
