@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.latent import SPARSE_ROWS, TERMS, Passages, SparseRows, Weighting, cut_passages, randomized_svd
 from cohortlake.llm.runtime import text_function, text_slices
-from cohortlake.llm.words import Ragged, word_hashes
+from cohortlake.llm.words import word_hashes
 from cohortlake.session import materialize
 
 _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, verbatim: boolean, answer_found: boolean>>"
@@ -47,7 +47,7 @@ class Decontamination:
     Retrieval: passages of ``passage_words`` words are compared in ``rank`` latent dimensions, and every pair that
     reaches ``min_cosine`` is checked. The dimensions are fitted on the benchmark and on a sample of about
     ``sample_documents`` documents. A benchmark is indexed in blocks of about ``index_characters``, which bounds what is
-    fetched and broadcast at a time.
+    fetched and broadcast; each block takes a pass over the documents.
 
     A leak holds, in order and close together, the share ``min_lcs_share`` of an item's words; or the smaller share
     ``answered_lcs_share`` and its answer too; or ``verbatim_words`` of its words in an unbroken run.
@@ -83,12 +83,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: Decontamina
     every = max(documents.count() // max(settings.sample_documents, 1), 1)
     drawn = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0).select("text").distinct()
     sample = materialize(drawn.orderBy(F.xxhash64("text")).limit(settings.sample_documents), "index-sample")
-    indexes = [
-        spark.sparkContext.broadcast(BenchmarkIndex(block, sample, weighting, settings))
-        for block in (items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == n) for n in range(blocks))
-    ]
-    leaks = text_function(spark, functools.partial(_search, indexes, weighting.passage_words), _LEAKS)("text")
-    return documents.withColumn("leaks", F.sort_array(leaks)).withColumn("contaminated", F.size("leaks") > 0)
+
+    found = documents.withColumn("leaks", F.array().cast(_LEAKS))
+    for block in range(blocks):
+        own_items = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        index = spark.sparkContext.broadcast(BenchmarkIndex(own_items, sample, weighting, settings))
+        search = text_function(spark, functools.partial(_search, index), _LEAKS)
+        # What earlier blocks found is stored first, so that no task needs two indexes.
+        found = materialize(found, "leaks") if block else found
+        found = found.withColumn("leaks", F.sort_array(F.concat("leaks", search("text"))))
+    return found.withColumn("contaminated", F.size("leaks") > 0)
 
 
 def common_subsequence_length(item: list[int], words: list[int]) -> int:
@@ -125,18 +129,22 @@ class BenchmarkIndex:
         self._norms = np.maximum(np.linalg.norm(points, axis=1), 1e-6)
         self._directions = np.ascontiguousarray(points.T / (self._norms * self._thresholds))
 
-    def leaks(self, words: Ragged, passages: Passages) -> Iterator[tuple[int, dict]]:
-        """Each text's number with each leak in it."""
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        """For each text, its leaks of these items."""
+        words = word_hashes(texts)
+        passages = cut_passages(words, self._settings.passage_words)
         hits = defaultdict(list)
-        for passage, target, cosine in self.candidates(passages):
+        for passage, target, cosine in self._candidates(passages):
             origin = passages.start[passage] - self._passage_starts[target]
             hits[passages.text[passage], self._passage_items[target]].append((origin, cosine))
+        leaks: list[list[dict]] = [[] for _ in range(len(texts))]
         for (text, item), found in hits.items():
             origins, cosines = zip(*found)
             if checks := self._check(words.row(text), item, set(origins)):
-                yield text, {"item_id": self._item_ids[item], "cosine": max(cosines), **checks}
+                leaks[text].append({"item_id": self._item_ids[item], "cosine": max(cosines), **checks})
+        return pa.array(leaks, pa.list_(_LEAK))
 
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Every pair of a document's passage and an item's passage whose latent cosine reaches the threshold.
 
         A passage that lies mostly outside the latent space would point wherever its one shared word does. Its length
@@ -200,11 +208,5 @@ def _matrix_rows(shared: Broadcast, scale: float, batches: Iterator[pa.RecordBat
             yield SparseRows(rows.columns, rows.weights * np.float32(scale)).to_arrow()
 
 
-def _search(indexes: list[Broadcast], passage_words: int, texts: pa.Array) -> pa.Array:
-    words = word_hashes(texts)
-    passages = cut_passages(words, passage_words)
-    found: list[list[dict]] = [[] for _ in range(len(texts))]
-    for index in indexes:
-        for text, leak in index.value.leaks(words, passages):
-            found[text].append(leak)
-    return pa.array(found, pa.list_(_LEAK))
+def _search(index: Broadcast, texts: pa.Array) -> pa.Array:
+    return index.value.leaks(texts)
