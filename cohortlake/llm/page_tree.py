@@ -47,24 +47,38 @@ _IMPLIED_ENDS = {
 # No character has such a number, and Python refuses to convert one of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+# A wrapper with a class like "sidebar-left" is no furniture if it holds a headline and so much prose.
+_ARTICLE_CHARACTERS = 200
+
 # Deeper elements hand their text to their ancestor at this depth, so that no page can exhaust the stack.
 _MAX_DEPTH = 100
 
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """A block element or, with the tag ``TEXT``, a block of text of which ``linked`` characters are in links."""
+    """A block element or, with the tag ``TEXT``, a block of text of which ``linked`` characters are in links.
+
+    An element is ``suspect`` if its class or id is that of furniture.
+    """
 
     tag: str
     name: str = ""
     children: list[Node] = field(default_factory=list)
     text: str = ""
     linked: int = 0
+    suspect: bool = False
 
     def blocks(self) -> list[Node]:
         """The blocks of text under this node, in page order."""
         return [self] if self.tag == TEXT else [block for child in self.children for block in child.blocks()]
 
+    def holds_article(self) -> bool:
+        """Whether the page's main element lies under this node, or a headline with a good deal of prose beside it."""
+        tags = {child.tag for child in self.children}
+        prose = (len(block.text) for child in self.children if child.tag == "p" for block in child.blocks())
+        found_here = "main" in tags or ("h1" in tags and (self.tag == "article" or sum(prose) >= _ARTICLE_CHARACTERS))
+        return found_here or any(child.holds_article() for child in self.children)
+
 
 def parse_page(html: str | None) -> Node:
     """The page's tree. Any string is a page: tags that were never closed or never opened are put right."""
@@ -99,9 +113,9 @@ class _TreeBuilder(HTMLParser):
         elif tag in _BLOCKS:
             self._end_block()
             self._close_implied(tag)
-            self._enter(tag, *_describe(tag, tuple(attrs)))
-        elif tag not in ("html", "head", "body") and _describe(tag, tuple(a for a in attrs if a[0] != "href"))[1]:
-            self._enter(tag, "", True)
+            self._enter(tag, *_describe(tag, _telling(attrs)))
+        elif tag not in ("html", "head", "body") and any(_describe(tag, _telling(attrs))[1:]):
+            self._enter(tag, "", furniture=True, suspect=False)
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
 
@@ -118,10 +132,10 @@ class _TreeBuilder(HTMLParser):
             self._linked += len(data.strip()) if self._in_link else 0
             self._after_break = self._after_break and data.isspace()
 
-    def _enter(self, tag: str, name: str, furniture: bool) -> None:
+    def _enter(self, tag: str, name: str, furniture: bool, suspect: bool) -> None:
         if furniture and self._skipped_from is None:
             self._skipped_from = len(self._open)
-        self._open.append(Node(tag, name))
+        self._open.append(Node(tag, name, suspect=suspect))
 
     def _break(self, tag: str) -> None:
         """A line break is a space; a second one, like a rule, ends the block."""
@@ -152,19 +166,23 @@ class _TreeBuilder(HTMLParser):
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             node = self._open.pop()
-            if node.children:
+            if node.children and (not node.suspect or node.holds_article()):
                 self._open[-1].children.append(node)
         if self._skipped_from is not None and self._skipped_from >= depth:
             self._skipped_from = None
 
 
+def _telling(attrs: list[tuple[str, str | None]]) -> tuple[tuple[str, str], ...]:
+    return tuple((name, value or "") for name, value in attrs if name in ("class", "id", "role", "hidden", "style"))
+
+
 @functools.lru_cache(maxsize=4096)
-def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, bool]:
-    """An element's class and id without their digits, and whether it is plainly furniture."""
-    given = {name: value or "" for name, value in attrs}
+def _describe(tag: str, attrs: tuple[tuple[str, str], ...]) -> tuple[str, bool, bool]:
+    """An element's class and id without their digits, whether it is furniture, and whether it is named as such."""
+    given = dict(attrs)
     names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", f"{given.get('class', '')} {given.get('id', '')}").lower().split()
-    words = [set(re.findall(r"[a-z]+", name)) for name in names]
-    named = tag not in ("main", "article") and any(w & _FURNITURE_WORDS and not w & _DESCRIBING_WORDS for w in words)
+    phrases = [set(re.findall(r"[a-z]+", name)) for name in names]
+    suspect = tag != "main" and any(words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS for words in phrases)
     hidden = "hidden" in given or re.search(r"display\s*:\s*none", given.get("style", "")) is not None
-    furniture = named or hidden or tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES
-    return re.sub(r"\d+", "", " ".join(sorted(names))), furniture or (tag == "article" and "comment" in names)
+    furniture = hidden or tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES
+    return re.sub(r"\d+", "", " ".join(sorted(names))), furniture, suspect

@@ -20,6 +20,9 @@ LAYOUTS = {
         <div class="y"><h3>Readers say</h3>{comments}</div></div><div class="z"><p>{other}</p>{menu}</div></div>""",
     "headline apart": """<div>{menu}</div><div class="top"><h1>{title}</h1><form><label>{other}</label></form></div>
         <div class="story has-sidebar">{body}<p>Thanks for reading!</p>{menu}</div><div>{notice}</div>""",
+    "misleading names": """<div class="page sidebar-left"><div class="sidebar"><p>{other}</div>
+        <article class="post comments-open"><h1>{title}</h1>{body}<div class="shareBar">{other}</div></article>
+        <ol class="comment-list"><li><article>{comments}</article></ol></div>""",
     "table": """<form><table><tr><td colspan=2>{notice}<tr><td class="l">{menu}<td class="r"><h1>{title}</h1>{body}
         </table></form><div>{other}</div>""",
 }
@@ -48,7 +51,7 @@ def texts_of(*pages):
 def test_every_layout_gives_its_articles_also_on_a_huge_host_and_a_mixed_one(spark):
     prose = Prose(1)
     hosts = [(f"site{number}", layout) for number, layout in enumerate(LAYOUTS) for _ in range(20)]
-    hosts += [("huge", "nameless")] * 300 + [("mixed", layout) for layout in LAYOUTS] * 15
+    hosts += [("huge", "nameless")] * 300 + [("mixed", layout) for layout in LAYOUTS] * 12
     pages = [(key, f"https://{host}.example/{key}", *page(prose, layout)) for key, (host, layout) in enumerate(hosts)]
     extracted = extract_main_text(frame(spark, PAGES, [row[:3] for row in pages]))
     assert_same_rows(rows_of(extracted), [(key, url, text) for key, url, _, text in pages])
