@@ -82,8 +82,10 @@ class Node:
 
 def parse_page(html: str | None) -> Node:
     """The page's tree. Any string is a page: tags that were never closed or never opened are put right."""
+    *marked_up, tail = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or "").rpartition(">")
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
+    # A tag that the end of the page cuts off is no text. The parser would also take quadratic time over it.
+    builder.feed("".join(marked_up) + re.split(r"<[a-zA-Z/!?]", tail, maxsplit=1)[0])
     builder.close()
     return builder.finish()
 

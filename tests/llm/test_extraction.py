@@ -84,8 +84,9 @@ def test_copies_near_copies_and_chance_lines_are_no_template():
         ("<article><header><h1>Head</h1><p>By Ann</header><p>Body<footer>Tags</footer></article>", "Head\n\nBody"),
         ("1 < 2 </div></p> bare <![odd]>text&#" + "9" * 5000, "1 < 2\n\nbare text\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<p>cut off" + "<a " * 50_000, "cut off"),
     ],
-    ids=["references", "scripts", "hidden", "lists", "header", "stray", "deep"],
+    ids=["references", "scripts", "hidden", "lists", "header", "stray", "deep", "truncated"],
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert texts_of(html) == [text]
