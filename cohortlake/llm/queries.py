@@ -23,7 +23,7 @@ from cohortlake.llm.fingerprints import add_fingerprints, count_neighbours, like
 from cohortlake.llm.language import identify_language, learn_dictionaries
 from cohortlake.llm.licenses import scan_licenses
 from cohortlake.llm.near_duplicates import group_near_duplicates
-from cohortlake.llm.packing import pack
+from cohortlake.llm.packing import assemble_sequences, pack
 from cohortlake.llm.runtime import prepare
 from cohortlake.llm.tokens import tokenize_pieces
 from cohortlake.llm.toxicity import THRESHOLD, labelled_texts, score_toxicity, train_toxicity
@@ -54,6 +54,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def chat_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn of every conversation as segments of text with their loss flags."""
+    return format_turns(read_table(spark, folder, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how many other documents have one within three bits of it."""
+    prints = add_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+    return count_neighbours(materialize(prints, "fingerprints"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it is contaminated, by which items, and how closely it follows the closest."""
     found = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -80,6 +91,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(read_table(spark, folder, "documents"))
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document's piece starts."""
+    return assemble_sequences(pack(tokenize_pieces(read_table(spark, folder, "documents"))))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and the least id among its near duplicates and theirs."""
     groups = group_near_duplicates(read_table(spark, folder, "documents"))
