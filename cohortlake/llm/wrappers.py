@@ -19,7 +19,7 @@ _MIN_LIKENESS = 0.6
 # A text is constant if this share of a slot's different pages have it there.
 _CONSTANT_SHARE = 0.9
 
-# Articles may share a line by chance, so a line within running text is constant only on so many different pages.
+# A line within the running text is template only if it is constant on so many different pages.
 _PAGES_FOR_LINES = 8
 
 # A slot with this share of its text in links is a menu, unless it is a paragraph or heading.
@@ -145,10 +145,9 @@ def _content(wrapper: Slot) -> list[Node]:
         # The pages differ only around their article: they are copies, and it is no template.
         varying |= {slot: _all_blocks(slot) for part in declared for slot in part.walk()}
 
-    paths = list(_paths((wrapper,)))
-    body = max(paths, key=lambda path: _promise(path, varying))
+    body = max(_paths((wrapper,)), key=lambda path: _promise(path, varying))
     root = next((slot for slot in reversed(body) if slot.tag == "article"), body[-1])
-    blocks = list(_without_furniture(root, varying))
+    blocks = list(_without_furniture(root, varying | _running_text([root, body[-1]], varying)))
     if not any(slot.tag == "h1" for slot in root.walk()):
         earlier = itertools.takewhile(lambda slot: slot is not root, wrapper.walk())
         headlines = [list(_without_furniture(slot, varying)) for slot in earlier if slot.tag == "h1"]
@@ -165,15 +164,25 @@ def _all_blocks(slot: Slot) -> list[Node]:
 def _varying(slot: Slot) -> list[Node]:
     """The slot's own blocks but for the constant ones."""
     blocks = _all_blocks(slot)
-    fillings = Counter(frozenset(block.text for block in page) for page in slot.blocks.values())
-    if len(slot.blocks) > 1 and len(fillings) == 1:
-        return []
-    if len(fillings) < _PAGES_FOR_LINES:
-        return blocks
+    fillings = {frozenset(block.text for block in page) for page in slot.blocks.values()}
     counts = Counter(itertools.chain(*fillings))
-    varying = [block for block in blocks if counts[block.text] < _CONSTANT_SHARE * len(fillings)]
-    # Where most of the text is constant, the pages are near copies of one article.
-    return varying if 2 * _length(varying) >= _length(blocks) else blocks
+    return [block for block in blocks if len(slot.blocks) == 1 or counts[block.text] < _CONSTANT_SHARE * len(fillings)]
+
+
+def _running_text(holders: list[Slot], varying: dict[Slot, list[Node]]) -> dict[Slot, list[Node]]:
+    """All blocks of the article's own headline and paragraphs, where their being constant would prove nothing.
+
+    That is so on a few pages, which may share a line by chance, and where most of the text is constant, since those
+    pages are near copies of one article.
+    """
+    own = (child for holder in holders for child in holder.children if child.tag == "h1" or _is_paragraph(child))
+    whole = {slot: _all_blocks(slot) for child in own for slot in child.walk()}
+    mostly_constant = 2 * sum(_length(varying[slot]) for slot in whole) < sum(map(_length, whole.values()))
+    return whole if mostly_constant or holders[0].pages < _PAGES_FOR_LINES else {}
+
+
+def _is_paragraph(slot: Slot) -> bool:
+    return slot.tag == "p" and (not slot.name or slot.elements > slot.pages)
 
 
 def _length(blocks: list[Node]) -> int:

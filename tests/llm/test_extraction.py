@@ -72,6 +72,8 @@ def test_copies_near_copies_and_chance_lines_are_no_template():
     for articles in ([shared] * 12, near_copies, [[shared[0], own] for own in shared[1:]]):
         pages = [f"<div>{prose.text(9)}</div><article><p>{'<p>'.join(blocks)}</article>" for blocks in articles]
         assert texts_of(*pages) == ["\n\n".join(blocks) for blocks in articles]
+    same_headline = texts_of(*(f"<div><h1>News</h1><p>{own}</div>" for own in shared))
+    assert same_headline == [f"News\n\n{own}" for own in shared]
 
 
 @pytest.mark.parametrize(
