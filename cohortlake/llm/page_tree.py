@@ -26,7 +26,7 @@ _FURNITURE_TAGS = frozenset(
     "textarea title video".split()
 )
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
-_FURNITURE_WORDS = frozenset(
+FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
     "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
@@ -184,7 +184,7 @@ def _describe(tag: str, attrs: tuple[tuple[str, str], ...]) -> tuple[str, bool,
     given = dict(attrs)
     names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", f"{given.get('class', '')} {given.get('id', '')}").lower().split()
     phrases = [set(re.findall(r"[a-z]+", name)) for name in names]
-    suspect = tag != "main" and any(words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS for words in phrases)
+    suspect = tag != "main" and any(words & FURNITURE_WORDS and not words & _DESCRIBING_WORDS for words in phrases)
     hidden = "hidden" in given or re.search(r"display\s*:\s*none", given.get("style", "")) is not None
     furniture = hidden or tag in _FURNITURE_TAGS or given.get("role") in _FURNITURE_ROLES
     return re.sub(r"\d+", "", " ".join(sorted(names))), furniture, suspect

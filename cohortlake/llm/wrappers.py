@@ -7,11 +7,12 @@ main text is in the slots that vary, under the slot where most of the varying pr
 from __future__ import annotations
 
 import itertools
+import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from cohortlake.llm.page_tree import HEADINGS, PROSE, TEXT, Node
+from cohortlake.llm.page_tree import FURNITURE_WORDS, HEADINGS, PROSE, TEXT, Node
 
 # A page joins the first wrapper that it matches in this share of its slots; a host may have several layouts.
 _MIN_LIKENESS = 0.6
@@ -145,16 +146,24 @@ def _content(wrapper: Slot) -> list[Node]:
         # The pages differ only around their article: they are copies, and it is no template.
         varying |= {slot: _all_blocks(slot) for part in declared for slot in part.walk()}
 
-    body = max(_paths((wrapper,)), key=lambda path: _promise(path, varying))
-    root = next((slot for slot in reversed(body) if slot.tag == "article"), body[-1])
-    blocks = list(_without_furniture(root, varying | _running_text([root, body[-1]], varying)))
-    if not any(slot.tag == "h1" for slot in root.walk()):
-        earlier = itertools.takewhile(lambda slot: slot is not root, wrapper.walk())
-        headlines = [list(_without_furniture(slot, varying)) for slot in earlier if slot.tag == "h1"]
-        # On a lone page, a heading in the page's header is taken for the name of the site.
-        in_header = wrapper.pages == 1 and any(slot.tag == "header" for slot in wrapper.children)
-        blocks += next(filter(None, reversed(headlines[in_header:])), [])
-    return blocks
+    *above, body = max(_paths((wrapper,)), key=lambda path: _promise(path, varying))
+    article = next((slot for slot in (body, *reversed(above)) if slot.tag == "article"), None)
+    # Without an element around it, an article is its body and the boxes of that name beside it.
+    beside = above[-1].children if above and body.name else [body]
+    parts = [article] if article else [slot for slot in beside if (slot.tag, slot.name) == (body.tag, body.name)]
+    kept = varying | _running_text([body, *parts], varying)
+    blocks = [block for part in parts for block in _without_furniture(part, kept, needed={*above, body})]
+    has_headline = any(slot.tag == "h1" for part in parts for slot in part.walk())
+    return blocks if has_headline else blocks + _headline_before(parts[0], wrapper, varying)
+
+
+def _headline_before(article: Slot, wrapper: Slot, varying: dict[Slot, list[Node]]) -> list[Node]:
+    """The last varying headline before the article. On a lone page, one in the page's header is the site's name."""
+    site_header = [child for child in wrapper.children if child.tag == "header" and wrapper.pages == 1]
+    site_names = {slot for header in site_header for slot in header.walk()}
+    earlier = itertools.takewhile(lambda slot: slot is not article, wrapper.walk())
+    headlines = [slot for slot in earlier if slot.tag == "h1" and slot not in site_names]
+    return next(filter(None, (list(_without_furniture(slot, varying)) for slot in reversed(headlines))), [])
 
 
 def _all_blocks(slot: Slot) -> list[Node]:
@@ -193,37 +202,62 @@ def _paths(path: tuple[Slot, ...]) -> Iterator[tuple[Slot, ...]]:
     """The way from the top to every slot that could hold an article."""
     yield path
     for child in path[-1].children:
-        if child.tag != TEXT and child.tag not in PROSE:
+        if child.tag not in (TEXT, "header", *PROSE):
             yield from _paths((*path, child))
 
 
 def _is_prose(slot: Slot) -> bool:
-    """Whether the slot is running text of its parent: paragraphs, sections, or a run of boxes with bare text."""
-    bare = slot.elements > slot.pages and all(child.tag == TEXT for child in slot.children)
-    return bare or slot.tag in PROSE or slot.tag == TEXT or (slot.tag == "section" and slot.elements > slot.pages)
+    """Whether the slot is running text of its parent: paragraphs, or a run of sections or of boxes of one paragraph."""
+    if slot.tag in PROSE or slot.tag == TEXT:
+        return True
+    bare = [child.tag for child in slot.children] in ([TEXT], ["p"])
+    return slot.elements > slot.pages and (bare or slot.tag == "section")
 
 
 def _promise(path: tuple[Slot, ...], varying: dict[Slot, list[Node]]) -> float:
     """How likely the path's last slot is the body of the article, by the varying prose directly in it.
 
-    Comments and teasers repeat on a page and the article does not, so prose counts per element of the slot.
+    Comments and teasers repeat on a page and the article does not, so prose counts per element of the slot. A varying
+    headline in the slot or beside it, and an element that declares the article, each count for much.
     """
+
+    def length(slots: Iterable[Slot]) -> int:
+        return sum(_length(varying[part]) for slot in slots for part in slot.walk())
+
     slot = path[-1]
-    prose = sum(_length(varying[part]) for child in slot.children if _is_prose(child) for part in child.walk())
-    headed = any(child.tag == "h1" for holder in path[-2:] for child in holder.children)
+    headlines = [length(child for child in holder.children if child.tag == "h1") for holder in path[-2:]]
     declared = any(holder.tag in ("article", "main") and holder.elements == holder.pages for holder in path)
-    return prose * (slot.pages / slot.elements) ** 2 * (4 if headed else 1) * (4 if declared else 1)
+    weight = (8 if headlines[-1] else 3 if headlines[0] else 1) * (4 if declared else 1)
+    if _is_widget(slot, varying) and not headlines[-1]:
+        weight /= 20
+    # A box that holds nothing but the headline is not the body.
+    prose = length(child for child in slot.children if _is_prose(child) and child.tag != "h1")
+    return (weight * prose + headlines[-1]) * (slot.pages / slot.elements) ** 2
 
 
-def _without_furniture(slot: Slot, varying: dict[Slot, list[Node]]) -> Iterator[Node]:
-    """The varying blocks under a slot, but for forms, menus and what a header has beside its headings."""
+def _without_furniture(slot: Slot, varying: dict[Slot, list[Node]], needed: Collection[Slot] = ()) -> Iterator[Node]:
+    """The varying blocks under a slot, but for forms, menus, widgets and what a header has beside its headings."""
     yield from varying[slot]
     for child in slot.children:
         if child.tag == "header":
             for heading in (part for part in child.walk() if part.tag in HEADINGS):
                 yield from _without_furniture(heading, varying)
-        elif child.tag != "form" and not _is_menu(child):
-            yield from _without_furniture(child, varying)
+        elif child in needed or not (child.tag == "form" or _is_menu(child) or _is_widget(child, varying)):
+            yield from _without_furniture(child, varying, needed)
+
+
+def _is_widget(slot: Slot, varying: dict[Slot, list[Node]]) -> bool:
+    """Whether the slot is a box of the site's own, which opens with a constant label such as "Comments".
+
+    A part of the article may have one too, as "Ingredients" does, but then its paragraphs or lists follow directly.
+    """
+    if slot.tag not in ("div", "section"):
+        return False
+    opening = next(part for part in slot.walk() if part.blocks)
+    label = _all_blocks(opening)[0]
+    has_prose = any(varying[part] for child in slot.children if child.tag in PROSE for part in child.walk())
+    names_furniture = not FURNITURE_WORDS.isdisjoint(re.findall(r"\w+", label.text.lower()))
+    return label not in varying[opening] and (names_furniture or not has_prose)
 
 
 def _is_menu(slot: Slot) -> bool:

@@ -23,6 +23,10 @@ LAYOUTS = {
     "misleading names": """<div class="page sidebar-left"><div class="sidebar"><p>{other}</div>
         <article class="post comments-open"><h1>{title}</h1>{body}<div class="shareBar">{other}</div></article>
         <ol class="comment-list"><li><article>{comments}</article></ol></div>""",
+    "interrupted": """<div><h1>{title}</h1><div class="t">{opening}</div><div class="u">{other}</div>
+        <div class="t">{rest}</div></div><div class="v">{comments}</div>""",
+    "boxed": """<div class="g">{other}</div><article><h1>{title}</h1>{boxed}<div><h4>Paid post</h4>{other}</div>
+        <section><h3>Your views</h3>{comments}</section></article>""",
     "table": """<form><table><tr><td colspan=2>{notice}<tr><td class="l">{menu}<td class="r"><h1>{title}</h1>{body}
         </table></form><div>{other}</div>""",
 }
@@ -33,9 +37,13 @@ def page(prose, layout):
     title, blocks = prose.text(5), [prose.text(prose.draw.randint(8, 60)) for _ in range(prose.draw.randint(1, 8))]
     tags = ["p", *prose.draw.choices(["p", "p", "p", "h2", "blockquote"], k=len(blocks))]
     comments = (f"<div><b>Ann</b><p>{prose.text(40)}</p></div>" for _ in range(prose.draw.randint(0, 9)))
+    elements = [f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks)]
     html = LAYOUTS[layout].format(
         title=title,
-        body="".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks)),
+        body="".join(elements),
+        opening=elements[0],
+        rest="".join(elements[1:]),
+        boxed="".join(f'<div class="b"><p>{block}</div>' for block in blocks),
         menu="<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose.words(6)) + "</ul>",
         comments="".join(comments),
         other=prose.text(20),
@@ -51,7 +59,7 @@ def texts_of(*pages):
 def test_every_layout_gives_its_articles_also_on_a_huge_host_and_a_mixed_one(spark):
     prose = Prose(1)
     hosts = [(f"site{number}", layout) for number, layout in enumerate(LAYOUTS) for _ in range(20)]
-    hosts += [("huge", "nameless")] * 300 + [("mixed", layout) for layout in LAYOUTS] * 12
+    hosts += [("huge", "nameless")] * 300 + [("mixed", layout) for layout in LAYOUTS] * 13
     pages = [(key, f"https://{host}.example/{key}", *page(prose, layout)) for key, (host, layout) in enumerate(hosts)]
     extracted = extract_main_text(frame(spark, PAGES, [row[:3] for row in pages]))
     assert_same_rows(rows_of(extracted), [(key, url, text) for key, url, _, text in pages])
@@ -65,6 +73,15 @@ def test_only_alignment_can_tell_an_unmarked_notice_from_the_article():
     assert texts_of(*pages) == stories
 
 
+def test_a_constant_label_takes_its_box_with_it_unless_that_is_part_of_the_article():
+    pages = [
+        f"<article><h1>{dish}</h1><div class=i><h2>Ingredients</h2><ul><li>{part}</ul></div>"
+        f"<div class=j><h2>Comments</h2><p>I liked the {dish}</div></article>"
+        for dish, part in (("Soup", "leek"), ("Cake", "flour"))
+    ]
+    assert texts_of(*pages) == ["Soup\n\nIngredients\n\nleek", "Cake\n\nIngredients\n\nflour"]
+
+
 def test_copies_near_copies_and_chance_lines_are_no_template():
     prose = Prose(3)
     shared = [prose.text(30) for _ in range(4)]
