@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cohortlake.llm.runtime import prepare, sample_texts, text_function, text_slices
 from cohortlake.llm.string_kernel import Machine, Nystroem, SubsequenceKernel
 from cohortlake.llm.words import Ragged, split_at_spaces
-from cohortlake.operators.ranking import top_rows
 from cohortlake.session import materialize
 
 # From this score on, a text counts as toxic.
@@ -64,9 +63,12 @@ class Training:
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, settings: Training = Training()) -> DataFrame:
     """The texts to train on, given ``labels`` of ``doc_id`` and ``toxic``. Only the sampled labels are broadcast."""
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").dropna()
-    drawn = top_rows(known, [F.xxhash64("doc_id")], settings.texts_per_label, "place", by=["toxic"]).drop("place")
-    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
+    clean, toxic = (
+        known.where(known.toxic == label).orderBy(F.xxhash64("doc_id")).limit(settings.texts_per_label)
+        for label in (0, 1)
+    )
+    return documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
 
 
 def train_toxicity(labelled: DataFrame, settings: Training = Training()) -> Model:
