@@ -55,9 +55,14 @@ def drop_near_duplicates(documents: DataFrame, settings: NearDuplicates = NearDu
 
     Rows that share an id are told apart by their text, and of rows that share both, one stays.
     """
+
+    def as_key(identity: Column) -> Column:
+        """As text: structs would be cast for the join, and Spark would then shuffle the texts again for the repeats."""
+        return F.concat_ws(":", identity["doc_id"], identity["digest"]).alias(key)
+
     key = unused_name(documents, "leader")
     leaders = _leaders(_fingerprinted(documents, settings), settings).where("leader = identity")
-    kept = documents.withColumn(key, _identity()).join(leaders.select(F.col("leader").alias(key)), key, "left_semi")
+    kept = documents.select("*", as_key(_identity())).join(leaders.select(as_key(F.col("leader"))), key)
     return kept.dropDuplicates([key]).drop(key)
 
 

@@ -1,6 +1,7 @@
 """SimHash groups against a plain reading of their definition."""
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -92,3 +93,9 @@ def test_fingerprints_within_the_radius_agree_under_some_mask(radius, key_bits):
 
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark, small_dir, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(spark.read.parquet(f"{small_dir}/documents.parquet")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|first)#", capsys.readouterr().out)) == 1
