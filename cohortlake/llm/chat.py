@@ -10,14 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlake.operators.joins import lookup
-
 # The machine's state is the role of the last turn; before the first turn it is this, which no role can be.
 START = None
 
-# A conversation is worked on in stretches of this many turn numbers, so that a huge one is spread over tasks.
-_STRETCH_TURNS = 1024
-
 
 @dataclass(frozen=True)
 class Template:
@@ -65,7 +60,7 @@ class Turn(NamedTuple):
     text: str
 
 
-def format_turns(turns: DataFrame, template: Template = Template()) -> DataFrame:
+def format_turns(turns: DataFrame, template: Template = Template(), stretch_turns: int | None = 1024) -> DataFrame:
     """For each row of ``conv_id``, ``turn``, ``role`` and ``text``: its ``position``, ``segments`` and verdicts.
 
     ``position`` counts a conversation's turns from 0. ``segments`` are pieces of ``text``, each with a ``loss`` flag;
@@ -73,11 +68,14 @@ def format_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
     ``may_end`` whether it may stop there. After a turn out of order, the machine goes on from that turn's role, so one
     slip is reported once. No turn is left out: what to do with a faulty conversation is the caller's choice.
 
+    The texts are shuffled once, in stretches of ``stretch_turns`` turn numbers, so that a huge conversation is spread
+    over tasks. A caller who needs each conversation in one task anyway passes ``None`` and is spared a second shuffle.
+
     A null role or text is empty, null turn numbers come last, and ties go by role and then text; repeated rows are
     repeated turns. Rows with a null ``conv_id`` are one conversation. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    role = F.col("role")
+    role = F.col("step.role")
     allowed = [F.col("state").eqNullSafe(state) & role.isin(*roles) for state, roles in template.transitions.items()]
     trained = role.isin(*template.trained_roles)
     name = F.replace(_escaped(role, template), F.lit("\n"), F.lit(template.escape + "\n"))
@@ -86,10 +84,10 @@ def format_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
         (_escaped(F.col("text"), template), trained),
         (F.lit(template.turn_end), trained & F.lit(template.train_on_end)),
     ]
-    return _with_states(turns).select(
+    return _with_states(turns, stretch_turns).select(
         "conv_id",
         "position",
-        "role",
+        role,
         F.array_contains(F.array(*allowed), True).alias("in_order"),
         role.isin(*template.final_states).alias("may_end"),
         F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in segments)).alias("segments"),
@@ -124,28 +122,29 @@ def _escaped(text: Column, template: Template) -> Column:
     return F.replace(doubled, F.lit(prefix), F.lit(prefix[0] + escape + prefix[1:]))
 
 
-def _with_states(turns: DataFrame) -> DataFrame:
+def _with_states(turns: DataFrame, stretch_turns: int | None) -> DataFrame:
     """Each turn with its ``position`` and the ``state`` in which the machine meets it.
 
-    Stretches are ordered on their own. Each starts from the number of turns and the last role of those before it.
+    Stretches are ordered on their own. Each then starts from the number of turns and the last role of those before it.
     """
+    stretch = f"struct(conv_id, turn is null as unnumbered, turn div {stretch_turns} as number)"
     placed = turns.selectExpr(
-        "conv_id as conv_id",
+        "conv_id",
         "struct(turn is null as unnumbered, turn, coalesce(role, '') as role) as step",
         "coalesce(text, '') as text",
-        f"struct(conv_id, turn is null as unnumbered, turn div {_STRETCH_TURNS} as number) as stretch",
+        f"{stretch if stretch_turns else 'conv_id'} as stretch",
     )
+    within = Window.partitionBy("stretch").orderBy("step", "text")
+    walked = placed.withColumns(
+        {"position": F.row_number().over(within).cast("long") - 1, "state": F.lag("step.role").over(within)}
+    )
+    if not stretch_turns:
+        return walked
     earlier = Window.partitionBy("stretch.conv_id").orderBy("stretch")
     entries = placed.groupBy("stretch").agg(F.count("*").alias("turns"), F.max("step").alias("last")).select(
         "stretch",
         (F.sum("turns").over(earlier) - F.col("turns")).alias("turns_before"),
         F.lag("last.role").over(earlier).alias("entry_state"),
     )
-    within = Window.partitionBy("stretch").orderBy("step", "text")
-    return lookup(placed, entries, "stretch").select(
-        "conv_id",
-        "step.role",
-        "text",
-        (F.col("turns_before") + F.row_number().over(within) - 1).alias("position"),
-        F.coalesce(F.lag("step.role").over(within), "entry_state").alias("state"),
-    )
+    continued = {"position": F.expr("turns_before + position"), "state": F.coalesce("state", "entry_state")}
+    return walked.join(entries, "stretch").withColumns(continued)

@@ -128,8 +128,9 @@ def chat_audit(conversations: DataFrame) -> DataFrame:
     be held against the source. A digest is sequential: a conversation's turns stream through one task, one at a time.
     """
     prepare(conversations.sparkSession)
-    turns = format_turns(conversations).repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return turns.mapInArrow(_audit_conversations, from_arrow_schema(_CHAT_AUDIT))
+    turns = format_turns(conversations.repartition("conv_id"), stretch_turns=None)
+    in_order = turns.sortWithinPartitions("conv_id", "position")
+    return in_order.mapInArrow(_audit_conversations, from_arrow_schema(_CHAT_AUDIT))
 
 
 def revision_likeness(revisions: DataFrame) -> DataFrame:

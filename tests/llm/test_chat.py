@@ -1,6 +1,7 @@
 """Formatting by exact round trip, and the machine against a plain walk. All turns are made up for the tests."""
 
 import random
+import re
 from hashlib import sha256
 
 import pytest
@@ -40,11 +41,13 @@ def test_no_role_or_text_can_forge_a_turn(spark, template):
     assert trained == "".join(text for role, text in turns if role == "assistant")
 
 
-def test_the_machine_runs_on_across_the_stretches_of_a_huge_conversation(spark):
+@pytest.mark.parametrize("stretch_turns", [7, 1024, None])
+def test_the_machine_runs_on_across_the_stretches_of_a_huge_conversation(spark, stretch_turns):
     draw, transitions = random.Random(2), Template().transitions
-    numbers = sorted(draw.sample(range(-20_000, 20_000), 2000))
+    numbers = [*sorted(draw.sample(range(-20_000, 20_000), 2000)), None]
     roles = draw.choices(["user", "assistant", "tool", "system"], k=len(numbers))
-    formatted = format_turns(frame(spark, TURNS, [(1, *turn, "") for turn in zip(numbers, roles)]).repartition(4))
+    turns = frame(spark, TURNS, [(None, *turn, "") for turn in zip(numbers, roles)]).repartition(4)
+    formatted = format_turns(turns, stretch_turns=stretch_turns)
     expected = [role in transitions[state] for state, role in zip([START, *roles], roles)]
     assert sorted(rows_of(formatted, "position", "in_order")) == list(enumerate(expected))
 
@@ -57,7 +60,7 @@ def test_faults_are_located_and_open_endings_told(spark):
     assert verdicts == dict(enumerate([(None, True), (None, True), (None, False), (0, False), (1, True), (1, True)]))
 
 
-def test_odd_rows_read_back_in_their_defined_order(spark):
+def test_odd_rows_read_back_in_their_defined_order(spark, many_partitions):
     ordered = [(0, None, "no role"), (1, "assistant", None), (2, "assistant", "b"), (2, "assistant", "b")]
     ordered += [(2, "user", "a"), (3, "assistant", LONG_TEXT), (None, "assistant", "last 🙂")]
     rows = [(key, *turn) for key in (None, 5) for turn in reversed(ordered)]
@@ -73,3 +76,10 @@ def test_odd_rows_read_back_in_their_defined_order(spark):
 def test_a_template_whose_markers_could_be_forged_is_refused():
     with pytest.raises(ValueError, match="must start with the control prefix"):
         Template(turn_end="</s>")
+
+
+@pytest.mark.parametrize("work", [format_turns, chat_audit])
+def test_the_texts_are_shuffled_once(spark, small_dir, settings, capsys, work):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    work(spark.read.parquet(f"{small_dir}/conversations.parquet")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
