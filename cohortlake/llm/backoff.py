@@ -1,7 +1,7 @@
 """Language-model scores by stupid backoff (Brants et al., EMNLP 2007), computed as joins of n-gram tables.
 
 The plan is relational: explode the documents into n-grams, sum them into count tables that are partitioned by hash,
-join the n-grams to those tables, and sum per document. A shuffle row for every n-gram would be some ten times the
+join the n-grams to those tables, and sum per document. A shuffle row for every n-gram would be over ten times the
 size of the corpus, so n-grams travel in column blocks, one row per shard of documents, order and hash bucket.
 """
 
