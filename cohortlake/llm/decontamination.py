@@ -12,12 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.latent import SPARSE_ROWS, TERMS, Passages, SparseRows, Weighting, cut_passages, randomized_svd
-from cohortlake.llm.runtime import text_function, text_slices
+from cohortlake.llm.runtime import text_function, text_slices, unused_name
 from cohortlake.llm.words import word_hashes
+from cohortlake.operators.joins import lookup
+from cohortlake.operators.shaping import union_all
 from cohortlake.session import materialize
 
 _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, verbatim: boolean, answer_found: boolean>>"
@@ -68,7 +70,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: Decontamina
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; failing that, an item's answer is what follows
     "Answer:" in its text, or else its closing words. A leak is its ``item_id``, ``cosine``, ``lcs_share``,
-    ``verbatim`` and ``answer_found``. Case and punctuation are ignored. The documents are read, never shuffled.
+    ``verbatim`` and ``answer_found``. Case and punctuation are ignored. The documents are never copied to disk for a
+    further block of the benchmark: only the leaks are stored, and joined to them once. One block needs no join.
 
     A null, empty or wordless text leaks nothing, and neither does such an item or an empty benchmark. Every document
     row is kept, repeats too; repeated items count once. Columns with the two new names are replaced.
@@ -84,15 +87,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: Decontamina
     drawn = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0).select("text").distinct()
     sample = materialize(drawn.orderBy(F.xxhash64("text")).limit(settings.sample_documents), "index-sample")
 
-    found = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    for block in range(blocks):
+    def search(block: int) -> Column:
         own_items = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         index = spark.sparkContext.broadcast(BenchmarkIndex(own_items, sample, weighting, settings))
-        search = text_function(spark, functools.partial(_search, index), _LEAKS)
-        # What earlier blocks found is stored first, so that no task needs two indexes.
-        found = materialize(found, "leaks") if block else found
-        found = found.withColumn("leaks", F.sort_array(F.concat("leaks", search("text"))))
-    return found.withColumn("contaminated", F.size("leaks") > 0)
+        return text_function(spark, functools.partial(_search, index), _LEAKS)("text")
+
+    found = documents.withColumn("leaks", search(0) if blocks else F.array().cast(_LEAKS))
+    if blocks > 1:
+        found = _with_stored_leaks(found, [_stored_leaks(documents, search(block)) for block in range(1, blocks)])
+    return found.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
 
 
 def common_subsequence_length(item: list[int], words: list[int]) -> int:
@@ -195,6 +198,23 @@ class BenchmarkIndex:
         return dict(zip(("lcs_share", "verbatim", "answer_found"), max(passed))) if passed else None
 
 
+def _stored_leaks(documents: DataFrame, leaks: Column) -> DataFrame:
+    """The ``leaks`` of one block per ``digest`` of a text that has any, stored so that no task needs two indexes."""
+    leaking = documents.select("text", leaks.alias("leaks")).where("size(leaks) > 0")
+    return materialize(leaking.groupBy(_digest().alias("digest")).agg(F.max("leaks").alias("leaks")), "leaks")
+
+
+def _with_stored_leaks(found: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    key, more = unused_name(found, "digest"), unused_name(found, "more_leaks")
+    merged = union_all(stored).groupBy("digest").agg(F.flatten(F.collect_list("leaks"))).toDF(key, more)
+    joined = lookup(found.withColumn(key, _digest()), materialize(merged, "leaks"), key)
+    return joined.withColumn("leaks", F.coalesce(F.concat("leaks", more), "leaks")).drop(key, more)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def _stated_answer(text: str, answer: str | None) -> str:
     *question, last = _ANSWER_MARK.split(text)
     return answer or (last if question else "")

@@ -60,7 +60,7 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, settings):
     benchmark += [benchmark[0], (1000, None, None), (1001, "", "x"), (None, "?!", None)]
 
     found = find_leaks(
-        with_clashes(documents(spark, rows), "leaks", "contaminated"),
+        with_clashes(documents(spark, rows), "leaks", "contaminated", "digest", "more_leaks"),
         frame(spark, "item_id long, text string, answer string", benchmark),
         settings,
     )
@@ -71,6 +71,24 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, settings):
     )
 
 
+def test_a_benchmark_of_several_blocks_stores_only_its_leaks(spark, tmp_path):
+    prose = Prose(4)
+    items = [prose.text(30) for _ in range(12)]
+    rows = [(1, " ".join(items))] * 3 + [(2, prose.text(90)), (None, items[5]), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents"))
+    given = with_clashes(spark.read.parquet(str(tmp_path / "documents")), "digest")
+    settings = Decontamination(index_characters=sum(map(len, items)) // 3 + 1)
+    found = find_leaks(given, frame(spark, "item_id long, text string", list(enumerate(items))), settings)
+
+    assert found.columns == [*given.columns, "leaks", "contaminated"]
+    assert_same_rows(
+        [(key, own, tuple(ids)) for key, own, ids in rows_of(found, "doc_id", "digest", "leaks.item_id")],
+        [(1, "mine", tuple(range(12)))] * 3 + [(2, "mine", ()), (None, "mine", (5,)), (3, "mine", ())],
+    )
+    stored = set(found.inputFiles()) - set(given.inputFiles())
+    assert "text" not in spark.read.parquet(*stored).columns
+
+
 def test_an_answer_in_the_items_text_tips_a_loose_paraphrase(spark):
     # A question made up for the test.
     item = "Which river flows through the old town of Marlowe before it reaches the sea? Answer: the Quill"
