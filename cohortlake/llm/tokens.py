@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import itertools
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -14,12 +13,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortlake.llm.runtime import prepare, text_slices
-from cohortlake.llm.words import Ragged, bytes_of, cells_of, offsets_of
+from cohortlake.llm.words import Ragged, WordCache, bytes_of, cells_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_WORDS = 500_000
+_ID_LISTS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 4096
 
 # The bytes with which a white-space character can start in UTF-8.
@@ -59,7 +58,7 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._known: dict[str, bytes] = {}
+        self._cache = WordCache(_ID_LISTS)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens added."""
@@ -73,19 +72,14 @@ class Encoder:
         cuts = np.flatnonzero(starts)
         coded = cells_of(data, cuts).dictionary_encode()
         words = Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
-        return words.expand(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False)))
-
-    def _ids_of(self, words: np.ndarray) -> Ragged:
-        ids = list(map(self._known.get, words))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        for places in itertools.batched(unknown, _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= 32:
-                    self._known[words[place]] = ids[place]
-        data, offsets = bytes_of(pa.array(ids, pa.binary()))
-        return Ragged(data.view(ID_TYPE), offsets // ID_TYPE.itemsize)
+        ids = self._cache.results(coded.dictionary, self._ids_of)
+        return words.expand(Ragged(ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        calls = (words.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
+        encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        parts = [pa.array([encoding.ids for encoding in part], _ID_LISTS) for part in encodings]
+        return pa.chunked_array(parts, _ID_LISTS).combine_chunks()
 
     @functools.cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.runtime import prepare, sample_texts, text_function, text_slices
 from cohortlake.llm.string_kernel import Machine, Nystroem, SubsequenceKernel
-from cohortlake.llm.words import Ragged, split_at_spaces
+from cohortlake.llm.words import Ragged, WordCache, split_at_spaces
 from cohortlake.session import materialize
 
 # From this score on, a text counts as toxic.
@@ -33,7 +33,6 @@ _SPAN_CHARACTERS = 24
 _SPELT_OUT = 4
 
 _SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+|\n+")
-_REMEMBERED_SPANS = 400_000
 _TRAINING_TASKS = 6
 
 # Log odds as a constant and a weight for each of the two worst margins. Unless the labels say that it takes more,
@@ -134,7 +133,7 @@ class Model:
     def __init__(self, machine: Machine, scale: Sequence[float] = _USUAL_SCALE) -> None:
         self.machine = machine
         self.scale = np.array(scale)
-        self._known: dict[str, float] = {}
+        self._cache = WordCache(pa.float64())
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The score of each text."""
@@ -143,7 +142,7 @@ class Model:
     def worst_margins(self, texts: pa.Array) -> np.ndarray:
         """For each text, the greatest and the second greatest margin among its spans, and -1 at least."""
         vocabulary, spans = split_spans(texts)
-        margins = self._margins(vocabulary)[spans.values]
+        margins = self._cache.results(vocabulary, self._margins).to_numpy()[spans.values]
         suspect = np.flatnonzero(margins > -1)
         owners = np.searchsorted(spans.offsets, suspect, side="right") - 1
         descending = margins[suspect][np.lexsort([-margins[suspect], owners])]
@@ -152,14 +151,8 @@ class Model:
         worst[owners[places < 2], places[places < 2]] = descending[places < 2]
         return worst
 
-    def _margins(self, vocabulary: pa.Array) -> np.ndarray:
-        spans = vocabulary.to_numpy(zero_copy_only=False)
-        margins = np.array([self._known.get(span, math.nan) for span in spans])
-        unknown = np.flatnonzero(np.isnan(margins))
-        margins[unknown] = self.machine.margins(spans[unknown])
-        remembered = unknown[: _REMEMBERED_SPANS - len(self._known)]
-        self._known.update(zip(spans[remembered], margins[remembered].tolist()))
-        return margins
+    def _margins(self, spans: pa.Array) -> pa.Array:
+        return pa.array(self.machine.margins(spans.to_numpy(zero_copy_only=False)), pa.float64())
 
 
 def split_spans(texts: pa.Array) -> tuple[pa.Array, Ragged]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,32 @@ class Ragged(NamedTuple):
         return Ragged(table.values[sources], ends[self.offsets])
 
 
+class WordCache:
+    """The results, of the type ``kind``, of a costly function of words, kept until they fill ``capacity`` bytes.
+
+    They are held in two Arrow arrays, which take a fraction of the memory of a dictionary of Python objects.
+    """
+
+    def __init__(self, kind: pa.DataType, capacity: int = 16 << 20) -> None:
+        self._words = pa.array([], pa.string())
+        self._results = pa.array([], kind)
+        self._capacity = capacity
+
+    def results(self, vocabulary: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The result for each of some distinct words. ``compute`` is given only those that are not yet known."""
+        matches = pc.index_in(self._words, vocabulary)
+        known = matches.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(vocabulary)), known)
+        words = vocabulary.take(unknown)
+        recalled, computed = self._results.filter(matches.is_valid()), compute(words)
+        if sum(part.nbytes for part in (self._words, self._results, words, computed)) <= self._capacity:
+            self._words = pa.concat_arrays([self._words, words])
+            self._results = pa.concat_arrays([self._results, computed])
+        sources = np.empty(len(vocabulary), np.int64)
+        sources[np.concatenate([known, unknown])] = np.arange(len(vocabulary))
+        return pa.concat_arrays([recalled, computed]).take(sources)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when they are laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
