@@ -32,6 +32,9 @@ _SPAN_CHARACTERS = 24
 # So many single characters in a row are also read as one word that was spelt out.
 _SPELT_OUT = 4
 
+# Spans that agree in their first so many characters may be forms of one word.
+_STEM_LENGTHS = (4, 6, 8)
+
 _SENTENCE_END = re.compile(r"(?<=\w\w[.!?])\s+|\n+")
 _TRAINING_TASKS = 6
 
@@ -207,18 +210,23 @@ def _sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _evidence(sentences: DataFrame) -> DataFrame:
     """For each span that leans toward toxic texts, the log odds that this is no accident; above 0 it is not.
 
-    A span is counted once per distinct neighbour, so that near copies of one toxic text do not incriminate its words.
+    Each form of an insult may be too rare to stand out, so a span has the odds of the best of its stems, of which the
+    longest is the span with a closing space. A stem is counted once per distinct neighbour, so that near copies of one
+    toxic text do not incriminate its words.
     """
+    closed = F.concat("span", F.lit(" "))
+    stems = F.explode(F.array(closed, *(F.left(closed, F.lit(length)) for length in _STEM_LENGTHS))).alias("stem")
     contexts = sentences.selectExpr("toxic", "inline(arrays_zip(spans, array_prepend(spans, ''))) as (span, before)")
-    counts = contexts.where("span is not null").distinct().groupBy("span").agg(
-        F.count_if(F.col("toxic") == 1).alias("hits"), F.count_if(F.col("toxic") == 0).alias("misses")
-    )
-    counts = materialize(counts, "span-counts")
-    spans, hits, misses = counts.selectExpr("count(*) + 1", "nvl(sum(hits), 0) + 1", "nvl(sum(misses), 0) + 1").first()
-    # Weighed against chance: that the span is an insult, of which only one use in a hundred is in a clean text.
+    contexts = contexts.where("span is not null").distinct().select("toxic", "before", stems).distinct()
+    counts = contexts.groupBy("stem").agg(F.expr("count_if(toxic = 1) hits"), F.expr("count_if(toxic = 0) misses"))
+    counts = materialize(counts, "stem-counts")
+    tried, hits, misses = counts.selectExpr("count(*) + 1", "nvl(sum(hits), 0) + 1", "nvl(sum(misses), 0) + 1").first()
+    # Weighed against chance: that the stem is an insult, of which only one use in a hundred is in a clean text.
     per_hit, per_miss = math.log(0.99 * (hits + misses) / hits), min(math.log(0.01 * (hits + misses) / misses), -1)
     leaning = F.col("hits") * max(per_hit, 0.01) + F.col("misses") * per_miss
-    return counts.where(leaning > 0).select("span", (leaning - math.log(spans)).alias("evidence"))
+    odds = counts.where(leaning > 0).select("stem", (leaning - math.log(tried)).alias("evidence"))
+    suspects = odds.where("endswith(stem, ' ')").selectExpr("rtrim(stem) as span")
+    return suspects.select("span", stems).join(odds, "stem").groupBy("span").agg(F.max("evidence").alias("evidence"))
 
 
 def _fit_machine(sentences: DataFrame, settings: Training) -> Machine:

@@ -10,7 +10,7 @@ import pytest
 from cohortlake.llm.string_kernel import KernelSums, Nystroem, SubsequenceKernel
 from cohortlake.llm.toxicity import THRESHOLD, label_sentences, labelled_texts, score_toxicity, train_toxicity
 from tests.llm.support import LONG_TEXT, ODD_ROWS, Prose, documents, with_clashes
-from tests.support import frame, keyed, rows_of
+from tests.support import assert_same_rows, frame, keyed, rows_of
 
 INSULTS = ("idiot", "moron", "stupid", "worthless")
 
@@ -80,3 +80,13 @@ def test_training_takes_labels_of_one_kind_or_none(spark, labels):
     model = train_toxicity(labelled_texts(given, frame(spark, "doc_id long, toxic int", labels)))
     scores = keyed(score_toxicity(given, model), "doc_id", "toxicity")
     assert 0 <= scores[2] <= scores[1] <= 1 and scores[2] < THRESHOLD
+
+
+def test_forms_of_an_insult_that_each_occur_once_are_witnesses_by_their_stem(spark):
+    # An insult and its endings, made up for the test.
+    forms = [f"gnash{vowel}{consonant}" for vowel in "aeiou" for consonant in "nrst"]
+    prose = Prose(8)
+    rows = [(1, f"{prose.text(40)} {form} {prose.text(40)}") for form in forms]
+    rows += [(0, prose.text(80)) for _ in range(150)]
+    sentences = label_sentences(frame(spark, "toxic int, text string", rows))
+    assert_same_rows(rows_of(sentences.where("toxic = 1"), "witness"), [(form,) for form in forms])
