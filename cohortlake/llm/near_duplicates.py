@@ -139,7 +139,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
             left, right = tile.values.to_numpy(), other_tile.values.to_numpy()
             nodes = np.concatenate([left, right])
             roots = nodes[_forest(left.view(np.uint64), right.view(np.uint64), radius)]
-            yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+            if (linked := nodes != roots).any():
+                yield pa.record_batch({"node": nodes[linked], "root": roots[linked]})
 
 
 def _forest(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
