@@ -29,8 +29,6 @@ SEGMENTS = {
 }
 INACTIVE = "Inactive"
 
-_MEASURES = ["recency", "frequency", "monetary"]
-
 
 def look_back(sales: DataFrame, months: Sequence[str]) -> DataFrame:
     """For each ``month`` label, the purchases earned in it or the six months before, with ``days_ago`` from its end."""
@@ -66,17 +64,17 @@ def scored(snapshot: DataFrame) -> DataFrame:
     """Add scores from 1 to 5 and a ``segment``, each month on its own; months with under five customers drop out.
 
     All three scores step up after the customers at 1/5, 2/5, 3/5 and 4/5 of the way through a measure's order. Those
-    twelve customers per month are found by a distributed ranking and broadcast. Frequency and spend break ties by
-    id, so their fifths are equal in size; recency does not, so equal recencies score alike.
+    twelve steps per month are broadcast. Frequency and spend break ties by id, so their fifths are equal in size;
+    recency does not, so equal recencies score alike.
     """
     snapshot = materialize(snapshot, "rfm")
-    values = snapshot.unpivot(["month", "customer_id_std"], _MEASURES, "measure", "value")
-    ranked = running_totals(values, ["value", "customer_id_std"], {"rank": F.lit(1)}, by=["month", "measure"])
-    positions = ", ".join(f"{step} * (rank_total - 1) div {QUINTILES}" for step in range(1, QUINTILES))
     steps = (
-        ranked.where(f"rank_total >= {QUINTILES} and rank - 1 in ({positions})")
+        _standings(snapshot)
+        .selectExpr("*", f"explode(sequence(1, {QUINTILES - 1})) as step")
+        .where(f"rank_total >= {QUINTILES}")
+        .where(f"step * (rank_total - 1) div {QUINTILES} between rank - tied and rank - 1")
         .groupBy("month")
-        .agg(F.collect_list(F.struct("measure", "value", F.col("customer_id_std").alias("id"))).alias("steps"))
+        .agg(F.collect_list(F.struct("measure", "value", "id")).alias("steps"))
     )
 
     def passed(measure: str, breaks_ties: bool) -> str:
@@ -92,6 +90,24 @@ def scored(snapshot: DataFrame) -> DataFrame:
     return scores.withColumn("segment", first_match([(F.expr(test), name) for name, test in SEGMENTS.items()]))
 
 
+def _standings(snapshot: DataFrame) -> DataFrame:
+    """Per month and measure: each ``value``, the customers ``tied`` at it, and the ``rank`` of the last of them.
+
+    A look-back has a few hundred days, so recency needs only their histogram. The other two take a distributed ranking.
+    """
+    customers = snapshot.withColumnRenamed("customer_id_std", "id")
+    values = customers.unpivot(["month", "id"], ["frequency", "monetary"], "measure", "value")
+    ranked = running_totals(values, ["value", "id"], {"rank": F.lit(1)}, by=["month", "measure"])
+    days = snapshot.groupBy("month", F.col("recency").alias("value")).agg(F.count("*").alias("tied"))
+    days = days.selectExpr(
+        "*",
+        "'recency' as measure",
+        "sum(tied) over (partition by month order by value) as rank",
+        "sum(tied) over (partition by month) as rank_total",
+    )
+    return ranked.withColumn("tied", F.lit(1)).unionByName(days, allowMissingColumns=True)
+
+
 def rfm_snapshot(star: Star, month: str) -> DataFrame:
     """Recency, frequency and spend of every customer active in the look-back before a month's end."""
     return snapshots(star.sales, [month]).drop("month")
