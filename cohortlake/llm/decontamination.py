@@ -1,8 +1,10 @@
-"""Benchmark decontamination: latent semantic retrieval proposes passages, and exact checks on their words decide."""
+"""Benchmark decontamination: latent retrieval and exact lookups propose passages, and checks on their words decide."""
 
 from __future__ import annotations
 
 import functools
+import heapq
+import itertools
 import math
 import re
 from collections import defaultdict
@@ -15,9 +17,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.latent import SPARSE_ROWS, TERMS, Passages, SparseRows, Weighting, cut_passages, randomized_svd
+from cohortlake.llm.clues import Clues
+from cohortlake.llm.latent import (
+    SPARSE_ROWS,
+    TERM_BITS,
+    TERMS,
+    Passages,
+    SparseRows,
+    Weighting,
+    cut_passages,
+    randomized_svd,
+)
 from cohortlake.llm.runtime import text_function, text_slices, unused_name
-from cohortlake.llm.words import word_hashes
+from cohortlake.llm.words import Ragged, offsets_of, word_hashes
 from cohortlake.operators.joins import lookup
 from cohortlake.operators.shaping import union_all
 from cohortlake.session import materialize
@@ -49,10 +61,12 @@ class Decontamination:
     Retrieval: passages of ``passage_words`` words are compared in ``rank`` latent dimensions, and every pair that
     reaches ``min_cosine`` is checked. The dimensions are fitted on the benchmark and on a sample of about
     ``sample_documents`` documents. A benchmark is indexed in blocks of about ``index_characters``, which bounds what is
-    fetched and broadcast; each block takes a pass over the documents.
+    fetched and broadcast; each block takes a pass over the documents. A partial leak can have any cosine, so exact
+    lookups that follow from the rules below also propose every place that could meet one.
 
-    A leak holds, in order and close together, the share ``min_lcs_share`` of an item's words; or the smaller share
-    ``answered_lcs_share`` and its answer too; or ``verbatim_words`` of its words in an unbroken run.
+    A leak holds, in order and within one and a half times the item's length, the share ``min_lcs_share`` of an item's
+    words; or the smaller share ``answered_lcs_share``, with its answer nearby; or ``verbatim_words`` of its words in
+    an unbroken run. Nearby is within two passages and half the item's length of that stretch.
     """
 
     passage_words: int = 32
@@ -131,29 +145,51 @@ class BenchmarkIndex:
         points = self._project(passages)
         self._norms = np.maximum(np.linalg.norm(points, axis=1), 1e-6)
         self._directions = np.ascontiguousarray(points.T / (self._norms * self._thresholds))
+        self._clues = self._clues_to_rules()
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, its leaks of these items."""
         words = word_hashes(texts)
         passages = cut_passages(words, self._settings.passage_words)
-        hits = defaultdict(list)
-        for passage, target, cosine in self._candidates(passages):
-            origin = passages.start[passage] - self._passage_starts[target]
-            hits[passages.text[passage], self._passage_items[target]].append((origin, cosine))
+        points = self._project(passages)
+        hits = defaultdict(set)
+        for passage, target in self._candidates(points):
+            hits[passages.text[passage], self._passage_items[target]].add(passages.start[passage])
+        for clues in self._clues:
+            for text, item, place in clues.search(words):
+                hits[text, item].add(place)
         leaks: list[list[dict]] = [[] for _ in range(len(texts))]
-        for (text, item), found in hits.items():
-            origins, cosines = zip(*found)
-            if checks := self._check(words.row(text), item, set(origins)):
-                leaks[text].append({"item_id": self._item_ids[item], "cosine": max(cosines), **checks})
+        for (text, item), places in hits.items():
+            if checks := self._check(words.row(text), item, places):
+                cosine = self._cosine(points[slice(*np.searchsorted(passages.text, [text, text + 1]))], item)
+                leaks[text].append({"item_id": self._item_ids[item], "cosine": cosine, **checks})
         return pa.array(leaks, pa.list_(_LEAK))
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+    def _clues_to_rules(self) -> list[Clues]:
+        """Lookups of which at least one finds any leak: by a verbatim run, by its answer, or by its rarer words."""
+        settings, items, stated = self._settings, self._items, self._answers
+        answers = [self._answer(number) for number in range(len(self._item_ids))]
+        answers = Ragged(np.concatenate([stated.values[:0], *answers]), offsets_of(np.fromiter(map(len, answers), int)))
+        # A short answer is too common to look up, so its item's words are sought down to the smaller share.
+        weakest = min(settings.answered_lcs_share, settings.min_lcs_share)
+        least = _least_words(np.where(answers.lengths < _CLOSING_WORDS, weakest, settings.min_lcs_share), items.lengths)
+        rarity = self._weighting.inverse_frequencies[items.values >> 64 - TERM_BITS]
+        return [
+            Clues.of_runs(items, settings.verbatim_words),
+            Clues.of_runs(answers, _CLOSING_WORDS),
+            Clues.of_subsequences(items, rarity, least, _stretch(items.lengths)),
+        ]
+
+    def _answer(self, number: int) -> np.ndarray:
+        item, stated = self._items.row(number), self._answers.row(number)
+        return stated if len(stated) and len(item) else item[-_CLOSING_WORDS:]
+
+    def _candidates(self, points: np.ndarray) -> Iterator[tuple[int, int]]:
         """Every pair of a document's passage and an item's passage whose latent cosine reaches the threshold.
 
         A passage that lies mostly outside the latent space would point wherever its one shared word does. Its length
         there is therefore taken to be at least that of the item's passage.
         """
-        points = self._project(passages)
         norms = np.sqrt(np.einsum("ij,ij->i", points, points))
         step, least = _SEARCH_CELLS // max(len(self._norms), 1) + 1, self._norms.min(initial=1)
         for top in range(0, len(points), step):
@@ -161,8 +197,13 @@ class BenchmarkIndex:
             rows = np.flatnonzero(reach.max(axis=1, initial=0) >= np.maximum(norms[top : top + step], least))
             ratios = reach[rows] / np.maximum(norms[top + rows, None], self._norms)
             row, target = np.nonzero(ratios >= 1)
-            cosines = np.minimum(ratios[row, target] * self._thresholds[target], 1)
-            yield from zip((top + rows[row]).tolist(), target.tolist(), cosines.tolist())
+            yield from zip((top + rows[row]).tolist(), target.tolist())
+
+    def _cosine(self, points: np.ndarray, number: int) -> float:
+        """The greatest such cosine between some passages and those of an item, whether or not it reaches that."""
+        own = slice(*np.searchsorted(self._passage_items, [number, number + 1]))
+        norms = np.maximum(np.linalg.norm(points, axis=1)[:, None], self._norms[own])
+        return min(float((points @ self._directions[:, own] / norms * self._thresholds[own]).max()), 1.0)
 
     def _project(self, passages: Passages) -> np.ndarray:
         return self._weighting.vectors(passages).renumbered(self._columns).times(self._basis)
@@ -177,27 +218,87 @@ class BenchmarkIndex:
         ]
         return randomized_svd(materialize(parts[0].union(parts[1]), "passages"), width, self._settings.rank)[1]
 
-    def _check(self, text: np.ndarray, number: int, origins: set[int]) -> dict | None:
-        """The checks on an item that may start near any of the ``origins`` in a text, if they make it a leak."""
-        settings, item, stated = self._settings, self._items.row(number), self._answers.row(number)
-        answer = (stated if len(stated) else item[-_CLOSING_WORDS:]).tobytes()
-        reach, passed = len(item) // 2 + settings.passage_words, []
-        for origin in origins:
-            nearby = text[max(origin - reach, 0) : origin + len(item) + reach + len(stated)]
+    def _check(self, text: np.ndarray, number: int, places: set[int]) -> dict | None:
+        """The checks on the best of all stretches around some ``places`` in a text that make an item a leak, if any."""
+        settings, item, answer = self._settings, self._items.row(number), self._answer(number)
+        run, longest, passed = settings.verbatim_words, _stretch(len(item)), []
+        margin = len(item) // 2 + 2 * settings.passage_words + len(self._answers.row(number))
+        alone, with_answer = _least_words(np.array([settings.min_lcs_share, settings.answered_lcs_share]), len(item))
+        for nearby in _surroundings(text, places, longest + 2 * margin):
             held = np.cumulative_sum(np.isin(nearby, item), include_initial=True)
-            # The subsequence must fit a stretch not much longer than the item, or common words would match by chance.
-            stretch = min(len(item) * 3 // 2, len(nearby))
-            first = np.argmax(held[stretch:] - held[:-stretch])
-            share = common_subsequence_length(item.tolist(), nearby[first : first + stretch].tolist()) / len(item)
-            run = settings.verbatim_words
+            stretch = min(longest, len(nearby))
+            counts = held[stretch:] - held[:-stretch]
+            if counts.max() < min(alone, with_answer, run):
+                continue
             unbroken = np.flatnonzero(held[run:] - held[:-run] == run)
-            verbatim = any(nearby[start : start + run].tobytes() in item.tobytes() for start in unbroken)
-            answered = answer in nearby.tobytes()
-            if verbatim or share >= (settings.answered_lcs_share if answered else settings.min_lcs_share):
-                passed.append((share, verbatim, answered))
+            copied = [start for start in unbroken if nearby[start : start + run].tobytes() in item.tobytes()]
+            starts = np.arange(len(counts))
+            has_run = _any_between(copied, starts - margin, starts + stretch + margin - run)
+            has_answer = _any_between(_find(answer, nearby), starts - margin, starts + stretch + margin - len(answer))
+            for verbatim, answered in itertools.product((True, False), repeat=2):
+                least = 1 if verbatim else min(alone, with_answer) if answered else alone
+                alike = starts[(has_run == verbatim) & (has_answer == answered) & (counts >= least)]
+                if length := _longest_subsequence(item, nearby, alike, stretch, least):
+                    passed.append((length / len(item), verbatim, answered))
         return dict(zip(("lcs_share", "verbatim", "answer_found"), max(passed))) if passed else None
 
 
+def _stretch(words: int | np.ndarray) -> int | np.ndarray:
+    """A subsequence must fit a stretch not much longer than the item, or common words would match by chance."""
+    return words * 3 // 2
+
+
+def _least_words(share: np.ndarray, words: int | np.ndarray) -> np.ndarray:
+    """The fewest words that are that share of so many. A product may lie a rounding error above a whole number."""
+    return np.maximum(np.ceil(share * words - 1e-9), 1).astype(np.int64)
+
+
+def _surroundings(text: np.ndarray, places: set[int], reach: int) -> Iterator[np.ndarray]:
+    """The words within ``reach`` of any of the places, in parts that do not overlap."""
+    first = last = min(places)
+    for place in sorted(places):
+        if place - last > 2 * reach:
+            yield text[max(first - reach, 0) : last + reach]
+            first = place
+        last = place
+    yield text[max(first - reach, 0) : last + reach]
+
+
+def _find(phrase: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Every place at which the phrase starts."""
+    starts = np.arange(len(words) - len(phrase) + 1)
+    for offset, word in enumerate(phrase):
+        starts = starts[words[starts + offset] == word]
+    return starts
+
+
+def _any_between(places: list[int] | np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(places, firsts) < np.searchsorted(places, lasts, "right")
+
+
+def _longest_subsequence(item: np.ndarray, words: np.ndarray, starts: np.ndarray, stretch: int, least: int) -> int:
+    """The longest subsequence that the item shares with a stretch at any of the ``starts``, or 0 if under ``least``.
+
+    No stretch holds more than a range of them does together, so only the most promising range is ever halved.
+    """
+    ranges: list[tuple[int, int, int]] = []
+
+    def offer(first: int, count: int) -> None:
+        covered = words[starts[first] : starts[first + count - 1] + stretch]
+        if (length := common_subsequence_length(item.tolist(), covered.tolist())) >= least:
+            heapq.heappush(ranges, (-length, count, first))
+
+    if len(starts):
+        offer(0, len(starts))
+    while ranges:
+        negated, count, first = heapq.heappop(ranges)
+        if count == 1:
+            return -negated
+        offer(first, count // 2)
+        offer(first + count // 2, count - count // 2)
+    return 0
+
+
 def _stored_leaks(documents: DataFrame, leaks: Column) -> DataFrame:
     """The ``leaks`` of one block per ``digest`` of a text that has any, stored so that no task needs two indexes."""
     leaking = documents.select("text", leaks.alias("leaks")).where("size(leaks) > 0")

@@ -1,5 +1,6 @@
 """Planted benchmark passages and paraphrases; the SVD and the subsequence check against their textbook forms."""
 
+import math
 import random
 
 import numpy as np
@@ -71,6 +72,67 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, settings):
     )
 
 
+def test_the_least_that_each_rule_calls_a_leak_is_found(spark):
+    prose = Prose(5)
+    items = [prose.words(prose.draw.randint(32, 90)) for _ in range(400)]
+    answers = [f"solution{number}" if number % 4 == 1 else None for number in range(400)]
+
+    def thinned(words, count):
+        kept = prose.draw.sample(range(len(words)), count)
+        return [word if place in kept else prose.words(1)[0] + "x" for place, word in enumerate(words)]
+
+    def excerpt(number, missing):
+        item = items[number]
+        start, loose = prose.draw.randint(0, len(item) - 13), math.ceil(len(item) * 45 / 100) - missing
+        return [
+            item[start : start + 13 - missing],
+            [*thinned(item, loose), answers[number]],
+            [*thinned(item[:-5], loose - 5), *item[-5:]],
+            thinned(item, math.ceil(len(item) * 65 / 100)),
+        ][number % 4]
+
+    rows = [(n, f"{prose.text(n % 97)} {' '.join(excerpt(n, 0))} {prose.text(50)}") for n in range(400)]
+    rows += [(-1, " ".join(excerpt(n, 1))) for n in range(400) if n % 4 < 2]
+    benchmark = [(n, " ".join(items[n]), answers[n]) for n in range(400)]
+    found = find_leaks(documents(spark, rows), frame(spark, "item_id long, text string, answer string", benchmark))
+    assert_same_rows(rows_of(found.selectExpr("doc_id", "explode(leaks.item_id)")), [(n, n) for n in range(400)])
+
+
+def test_the_leaks_equal_those_of_trying_every_stretch_of_every_text(spark):
+    """With so few different words, many pairs fall just to either side of a rule."""
+    draw = random.Random(6)
+    items = [draw.choices("abcdefghijklmnop", k=draw.randint(1, 30)) for _ in range(30)]
+    answers = [draw.choices("abcdefghijklmnop", k=draw.choice([0, 0, 1, 2, 6])) for _ in items]
+    texts = [draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(1, 400)) for _ in items]
+    for text, item, answer in zip(texts, items, answers):
+        for part in (answer, item[-draw.randint(8, 14) :]):
+            place = draw.randint(0, len(text))
+            text[place:place] = part
+
+    def passing(text, item, stated):
+        stretch, margin = min(len(item) * 3 // 2, len(text)), len(item) // 2 + 64 + len(stated)
+        for start in range(len(text) - stretch + 1):
+            nearby = text[max(start - margin, 0) : start + stretch + margin]
+            share = common_subsequence_length(item, text[start : start + stretch]) / len(item)
+            verbatim = any(item[place : place + 13] in nearby for place in range(len(item) - 12))
+            answered = (stated or item[-5:]) in nearby
+            if verbatim or share >= (0.45 if answered else 0.65):
+                yield share, verbatim, answered
+
+    expected = [
+        (key, number, *max(passed))
+        for key, text in enumerate(texts)
+        for number, (item, answer) in enumerate(zip(items, answers))
+        if (passed := list(passing(*map("".join, (text, item, answer)))))
+    ]
+    benchmark = [(number, " ".join(item), " ".join(answers[number])) for number, item in enumerate(items)]
+    found = find_leaks(
+        documents(spark, list(enumerate(map(" ".join, texts)))),
+        frame(spark, "item_id long, text string, answer string", benchmark),
+    ).selectExpr("doc_id", "inline(leaks)")
+    assert_same_rows(rows_of(found, "doc_id", "item_id", "lcs_share", "verbatim", "answer_found"), expected)
+
+
 def test_a_benchmark_of_several_blocks_stores_only_its_leaks(spark, tmp_path):
     prose = Prose(4)
     items = [prose.text(30) for _ in range(12)]
