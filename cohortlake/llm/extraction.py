@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cohortlake.llm.layouts import find_layouts
 from cohortlake.llm.page_tree import parse_page
 from cohortlake.llm.runtime import prepare
 from cohortlake.llm.wrappers import main_texts
+from cohortlake.operators.joins import lookup
+from cohortlake.session import materialize
 
 # So many of the largest hosts are salted. Any other has less than one page in this many, and is streamed.
 _SALTED_HOSTS = 100_000
@@ -25,9 +28,11 @@ _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.strin
 def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 48) -> DataFrame:
     """One row per row of ``page_id``, ``url`` and ``html``: the first two, and the page's main ``text``.
 
-    A host's pages are dealt into groups of about ``pages_per_wrapper``, and each group induces wrappers from all its
-    pages. So every page is aligned, a huge host is spread over the cluster, and a task holds two groups at most. The
-    html is shuffled and parsed once. A host's only page has no constant part, and is judged by its structure alone.
+    A large host's pages are sorted into layouts, and each layout is dealt into groups of about ``pages_per_wrapper``; a
+    smaller host is one group. Each group induces wrappers from all its pages. So the pages of a rare layout meet each
+    other, a huge host is spread over the cluster, and a task holds two groups at most. A large host's html is parsed
+    twice. All html is shuffled once, and again only if the large hosts or the pages of their further layouts are too
+    many to broadcast. A page like no other of its host has no constant part, and is judged by its structure alone.
 
     The text has its character references decoded, single spaces within a block and an empty line between blocks. It
     is empty for a null or empty page. Pages without a host are treated as one host. Rows with null or repeated ids
@@ -37,15 +42,20 @@ def extract_main_text(pages: DataFrame, pages_per_wrapper: int = 48) -> DataFram
     hosted = pages.selectExpr("cast(page_id as long) as page_id", "url as url", "html as html").withColumn(
         "host", F.xxhash64(F.regexp_extract(F.lower("url"), _HOST, 1))
     )
-    groups = hosted.groupBy("host").agg(F.floor(F.count("*") / pages_per_wrapper).alias("groups")).where("groups > 1")
-    largest = F.broadcast(groups.orderBy(F.desc("groups"), "host").limit(_SALTED_HOSTS))
+    hosted = hosted.withColumn("page", F.xxhash64("host", "html"))
+    large = hosted.groupBy("host").count().where(F.col("count") >= 2 * pages_per_wrapper).select("host")
+    of_large = lookup(hosted, materialize(large, "large-hosts"), "host", "left_semi")
+    usual, unusual = find_layouts(of_large, enough=pages_per_wrapper // 4)
+    largest = F.broadcast(usual.orderBy(F.desc("usual_pages"), "host").limit(_SALTED_HOSTS))
+    groups = F.greatest(F.floor(F.coalesce("pages", "usual_pages") / pages_per_wrapper), F.lit(1))
     dealt = (
-        hosted.join(largest, "host", "left")
-        .withColumn("draw", F.xxhash64("page_id", "url"))
-        .withColumn("group", F.xxhash64("host", F.pmod("draw", F.coalesce("groups", F.lit(1)))))
+        lookup(hosted, unusual, "page")
+        .join(largest, "host", "left")
+        .withColumn("draw", F.coalesce("bundle", F.xxhash64("page_id", "url")))
+        .withColumn("group", F.xxhash64("host", "layout", F.pmod("draw", groups)))
         .repartition("group")
-        .sortWithinPartitions("group", "draw")
-        .select("group", "page_id", "url", "html")
+        .sortWithinPartitions("group", "draw", "page")
+        .select("group", "bundle", "page_id", "url", "html")
     )
     return dealt.mapInArrow(functools.partial(_extract, size=pages_per_wrapper), from_arrow_schema(_RESULT))
 
@@ -59,11 +69,13 @@ def _extract(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 
 def _runs(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
-    """The pages in runs of ``size``, of which the last takes the rest, so that none is left without company."""
+    """The pages in runs of ``size``, so that none is left alone: the last takes the rest, and no bundle is cut."""
     held: list[dict] = []
     for page in pages:
         held.append(page)
         if len(held) == 2 * size:
-            yield held[:size]
-            held = held[size:]
+            bundle = held[size - 1]["bundle"]
+            cut = size + sum(bundle is not None and later["bundle"] == bundle for later in held[size:])
+            yield held[:cut]
+            held = held[cut:]
     yield held

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from cohortlake.llm.page_tree import FURNITURE_WORDS, HEADINGS, PROSE, TEXT, Node
 
 # A page joins the first wrapper that it matches in this share of its slots; a host may have several layouts.
-_MIN_LIKENESS = 0.6
+MIN_LIKENESS = 0.6
 
 # A text is constant if this share of a slot's different pages have it there.
 _CONSTANT_SHARE = 0.9
@@ -119,7 +119,7 @@ def _add(wrappers: list[Slot], page: Slot) -> None:
     slots = sum(1 for _ in page.walk())
     for wrapper in wrappers:
         size, mapping = match_trees(wrapper, page)
-        if size >= _MIN_LIKENESS * slots:
+        if size >= MIN_LIKENESS * slots:
             _merge(wrapper, page, mapping)
             return
     wrappers.append(page)

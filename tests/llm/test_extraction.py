@@ -65,6 +65,19 @@ def test_every_layout_gives_its_articles_also_on_a_huge_host_and_a_mixed_one(spa
     assert_same_rows(rows_of(extracted), [(key, url, text) for key, url, _, text in pages])
 
 
+def test_the_pages_of_a_rare_layout_meet_on_a_large_host(spark):
+    """Alone, each of the rare pages would give its notice. No two of them have the same class names."""
+    prose, pages = Prose(4), []
+    for host, rare in enumerate((2, 5, 12, 30)):
+        pages += [(host, *page(prose, layout)) for layout in ["semantic"] * 500 + ["table"] * 100]
+        for story in (prose.text(20) for _ in range(rare)):
+            html = f'<div class="a"><p>{NOTICE}</div><div class="b {"".join(prose.words(4))}"><p>{story}</div>'
+            pages.append((host, html, story))
+    rows = [(key, f"https://site{host}.example/{key}", html, text) for key, (host, html, text) in enumerate(pages)]
+    extracted = extract_main_text(frame(spark, PAGES, [row[:3] for row in rows]))
+    assert_same_rows(rows_of(extracted), [(key, url, text) for key, url, _, text in rows])
+
+
 def test_only_alignment_can_tell_an_unmarked_notice_from_the_article():
     prose = Prose(2)
     stories = [prose.text(20) for _ in range(2)]
