@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 from cohortlake.functions.dates import month_start
 from cohortlake.jobs.audit import control_figures, date_figures, warn_of_date_loss
 from cohortlake.jobs.profile import Profile, Tally
+from cohortlake.operators.joins import hashed, id_list, lookup
 from cohortlake.operators.shaping import shaped
 from cohortlake.plans.customer_quality import customer_months
 from cohortlake.plans.customers import business_accounts, candidates, customers, name_lookup
 from cohortlake.plans.invoices import fee_cover, numbered_payments, subscription_periods, with_payment_ids
 from cohortlake.plans.items import items, line_days, typed_lines, with_business_flag
 from cohortlake.plans.orders import typed_orders
-from cohortlake.plans.sales import DROP_REASONS, covered_orders, ledger, sales, with_cover
+from cohortlake.plans.sales import (
+    DROP_REASONS,
+    covered_orders,
+    in_days,
+    ledger,
+    sales,
+    shared_ids,
+    with_cover,
+    with_periods,
+)
 from cohortlake.plans.tables import CUSTOMER_QUALITY, CUSTOMERS, ITEMS, LINE_DAYS, SALES, Star, Table
 from cohortlake.rules import CURRENT, LEGACY, ORDER, Rules
 from cohortlake.session import materialize, side_by_side, together
@@ -99,24 +109,31 @@ def _customers(exports: Exports, star: Star, tally: Tally) -> DataFrame:
 
 
 def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
-    """Orders and invoices each feed both the ledger and the subscription cover, so they are written down once typed."""
+    """Orders and invoices each feed both the ledger and the subscription cover, so they are written down once typed.
+
+    Whole rows travel to their customer and then to their month. Cover is decided on the way, so only those covered
+    ids that several rows share have to be looked up.
+    """
     rules = star.rules
 
     def read_orders() -> DataFrame:
-        return materialize(typed_orders(exports.orders, exports.legacy, rules), "orders")
+        dates = date_figures(raw.ORDERS, f"source_system = '{CURRENT}'")
+        dates |= date_figures(raw.LEGACY_ORDERS, f"source_system = '{LEGACY}'")
+        return materialize(in_days(tally.watch(typed_orders(exports.orders, exports.legacy, rules), dates)), "orders")
 
     def read_invoices() -> tuple[DataFrame, DataFrame]:
         numbered = numbered_payments(exports.invoices, name_lookup(exports.customers), rules)
         return numbered, materialize(subscription_periods(fee_cover(numbered, "customer_id_std", rules)), "periods")
 
     orders, (payments, periods), accounts = together(exports.spark, read_orders, read_invoices, lambda: star.customers)
-    transactions = ledger(orders, with_payment_ids(payments, orders), accounts)
-    transactions = with_cover(transactions, covered_orders(orders, periods, accounts, rules))
-    transactions = _by_month(transactions.withColumn(SALES.month, month_start(F.col("earned").cast("date"))), SALES)
+    payments = with_payment_ids(payments, orders)
+    shared = materialize(shared_ids(orders, payments), "shared-ids")
+    sharing = lookup(orders, hashed(shared, shared.count()), "order_id_std", "left_semi")
+    covered = id_list(covered_orders(sharing, periods, accounts, rules), "covered-ids")
+    transactions = ledger(orders, payments, hashed(with_periods(accounts, periods), accounts.count()))
+    transactions = _by_month(with_cover(transactions, covered).withColumn(SALES.month, month_start("earned")), SALES)
 
     intake = {f"dropped for {reason}": F.expr(f"count_if(outcome = '{reason}')") for reason in DROP_REASONS}
-    intake |= date_figures(raw.ORDERS, f"transaction_type = '{ORDER}' and source_system = '{CURRENT}'")
-    intake |= date_figures(raw.LEGACY_ORDERS, f"source_system = '{LEGACY}'")
     intake |= date_figures(raw.INVOICES, f"transaction_type != '{ORDER}'")
     rows = sales(tally.watch(transactions, intake), rules)
 

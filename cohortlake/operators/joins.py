@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.session import materialize
+
+# A task keeps a hash table of at most this many narrow rows, and no more than this many ids are sent to every executor.
+HASHED_ROWS = 1_000_000
+BROADCAST_IDS = 500_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, of which one key may hold any share, to a ``table`` with a bounded number of rows per key.
@@ -24,6 +30,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(keyed, wrapped == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def hashed(table: DataFrame, row_count: int) -> DataFrame:
+    """A narrow ``table`` with one row per key, marked so that a ``lookup`` in it does not sort the other side.
+
+    A hash table cannot spill, so a table whose ``row_count`` is too large for the shuffle partitions stays unmarked.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash") if row_count <= HASHED_ROWS * partitions else table
+
+
+def id_list(ids: DataFrame, purpose: str) -> DataFrame:
+    """The distinct ``ids``, written down and counted, so that rows need no shuffle to be looked up in a short list.
+
+    Spark judges a filtered table by the size of the whole, and learns better only after shuffling both sides of the
+    join. A long list is joined by a shuffle, and so is any list in a session that has broadcasts off.
+    """
+    listed = materialize(ids.distinct(), purpose)
+    count = listed.count()
+    is_off = ids.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return hashed(listed, count) if is_off or count > BROADCAST_IDS else F.broadcast(listed)
+
+
 def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key occurs in ``members``. It is never null."""
     marked = members.select(key).distinct().withColumn(flag, F.lit(True))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cohortlake.functions.classify import first_match, route_category
 from cohortlake.functions.dates import month_start, months_between, whole_days
 from cohortlake.operators.intervals import within_intervals
-from cohortlake.operators.joins import flag_members, lookup
+from cohortlake.operators.joins import lookup
 from cohortlake.operators.shaping import shaped, union_all
 from cohortlake.plans.tables import SALES
 from cohortlake.rules import CURRENT, DEFAULT_RULES, INVOICE_PAYMENT, LEGACY, ORDER, Rules
+from cohortlake.sources.exports import ORDER_TIMES
 
 KEPT = "kept"
 
@@ -23,21 +24,53 @@ DROP_REASONS = {
     "business": "is_business",
 }
 
+_CYCLES = {
+    "processing_days": ("placed", "cleaned"),
+    "time_in_store_days": ("cleaned", "collected"),
+    "days_to_payment": ("placed", "payment_date"),
+}
+_OF_CUSTOMER = ("customer_id_std", "cohort_month", "route_no", "is_business", "cover")
+
+
+def in_days(orders: DataFrame) -> DataFrame:
+    """Typed orders with their cycle times. After that only ``earned`` needs its clock, so the other times are dates."""
+    cycles = {name: _cycle_days(orders[start], orders[end]) for name, (start, end) in _CYCLES.items()}
+    dates = {name: orders[name].cast("date") for name in ORDER_TIMES}
+    return orders.withColumns(cycles | dates).drop(*(f"{name}_filled" for name in ORDER_TIMES))
+
+
+def with_periods(customers: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``cover``, the list of a customer's subscription periods. They never overlap, so the calendar bounds it."""
+    cover = F.collect_list(F.struct("valid_from", "valid_until")).alias("cover")
+    return customers.join(periods.groupBy("customer_id_std").agg(cover), "customer_id_std", "full")
+
 
 def ledger(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
-    """All typed orders and attributed invoice rows in one shape, with their customer's attributes and an ``outcome``.
+    """All orders ``in_days`` and attributed invoice rows in one shape, with customer attributes and an ``outcome``.
 
     Nothing is dropped here, so the sales fact and the audit of what it leaves out rest on the same rows. A payment
     happens all at once: its one time is also when it was placed, finished and earned.
     """
-    at_once = (f"payment_date as {name}" for name in ("placed", "cleaned", "collected", "earned"))
+    paid_at = payments.payment_date
+    at_once = dict.fromkeys(("placed", "cleaned", "collected", "payment_date"), paid_at.cast("date"))
+    dated = payments.withColumns({**at_once, "earned": paid_at, "days_to_payment": _cycle_days(paid_at, paid_at)})
     constants = (f"'{CURRENT}' as source_system", "true as paid", "0 as pieces", "false as has_delivery")
-    transactions = union_all(
-        [orders.withColumn("transaction_type", F.lit(ORDER)), payments.selectExpr("*", *at_once, *constants)]
-    )
-    attributes = customers.select("customer_id_std", "cohort_month", "route_no", "is_business")
+    transactions = union_all([orders.withColumn("transaction_type", F.lit(ORDER)), dated.selectExpr("*", *constants)])
+    attributes = customers.select([name for name in _OF_CUSTOMER if name in customers.columns])
     outcome = first_match([(F.expr(condition), reason) for reason, condition in DROP_REASONS.items()], KEPT)
-    return lookup(transactions, attributes, "customer_id_std").withColumn("outcome", outcome)
+    return lookup(_alike_together(transactions), attributes, "customer_id_std").withColumn("outcome", outcome)
+
+
+def _alike_together(rows: DataFrame) -> DataFrame:
+    """The columns with few values first and the ids last, so that rows share runs of bytes and shuffles compress."""
+    kinds, places = dict(rows.dtypes), {"string": 0, "boolean": 1, "smallint": 2, "int": 3, "date": 5}
+    return rows.select(sorted(kinds, key=lambda name: (name.endswith("_id_std"), places.get(kinds[name], 4))))
+
+
+def shared_ids(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The order ids that more than one transaction bears."""
+    ids = union_all(rows.select("order_id_std") for rows in (orders, payments))
+    return ids.groupBy("order_id_std").count().where("count > 1").drop("count")
 
 
 def covered_orders(
@@ -51,14 +84,21 @@ def covered_orders(
 
 
 def with_cover(ledger_rows: DataFrame, covered: DataFrame) -> DataFrame:
-    """Add ``is_subscription_service``. Cover belongs to the order id, so all rows that share an id share the flag."""
-    return flag_members(ledger_rows, covered, "order_id_std", "is_subscription_service")
+    """Add ``is_subscription_service`` to a ledger of customers ``with_periods``; ``earned`` then becomes a date.
+
+    An order is held against its own customer's periods where it stands. But cover belongs to the order id, so all rows
+    that share an id share the flag: ``covered`` must hold the ``covered_orders`` among the ``shared_ids``, once each.
+    """
+    own = f"transaction_type = '{ORDER}' and exists(cover, it -> earned >= it.valid_from and earned <= it.valid_until)"
+    flagged = lookup(ledger_rows, covered.withColumn("by_id", F.lit(True)), "order_id_std").withColumns(
+        {"is_subscription_service": F.expr(f"(by_id or ({own})) is true"), "earned": F.col("earned").cast("date")}
+    )
+    return _alike_together(flagged.drop("by_id", "cover"))
 
 
 def sales(ledger_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The kept rows of a ledger ``with_cover``, with their cohort age, stops and cycle times."""
+    """The kept rows of a ledger ``with_cover``, with their cohort age and stops."""
     kept = ledger_rows.where(F.col("outcome") == KEPT)
-    is_order = kept.transaction_type == ORDER
     earned_date = kept.earned.cast("date")
     route_no = F.coalesce(kept.route_no, F.lit(0))
     derived = {
@@ -71,9 +111,6 @@ def sales(ledger_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "has_pickup": kept.pickup_date.isNotNull(),
         "route_no": route_no,
         "route_category": route_category(route_no, rules),
-        "processing_days": F.when(is_order, _cycle_days(kept.placed, kept.cleaned)),
-        "time_in_store_days": F.when(is_order, _cycle_days(kept.cleaned, kept.collected)),
-        "days_to_payment": _cycle_days(kept.placed, kept.payment_date),
     }
     return shaped(kept.withColumns(derived), SALES.schema)
 

@@ -17,7 +17,7 @@ from cohortlake.plans.customers import name_lookup
 from cohortlake.plans.invoices import typed_invoices, with_payers
 from cohortlake.plans.items import typed_lines
 from cohortlake.plans.orders import typed_orders
-from cohortlake.plans.sales import KEPT, ledger
+from cohortlake.plans.sales import KEPT, in_days, ledger
 from cohortlake.plans.tables import Star
 from cohortlake.rules import LEGACY, ORDER
 from cohortlake.sources.exports import ALL_EXPORTS, INVOICES, ITEMS, LEGACY_ORDERS, ORDERS, Exports
@@ -109,7 +109,7 @@ def cast_loss(exports: Exports) -> DataFrame:
 def row_drop_audit(exports: Exports, star: Star) -> DataFrame:
     """Every raw order, invoice and item row, counted with its money under ``kept`` or the reason it was dropped."""
     payments = with_payers(typed_invoices(exports.invoices, star.rules), name_lookup(exports.customers))
-    rows = ledger(typed_orders(exports.orders, exports.legacy, star.rules), payments, star.customers)
+    rows = ledger(in_days(typed_orders(exports.orders, exports.legacy, star.rules)), payments, star.customers)
     is_order = rows.transaction_type == ORDER
     order_table = F.when(rows.source_system == LEGACY, LEGACY_ORDERS.name).otherwise(ORDERS.name)
     transactions = rows.select(

@@ -15,7 +15,17 @@ from cohortlake.queries import customers, jobs, models, periods, quality, receiv
 from cohortlake.queries.inputs import AS_OF, star_of
 from cohortlake.reports.periodic import payment_measures
 from tests.odd_exports import odd_exports
-from tests.support import assert_same_rows, expected_rows, order, rows_of, write_exports, write_rows
+from tests.support import (
+    assert_same_rows,
+    customer,
+    expected_rows,
+    fee,
+    keyed,
+    order,
+    rows_of,
+    write_exports,
+    write_rows,
+)
 
 ROWS = 96_000
 
@@ -186,3 +196,47 @@ def test_a_stream_batch_opens_only_the_weeks_it_changed(spark, tmp_path, written
         streams.stream_weekly_measures(spark, str(tmp_path), tmp_path / "output")
     (scan,) = [scan for scan in scans_of("customer_weeks", *written_plans) if "-full-" in scan]
     assert re.search(r"PartitionFilters: \[[^\]]*= 2025-W06", scan)
+
+
+@pytest.fixture
+def every_table_looks_large(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        jobs.kpi_tracker_upsert,
+    ],
+)
+def test_whole_sales_are_neither_shuffled_by_order_id_nor_sorted_for_a_join(
+    spark, tmp_path, every_table_looks_large, written_plans, query
+):
+    query(spark, write_exports(tmp_path, **odd_exports(seed=5)))
+    (build,) = [plan for plan in written_plans if "dropped for null_id" in plan]
+    assert "hashpartitioning(struct(order_id_std" not in build
+    assert "SortMergeJoin [struct(" not in build
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_cover_goes_by_the_clock_and_reaches_all_rows_of_an_order_id(spark, tmp_path, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    cases = [
+        (1, 1, "2025-03-01 11:59:59", False),
+        (2, 1, "2025-03-01 12:00:00", True),
+        (3, 1, "2025-03-31 12:00:00", True),
+        (4, 1, "2025-03-31 12:00:01", False),
+        (5, 1, "2025-03-10", True),
+        (5, 2, "2025-06-10", True),
+        (5, 9, None, True),
+        (6, 2, "2025-03-10", False),
+    ]
+    orders = [order(*case[:3], total=str(number)) for number, case in enumerate(cases)]
+    folder = write_exports(
+        tmp_path,
+        customer_export=[customer(1, "Ann"), customer(2, "Bo"), customer(3, "Inn", business_id="7")],
+        order_export=[*orders, order(6, 3, "2025-03-10", total="99")],
+        invoice_export=[fee("Ann", "2025-03-01 12:00:00"), fee("Inn", "2025-03-01 12:00:00")],
+    )
+    expected = {number: case[3] for number, case in enumerate(cases)} | {100: False}
+    assert keyed(star_of(spark, folder).sales, "total_num", "is_subscription_service") == expected
