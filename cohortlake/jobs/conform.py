@@ -147,8 +147,9 @@ def _sales(exports: Exports, star: Star, tally: Tally) -> DataFrame:
 def _items(exports: Exports, star: Star, tally: Tally) -> DataFrame:
     intake = date_figures(raw.ITEMS, placed="item_date")
     intake["dropped for unknown_store"] = F.expr("count_if(store_std is null)")
-    lines = with_business_flag(typed_lines(exports.items, star.rules), business_accounts(exports.customers))
-    rows = items(tally.watch(_by_month(lines, ITEMS), intake))
+    typed = typed_lines(exports.items, star.rules)
+    lines = with_business_flag(typed, id_list(business_accounts(exports.customers), "businesses"))
+    rows = items(tally.watch(_by_month(lines, ITEMS), intake), star.rules)
     figures = _counts_by(star.rules, "item_category", "service_type") | {"business lines": F.count_if("is_business")}
     return tally.watch(rows, figures)
 

@@ -16,9 +16,8 @@ from cohortlake.rules import CURRENT, DEFAULT_RULES, Rules
 
 
 def typed_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every raw line with its cells read and classified; customer names and notes are left behind."""
+    """Every raw line with its cells read; customer names and notes are left behind."""
     cells = {
-        "source_system": F.lit(CURRENT),
         "store_std": store_std(lines.store_id, rules=rules),
         "customer_id_std": customer_id_std(lines.customer_id),
         "item_date": parse_time(lines.placed).cast("date"),
@@ -26,14 +25,15 @@ def typed_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "quantity": whole_number(lines.quantity),
         "total": money(lines.total),
         "express": whole_number(lines.express) != 0,
-        "item_category": item_category(lines.item_name, lines.section_name, rules),
-        "service_type": service_type(lines.section_name, rules),
     }
     derived = {
         "order_id_std": order_id_std(F.col("order_id"), F.col("store_std"), rules),
         "item_cohort_month": month_start("item_date"),
     }
-    return lines.select("order_id", "item_name", "section_name", *named(cells)).withColumns(derived).drop("order_id")
+    typed = lines.select("order_id", "item_name", "section_name", *named(cells)).withColumns(derived)
+    # What the lines of an order have in common stands together, which a shuffle compresses as one run of bytes.
+    of_order = ("store_std", "item_cohort_month", "placed_filled", "item_date", "customer_id_std", "order_id_std")
+    return typed.select(*of_order, "express", "section_name", "item_name", "quantity", "total")
 
 
 def with_business_flag(typed: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -41,9 +41,17 @@ def with_business_flag(typed: DataFrame, businesses: DataFrame) -> DataFrame:
     return flag_members(typed, businesses, "customer_id_std", "is_business")
 
 
-def items(flagged: DataFrame) -> DataFrame:
-    """The typed and flagged lines of known stores. All three steps work on streams too."""
-    return shaped(flagged.where("store_std is not null"), ITEMS.schema)
+def items(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The typed and flagged lines of known stores, classified. All three steps work on streams too.
+
+    The labels are added last, so that no shuffle between the steps has to carry them.
+    """
+    labels = {
+        "source_system": F.lit(CURRENT),
+        "item_category": item_category(flagged.item_name, flagged.section_name, rules),
+        "service_type": service_type(flagged.section_name, rules),
+    }
+    return shaped(flagged.where("store_std is not null").withColumns(labels), ITEMS.schema)
 
 
 def line_days(item_rows: DataFrame, sales: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ class ItemFacts:
 
     def start(self, lines: DataFrame, customer_export: DataFrame, every: str | None = None) -> StreamingQuery:
         """Conform a stream of raw lines by the same plan as the batch build."""
-        conformed = items(with_business_flag(typed_lines(lines, self._rules), business_accounts(customer_export)))
+        flagged = with_business_flag(typed_lines(lines, self._rules), business_accounts(customer_export))
+        conformed = items(flagged, self._rules)
         return checkpointed(conformed, self._folder, every).format("parquet").start(f"{self._folder}/items")
 
     def read(self) -> DataFrame:

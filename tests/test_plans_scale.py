@@ -240,3 +240,11 @@ def test_cover_goes_by_the_clock_and_reaches_all_rows_of_an_order_id(spark, tmp_
     )
     expected = {number: case[3] for number, case in enumerate(cases)} | {100: False}
     assert keyed(star_of(spark, folder).sales, "total_num", "is_subscription_service") == expected
+
+
+def test_lines_are_shuffled_once_and_without_their_labels(spark, tmp_path, every_table_looks_large, written_plans):
+    folder = write_exports(tmp_path, **odd_exports(seed=5))
+    assert_same_rows(rows_of(star_of(spark, folder).items), expected_rows(folder, "build_items"))
+    (build,) = [plan for plan in written_plans if "business lines" in plan]
+    assert "hashpartitioning(struct(customer_id_std" not in build
+    assert "item_category" not in build[build.index("REBALANCE") :]
