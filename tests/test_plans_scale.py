@@ -207,6 +207,7 @@ def every_table_looks_large(settings):
     "query",
     [
         jobs.kpi_tracker_upsert,
+        customers.reactivations,
     ],
 )
 def test_whole_sales_are_neither_shuffled_by_order_id_nor_sorted_for_a_join(
