@@ -208,6 +208,7 @@ def every_table_looks_large(settings):
     [
         jobs.kpi_tracker_upsert,
         customers.reactivations,
+        customers.retention_heatmap,
     ],
 )
 def test_whole_sales_are_neither_shuffled_by_order_id_nor_sorted_for_a_join(
