@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 # Beside the staged tables: their as-of date, and the totals that loading must find again.
 CONTROL_FILE = "control.json"
 
+# A table with more rows than a spreadsheet holds is only read by programs, so its CSV files are gzipped.
+SPREADSHEET_ROWS = 2**20
+
 
 def stage(exports: Exports, folder: str, as_of: date, with_csv: bool = True) -> str:
     """Replace the staged tables in ``folder`` and return the path that holds the new ones.
@@ -44,7 +47,8 @@ def stage(exports: Exports, folder: str, as_of: date, with_csv: bool = True) ->
             rows = _write_calendar(spark, version, as_of, profile) if table is CALENDAR else star.read(table)
             if with_csv:
                 with profile.phase(f"{table.name} as CSV"):
-                    write_csv(rows.sortWithinPartitions(*table.sort), f"{version}/{table.name}.csv")
+                    gzipped = profile.figures()[f"rows: {table.name}"] > SPREADSHEET_ROWS
+                    write_csv(rows.sortWithinPartitions(*table.sort), f"{version}/{table.name}.csv", gzipped)
 
         together(spark, *(partial(write, table) for table in STAGED), partial(_check_integrity, star, profile))
         profile.write(spark, version)

@@ -26,10 +26,10 @@ _DIALECT = {
 _NULL_MARKER = "\0null\0"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, gzipped: bool = False) -> None:
     """Write CSV files with a header to a new folder: dates like 2025-03-09, flags as 1 or 0, nulls empty."""
     flags = {name: F.col(name).cast("int") for name, kind in rows.dtypes if kind == "boolean"}
-    rows.withColumns(flags).write.options(**_DIALECT).csv(path)
+    rows.withColumns(flags).write.options(**_DIALECT).csv(path, compression="gzip" if gzipped else None)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], line_breaks: bool = True) -> DataFrame:

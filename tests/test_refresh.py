@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.cli import main
 from cohortlake.errors import HeldBack, MissingInput
-from cohortlake.jobs import contacts, refresh, warehouse
+from cohortlake.jobs import contacts, refresh, staging, warehouse
 from cohortlake.jobs.audit import read_audits
 from cohortlake.jobs.conform import Conformer
 from cohortlake.jobs.database_sync import sync
@@ -232,3 +232,17 @@ def test_a_write_that_throws_changes_nothing_and_the_restart_keeps_the_staged_da
 def test_a_sync_without_a_passphrase_touches_no_table(refreshed):
     with pytest.raises(ValueError, match="no passphrase"):
         sync(refreshed.staged(), database=None, secret=None)
+
+
+def test_csv_beyond_a_spreadsheet_is_gzipped_and_loads_the_same_rows(spark, refreshed, odd_dir, tmp_path, monkeypatch):
+    published = refreshed.published().star
+    monkeypatch.setattr(staging, "SPREADSHEET_ROWS", published.customers.count())
+    staged = staging.stage(exports_in(spark, odd_dir), str(tmp_path / "staging"), AS_OF)
+    assert {file.suffix for file in Path(staged).glob("sales.csv/part-*")} == {".gz"}
+    assert {file.suffix for file in Path(staged).glob("customers.csv/part-*")} == {".csv"}
+    totals = staging.staged_totals(spark, staged)
+    assert_same_rows(rows_of(totals), expected_rows(odd_dir, "stage_tables"))
+    shutil.copytree(staged, tmp_path / "csv", ignore=shutil.ignore_patterns("*.parquet"))
+    from_csv = Staged(spark, str(tmp_path / "csv"), AS_OF)
+    for table in STAGED:
+        assert_same_rows(rows_of(from_csv.table(table)), rows_of(published.read(table)))
