@@ -25,7 +25,9 @@ class Table:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows to a new Parquet folder in the table's layout, from the tasks that hold them now."""
-        rows.sortWithinPartitions(*self.sort).write.partitionBy([self.month] if self.month else []).parquet(path)
+        codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+        writer = rows.sortWithinPartitions(*self.sort).write.option("compression", codec)
+        writer.partitionBy([self.month] if self.month else []).parquet(path)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The rows that ``write`` put there."""

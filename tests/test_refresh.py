@@ -5,6 +5,7 @@ import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,3 +247,14 @@ def test_csv_beyond_a_spreadsheet_is_gzipped_and_loads_the_same_rows(spark, refr
     from_csv = Staged(spark, str(tmp_path / "csv"), AS_OF)
     for table in STAGED:
         assert_same_rows(rows_of(from_csv.table(table)), rows_of(published.read(table)))
+
+
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(refreshed, settings, tmp_path):
+    def codecs(folder):
+        stored = map(pq.read_metadata, Path(folder).rglob("part-*.parquet"))
+        return {file.row_group(0).column(0).compression for file in stored if file.num_rows}
+
+    assert codecs(refreshed.staged().path) == codecs(refreshed.published().path) == {"ZSTD"}
+    settings({"spark.sql.parquet.compression.codec": "snappy"})
+    CUSTOMERS.write(refreshed.published().star.customers, str(tmp_path / "customers"))
+    assert codecs(tmp_path) == {"SNAPPY"}
