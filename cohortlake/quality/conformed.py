@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.numbers import percent
-from cohortlake.operators.joins import flag_members, lookup
+from cohortlake.operators.joins import flag_members, hashed, lookup
 from cohortlake.operators.shaping import aggregate_rows, shaped, union_all
 from cohortlake.plans.customer_quality import consumer_lines
 from cohortlake.plans.tables import CONFORMED, CUSTOMER_QUALITY, ITEMS, SALES, Star, Table
+from cohortlake.session import materialize
 from cohortlake.sources.exports import ORDERS
 
 # Revenue of two tables reconciles if it differs by no more than this.
@@ -167,19 +168,17 @@ def quality_fallback_counts(star: Star) -> DataFrame:
 def order_key_conflicts(star: Star) -> DataFrame:
     """The order ids that recur in sales or whose lines span months; both make reports count something twice.
 
-    A cheap pass over counts and extreme months finds these ids, and only their rows are counted distinctly.
+    A cheap pass over counts and extreme months finds these ids, and only their rows are counted distinctly. Those are
+    picked out as the facts stream past the ids, so no task has to hold its share of the facts for a sort.
     """
     age = f"coalesce(months_since_cohort, {_UNKNOWN}) as age"
     month = f"coalesce(unix_date(item_cohort_month), {_UNKNOWN}) as month"
     sales = star.sales.selectExpr("order_id_std", "customer_id_std", "source_system", age)
     facts = union_all([sales, star.items.selectExpr("order_id_std", month)])
-    conflicts = (
-        facts.groupBy("order_id_std")
-        .agg(F.expr("count(age) > 1 or min(month) < max(month) as conflicts"))
-        .where("conflicts")
-    )
+    judged = facts.groupBy("order_id_std").agg(F.expr("count(age) > 1 or min(month) < max(month) as conflicts"))
+    conflicts = materialize(judged.where("conflicts").drop("conflicts"), "conflicts")
     return (
-        lookup(facts, conflicts, "order_id_std", "left_semi")
+        lookup(facts, hashed(conflicts, conflicts.count()), "order_id_std", "left_semi")
         .groupBy("order_id_std")
         .agg(
             F.count("age").alias("sale_rows"),

@@ -250,3 +250,9 @@ def test_lines_are_shuffled_once_and_without_their_labels(spark, tmp_path, every
     (build,) = [plan for plan in written_plans if "business lines" in plan]
     assert "hashpartitioning(struct(customer_id_std" not in build
     assert "item_category" not in build[build.index("REBALANCE") :]
+
+
+def test_conflicting_ids_are_found_without_sorting_the_facts(spark, odd_dir, nothing_fits_a_broadcast):
+    conflicts = quality.order_key_conflicts(spark, odd_dir)
+    assert_same_rows(rows_of(conflicts), expected_rows(odd_dir, "order_key_conflicts"))
+    assert "Sort" not in plan_of(conflicts)
