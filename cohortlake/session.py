@@ -36,6 +36,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and reading an order's cells in one would be twice as slow.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Facts take some twenty times their Parquet size in memory, so a task that sorted the usual 128 MB would spill.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Listing a table's few dozen monthly folders is quicker than starting a job to do so.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # No stream drops late rows, so state grows with the keys and has to live on disk, not on the heap.

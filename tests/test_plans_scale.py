@@ -257,3 +257,11 @@ def test_conflicting_ids_are_found_without_sorting_the_facts(spark, odd_dir, not
     conflicts = quality.order_key_conflicts(spark, odd_dir)
     assert_same_rows(rows_of(conflicts), expected_rows(odd_dir, "order_key_conflicts"))
     assert "Sort" not in plan_of(conflicts)
+
+
+def test_a_task_reads_a_bounded_part_of_a_table_however_few_the_cores(spark, tmp_path, settings):
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    path = str(tmp_path / "forty_megabytes")
+    spark.range(0, 5_000_000, numPartitions=8).select(F.xxhash64("id").alias("noise")).write.parquet(path)
+    per_task = spark.read.parquet(path).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in rows_of(per_task)) <= 2_000_000
