@@ -212,6 +212,8 @@ def every_table_looks_large(settings):
         customers.approx_spend_thresholds,
         jobs.load_warehouse,
         jobs.stage_tables,
+        periods.tidy_metrics,
+        periods.tidy_metrics,
     ],
 )
 def test_whole_sales_are_neither_shuffled_by_order_id_nor_sorted_for_a_join(
