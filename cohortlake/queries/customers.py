@@ -39,7 +39,7 @@ def retention_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reactivations(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:
     """The customers who came back each month after three or more months away."""
-    return cohorts.reactivations(*shown(spark, data_dir, as_of, period))
+    return cohorts.reactivations(*shown(spark, data_dir, as_of, period, sales=cohorts.REACTIVATION_COLUMNS))
 
 
 def clv_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from cohortlake.operators.joins import flag_members, lookup, replace_by_key
 from cohortlake.plans.calendar import Periods
-from cohortlake.plans.tables import LINE_DAYS
+from cohortlake.plans.tables import LINE_DAYS, SALES
 from cohortlake.queries import customers, jobs, models, periods, quality, receivables, signals, streams, tables
 from cohortlake.queries.inputs import AS_OF, star_of
 from cohortlake.reports.periodic import payment_measures
@@ -269,3 +269,26 @@ def test_a_task_reads_a_bounded_part_of_a_table_however_few_the_cores(spark, tmp
     spark.range(0, 5_000_000, numPartitions=8).select(F.xxhash64("id").alias("noise")).write.parquet(path)
     per_task = spark.read.parquet(path).groupBy(F.spark_partition_id()).count()
     assert max(count for _, count in rows_of(per_task)) <= 2_000_000
+
+
+def test_reactivations_read_no_amounts_and_shuffle_no_sales_to_build_them(
+    spark, tmp_path, every_table_looks_large, written_plans, whole_scan_details
+):
+    folder = write_exports(tmp_path, **odd_exports(seed=5))
+    assert_same_rows(rows_of(customers.reactivations(spark, folder)), expected_rows(folder, "reactivations"))
+    (build,) = [plan for plan in written_plans if "dropped for null_id" in plan]
+    assert "REBALANCE" not in build and "hashpartitioning(struct(" not in build
+    (scan,) = scans_of("order_export", *written_plans)
+    assert "total" not in scan and "ready_by" not in scan
+
+
+@pytest.mark.parametrize("first", range(4))
+def test_some_columns_of_the_sales_are_those_of_the_whole_table(spark, tmp_path, first):
+    folder, columns = write_exports(tmp_path, **odd_exports(seed=5)), SALES.columns[first::4]
+    expected = [tuple(getattr(row, name) for name in columns) for row in expected_rows(folder, "build_sales")]
+    assert_same_rows(rows_of(star_of(spark, folder, sales=columns).sales), expected)
+
+
+def test_sales_that_are_built_already_serve_a_report_on_some_columns(spark, odd_dir):
+    whole = star_of(spark, odd_dir).sales
+    assert star_of(spark, odd_dir, sales=["total_num"]).sales is whole
