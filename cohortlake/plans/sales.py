@@ -75,8 +75,11 @@ def ledger(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> Data
     constants = (f"'{CURRENT}' as source_system", "true as paid", "0 as pieces", "false as has_delivery")
     transactions = union_all([orders.withColumn("transaction_type", F.lit(ORDER)), dated.selectExpr("*", *constants)])
     attributes = customers.select([name for name in _OF_CUSTOMER if name in customers.columns])
-    outcome = first_match([(F.expr(condition), reason) for reason, condition in DROP_REASONS.items()], KEPT)
-    return lookup(_alike_together(transactions), attributes, "customer_id_std").withColumn("outcome", outcome)
+    *of_row, of_customer = [(F.expr(condition), reason) for reason, condition in DROP_REASONS.items()]
+    # A row's own faults are found before the join, so that the cells which show them need not travel with it.
+    judged = transactions.withColumn("outcome", first_match(of_row))
+    outcome = F.coalesce("outcome", first_match([of_customer], KEPT))
+    return lookup(_alike_together(judged), attributes, "customer_id_std").withColumn("outcome", outcome)
 
 
 def _alike_together(rows: DataFrame) -> DataFrame:

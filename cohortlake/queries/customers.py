@@ -34,7 +34,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def retention_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sign-up cohort's active customers in its first seven months."""
-    return cohorts.retention_heatmap(star_of(spark, data_dir))
+    return cohorts.retention_heatmap(star_of(spark, data_dir, sales=cohorts.HEATMAP_COLUMNS))
 
 
 def reactivations(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:

@@ -28,6 +28,7 @@ DORMANT_MONTHS = 3
 
 # The columns of the sales that a report reads.
 REACTIVATION_COLUMNS = ("transaction_type", "customer_id_std", "is_earned", "earned_date", "order_cohort_month")
+HEATMAP_COLUMNS = ("transaction_type", "customer_id_std", "cohort_month", "months_since_cohort")
 
 
 def new_vs_existing(star: Star, periods: Periods) -> DataFrame:

@@ -292,3 +292,13 @@ def test_some_columns_of_the_sales_are_those_of_the_whole_table(spark, tmp_path,
 def test_sales_that_are_built_already_serve_a_report_on_some_columns(spark, odd_dir):
     whole = star_of(spark, odd_dir).sales
     assert star_of(spark, odd_dir, sales=["total_num"]).sales is whole
+
+
+def test_the_heatmap_shuffles_the_sales_once_and_without_their_order_ids(
+    spark, tmp_path, every_table_looks_large, written_plans
+):
+    folder = write_exports(tmp_path, **odd_exports(seed=5))
+    assert_same_rows(rows_of(customers.retention_heatmap(spark, folder)), expected_rows(folder, "retention_heatmap"))
+    (build,) = [plan for plan in written_plans if "dropped for null_id" in plan]
+    after_the_shuffle = build[: build.index("hashpartitioning(struct(customer_id_std")]
+    assert "Exchange hashpartitioning" not in after_the_shuffle and "order_id_std" not in after_the_shuffle
