@@ -86,9 +86,9 @@ class Conformer:
         self._built: dict[Table, DataFrame] = {}
         self._failure: BaseException | None = None
 
-    def narrowed(self, sales: Sequence[str]) -> Star:
+    def narrowed(self, sales: Sequence[str] = (), items: Sequence[str] = ()) -> Star:
         """A star for one report that reads only these columns. It uses whatever tables are built already."""
-        columns = {CUSTOMERS: CUSTOMER_ATTRIBUTES, SALES: sales}
+        columns = {CUSTOMERS: CUSTOMER_ATTRIBUTES, SALES: sales, ITEMS: items}
         narrow = Conformer(self._exports, scratch_path(self._exports.spark, "columns"), columns)
         narrow._built = dict(self._built)
         return narrow.star
@@ -184,6 +184,8 @@ def _items(exports: Exports, star: Star, tally: Tally, stored: Table) -> DataFra
     intake["dropped for unknown_store"] = F.expr("count_if(store_std is null)")
     typed = typed_lines(exports.items, star.rules)
     lines = with_business_flag(typed, id_list(business_accounts(exports.customers), "businesses"))
+    if stored is not ITEMS:
+        return items(tally.watch(lines, intake), star.rules)
     rows = items(tally.watch(_by_month(lines, ITEMS), intake), star.rules)
     figures = _counts_by(star.rules, "item_category", "service_type") | {"business lines": F.count_if("is_business")}
     return tally.watch(rows, figures)

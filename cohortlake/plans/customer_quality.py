@@ -11,6 +11,28 @@ from cohortlake.rules import DEFAULT_RULES, ORDER, SUBSCRIPTION, Rules
 # A customer uses a service in a month if it makes up at least this percentage of their revenue.
 SERVICE_SHARE_PCT = 10
 
+# The columns of the two facts on which the table rests.
+QUALITY_COLUMNS = {
+    "sales": (
+        "transaction_type",
+        "customer_id_std",
+        "order_id_std",
+        "total_num",
+        "is_earned",
+        "order_cohort_month",
+        "is_subscription_service",
+    ),
+    "items": (
+        "customer_id_std",
+        "order_id_std",
+        "item_cohort_month",
+        "quantity",
+        "total",
+        "service_type",
+        "is_business",
+    ),
+}
+
 _KEY = ["customer_id_std", "order_cohort_month"]
 
 

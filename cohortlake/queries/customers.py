@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.plans.calendar import Periods, shift_label
+from cohortlake.plans.customer_quality import QUALITY_COLUMNS
 from cohortlake.queries.inputs import AS_OF, MONTH, shown, star_of
 from cohortlake.reports import cohorts, concentration, estimates, rfm
 
@@ -76,7 +77,7 @@ def top_customer_shares(
 
 def approx_spend_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quintile edges of each month's customer spend and volume."""
-    return estimates.approx_spend_thresholds(star_of(spark, data_dir))
+    return estimates.approx_spend_thresholds(star_of(spark, data_dir, **QUALITY_COLUMNS))
 
 
 def revenue_pareto(spark: SparkSession, data_dir: str, as_of: date = AS_OF, period: str | None = None) -> DataFrame:

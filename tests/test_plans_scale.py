@@ -10,6 +10,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from cohortlake.operators.joins import flag_members, lookup, replace_by_key
 from cohortlake.plans.calendar import Periods
+from cohortlake.plans.customer_quality import QUALITY_COLUMNS
 from cohortlake.plans.tables import LINE_DAYS, SALES
 from cohortlake.queries import customers, jobs, models, periods, quality, receivables, signals, streams, tables
 from cohortlake.queries.inputs import AS_OF, star_of
@@ -302,3 +303,14 @@ def test_the_heatmap_shuffles_the_sales_once_and_without_their_order_ids(
     (build,) = [plan for plan in written_plans if "dropped for null_id" in plan]
     after_the_shuffle = build[: build.index("hashpartitioning(struct(customer_id_std")]
     assert "Exchange hashpartitioning" not in after_the_shuffle and "order_id_std" not in after_the_shuffle
+
+
+def test_spend_thresholds_lay_out_neither_fact_by_month(spark, tmp_path, written_plans):
+    customers.approx_spend_thresholds(spark, write_exports(tmp_path, **odd_exports(seed=5)))
+    assert ["REBALANCE" in plan for plan in written_plans if "dropped for unknown_store" in plan] == [False, False]
+
+
+def test_customer_months_are_the_same_from_just_the_columns_they_rest_on(spark, tmp_path):
+    folder = write_exports(tmp_path, **odd_exports(seed=5))
+    months = star_of(spark, folder, **QUALITY_COLUMNS).customer_quality
+    assert_same_rows(rows_of(months), expected_rows(folder, "build_customer_quality"))
