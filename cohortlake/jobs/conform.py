@@ -44,6 +44,9 @@ log = logging.getLogger(__name__)
 
 _ID_COLUMNS = ("customer_id_std", "order_id_std")
 
+# Up to this many lines are gathered by month, lest they make tiny files. Beyond it, each task has enough of its own.
+GATHERED_LINES = 1_000_000
+
 # Figures that deserve a warning unless they are 0.
 _WORRYING = (*(f"null {name}" for name in _ID_COLUMNS), "earned without cohort")
 
@@ -186,7 +189,9 @@ def _items(exports: Exports, star: Star, tally: Tally, stored: Table) -> DataFra
     lines = with_business_flag(typed, id_list(business_accounts(exports.customers), "businesses"))
     if stored is not ITEMS:
         return items(tally.watch(lines, intake), star.rules)
-    rows = items(tally.watch(_by_month(lines, ITEMS), intake), star.rules)
+    if exports.items.count() <= GATHERED_LINES:
+        lines = _by_month(lines, ITEMS)
+    rows = items(tally.watch(lines, intake), star.rules)
     figures = _counts_by(star.rules, "item_category", "service_type") | {"business lines": F.count_if("is_business")}
     return tally.watch(rows, figures)
 

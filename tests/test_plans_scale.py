@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
+from cohortlake.jobs import conform
 from cohortlake.operators.joins import flag_members, lookup, replace_by_key
 from cohortlake.plans.calendar import Periods
 from cohortlake.plans.customer_quality import QUALITY_COLUMNS
@@ -314,3 +315,13 @@ def test_customer_months_are_the_same_from_just_the_columns_they_rest_on(spark,
     folder = write_exports(tmp_path, **odd_exports(seed=5))
     months = star_of(spark, folder, **QUALITY_COLUMNS).customer_quality
     assert_same_rows(rows_of(months), expected_rows(folder, "build_customer_quality"))
+
+
+def test_many_lines_reach_the_warehouse_without_a_shuffle(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(conform, "GATHERED_LINES", 10)
+    folder, output = write_exports(tmp_path / "exports", **odd_exports(seed=5)), str(tmp_path / "output")
+    loaded = jobs.load_warehouse(spark, folder, output=output)
+    assert_same_rows(rows_of(loaded), expected_rows(folder, "load_warehouse"))
+    assert_same_rows(rows_of(star_of(spark, output).items), expected_rows(folder, "build_items"))
+    (build,) = [plan for plan in written_plans if "business lines" in plan]
+    assert "Exchange" not in build[: build.index("FileScan")]
