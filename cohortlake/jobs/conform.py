@@ -145,7 +145,7 @@ def _sales(exports: Exports, star: Star, tally: Tally, stored: Table) -> DataFra
         dates |= date_figures(replace(raw.LEGACY_ORDERS, times=times), f"source_system = '{LEGACY}'")
         typed = in_days(tally.watch(typed_orders(exports.orders, exports.legacy, rules), dates))
         unread = {name: F.lit(None).cast(kind) for name, kind in typed.dtypes if name not in needed}
-        return materialize(typed.drop(*unread), "orders").withColumns(unread)
+        return materialize(typed.drop(*unread), "orders", compression="zstd").withColumns(unread)
 
     def read_invoices() -> tuple[DataFrame, DataFrame]:
         numbered = numbered_payments(exports.invoices, name_lookup(exports.customers), rules)
@@ -159,8 +159,7 @@ def _sales(exports: Exports, star: Star, tally: Tally, stored: Table) -> DataFra
     entered = payments if stored is SALES else tally.watch(payments, paid_dates)
 
     if "cover" in needed:
-        shared = materialize(shared_ids(orders, payments), "shared-ids")
-        sharing = lookup(orders, hashed(shared, shared.count()), "order_id_std", "left_semi")
+        sharing = lookup(orders, id_list(shared_ids(orders, payments), "shared-ids"), "order_id_std", "left_semi")
         covered = id_list(covered_orders(sharing, periods, accounts, rules), "covered-ids")
         attributes = hashed(with_periods(accounts, periods), accounts.count())
         transactions = with_cover(ledger(orders, entered, attributes), covered)

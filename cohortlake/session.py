@@ -77,11 +77,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark, shared)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **write_options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage and outlives any executor."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

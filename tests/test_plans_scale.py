@@ -325,3 +325,12 @@ def test_many_lines_reach_the_warehouse_without_a_shuffle(spark, tmp_path, monke
     assert_same_rows(rows_of(star_of(spark, output).items), expected_rows(folder, "build_items"))
     (build,) = [plan for plan in written_plans if "business lines" in plan]
     assert "Exchange" not in build[: build.index("FileScan")]
+
+
+def test_staging_picks_out_the_orders_that_share_an_id_where_they_lie(
+    spark, tmp_path, every_table_looks_large, written_plans
+):
+    folder = write_exports(tmp_path, **odd_exports(seed=5))
+    assert_same_rows(rows_of(jobs.stage_tables(spark, folder)), expected_rows(folder, "stage_tables"))
+    (covered,) = [plan for plan in written_plans if "LeftSemi" in plan]
+    assert "hashpartitioning(struct(order_id_std" not in covered
