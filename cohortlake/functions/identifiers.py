@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -20,7 +21,10 @@ LEGACY_PREFIX = "MW-"
 def store_std(store_id: Column, store_name: Column | None = None, rules: Rules = DEFAULT_RULES) -> Column:
     """The store whose till has the digits of ``store_id``, else the one ``store_name`` mentions, else null."""
     till = digits(store_id)
-    cases = [(till == store.till_id, store.name) for store in rules.stores]
+    # A cell that is just a till's number is recognised without picking out its digits.
+    numbered = [store for store in rules.stores if re.fullmatch("[0-9]+", str(store.till_id))]
+    cases = [(store_id.cast("string") == str(store.till_id), store.name) for store in numbered]
+    cases += [(till == store.till_id, store.name) for store in rules.stores]
     if store_name is not None:
         name = F.upper(store_name)
         cases += [(name.contains(store.keyword.upper()), store.name) for store in rules.stores]
@@ -29,9 +33,9 @@ def store_std(store_id: Column, store_name: Column | None = None, rules: Rules =
 
 def customer_id_std(customer_id: Column, prefix: Column | str = CURRENT_PREFIX) -> Column:
     """``42`` as ``CC-0042``. An id that already names its till stays; one without digits is null."""
-    text = trimmed(customer_id.cast("string"))
+    text, number = _text_and_digits(customer_id)
     has_prefix = text.startswith(CURRENT_PREFIX) | text.startswith(LEGACY_PREFIX)
-    numbered = F.concat(F.when(~has_prefix, prefix), zero_pad(digits(text), 4))
+    numbered = F.concat(F.when(~has_prefix, prefix), zero_pad(number, 4))
     return F.coalesce(numbered, F.when(has_prefix, text))
 
 
@@ -40,13 +44,20 @@ def order_id_std(order_id: Column, store: Column, rules: Rules = DEFAULT_RULES)
 
     An id that already has a prefix stays; any other without digits is null.
     """
-    text = trimmed(order_id.cast("string"))
+    text, number = _text_and_digits(order_id)
     has_prefix = reduce(or_, (text.startswith(known.order_prefix) for known in rules.stores), text.startswith("R"))
     prefix = first_match([(store == known.name, known.order_prefix) for known in rules.stores])
-    numbered = F.concat(F.when(~has_prefix, prefix), zero_pad(digits(text), 5))
+    numbered = F.concat(F.when(~has_prefix, prefix), zero_pad(number, 5))
     return F.coalesce(numbered, F.when(has_prefix, F.regexp_replace(text, r"\AR-?", "R-")))
 
 
+def _text_and_digits(cell: Column) -> tuple[Column, Column]:
+    """An id as trimmed text, and its digits. A column of integers has nothing to trim, and at most a sign to drop."""
+    text, is_integer = cell.cast("string"), F.typeof(cell).isin("int", "bigint")
+    unsigned = F.replace(text, F.lit("-"))
+    return F.when(is_integer, text).otherwise(trimmed(text)), F.when(is_integer, unsigned).otherwise(digits(text))
+
+
 def payment_id(transaction_type: Column, sequence_no: Column) -> Column:
     """The surrogate order id of a subscription fee (``S-00123``) or of a payment on account (``I-00124``)."""
     prefix = F.when(transaction_type == SUBSCRIPTION, "S-").otherwise("I-")

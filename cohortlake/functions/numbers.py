@@ -26,7 +26,10 @@ def money(cell: Column) -> Column:
 
 def whole_number(cell: Column) -> Column:
     """The cell truncated toward zero; unreadable cells count as 0."""
-    return F.coalesce(read_as(cell, f"({_WHOLE_PART}){_FRACTION}", "int"), F.lit(0))
+    text = cell.cast("string")
+    # Flags and most counts are one digit, which needs no regular expression.
+    digit = F.when((F.octet_length(text) == 1) & text.between("0", "9"), text.try_cast("int"))
+    return F.coalesce(digit, read_as(cell, f"({_WHOLE_PART}){_FRACTION}", "int"), F.lit(0))
 
 
 def ratio(part: Column, whole: Column, otherwise: float | None = 0.0) -> Column:

@@ -184,10 +184,11 @@ def _sales(exports: Exports, star: Star, tally: Tally, stored: Table) -> DataFra
 def _items(exports: Exports, star: Star, tally: Tally, stored: Table) -> DataFrame:
     intake = date_figures(raw.ITEMS, placed="item_date")
     intake["dropped for unknown_store"] = F.expr("count_if(store_std is null)")
-    typed = typed_lines(exports.items, star.rules)
-    lines = with_business_flag(typed, id_list(business_accounts(exports.customers), "businesses"))
+    lines = typed_lines(exports.items, star.rules)
+    if "is_business" in stored.columns:
+        lines = with_business_flag(lines, id_list(business_accounts(exports.customers), "businesses"))
     if stored is not ITEMS:
-        return items(tally.watch(lines, intake), star.rules)
+        return items(tally.watch(lines, intake), star.rules, stored)
     if exports.items.count() <= GATHERED_LINES:
         lines = _by_month(lines, ITEMS)
     rows = items(tally.watch(lines, intake), star.rules)

@@ -11,7 +11,7 @@ from cohortlake.functions.identifiers import customer_id_std, order_id_std, stor
 from cohortlake.functions.numbers import money, whole_number
 from cohortlake.operators.joins import flag_members, lookup
 from cohortlake.operators.shaping import named, shaped
-from cohortlake.plans.tables import ITEMS, LINE_DAYS
+from cohortlake.plans.tables import ITEMS, LINE_DAYS, Table
 from cohortlake.rules import CURRENT, DEFAULT_RULES, Rules
 
 
@@ -41,7 +41,7 @@ def with_business_flag(typed: DataFrame, businesses: DataFrame) -> DataFrame:
     return flag_members(typed, businesses, "customer_id_std", "is_business")
 
 
-def items(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def items(flagged: DataFrame, rules: Rules = DEFAULT_RULES, table: Table = ITEMS) -> DataFrame:
     """The typed and flagged lines of known stores, classified. All three steps work on streams too.
 
     The labels are added last, so that no shuffle between the steps has to carry them.
@@ -51,7 +51,7 @@ def items(flagged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         "item_category": item_category(flagged.item_name, flagged.section_name, rules),
         "service_type": service_type(flagged.section_name, rules),
     }
-    return shaped(flagged.where("store_std is not null").withColumns(labels), ITEMS.schema)
+    return shaped(flagged.where("store_std is not null").withColumns(labels), table.schema)
 
 
 def line_days(item_rows: DataFrame, sales: DataFrame) -> DataFrame:

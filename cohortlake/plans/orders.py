@@ -32,31 +32,33 @@ def typed_orders(
     anything to read. An order is earned when it has been cleaned; the former till seldom recorded that, so its
     orders fall back on when they were placed. Orders on account collect nothing until their invoice is paid.
     """
-    raw = current.select(*ORDERS.columns, *keep, F.lit(CURRENT).alias("source_system"))
+    parts = [current.withColumn("source_system", F.lit(CURRENT))]
     if legacy is not None:
-        text_ids = {name: F.col(name).cast("string") for name in ORDERS.integers}
-        former = legacy.select(*ORDERS.columns, F.lit(LEGACY).alias("source_system"))
-        raw = union_all(part.withColumns(text_ids) for part in (raw, former))
+        parts.append(legacy.withColumns({"source_system": F.lit(LEGACY), **dict.fromkeys(keep, F.lit(None))}))
 
-    is_legacy = raw.source_system == LEGACY
+    raw = {name: F.col(name) for name in ORDERS.columns}
+    is_legacy = F.col("source_system") == LEGACY
     customer_prefix = F.when(is_legacy, LEGACY_PREFIX).otherwise(CURRENT_PREFIX)
+    named_store = store_std(raw["store_id"], raw["store_name"], rules)
     cells = {
-        "store_std": F.coalesce(store_std(raw.store_id, raw.store_name, rules), F.when(is_legacy, rules.legacy_store)),
-        "customer_id_std": customer_id_std(raw.customer_id, customer_prefix),
+        "store_std": F.coalesce(named_store, F.when(is_legacy, rules.legacy_store)),
+        "customer_id_std": customer_id_std(raw["customer_id"], customer_prefix),
         **{name: parse_time(raw[name]) for name in ORDER_TIMES},
         **{f"{name}_filled": is_filled(raw[name]) for name in ORDER_TIMES},
-        "total_num": money(raw.total),
-        "pieces": whole_number(raw.pieces),
-        "paid": whole_number(raw.paid) != 0,
-        "has_delivery": whole_number(raw.delivery) == 1,
-        "payment_type_std": payment_type_std(raw.payment_type, rules),
+        "total_num": money(raw["total"]),
+        "pieces": whole_number(raw["pieces"]),
+        "paid": whole_number(raw["paid"]) != 0,
+        "has_delivery": whole_number(raw["delivery"]) == 1,
+        "payment_type_std": payment_type_std(raw["payment_type"], rules),
     }
     derived = {
         "order_id_std": order_id_std(F.col("order_id"), F.col("store_std"), rules),
         "earned": F.expr(f"coalesce(cleaned, if(source_system = '{LEGACY}', placed, null))"),
         "collections": F.expr("if(paid and payment_type_std != 'Receivable', total_num, 0)"),
     }
-    return raw.select(*keep, "source_system", "order_id", *named(cells)).withColumns(derived).drop("order_id")
+    # Each till is read before the two are put together, so that integer ids stay integers until then.
+    typed = (part.select(*keep, "source_system", "order_id", *named(cells)) for part in parts)
+    return union_all(part.withColumns(derived).drop("order_id") for part in typed)
 
 
 def conform_orders(current: DataFrame, legacy: DataFrame | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -65,7 +65,7 @@ def payment_measures(spark: SparkSession, data_dir: str, as_of: date = AS_OF, pe
 
 def tidy_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Replace and return the long, labelled table of period measures that any chart or export can read."""
-    tidy = metrics.tidy_metrics(star_of(spark, data_dir), Periods(as_of))
+    tidy = metrics.tidy_metrics(star_of(spark, data_dir, **metrics.TIDY_COLUMNS), Periods(as_of))
     return replace_table(tidy, output_or_scratch(spark, output))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortlake.operators.shaping import union_all
 from cohortlake.plans.calendar import WINDOW_LENGTH, Periods, parse_label, period_label
 from cohortlake.plans.tables import Star
 from cohortlake.rules import CURRENT, INSIDE, INVOICE_PAYMENT, SUBSCRIPTION
@@ -21,6 +22,9 @@ _IS_FEE = f"transaction_type = '{SUBSCRIPTION}'"
 _UNDER_SUBSCRIPTION = f"{_IS_FEE} or is_subscription_service"
 _STOPS = "int(has_delivery) + int(has_pickup)"
 
+# More sums than this cost more to carry along with every customer than to take from a second scan.
+_CARRIED_SUMS = 10
+
 # What one sale adds to a measure.
 SALE_SUMS = {
     "sale_rows": "1",
@@ -101,9 +105,11 @@ def measure(star: Star, periods: Periods, names: Sequence[str]) -> DataFrame:
     parts = list(dict.fromkeys(part for name in names for part in RATIOS.get(name, [name])))
     of_lines = [name for name in parts if name in LINE_SUMS]
     of_sales = [name for name in parts if name not in LINE_SUMS] or ["sale_rows"]
+    # The lines come first: asking for their daily totals has both facts built side by side.
+    lines = line_totals(star, periods, of_lines) if of_lines else None
     totals = sale_totals(periods.assign(star.sales, "earned_date"), of_sales)
     if of_lines:
-        totals = totals.join(line_totals(star, periods, of_lines), PERIOD, "left").fillna(0, of_lines)
+        totals = totals.join(lines, PERIOD, "left").fillna(0, of_lines)
     return labelled(totals.selectExpr(*PERIOD, *map(_final_value, names)))
 
 
@@ -123,13 +129,17 @@ def sale_totals(sales: DataFrame, names: Sequence[str], by: Sequence[str] = PERI
     """The named sums and exact customer counts of ``sales`` per group.
 
     The sales are read once. For the counts, each customer's sales are first folded into a few flags and their sums,
-    where several conditional distinct counts would each copy every row; only those are shuffled.
+    where several conditional distinct counts would each copy every row; only those are shuffled. Many sums are
+    instead added up by group straight away, from a scan of their own columns.
     """
     sums = [name for name in names if name not in CUSTOMER_COUNTS]
     counts = [name for name in names if name in CUSTOMER_COUNTS]
     summed = [F.expr(f"coalesce(sum({SALE_SUMS[name]}), 0) as {name}") for name in sums]
     if not counts:
         return sales.groupBy(*by).agg(*summed)
+    if len(sums) > _CARRIED_SUMS:
+        halves = union_all(sale_totals(sales, half, by) for half in (counts, sums))
+        return halves.groupBy(*by).agg(*(F.sum(name).alias(name) for name in (*counts, *sums)))
     return (
         sales.groupBy(*by, "customer_id_std")
         .agg(*(F.expr(f"{CUSTOMER_COUNTS[name]} as {name}") for name in counts), *summed)

@@ -36,6 +36,29 @@ METRIC_GROUPS = {
     "payment_measures": periodic.PAYMENTS,
 }
 
+# The columns of the two facts that those five read.
+TIDY_COLUMNS = {
+    "sales": (
+        "transaction_type",
+        "payment_type_std",
+        "customer_id_std",
+        "order_id_std",
+        "total_num",
+        "collections",
+        "earned_date",
+        "order_cohort_month",
+        "months_since_cohort",
+        "pieces",
+        "has_delivery",
+        "has_pickup",
+        "is_subscription_service",
+        "processing_days",
+        "time_in_store_days",
+        "days_to_payment",
+    ),
+    "items": ("order_id_std", "item_date", "item_cohort_month", "quantity"),
+}
+
 # The reports beyond those five, each with the column that splits its periods.
 _BREAKDOWNS: dict[Report, str | None] = {
     periodic.category_mix: "item_category",

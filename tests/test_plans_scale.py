@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
+from cohortlake.functions.identifiers import customer_id_std, order_id_std
 from cohortlake.jobs import conform
 from cohortlake.operators.joins import flag_members, lookup, replace_by_key
 from cohortlake.plans.calendar import Periods
@@ -15,6 +16,7 @@ from cohortlake.plans.customer_quality import QUALITY_COLUMNS
 from cohortlake.plans.tables import LINE_DAYS, SALES
 from cohortlake.queries import customers, jobs, models, periods, quality, receivables, signals, streams, tables
 from cohortlake.queries.inputs import AS_OF, star_of
+from cohortlake.reports.metrics import tidy_metrics
 from cohortlake.reports.periodic import payment_measures
 from tests.odd_exports import odd_exports
 from tests.support import (
@@ -334,3 +336,25 @@ def test_staging_picks_out_the_orders_that_share_an_id_where_they_lie(
     assert_same_rows(rows_of(jobs.stage_tables(spark, folder)), expected_rows(folder, "stage_tables"))
     (covered,) = [plan for plan in written_plans if "LeftSemi" in plan]
     assert "hashpartitioning(struct(order_id_std" not in covered
+
+
+def test_tidy_metrics_classify_no_lines_and_shuffle_no_sums_by_customer(
+    spark, tmp_path, written_plans, whole_scan_details
+):
+    folder = write_exports(tmp_path, **odd_exports(seed=5))
+    tidy = rows_of(periods.tidy_metrics(spark, folder))
+    (scan,) = scans_of("item_export", *written_plans)
+    assert "item_name" not in scan
+    by_customer = re.findall(r"keys=\[grain#\d+, first_day#\d+, customer_id_std.*", "\n".join(written_plans))
+    assert by_customer and not any("sum(" in step for step in by_customer)
+    assert_same_rows(tidy, rows_of(tidy_metrics(star_of(spark, folder), Periods(AS_OF))))
+
+
+def test_integer_ids_are_read_like_their_text_without_a_search_for_digits(spark):
+    ids = spark.range(1).selectExpr(f"explode(array(null, 0, 7, -42, 1234567, {-(2**63)}L)) as id")
+    of_integers, of_text = (
+        ids.select(customer_id_std(cell), order_id_std(cell, F.lit("Harbor"))).toDF("customer", "order")
+        for cell in (ids.id, ids.id.cast("string"))
+    )
+    assert rows_of(of_integers) == rows_of(of_text)
+    assert "[^0-9]" in plan_of(of_text) and "[^0-9]" not in plan_of(of_integers)
