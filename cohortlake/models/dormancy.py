@@ -20,6 +20,17 @@ from cohortlake.session import materialize
 
 log = logging.getLogger(__name__)
 
+# The columns of the sales that the examples are made from.
+SALES_COLUMNS = (
+    "source_system",
+    "transaction_type",
+    "customer_id_std",
+    "order_id_std",
+    "total_num",
+    "earned_date",
+    "order_cohort_month",
+)
+
 # Aggregates over a customer's look-back, besides recency, frequency and spend.
 _HISTORY = (
     "max(days_ago) as tenure",

@@ -26,7 +26,8 @@ def customer_clusters(spark: SparkSession, data_dir: str, month: str = MONTH) ->
 
 def dormancy_prediction(spark: SparkSession, data_dir: str, month: str = MONTH) -> DataFrame:
     """Each customer's risk, judged beforehand, of staying away for the three months to ``month``, and the outcome."""
-    return dormancy.dormancy_prediction(star_of(spark, data_dir), shift_label(month, -DORMANT_MONTHS))
+    star = star_of(spark, data_dir, sales=dormancy.SALES_COLUMNS)
+    return dormancy.dormancy_prediction(star, shift_label(month, -DORMANT_MONTHS))
 
 
 def probabilistic_clv(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -358,3 +358,14 @@ def test_integer_ids_are_read_like_their_text_without_a_search_for_digits(spark)
     )
     assert rows_of(of_integers) == rows_of(of_text)
     assert "[^0-9]" in plan_of(of_text) and "[^0-9]" not in plan_of(of_integers)
+
+
+def test_dormancy_reads_only_the_times_that_tell_when_an_order_was_earned(
+    spark, tmp_path, written_plans, whole_scan_details
+):
+    folder = write_exports(tmp_path, **odd_exports(seed=5))
+    predicted = rows_of(models.dormancy_prediction(spark, folder))
+    (scan,) = scans_of("order_export", *written_plans)
+    assert not re.search("ready_by|collected|pickup_date|payment_date", scan)
+    assert not star_of(spark, folder).sales.isEmpty()
+    assert_same_rows(predicted, rows_of(models.dormancy_prediction(spark, folder)))
